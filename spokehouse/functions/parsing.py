@@ -28,7 +28,10 @@ def parse_time(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """Read a decimal number with an optional exponent, or NaN or infinity."""
-    return F.when(text.rlike(_READABLE_NUMBER), text.try_cast("double"))
+    # Most values skip the pattern: between 1 to 9 and a last digit, the cast accepts only decimal numbers.
+    ends_in_digit = F.substring(text.cast("binary"), -1, 1).between(b"0", b"9")
+    is_plain = (text.between("1", "9~") | text.between("-1", "-9~")) & ends_in_digit
+    return F.when(is_plain | text.rlike(_READABLE_NUMBER), text.try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import SECONDS_PER_DAY, clock_seconds, date_key
 from spokehouse.functions.geo import distance_m, is_usable_position
+from spokehouse.operators.evaluation import evaluate_once
 from spokehouse.schemas import LINEAGE_COLUMNS
 
 STATION_KEY_PREFIX = "historical:"
@@ -49,7 +50,8 @@ def build_trip_fact(staged_trips: DataFrame, *carried: str) -> DataFrame:
     """
     start, duration = F.col("started_at"), F.col("duration_seconds")
     is_valid = is_valid_duration(duration)
-    trips = staged_trips.where(is_retained()).distinct()
+    cleaned = [column for column in staged_trips.columns if column not in LINEAGE_COLUMNS + carried]
+    trips = evaluate_once(staged_trips, *cleaned).where(is_retained()).distinct()
     return trips.withColumn("duration_seconds", clock_seconds(F.col("ended_at")) - clock_seconds(start)).select(
         "ride_id",
         "rideable_type",

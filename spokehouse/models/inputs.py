@@ -1,4 +1,4 @@
-"""Models computed on the fly from a data folder, for queries that run without a built warehouse."""
+"""What queries start from, given a data folder or the root of a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,11 @@ from spokehouse.models.facts import build_trip_fact
 from spokehouse.models.staging import stage_stations, stage_trips
 from spokehouse.models.station_dimension import match_stations, observe_names
 from spokehouse.sources.tables import read_table
+from spokehouse.storage.warehouse import Warehouse
+
+
+def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "raw_trips"), read_table(spark, data_dir, "raw_stations")
 
 
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +22,10 @@ def staged_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip fact. A loaded and built warehouse has it stored, which saves cleaning and deduplicating."""
+    stored = Warehouse(spark, data_dir).current()
+    if "raw_trips" in stored and "fct_trips" in stored:
+        return stored.read("fct_trips")
     return build_trip_fact(staged_trips(spark, data_dir))
 
 

@@ -27,7 +27,8 @@ def stg_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the trip fact, partitioned by source month."""
-    return (warehouse or Warehouse(spark)).store("fct_trips", inputs.trips(spark, data_dir), "source_month")
+    trips = build_trip_fact(inputs.staged_trips(spark, data_dir))
+    return (warehouse or Warehouse(spark)).store("fct_trips", trips, "source_month")
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

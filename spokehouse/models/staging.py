@@ -1,11 +1,14 @@
 """Staging turns raw text into typed columns. It never drops a row and never shuffles."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.json_text import is_json, opens_object, read_json
 from spokehouse.functions.parsing import parse_boolean, parse_double, parse_integer, parse_time
 from spokehouse.functions.text import blank_to_null
+from spokehouse.operators.evaluation import evaluate_once
 from spokehouse.schemas import LINEAGE_COLUMNS
 
 # For each raw trip column, its staged name and how it is cleaned.
@@ -42,6 +45,7 @@ STATION_CLEANING = {
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
+@functools.cache
 def cleaned_trip_column(raw_column: str) -> Column:
     """One column of a staged trip as an expression over the raw one."""
     name, clean = TRIP_CLEANING[raw_column]
@@ -62,7 +66,7 @@ def with_station_attributes(objects: DataFrame) -> DataFrame:
     keys_as_text = ", ".join(f"{key} string" for key in STATION_CLEANING)
     parsed = objects.withColumn("_object", read_json(F.when(opens_object(text) & is_json(text), text), keys_as_text))
     attributes = {name: clean(F.col(f"_object.{key}")) for key, (name, clean) in STATION_CLEANING.items()}
-    return parsed.withColumns(attributes).drop("_object")
+    return evaluate_once(parsed, "_object").withColumns(attributes).drop("_object")
 
 
 def stage_stations(raw_stations: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from spokehouse.models.facts import build_trip_fact
 from spokehouse.models.marts import MART_GRAINS, build_marts
 from spokehouse.models.staging import stage_stations, stage_trips
 from spokehouse.models.station_dimension import build_station_dimension
+from spokehouse.operators.evaluation import evaluate_once
 from spokehouse.session import concurrently
-from spokehouse.sources.tables import read_table
 from spokehouse.storage.warehouse import Update, Warehouse
 
 STAGING_VIEWS = ("stg_trips", "stg_stations")
@@ -24,20 +24,18 @@ def rebuild_models(warehouse: Warehouse, raw_trips: DataFrame, raw_stations: Dat
     """
     models = _staging(raw_trips, raw_stations)
     with warehouse.update() as update:
-        models |= _replace_tables(
-            update,
-            fct_trips=build_trip_fact(models["stg_trips"]),
-            dim_date=build_calendar(models["stg_trips"]),
-            dim_station=build_station_dimension(models["stg_trips"], models["stg_stations"]),
-        )
-        models |= _replace_tables(update, **build_marts(models["fct_trips"], models["dim_date"]))
+        models |= _replace_tables(update, _core(models))
+        models |= _replace_tables(update, build_marts(models["fct_trips"], models["dim_date"]))
     return models
 
 
-def rebuild_from_folder(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
-    """``rebuild_models`` from the raw tables of a data folder."""
-    raw_trips, raw_stations = (read_table(warehouse.spark, data_dir, table) for table in ("raw_trips", "raw_stations"))
-    return rebuild_models(warehouse, raw_trips, raw_stations)
+def derive_models(raw_trips: DataFrame, raw_stations: DataFrame) -> dict[str, DataFrame]:
+    """The raw tables and all models by name without storing any, for a single query over several of them."""
+    models = _staging(raw_trips, raw_stations)
+    models |= _core(models)
+    # While no reader's filter moves below the deduplication, all readers share its one shuffle.
+    models["fct_trips"] = evaluate_once(models["fct_trips"], *models["fct_trips"].columns)
+    return models | build_marts(models["fct_trips"], models["dim_date"])
 
 
 def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -62,7 +60,15 @@ def _staging(raw_trips: DataFrame, raw_stations: DataFrame) -> dict[str, DataFra
     }
 
 
-def _replace_tables(update: Update, **tables: DataFrame) -> dict[str, DataFrame]:
+def _core(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
+        "fct_trips": build_trip_fact(staging["stg_trips"]),
+        "dim_date": build_calendar(staging["stg_trips"]),
+        "dim_station": build_station_dimension(staging["stg_trips"], staging["stg_stations"]),
+    }
+
+
+def _replace_tables(update: Update, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     def replace(name: str) -> DataFrame:
         return update.replace(name, tables[name], _PARTITIONING.get(name))
 

@@ -1,6 +1,6 @@
 """Areas where many trips start or end away from any station."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.components import with_components
@@ -15,25 +15,25 @@ def find_hotspots(points: DataFrame, cells_per_degree: int = 1_000, min_points:
 
     An area is named by its first cell, and comes with its cells, its points and their mean position.
     """
-
-    def cell(row: Column, column: Column) -> Column:
-        return F.struct(row.alias("cell_row"), column.alias("cell_column"))
-
-    axes = ("latitude", "longitude")
-    cells = points.groupBy(cell(*(F.floor(F.col(axis) * cells_per_degree) for axis in axes)).alias("node"))
+    axes = {"latitude": "cell_row", "longitude": "cell_column"}
+    cells = points.groupBy(*(F.floor(F.col(axis) * cells_per_degree).alias(index) for axis, index in axes.items()))
     cells = cells.agg(F.count("*").alias("points"), *(F.sum(axis).alias(axis) for axis in axes))
-    dense = materialize(cells.where(F.col("points") >= min_points))
+    # Cells are numbered row by row, with a gap that keeps the end of a row apart from the start of the next.
+    row_width = 360 * cells_per_degree + 2
+    node = F.col("cell_row") * row_width + F.col("cell_column")
+    dense = materialize(cells.where(F.col("points") >= min_points).withColumn("node", node))
 
-    row, column = F.col("node.cell_row"), F.col("node.cell_column")
-    neighbour = F.explode(F.array(*(cell(row + north, column + east) for north, east in _LATER_NEIGHBOURS)))
-    touching = dense.select(F.col("node").alias("src"), neighbour.alias("dst"))
+    neighbours = F.array(*(F.col("node") + (north * row_width + east) for north, east in _LATER_NEIGHBOURS))
+    touching = dense.select(F.col("node").alias("src"), F.explode(neighbours).alias("dst"))
     touching = touching.join(dense.selectExpr("node as dst"), "dst", "left_semi")
-
-    areas = with_components(dense, touching).groupBy("component")
-    areas = areas.agg(
-        F.min("node").alias("first"),
-        F.count("*").alias("cell_count"),
-        F.sum("points").alias("point_count"),
-        *((F.sum(axis) / F.sum("points")).alias(axis) for axis in axes),
+    return (
+        with_components(dense, touching)
+        .groupBy("component")
+        .agg(
+            *(F.min_by(index, "node").alias(index) for index in axes.values()),
+            F.count("*").alias("cell_count"),
+            F.sum("points").alias("point_count"),
+            *((F.sum(axis) / F.sum("points")).alias(axis) for axis in axes),
+        )
+        .drop("component")
     )
-    return areas.select("first.*", "cell_count", "point_count", *axes)

@@ -5,8 +5,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.components import with_components
 from spokehouse.operators.graph_blocks import BLOCK_SIZE, BlockGraph
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import relabel, with_group_values
 from spokehouse.storage.scratch import materialize
 
 _SWEEPS_PER_LEVEL = 30
@@ -17,42 +18,45 @@ def with_communities(
 ) -> DataFrame:
     """Add to ``(node, locality)`` a ``community`` such that most weight of ``(src, dst, weight)`` stays inside.
 
-    Direction is ignored, and a greater ``resolution`` gives smaller communities. On each level,
-    nodes join the neighbouring community of their block that gains most. Spark then contracts the
-    communities to single nodes and cuts the smaller graph afresh, so that communities can grow
-    across earlier block borders. It ends with the first level on which nothing merges.
+    Direction is ignored, and a greater ``resolution`` gives smaller communities. Modularity is
+    measured within each connected component; measured over the whole graph, communities would grow
+    with the number of unrelated components until each was a whole one.
+
+    On each level, nodes join the neighbouring community of their block that gains most. Spark then
+    contracts the communities to single nodes and cuts the smaller graph afresh, so that communities
+    can grow across earlier block borders. It ends with the first level on which nothing merges.
     """
     links = _summed(edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight")))
-    expected_share = resolution / (links.agg(F.sum("weight")).first()[0] or 1)
+    strengths = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    level = with_components(nodes.select("node", "locality"), edges).join(strengths, "node", "left")
+    level = materialize(level.fillna({"strength": 0}))
+    pull = resolution / F.greatest(F.sum("strength"), F.lit(1))
+    level = with_group_values(level, ["component"], pull.alias("pull"))
     members = nodes.withColumn("community", F.col("node"))
-    nodes = nodes.select("node", "locality")
     while True:
-        graph = BlockGraph.cut(nodes, links, block_size)
-        strengths = graph.edges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
-        weighted = graph.nodes.select("id").join(strengths, "id", "left").fillna(0)
-        chosen = graph.in_blocks(
-            weighted, lambda block, inner: _choose_communities(block, inner, expected_share), "id long, joined long"
-        )
-        moves = materialize(graph.nodes.join(chosen, "id"))
-        members = _relabel(members, "community", moves.select("node", "joined"))
-        if moves.where("id != joined").isEmpty():
+        graph = BlockGraph.cut(level, links, block_size)
+        schema = graph.nodes.select("node", F.col("node").alias("joined")).schema
+        moves = materialize(graph.in_blocks(graph.nodes, _choose_communities, schema).where("node != joined"))
+        if moves.isEmpty():
             return members
-        by_id = moves.select("id", "joined")
-        links = _summed(_relabel(_relabel(graph.edges, "src", by_id), "dst", by_id))
-        nodes = moves.groupBy(F.col("joined").alias("node")).agg(F.min("locality").alias("locality"))
+        members = relabel(members, "community", moves)
+        links = _summed(relabel(relabel(links, "src", moves), "dst", moves))
+        level = (
+            relabel(graph.nodes, "node", moves)
+            .groupBy("node", "component", "pull")
+            .agg(F.min("locality").alias("locality"), F.sum("strength").alias("strength"))
+        )
 
 
 def _summed(links: DataFrame) -> DataFrame:
     return materialize(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = lookup(rows, labels.toDF(column, "_label"), [column], "inner")
-    return joined.withColumn(column, F.col("_label")).drop("_label")
+def _choose_communities(nodes: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
+    """Move one block's nodes between communities, and name each community after its first node.
 
-
-def _choose_communities(nodes: pd.DataFrame, inner: pd.DataFrame, expected_share: float) -> pd.DataFrame:
-    """Move one block's nodes between communities, and name each community after its smallest id."""
+    A node gains its links to a community, less those that chance would give: its ``pull`` times both strengths.
+    """
     nodes, inner = nodes.sort_values("id"), inner[inner["src"] != inner["dst"]]
     ids, strength, size = nodes["id"].to_numpy(), nodes["strength"].to_numpy(float), len(nodes)
     # A weightless link to itself makes staying one of every node's options.
@@ -65,11 +69,11 @@ def _choose_communities(nodes: pd.DataFrame, inner: pd.DataFrame, expected_share
         node, target = np.divmod(options, size)
         stays = target == community[node]
         others = np.bincount(community, strength, size)[target] - stays * strength[node]
-        gain = np.bincount(option_of_link, weight) - expected_share * strength[node] * others
+        gain = np.bincount(option_of_link, weight) - nodes["pull"].to_numpy()[node] * strength[node] * others
         best_last = np.lexsort((stays, gain, node))
         wish = target[best_last][np.cumsum(np.bincount(node)) - 1]
         if np.array_equal(wish, community):
             break
         # Neighbours that moved at the same time would keep swapping places, so only half do.
         community = np.where(chance.random(size) < 0.5, wish, community)
-    return pd.DataFrame({"id": ids, "joined": pd.Series(ids).groupby(community).transform("min")})
+    return pd.DataFrame({"node": nodes["node"], "joined": nodes["node"].groupby(community).transform("first")})

@@ -3,49 +3,62 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import relabel
 from spokehouse.storage.scratch import materialize
 
 
 def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``nodes`` a ``component`` that two share exactly if a chain of undirected edges joins them.
 
-    Nodes have a ``node`` of any orderable type; edges have ``src`` and ``dst``. In each pass every
-    node moves to whichever of itself and its neighbours has the smallest hash, and the edges are
+    Nodes have a string or integer ``node``; edges have ``src`` and ``dst``. In each pass every node
+    moves to whichever of itself and its neighbours has the smallest hash, and the edges are
     rewritten to match. The graph shrinks by a constant factor each time, so even a long chain takes
     only a logarithmic number of passes, and no node's neighbours are ever gathered.
     """
     moves = []
-    edges = _simple_edges(edges)
-    while not edges.isEmpty():
-        moves.append(materialize(_smallest_neighbours(edges, seed=len(moves))))
-        for end in ("src", "dst"):
-            edges = _moved(edges, end, moves[-1])
-        edges = _simple_edges(edges)
+    while not (stars := _as_stars(edges, seed=len(moves))).isEmpty():
+        moves.append(materialize(stars.groupBy("src").agg(F.min_by("dst", "dst_hash").alias("target"))))
+        edges = relabel(relabel(stars, "src", moves[-1]), "dst", moves[-1])
 
     # Later passes are smaller, so the moves are chained from the last to the first.
     while len(moves) > 1:
         later = moves.pop()
-        moves[-1] = _moved(moves[-1], "target", later)
+        moves[-1] = relabel(moves[-1], "target", later)
     nodes = nodes.withColumn("component", F.col("node"))
-    return _moved(nodes, "component", moves[0]) if moves else nodes
+    return relabel(nodes, "component", moves[0]) if moves else nodes
+
 
+def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Replace each batch of edges by ones that lead straight to the smallest hash reachable within the batch.
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return materialize(ordered.where("src != dst").distinct())
+    That joins the same nodes, and saves the passes that following those edges one by one would take.
+    """
 
+    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = np.concatenate([batch["src"], batch["dst"]])
+            hashes = np.concatenate([batch["src_hash"], batch["dst_hash"]])
+            by_hash = pd.Series(ends, hashes).drop_duplicates().sort_index()
+            src, dst = np.split(pd.Index(by_hash).get_indexer(ends), 2)
+            centres = by_hash.iloc[_smallest_reachable(src, dst, len(by_hash))]
+            yield pd.DataFrame({"src": by_hash.to_numpy(), "dst": centres.to_numpy(), "dst_hash": centres.index})
 
-def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("src", "dst")]
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
+    distinct = edges.select("src", "dst").where("src != dst").distinct().sortWithinPartitions("src")
+    hashed = distinct.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
+    return materialize(hashed.mapInPandas(shorten, hashed.drop("src_hash").schema))
 
 
-def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets. Nodes without a move stay."""
-    joined = lookup(rows, moves.select("node", "target").toDF(column, "_moved_to"), [column])
-    return joined.withColumn(column, F.coalesce("_moved_to", column)).drop("_moved_to")
+def _smallest_reachable(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+    root = np.arange(size)
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root

@@ -8,17 +8,18 @@ others, "From 'think like a vertex' to 'think like a graph'", VLDB 2013.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.components import with_components
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.ranking import with_running_total
 from spokehouse.storage.scratch import materialize
 
-BLOCK_SIZE = 1_000_000
+BLOCK_SIZE = 250_000
 
 
 @dataclass(frozen=True)
@@ -28,18 +29,22 @@ class BlockGraph:
     nodes: DataFrame
     edges: DataFrame
     block_size: int
+    offset: int = 0
 
     @classmethod
     def cut(cls, nodes: DataFrame, edges: DataFrame, block_size: int = BLOCK_SIZE) -> BlockGraph:
-        """Cut a graph of ``(node, locality)`` and distinct ``(src, dst)`` along the order of ``locality``.
+        """Cut a graph of ``(node, locality)`` and distinct ``(src, dst)``. ``edges`` is read several times.
 
-        A node's id counts the nodes and edges up to it, and a block is a range of ``block_size``
-        ids. It thus holds at most that many nodes and twice that many inner edges, even if one node
-        is joined to all others. Locality affects only how many edges run between blocks.
+        Nodes are lined up by connected component and then by ``locality``, which affects only how
+        many edges run between blocks. A node's id counts the nodes and edges up to it, and a block
+        is a range of ``block_size`` ids. It thus holds at most that many nodes and twice that many
+        inner edges, even if one node is joined to all others.
         """
+        if "component" not in nodes.columns and edges.count() > block_size / 2:
+            nodes = with_components(nodes, edges)
+        order = [F.col(column) for column in ("component", "locality", "node") if column in nodes.columns]
         degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("_degree"))
         load = F.coalesce("_degree", F.lit(0)) + 1
-        order = [F.col("locality"), F.col("node")]
         numbered = with_running_total(nodes.join(degrees, "node", "left"), [], order, load, "id")
         numbered = materialize(numbered.drop("_degree"))
         for end in ("src", "dst"):
@@ -47,6 +52,10 @@ class BlockGraph:
             edges = lookup(edges, ids, [end], "inner").withColumn(end, F.col("id")).drop("id")
         return cls(numbered, materialize(edges), block_size)
 
+    def shifted(self) -> BlockGraph:
+        """The same graph with the borders moved by half a block, so that what one cut apart lies together."""
+        return replace(self, offset=0 if self.offset else self.block_size // 2)
+
     @property
     def crossing_edges(self) -> DataFrame:
         """The edges that lead from one block to another."""
@@ -62,4 +71,4 @@ class BlockGraph:
         return values.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(solve, schema)
 
     def _block(self, node_id: str) -> Column:
-        return F.floor(F.col(node_id) / self.block_size)
+        return F.floor((F.col(node_id) + self.offset) / self.block_size)

@@ -31,6 +31,12 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
+def relabel(rows: DataFrame, column: str, replacements: DataFrame) -> DataFrame:
+    """Replace the values of a column by a table of old and new values. Values that it lacks stay."""
+    joined = lookup(rows, replacements.toDF(column, "_replacement"), [column])
+    return joined.withColumn(column, F.coalesce("_replacement", column)).drop("_replacement")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls in the columns that a frame lacks."""
     return functools.reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

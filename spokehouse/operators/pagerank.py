@@ -43,6 +43,7 @@ def with_pagerank(
         carried = lookup(graph.crossing_edges, passes[-1].withColumnRenamed("id", "src"), ["src"], "inner")
         amounts = carried.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
         arriving = materialize(amounts.where(F.col("amount") > tolerance))
+        graph = graph.shifted()
 
     reached = union_all(passes)
     everything = reached.agg(F.sum("amount")).scalar()

@@ -31,6 +31,7 @@ def with_nearest_source(nodes: DataFrame, edges: DataFrame, block_size: int = BL
             .where(F.col("known").isNull() | (path < F.col("known")))
             .drop("known")
         )
+        graph = graph.shifted()
     return graph.nodes.join(best, "id", "left").drop("id")
 
 

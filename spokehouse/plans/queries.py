@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.text import composite_key
+from spokehouse.models import inputs
 from spokehouse.models.marts import MART_GRAINS
-from spokehouse.models.star_schema import MODEL_TABLES, STAGING_VIEWS, rebuild_from_folder, register_models
+from spokehouse.models.star_schema import MODEL_TABLES, STAGING_VIEWS, rebuild_models, register_models
 from spokehouse.operators.joins import union_all
 from spokehouse.plans.export import BIKE_MIX, STATION_DEMAND, USAGE_PATTERNS, write_reports
 from spokehouse.plans.load import LoadError, load_raw_tables
@@ -75,7 +76,7 @@ def raw_load(
 
 def build_models(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild all eight models, make them readable by name, and count the rows and trips of each."""
-    register_models(rebuild_from_folder(warehouse or Warehouse(spark), data_dir))
+    register_models(rebuild_models(warehouse or Warehouse(spark), *inputs.raw_tables(spark, data_dir)))
     trip_counts = {"fct_trips": F.count("*"), **dict.fromkeys(MART_GRAINS, F.coalesce(F.sum("trip_count"), F.lit(0)))}
     return union_all(
         spark.table(model).agg(
@@ -92,7 +93,7 @@ def export_reports(
     spark: SparkSession, data_dir: str, report_dir: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild the models, write the reports without running any check, and describe each file."""
-    models = rebuild_from_folder(warehouse or Warehouse(spark), data_dir)
+    models = rebuild_models(warehouse or Warehouse(spark), *inputs.raw_tables(spark, data_dir))
     files = write_reports(models, report_dir or scratch_location(spark))
     return union_all(concurrently(spark, lambda location: _describe_file(spark, location), files.values()))
 

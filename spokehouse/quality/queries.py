@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.models import inputs
-from spokehouse.models.calendar import build_calendar
-from spokehouse.models.facts import build_trip_fact
-from spokehouse.models.marts import build_station_demand
 from spokehouse.models.queries import fct_trips
 from spokehouse.models.staging import stage_trips
-from spokehouse.models.star_schema import rebuild_from_folder
-from spokehouse.models.station_dimension import build_station_dimension
+from spokehouse.models.star_schema import derive_models, rebuild_models
 from spokehouse.quality.checks import AcceptedValues, NotNull, Relationship, Unique
 from spokehouse.quality.conflicts import competing_versions, explain_conflicts
 from spokehouse.quality.gate import list_violations, run_checks, trace_broken_rows
@@ -26,40 +22,31 @@ from spokehouse.storage.warehouse import Warehouse
 
 def quality_gate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the models, run all checks on them, and say whether the reports may be exported."""
-    return run_checks(rebuild_from_folder(warehouse or Warehouse(spark), data_dir)).results
+    return run_checks(rebuild_models(warehouse or Warehouse(spark), *inputs.raw_tables(spark, data_dir))).results
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that break a not-null check, with enough to trace each to its source."""
-    return trace_broken_rows(rebuild_from_folder(Warehouse(spark), data_dir), checks_of(NotNull))
+    return trace_broken_rows(derive_models(*inputs.raw_tables(spark, data_dir)), checks_of(NotNull))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the key values that occur more than once in a model."""
-    repeats = list_violations(rebuild_from_folder(Warehouse(spark), data_dir), checks_of(Unique))
+    repeats = list_violations(derive_models(*inputs.raw_tables(spark, data_dir)), checks_of(Unique))
     return repeats.withColumnRenamed("value", "key_value")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values outside the accepted lists, with how often each occurs."""
-    staged = inputs.staged_trips(spark, data_dir)
-    models = {
-        "fct_trips": build_trip_fact(staged),
-        "dim_station": build_station_dimension(staged, inputs.staged_stations(spark, data_dir)),
-    }
-    return list_violations(models, checks_of(AcceptedValues)).withColumnRenamed("value", "bad_value")
+    unlisted = list_violations(derive_models(*inputs.raw_tables(spark, data_dir)), checks_of(AcceptedValues))
+    return unlisted.withColumnRenamed("value", "bad_value")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the station and date keys of newly delivered trips that the existing dimensions lack."""
-    loaded = inputs.staged_trips(spark, data_dir)
-    delivered = build_trip_fact(stage_trips(read_table(spark, data_dir, "trip_reissues")))
-    models = {
-        "dim_station": build_station_dimension(loaded, inputs.staged_stations(spark, data_dir)),
-        "dim_date": build_calendar(loaded),
-        "fct_trips": delivered,
-        "mart_station_demand": build_station_demand(delivered),
-    }
+    loaded = derive_models(*inputs.raw_tables(spark, data_dir))
+    delivered = derive_models(read_table(spark, data_dir, "trip_reissues"), loaded["raw_stations"])
+    models = delivered | {dimension: loaded[dimension] for dimension in ("dim_station", "dim_date")}
     orphans = list_violations(models, checks_of(Relationship))
     return orphans.withColumnsRenamed({"value": "missing_key", "row_count": "orphan_rows"})
 

@@ -7,7 +7,8 @@ WITH received AS (
     GROUP BY ALL
 ), cleaned AS (
     SELECT source_month, replace(replace(name, 'latitude', 'lat'), 'longitude', 'lng') AS column_name,
-        count() - count(cell) AS nulls, count(DISTINCT cell) AS distinct_count
+        count() - count(cell) AS nulls,
+        count(DISTINCT if(name LIKE '%itude' AND cell = '-0.0', '0.0', cell)) AS distinct_count
     FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_trips)
         UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE (source_month, source_file))))
     GROUP BY ALL

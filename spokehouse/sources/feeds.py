@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.json_text import is_json, object_fields, opens_object, read_json
+from spokehouse.operators.evaluation import evaluate_once
 from spokehouse.operators.ranking import first_per_group
 
 # Read as text, any value is accepted and kept whole. Read with types, a value of another type is null.
@@ -35,9 +36,8 @@ def inspect_feeds(feeds: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     is_ok = F.col("status") == "ok"
-    # Filters are not pushed below a generator, so later ones do not parse the payload again.
     return (
-        feeds.withColumn("read", F.explode(F.array(readings)))
+        evaluate_once(feeds.withColumn("read", readings), "read")
         .withColumn("status", status)
         .withColumns({"stations": F.when(is_ok, stations), "last_updated": F.when(is_ok, last_updated)})
         .drop("payload", "read")

@@ -40,9 +40,9 @@ def read_station_feeds(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Read all sound documents as one row per station object. The others go to the table ``rejected_feeds``."""
     _report_rejects(warehouse or Warehouse(spark), "rejected_feeds", validate_station_feeds(spark, data_dir))
     objects = station_objects(inspect_feeds(read_table(spark, data_dir, "station_feeds")))
-    return describe_objects(objects).select(
-        "feed_id", "object_number", "station_json", "station_id", "key_count", "source_snapshot", "snapshot_last_updated"
-    )
+    origin = ("source_snapshot", "snapshot_last_updated")
+    described = describe_objects(objects)
+    return described.select("feed_id", "object_number", "station_json", "station_id", "key_count", *origin)
 
 
 def selected_month_audit(spark: SparkSession, data_dir: str, selection: str = AUDITED_MONTHS) -> DataFrame:

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.schemas import INPUT_SCHEMAS
+from spokehouse.storage.warehouse import Warehouse
 
 BYTES_PER_BATCH = 64 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """All rows of an input table."""
+    """All rows of an input table. If the folder is a warehouse that has the table, it is read from there."""
+    stored = Warehouse(spark, data_dir).current()
+    if table in stored:
+        return stored.read(table)
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 

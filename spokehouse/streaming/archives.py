@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.operators.joins import lookup
 from spokehouse.schemas import LINEAGE_COLUMNS
 from spokehouse.sources.archives import digest_archives, inspect_archives, unpack_archives
 from spokehouse.storage.upserts import cached
@@ -26,7 +27,7 @@ def follow_archives(archives: DataFrame, warehouse: Warehouse, every: str | None
     def apply_batch(update: Update, batch: DataFrame) -> None:
         unseen = digest_archives(batch).dropDuplicates(_IDENTITY)
         if RECEIVED_ARCHIVES in update:
-            unseen = unseen.join(update.read(RECEIVED_ARCHIVES), _IDENTITY, "left_anti")
+            unseen = lookup(unseen, update.read(RECEIVED_ARCHIVES), _IDENTITY, "left_anti")
         with cached(unseen):
             update.append(RECEIVED_ARCHIVES, inspect_archives(unseen).drop("header"))
             update.append(LANDED_TRIPS, unpack_archives(unseen), "source_month")

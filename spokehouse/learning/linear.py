@@ -29,11 +29,16 @@ class LinearModel:
 
     @classmethod
     def fit(cls, estimator: Estimator, examples: DataFrame, features: Features, label: Column) -> LinearModel:
-        """Fit a linear Spark ML estimator. ``examples`` is read more than once."""
+        """Fit a linear Spark ML estimator. ``examples`` is read more than once.
+
+        Each example stands for ``weight`` alike ones. Counting alike rows first means that the
+        optimiser's many passes are over the kinds of row, however many rows there are.
+        """
         if examples.isEmpty():
             return cls()
-        vector = array_to_vector(F.array(*map(_as_number, features.values())))
-        fitted = estimator.fit(examples.select(vector.alias("features"), label.cast("double").alias("label")))
+        vector = array_to_vector(F.array(*map(_as_number, features.values()))).alias("features")
+        labelled = examples.select(vector, label.cast("double").alias("label"), "weight")
+        fitted = estimator.fit(labelled, {estimator.weightCol: "weight"})
         return cls({INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))})
 
     @classmethod
@@ -62,5 +67,10 @@ def bent_line(name: str, value: Column, knots: tuple[float, ...]) -> dict[str, C
     return {f"{name}_above_{knot:g}": F.greatest(capped - knot, F.lit(0.0)) for knot in knots[:-1]}
 
 
+def coarsen(value: Column, step: float) -> Column:
+    """The middle of the ``step``-wide band that holds the value, so that rows fall into a bounded number of kinds."""
+    return (F.floor(value / step) + 0.5) * step
+
+
 def _as_number(value: Column) -> Column:
     return F.coalesce(value.cast("double"), F.lit(0.0))

@@ -4,7 +4,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.learning.linear import Features, LinearModel, bent_line
+from spokehouse.learning.linear import Features, LinearModel, bent_line, coarsen
 from spokehouse.models.facts import LONGEST_VALID_SECONDS, is_station, trip_distance_m
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Warehouse
@@ -16,9 +16,10 @@ _FLAGS = ("is_weekend", "is_electric", "is_classic", "is_casual", "is_loop", "st
 
 def train_duration_model(warehouse: Warehouse, trips: DataFrame) -> None:
     """Fit the logarithm of the valid durations by least squares, and store the model."""
-    examples = materialize(_describe(trips.where("duration_is_valid"), "valid_duration_seconds"))
+    kinds = _describe(trips.where("duration_is_valid"), "duration_seconds").groupBy(*_FLAGS, "log_metres")
+    examples = kinds.agg(F.count("*").alias("weight"), F.avg(F.log("duration_seconds")).alias("log_seconds"))
     estimator = LinearRegression(solver="normal", regParam=1e-4)
-    model = LinearModel.fit(estimator, examples, _features(), F.log("valid_duration_seconds"))
+    model = LinearModel.fit(estimator, materialize(examples), _features(), F.col("log_seconds"))
     warehouse.store(WEIGHTS, model.to_table(warehouse.spark))
 
 
@@ -42,7 +43,7 @@ def _describe(trips: DataFrame, *kept: str) -> DataFrame:
         (docked & (F.col("start_station_key") == F.col("end_station_key"))).alias("is_loop"),
         (~docked).alias("starts_dockless"),
         (~is_station("end_station_key")).alias("ends_dockless"),
-        F.log1p(trip_distance_m()).alias("log_metres"),
+        coarsen(F.log1p(trip_distance_m()), 0.05).alias("log_metres"),
     )
 
 

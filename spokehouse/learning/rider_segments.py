@@ -3,10 +3,10 @@
 import math
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.learning.linear import Features, LinearModel, bent_line
+from spokehouse.learning.linear import Features, LinearModel, bent_line, coarsen
 from spokehouse.models.facts import is_station, trip_distance_m
 from spokehouse.operators.joins import lookup
 from spokehouse.storage.scratch import materialize
@@ -17,23 +17,24 @@ STATION_RIDERS = "rider_segment_stations"
 
 # A station's share of casual riders is pulled towards the overall share as if by this many trips.
 _PRIOR_TRIPS = 20
+_TOP_SPEED = 8
+_FLAGS = ("is_weekend", "is_electric", "starts_dockless", "ends_dockless")
 
 
 def train_segment_model(warehouse: Warehouse, trips: DataFrame) -> None:
     """Fit a logistic model to the trips of members and casual riders, and store it."""
     is_casual = (F.col("member_casual") == "casual").cast("int")
-    examples = materialize(_describe(trips.where(F.col("member_casual").isin("member", "casual")), "member_casual"))
-    overall_share = examples.agg(F.avg(is_casual)).first()[0] or 0.0
-    surplus = is_casual - overall_share
+    rides = materialize(_describe(trips.where(F.col("member_casual").isin("member", "casual")), "member_casual"))
+    overall_share = rides.agg(F.avg(is_casual)).first()[0] or 0.0
+    stations = rides.groupBy("start_station_key").agg(
+        F.count("*").alias("station_trips"), (F.sum(is_casual) - F.count("*") * overall_share).alias("casual_surplus")
+    )
     with warehouse.update() as update:
-        stations = examples.groupBy("start_station_key").agg(
-            F.count("*").alias("station_trips"), F.sum(surplus).alias("casual_surplus")
-        )
-        examples = lookup(examples, update.replace(STATION_RIDERS, stations), ["start_station_key"])
+        rides = lookup(rides, update.replace(STATION_RIDERS, stations), ["start_station_key"])
         # A trip must not see its own label in its station's counts.
-        examples = examples.withColumns(
-            {"station_trips": F.col("station_trips") - 1, "casual_surplus": F.col("casual_surplus") - surplus}
-        )
+        leaning = _leaning(F.col("casual_surplus") - (is_casual - overall_share), F.col("station_trips") - 1)
+        kinds = rides.groupBy("member_casual", *_FLAGS, "hour", "log_seconds", "metres_a_second", leaning)
+        examples = materialize(kinds.agg(F.count("*").alias("weight")))
         model = LinearModel.fit(LogisticRegression(regParam=1e-3, maxIter=25), examples, _features(), is_casual)
         update.replace(WEIGHTS, model.to_table(warehouse.spark))
 
@@ -42,39 +43,45 @@ def score_segments(warehouse: Warehouse, trips: DataFrame, *kept: str) -> DataFr
     """The ``kept`` columns of each trip and its ``casual_probability`` under the stored model."""
     tables = warehouse.current()
     probability = LinearModel.from_table(tables.read(WEIGHTS)).probability(_features())
-    described = lookup(_describe(trips, *kept), tables.read(STATION_RIDERS), ["start_station_key"])
-    return described.select(*kept, probability.alias("casual_probability"))
+    rides = lookup(_describe(trips, *kept), tables.read(STATION_RIDERS), ["start_station_key"])
+    rides = rides.select("*", _leaning(F.col("casual_surplus"), F.col("station_trips")))
+    return rides.select(*kept, probability.alias("casual_probability"))
 
 
 def _describe(trips: DataFrame, *kept: str) -> DataFrame:
-    start, seconds = F.col("started_at"), F.col("valid_duration_seconds")
-    return trips.select(
+    start, seconds, speed = F.col("started_at"), F.col("valid_duration_seconds"), F.col("_speed")
+    return trips.withColumn("_speed", trip_distance_m() / seconds).select(
         *dict.fromkeys([*kept, "start_station_key"]),
-        ((F.hour(start) * 60 + F.minute(start)) * (math.tau / (24 * 60))).alias("day_angle"),
         (F.weekday(start) >= 5).alias("is_weekend"),
         (F.col("rideable_type") == "electric_bike").alias("is_electric"),
         (~is_station("start_station_key")).alias("starts_dockless"),
         (~is_station("end_station_key")).alias("ends_dockless"),
-        F.log(seconds).alias("log_seconds"),
-        (trip_distance_m() / seconds).alias("metres_a_second"),
+        F.hour(start).alias("hour"),
+        coarsen(F.log(seconds), 0.5).alias("log_seconds"),
+        coarsen(F.when(speed > _TOP_SPEED, _TOP_SPEED).otherwise(speed), 0.5).alias("metres_a_second"),
     )
 
 
+def _leaning(casual_surplus: Column, trips: Column) -> Column:
+    """How far the start station's share of casual riders lies above the overall one."""
+    return coarsen(casual_surplus / (trips + _PRIOR_TRIPS), 0.05).alias("station_leaning")
+
+
 def _features() -> Features:
     speed = F.col("metres_a_second")
     waves = {
-        f"{wave.__name__}_{per_day}_a_day": wave(F.col("day_angle") * per_day)
+        f"{wave.__name__}_{per_day}_a_day": wave(F.col("hour") * (per_day * math.tau / 24))
         for per_day in (1, 2, 3)
         for wave in (F.sin, F.cos)
     }
     return {
-        **{flag: F.col(flag) for flag in ("is_weekend", "is_electric", "starts_dockless", "ends_dockless")},
+        **{flag: F.col(flag) for flag in _FLAGS},
         **waves,
         **{f"weekend_{name}": F.when(F.col("is_weekend"), wave) for name, wave in waves.items()},
         "lacks_duration": F.isnull("log_seconds"),
         **bent_line("log_seconds", F.col("log_seconds"), (4, 6, 7, 8, 10)),
         "lacks_speed": speed.isNull(),
-        **bent_line("speed", speed, (0, 0.5, 1, 1.5, 2, 3, 5, 8)),
-        **bent_line("electric_speed", F.when(F.col("is_electric"), speed), (0, 1.5, 3, 8)),
-        "station_casual_surplus": F.col("casual_surplus") / (F.col("station_trips") + _PRIOR_TRIPS),
+        **bent_line("speed", speed, (0, 0.5, 1, 1.5, 2, 3, 5, _TOP_SPEED)),
+        **bent_line("electric_speed", F.when(F.col("is_electric"), speed), (0, 1.5, 3, _TOP_SPEED)),
+        "station_leaning": F.col("station_leaning"),
     }

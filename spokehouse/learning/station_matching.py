@@ -55,7 +55,8 @@ def score_candidates(candidates: DataFrame, reviews: DataFrame, test_from: date)
     # Some verdicts are wrong, and the penalty keeps the model from bending to them.
     estimator = LogisticRegression(regParam=0.02, maxIter=30)
     features = _features()
-    model = LinearModel.fit(estimator, judged.where("pair_role = 'train'"), features, F.col("verdict"))
+    examples = judged.where("pair_role = 'train'").withColumn("weight", F.lit(1))
+    model = LinearModel.fit(estimator, examples, features, F.col("verdict"))
     return judged.select(*STATION_PAIR, "verdict", "pair_role", model.probability(features).alias("match_probability"))
 
 

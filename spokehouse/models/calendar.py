@@ -23,16 +23,21 @@ def days_spanned(rows: DataFrame, earliest: Column, latest: Column) -> DataFrame
     return strides.select(F.explode(days).alias("day")).select(F.date_from_unix_date("day").alias("date_day"))
 
 
-def build_calendar(staged_trips: DataFrame) -> DataFrame:
-    """A gap-free calendar over all readable trip times, including those of rows that the fact excludes."""
+def describe_days(rows: DataFrame) -> DataFrame:
+    """Add the key and the parts of each row's ``date_day``."""
     day = F.col("date_day")
-    days = days_spanned(staged_trips, F.least("started_at", "ended_at"), F.greatest("started_at", "ended_at"))
-    return days.select(
+    return rows.select(
         date_key(day).alias("date_key"),
-        day,
+        "*",
         F.year(day).cast("long").alias("calendar_year"),
         F.month(day).cast("long").alias("calendar_month"),
         F.dayofmonth(day).cast("long").alias("day_of_month"),
         weekday_number(day).alias("day_of_week"),
         weekday_name(day).alias("day_name"),
     )
+
+
+def build_calendar(staged_trips: DataFrame) -> DataFrame:
+    """A gap-free calendar over all readable trip times, including those of rows that the fact excludes."""
+    times = ("started_at", "ended_at")
+    return describe_days(days_spanned(staged_trips, F.least(*times), F.greatest(*times)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.text import composite_key
+from spokehouse.models.calendar import describe_days
 from spokehouse.models.measures import MEASURES, roll_up, total_trips, with_mean_duration
 
 MART_GRAINS = {
@@ -30,12 +31,17 @@ def build_station_demand(trips: DataFrame) -> DataFrame:
     return demand_from_totals(station_totals(trips)).drop("total_valid_seconds")
 
 
-def build_usage_patterns(trips: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Trips and their mean duration by weekday, start hour and rider segment. Empty cells are absent."""
-    hour = F.hour("started_at").cast("long").alias("start_hour")
-    hourly = total_trips(trips, F.col("start_date_key").alias("date_key"), hour, "member_casual")
+def build_usage_patterns(trips: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Trips and their mean duration by weekday, start hour and rider segment. Empty cells are absent.
+
+    Weekdays come from ``calendar``. Where none has been built they are worked out directly, which
+    saves the scan that finds its span.
+    """
+    day, hour = F.col("started_at").cast("date"), F.hour("started_at").cast("long")
+    hourly = total_trips(trips, day.alias("date_day"), hour.alias("start_hour"), "member_casual")
+    dated = describe_days(hourly) if calendar is None else hourly.join(calendar, "date_day")
     cell = ("day_of_week", "day_name", "start_hour", "member_casual")
-    cells = with_mean_duration(roll_up(hourly.join(calendar, "date_key"), *cell))
+    cells = with_mean_duration(roll_up(dated, *cell))
     return cells.select(composite_key(*MART_GRAINS["mart_usage_patterns"]).alias("mart_key"), *cell, *MEASURES)
 
 
@@ -53,7 +59,7 @@ def build_bike_mix(trips: DataFrame) -> DataFrame:
     )
 
 
-def build_marts(trips: DataFrame, calendar: DataFrame) -> dict[str, DataFrame]:
+def build_marts(trips: DataFrame, calendar: DataFrame | None = None) -> dict[str, DataFrame]:
     """All three marts by name."""
     return {
         "mart_station_demand": build_station_demand(trips),

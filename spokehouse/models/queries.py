@@ -10,8 +10,7 @@ from spokehouse.models.calendar import build_calendar
 from spokehouse.models.facts import build_trip_fact
 from spokehouse.models.marts import build_bike_mix, build_station_demand, build_usage_patterns
 from spokehouse.models.reports import bike_mix_report, station_demand_report, usage_patterns_report
-from spokehouse.models.station_dimension import build_station_dimension
-from spokehouse.storage.scratch import materialize
+from spokehouse.models.station_dimension import build_station_dimension, label_stations
 from spokehouse.storage.warehouse import Warehouse
 
 
@@ -50,7 +49,8 @@ def mart_station_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def mart_usage_patterns(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store trips and mean durations by weekday, start hour and rider segment."""
-    return (warehouse or Warehouse(spark)).store("mart_usage_patterns", _usage_patterns(spark, data_dir))
+    usage = build_usage_patterns(inputs.trips(spark, data_dir))
+    return (warehouse or Warehouse(spark)).store("mart_usage_patterns", usage)
 
 
 def mart_bike_mix(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -60,21 +60,15 @@ def mart_bike_mix(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 
 def report_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each rider segment's ten busiest start stations, and its trips from no station."""
-    staged = inputs.staged_trips(spark, data_dir)
-    demand = materialize(build_station_demand(build_trip_fact(staged)))
-    return station_demand_report(demand, build_station_dimension(staged, inputs.staged_stations(spark, data_dir)))
+    demand = build_station_demand(inputs.trips(spark, data_dir))
+    return station_demand_report(demand, label_stations(inputs.station_names(spark, data_dir)))
 
 
 def report_usage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report usage by weekday, hour and rider segment in calendar order."""
-    return usage_patterns_report(_usage_patterns(spark, data_dir))
+    return usage_patterns_report(build_usage_patterns(inputs.trips(spark, data_dir)))
 
 
 def report_bike_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mix of bike types within each rider segment."""
     return bike_mix_report(build_bike_mix(inputs.trips(spark, data_dir)))
-
-
-def _usage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = inputs.staged_trips(spark, data_dir)
-    return build_usage_patterns(build_trip_fact(staged), build_calendar(staged))

@@ -35,7 +35,7 @@ def derive_models(raw_trips: DataFrame, raw_stations: DataFrame) -> dict[str, Da
     models |= _core(models)
     # While no reader's filter moves below the deduplication, all readers share its one shuffle.
     models["fct_trips"] = evaluate_once(models["fct_trips"], *models["fct_trips"].columns)
-    return models | build_marts(models["fct_trips"], models["dim_date"])
+    return models | build_marts(models["fct_trips"])
 
 
 def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:

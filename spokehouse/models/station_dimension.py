@@ -114,7 +114,18 @@ def build_station_dimension(staged_trips: DataFrame, staged_stations: DataFrame)
         "gbfs_snapshot_updated_at",
     )
     stations = lookup(match_stations(observe_names(staged_trips), staged_stations), attributes, ["gbfs_station_id"])
-    unknown = staged_trips.sparkSession.range(0, 1, numPartitions=1).select(
+    return _with_unknown_member(stations)
+
+
+def label_stations(names: DataFrame) -> DataFrame:
+    """Just the dimension's ``station_key`` and ``historical_station_name``, for which no snapshot is needed."""
+    stations = names.groupBy(station_key(F.col("historical_station_id")).alias("station_key"))
+    labels = stations.agg(latest_name()["station_name"].alias("historical_station_name"))
+    return _with_unknown_member(labels).select(*labels.columns)
+
+
+def _with_unknown_member(stations: DataFrame) -> DataFrame:
+    unknown = stations.sparkSession.range(0, 1, numPartitions=1).select(
         F.lit(UNKNOWN_STATION).alias("station_key"),
         F.lit(UNKNOWN_STATION_NAME).alias("historical_station_name"),
         F.lit("unknown").alias("matching_status"),

@@ -1,18 +1,32 @@
-"""The kinds of data check. Each lists what violates it, and passes if that list is empty."""
+"""The kinds of data check.
+
+Every check has the same shape: it picks a value from some rows, and calls a value a violation
+according to how often it was picked. Any number of checks can therefore share one scan of each
+model and one shuffle.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokehouse.models.facts import is_valid_duration
-from spokehouse.operators.multisets import repeated_keys
-from spokehouse.quality.reconciliation import reconcile_trips
 
-Models = Mapping[str, DataFrame]
+# The name under which checks find the result of ``reconcile_trips`` beside the models.
+TRIP_ACCOUNTS = "trip_accounts"
+
+
+class Pick(NamedTuple):
+    """A value to count from each row of a table, or null to pass over the row.
+
+    A value that ``excuses`` is not counted, but keeps an equal one from being a violation.
+    """
+
+    table: str
+    value: Column
+    excuses: bool = False
 
 
 @dataclass(frozen=True)
@@ -20,40 +34,30 @@ class Check(ABC):
     """A rule about one model. ``column`` is empty if the rule is not about a single column."""
 
     name: ClassVar[str]
+    # How often a value may be picked without being a violation.
+    tolerated_rows: ClassVar[int] = 0
+    # Whether each row of a violation is a failure, or all of them together are one.
+    fails_per_row: ClassVar[bool] = False
+
     model: str
     column: str = ""
 
     @abstractmethod
-    def violations(self, models: Models) -> DataFrame:
-        """What breaks the rule."""
-
-    def failures_per_violation(self) -> Column:
-        """How many failures one row of ``violations`` stands for."""
-        return F.lit(1)
+    def picks(self) -> list[Pick]:
+        """What the check counts."""
 
 
 class RowCheck(Check):
-    """A rule that each row passes or fails on its own, so that one scan can serve many."""
-
-    @abstractmethod
-    def is_broken(self) -> Column:
-        """Whether a row breaks the rule."""
+    """A rule that each row passes or breaks on its own."""
 
-    def violations(self, models: Models) -> DataFrame:
-        return models[self.model].where(self.is_broken())
-
-
-class ValueCheck(Check):
-    """A rule about a column's non-null values. Violations are ``(value, row_count)``, with the value as text."""
+    fails_per_row = True
 
     @abstractmethod
-    def offending(self, counts: DataFrame, models: Models) -> DataFrame:
-        """Those of the counted values that break the rule."""
+    def is_broken(self) -> Column:
+        """Whether a row of the model breaks the rule."""
 
-    def violations(self, models: Models) -> DataFrame:
-        values = models[self.model].select(F.col(self.column).alias("value")).where("value is not null")
-        counts = values.groupBy("value").agg(F.count("*").alias("row_count"))
-        return self.offending(counts, models).selectExpr("cast(value as string)", "row_count")
+    def picks(self) -> list[Pick]:
+        return [Pick(self.model, F.when(self.is_broken(), ""))]
 
 
 class NotNull(RowCheck):
@@ -75,46 +79,54 @@ class ValidDuration(RowCheck):
         return ~(flag_agrees & F.equal_null("valid_duration_seconds", F.when(is_valid, duration)))
 
 
-class Unique(ValueCheck):
+class Unique(Check):
+    """No value but null may occur twice."""
+
     name = "unique"
+    tolerated_rows = 1
 
-    def offending(self, counts: DataFrame, models: Models) -> DataFrame:
-        return counts.where("row_count > 1")
+    def picks(self) -> list[Pick]:
+        return [Pick(self.model, F.col(self.column))]
 
 
 @dataclass(frozen=True, kw_only=True)
-class AcceptedValues(ValueCheck):
+class AcceptedValues(Check):
+    """Every value but null must be one of ``values``."""
+
     name = "accepted_values"
+
     values: tuple
 
-    def offending(self, counts: DataFrame, models: Models) -> DataFrame:
-        return counts.where(~F.col("value").isin(*self.values))
+    def picks(self) -> list[Pick]:
+        value = F.col(self.column)
+        return [Pick(self.model, F.when(~value.isin(*self.values), value))]
 
 
 @dataclass(frozen=True, kw_only=True)
-class Relationship(ValueCheck):
-    """Every value must be a ``key`` of ``parent``. Values are counted first, so a hot one joins as one row."""
+class Relationship(Check):
+    """Every value but null must be a ``key`` of ``parent``."""
 
     name = "relationships"
+    fails_per_row = True
+
     parent: str
     key: str
 
-    def offending(self, counts: DataFrame, models: Models) -> DataFrame:
-        return counts.join(models[self.parent].select(F.col(self.key).alias("value")), "value", "left_anti")
-
-    def failures_per_violation(self) -> Column:
-        return F.col("row_count")
+    def picks(self) -> list[Pick]:
+        return [Pick(self.model, F.col(self.column)), Pick(self.parent, F.col(self.key), excuses=True)]
 
 
 @dataclass(frozen=True, kw_only=True)
 class Grain(Check):
-    """No two rows may agree in all of ``columns``, not even by being null there."""
+    """No two rows may agree in all of ``columns``, not even by being null. The value is their JSON object."""
 
     name = "grain"
+    tolerated_rows = 1
+
     columns: tuple[str, ...]
 
-    def violations(self, models: Models) -> DataFrame:
-        return repeated_keys(models[self.model], self.columns)
+    def picks(self) -> list[Pick]:
+        return [Pick(self.model, F.to_json(F.struct(*self.columns)))]
 
 
 class Reconciliation(Check):
@@ -122,6 +134,5 @@ class Reconciliation(Check):
 
     name = "reconciliation"
 
-    def violations(self, models: Models) -> DataFrame:
-        accounts = reconcile_trips(models["raw_trips"], models["stg_trips"], models[self.model])
-        return accounts.where("source_month is null and not is_balanced")
+    def picks(self) -> list[Pick]:
+        return [Pick(TRIP_ACCOUNTS, F.when(F.isnull("source_month") & ~F.col("is_balanced"), "total"))]

@@ -1,18 +1,23 @@
 """Running checks: a verdict for the export, and listings for whoever has to mend the data."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.text import composite_key
 from spokehouse.operators.joins import union_all
-from spokehouse.quality.checks import Check, Models, RowCheck
+from spokehouse.operators.multisets import repeated_keys
+from spokehouse.quality.checks import TRIP_ACCOUNTS, Check, Grain, RowCheck
+from spokehouse.quality.reconciliation import reconcile_trips
 from spokehouse.quality.suite import CHECKS
 from spokehouse.storage.scratch import materialize
 
+Models = Mapping[str, DataFrame]
+
 # The columns by which a person recognises a model's row, and the one that says where it came from.
 _ROW_LABELS = {
     "stg_stations": ("station_name",),
@@ -39,61 +44,88 @@ class Verdict:
 
 
 def run_checks(models: Models, checks: Sequence[Check] = CHECKS) -> Verdict:
-    """Evaluate every check, whether or not others fail. All row checks of a model share one scan."""
-    row_checks = _by_model(check for check in checks if isinstance(check, RowCheck))
-    counts = [
-        models[model].agg(F.inline(F.array(*(_result(check, F.count_if(check.is_broken())) for check in group))))
-        for model, group in row_checks.items()
-    ]
-    counts += [
-        check.violations(models).agg(F.inline(F.array(_result(check, F.sum(check.failures_per_violation())))))
-        for check in checks
-        if not isinstance(check, RowCheck)
-    ]
-    results = materialize(union_all(counts)).withColumn("passed", F.col("failures") == 0)
-    failed = sorted(_describe(**row.asDict()) for row in results.where("not passed").drop("passed").collect())
+    """Evaluate every check, whether or not others fail."""
+    violations = _violations(models, checks)
+    counts = violations.groupBy("check").agg(F.sum("row_count").alias("rows"), F.count("*").alias("values"))
+    results = (
+        _declarations(violations.sparkSession, checks)
+        .join(counts, "check", "left")
+        .selectExpr("model", "check_name", "column_name", "coalesce(if(fails_per_row, rows, values), 0) as failures")
+    )
+    results = materialize(results).withColumn("passed", F.col("failures") == 0)
+    failed = sorted(_describe(*row) for row in results.where("not passed").drop("passed").collect())
     return Verdict(results.withColumn("export_allowed", F.lit(not failed)), failed)
 
 
-def list_violations(models: Models, checks: Iterable[Check]) -> DataFrame:
-    """The violations of several checks in one table, after the ``model`` and ``column_name`` of each."""
+def list_violations(models: Models, checks: Sequence[Check]) -> DataFrame:
+    """Each ``value`` that violates a check, as text, with its ``row_count`` and the check's model and column."""
+    violations = _violations(models, checks)
+    declared = _declarations(violations.sparkSession, checks)
+    return violations.join(declared, "check").select("model", "column_name", "value", "row_count")
 
-    def labelled(check: Check) -> DataFrame:
-        label = F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name")
-        return check.violations(models).select(*label, "*")
 
-    return union_all(map(labelled, checks))
+def list_repeated_grains(models: Models, checks: Iterable[Grain]) -> DataFrame:
+    """Each repeated grain in typed columns, which are null where they are not part of the model's grain."""
+    return union_all(
+        repeated_keys(models[check.model], check.columns).withColumn("model", F.lit(check.model)) for check in checks
+    )
+
+
+def broken_rows(models: Models, check: RowCheck) -> DataFrame:
+    """The whole rows that break a check."""
+    return models[check.model].where(check.is_broken())
 
 
 def trace_broken_rows(models: Models, checks: Iterable[RowCheck]) -> DataFrame:
     """One row for each check that a model's row breaks, with the row's label and origin."""
-    return union_all(
-        models[model]
-        .select(
+    findings = defaultdict(list)
+    for check in checks:
+        findings[check.model].append(F.when(check.is_broken(), check.column))
+    traced = union_all(
+        models[model].select(
             F.lit(model).alias("model"),
-            F.explode(F.array(*(F.when(check.is_broken(), check.column) for check in group))).alias("column_name"),
+            F.explode(F.array(*columns)).alias("column_name"),
             composite_key(*_ROW_LABELS[model]).alias("row_label"),
             (F.col(_ORIGINS[model]) if model in _ORIGINS else F.lit(None).cast("string")).alias("origin"),
         )
-        .where("column_name is not null")
-        for model, group in _by_model(checks).items()
+        for model, columns in findings.items()
+    )
+    return traced.where("column_name is not null")
+
+
+def _violations(models: Models, checks: Sequence[Check]) -> DataFrame:
+    """All ``(check, value, row_count)`` that violate a check, which is given by its position.
+
+    Values are counted within each task before the shuffle, so a hot one costs no more than a rare one.
+    """
+    picks: dict[str, list[Column]] = defaultdict(list)
+    for position, check in enumerate(checks):
+        for table, value, excuses in check.picks():
+            fields = {"check": F.lit(position), "value": value.cast("string"), "excuses": F.lit(excuses)}
+            picks[table].append(F.struct(*(field.alias(name) for name, field in fields.items())))
+    if TRIP_ACCOUNTS in picks:
+        accounts = reconcile_trips(models["raw_trips"], models["stg_trips"], models["fct_trips"])
+        models = {**models, TRIP_ACCOUNTS: accounts}
+    tolerated = F.get(F.lit([check.tolerated_rows for check in checks]), "check")
+    return (
+        union_all(models[table].select(F.inline(F.array(*picked))) for table, picked in picks.items())
+        .where("value is not null")
+        .groupBy("check", "value")
+        .agg(F.count("*").alias("row_count"), F.bool_or("excuses").alias("is_excused"))
+        .where((F.col("row_count") > tolerated) & ~F.col("is_excused"))
+        .drop("is_excused")
     )
 
 
-def _by_model(checks: Iterable[RowCheck]) -> dict[str, list[RowCheck]]:
-    groups = defaultdict(list)
-    for check in checks:
-        groups[check.model].append(check)
-    return groups
-
-
-def _result(check: Check, failures: Column) -> Column:
-    return F.struct(
-        F.lit(check.model).alias("model"),
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.column).alias("column_name"),
-        F.coalesce(failures, F.lit(0)).alias("failures"),
-    )
+def _declarations(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    columns = {
+        "check": pa.array(range(len(checks)), pa.int32()),
+        "model": [check.model for check in checks],
+        "check_name": [check.name for check in checks],
+        "column_name": [check.column for check in checks],
+        "fails_per_row": [check.fails_per_row for check in checks],
+    }
+    return spark.createDataFrame(pa.table(columns))
 
 
 def _describe(model: str, check_name: str, column_name: str, failures: int) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.quality import queries
 from spokehouse.quality.checks import Grain, ValidDuration
-from spokehouse.quality.gate import run_checks
+from spokehouse.quality.gate import broken_rows, list_repeated_grains, run_checks
 from spokehouse.quality.suite import CHECKS
 from spokehouse.schemas import TRIP_FIELDS
 from tests.builders import add_files, archive, csv_text, feed, frame, trip, zipped
@@ -48,8 +48,10 @@ def test_every_kind_of_check_can_fail(ten_trips):
 
 
 def test_grain_check_groups_nulls(spark):
-    mart = frame(spark, [("a", None), ("a", None), ("A", None)], "key string, segment string")
-    assert tuples(Grain("mart", columns=("key", "segment")).violations({"mart": mart})) == [("a", None, 2)]
+    models = {"mart": frame(spark, [("a", None), ("a", None), ("A", None), (None, "A")], "key string, segment string")}
+    checks = [Grain("mart", columns=("key", "segment"))]
+    assert tuples(list_repeated_grains(models, checks)) == [("a", None, 2, "mart")]
+    assert run_checks(models, checks).failed == ["grain on mart: 1"]
 
 
 def test_duration_check_catches_each_contradiction(spark):
@@ -57,7 +59,7 @@ def test_duration_check_catches_each_contradiction(spark):
     wrong_flag = [(None, None, None), (None, True, None), (86_401, True, 86_401), (5, False, None)]
     wrong_measure = [(5, True, 6), (5, True, None), (-5, False, 0)]
     schema = "duration_seconds bigint, duration_is_valid boolean, valid_duration_seconds bigint"
-    found = ValidDuration("fact").violations({"fact": frame(spark, sound + wrong_flag + wrong_measure, schema)})
+    found = broken_rows({"fact": frame(spark, sound + wrong_flag + wrong_measure, schema)}, ValidDuration("fact"))
     assert set(tuples(found)) == {*wrong_flag, *wrong_measure}
 
 

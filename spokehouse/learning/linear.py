@@ -62,9 +62,8 @@ class LinearModel:
 
 
 def bent_line(name: str, value: Column, knots: tuple[float, ...]) -> dict[str, Column]:
-    """Features for a response that is straight between the ``knots`` and flat outside them."""
-    capped = F.when(value > knots[-1], knots[-1]).otherwise(value)
-    return {f"{name}_above_{knot:g}": F.greatest(capped - knot, F.lit(0.0)) for knot in knots[:-1]}
+    """Features for a response that is flat up to the first of the ``knots`` and may change its slope at each."""
+    return {f"{name}_above_{knot:g}": F.greatest(value - knot, F.lit(0.0)) for knot in knots}
 
 
 def coarsen(value: Column, step: float) -> Column:

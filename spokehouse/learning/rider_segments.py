@@ -79,9 +79,9 @@ def _features() -> Features:
         **waves,
         **{f"weekend_{name}": F.when(F.col("is_weekend"), wave) for name, wave in waves.items()},
         "lacks_duration": F.isnull("log_seconds"),
-        **bent_line("log_seconds", F.col("log_seconds"), (4, 6, 7, 8, 10)),
+        **bent_line("log_seconds", F.col("log_seconds"), (4, 6, 7, 8)),
         "lacks_speed": speed.isNull(),
-        **bent_line("speed", speed, (0, 0.5, 1, 1.5, 2, 3, 5, _TOP_SPEED)),
-        **bent_line("electric_speed", F.when(F.col("is_electric"), speed), (0, 1.5, 3, _TOP_SPEED)),
+        **bent_line("speed", speed, (0.25, 0.75, 1.25, 2, 3)),
+        **bent_line("electric_speed", F.when(F.col("is_electric"), speed), (0.25, 1.5, 3)),
         "station_leaning": F.col("station_leaning"),
     }

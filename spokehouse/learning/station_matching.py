@@ -64,7 +64,7 @@ def _features() -> Features:
     return {
         "shares_name": F.col("shares_name"),
         "lacks_name": F.isnull("name_likeness"),
-        **bent_line("name_likeness", F.col("name_likeness"), (0.3, 0.7, 1)),
+        **bent_line("name_likeness", F.col("name_likeness"), (0.3, 0.7)),
         "lacks_distance": F.isnull("distance_m"),
-        **bent_line("closeness", -F.log1p("distance_m"), (-8, -6, -5, -4, -2)),
+        **bent_line("closeness", -F.log1p("distance_m"), (-8, -6, -5, -4)),
     }

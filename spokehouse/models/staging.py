@@ -65,8 +65,12 @@ def with_station_attributes(objects: DataFrame) -> DataFrame:
     text = F.col("station_json")
     keys_as_text = ", ".join(f"{key} string" for key in STATION_CLEANING)
     parsed = objects.withColumn("_object", read_json(F.when(opens_object(text) & is_json(text), text), keys_as_text))
-    attributes = {name: clean(F.col(f"_object.{key}")) for key, (name, clean) in STATION_CLEANING.items()}
-    return evaluate_once(parsed, "_object").withColumns(attributes).drop("_object")
+    return evaluate_once(parsed, "_object").withColumns(_cleaned_attributes()).drop("_object")
+
+
+@functools.cache
+def _cleaned_attributes() -> dict[str, Column]:
+    return {name: clean(F.col(f"_object.{key}")) for key, (name, clean) in STATION_CLEANING.items()}
 
 
 def stage_stations(raw_stations: DataFrame) -> DataFrame:

@@ -59,3 +59,31 @@ def monthly_coverage(trips: DataFrame, matches: DataFrame) -> DataFrame:
     shares = [(F.sum(count) / F.sum("trips")).alias(name) for name, count in counted.items()]
     with_status = by_station.join(matches.select("station_key", "matching_status"), "station_key", "left")
     return with_status.groupBy(*group).agg(F.sum("trips").alias("trip_count"), *shares)
+
+
+def classify_durations(trips: DataFrame) -> DataFrame:
+    """How many of each month's trips of each bike type have a valid duration, and why the others do not."""
+    duration, group = F.col("duration_seconds"), ("source_month", "rideable_type")
+    quality = (
+        F.when(F.col("duration_is_valid"), "valid")
+        .when(duration.isNull(), "no_end")
+        .when(duration < 0, "negative")
+        .when(duration == 0, "zero")
+        .otherwise("too_long")
+    )
+    counts = trips.groupBy(*group, quality.alias("duration_quality")).agg(F.count("*").alias("trip_count"))
+    return counts.withColumn("trip_share", F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy(*group)))
+
+
+def summarize_matches(names: DataFrame, matches: DataFrame) -> DataFrame:
+    """For each matching status: its stations, the trip starts and ends at them, and the snapshot stations reached."""
+    usage = names.groupBy("historical_station_id").agg(F.sum("observation_count").alias("observation_count"))
+    return (
+        matches.join(usage, "historical_station_id")
+        .groupBy("matching_status")
+        .agg(
+            F.count("*").alias("station_count"),
+            F.sum("observation_count").alias("observation_count"),
+            F.count_distinct("gbfs_station_id").alias("snapshot_station_count"),
+        )
+    )

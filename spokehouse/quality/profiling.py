@@ -21,23 +21,24 @@ def profile_raw_columns(raw_trips: DataFrame) -> DataFrame:
     value_types = sorted({types[name] for name, _ in TRIP_CLEANING.values()})
 
     def cell(position: int, field: str) -> Column:
-        raw, cleaned = F.col(f"raw.{field}"), TRIP_CLEANING[field][0]
-        state = (
-            F.when(F.isnotnull(cleaned), "readable")
-            .when(raw.isNull(), "null")
-            .when(trim_spaces(raw) == "", "blank")
-            .otherwise("unreadable")
-        )
-        values = [(F.col(cleaned) if types[cleaned] == kind else F.lit(None)).alias(kind) for kind in value_types]
-        return F.struct(F.lit(position).alias("position"), state.alias("state"), *values)
+        cleaned = TRIP_CLEANING[field][0]
+        values = {kind: F.lit(None).cast(kind) for kind in value_types} | {types[cleaned]: F.col(cleaned)}
+        values = [value.alias(kind) for kind, value in values.items()]
+        return F.struct(F.lit(position).alias("position"), F.col(f"raw.{field}").alias("raw"), *values)
 
     def rows_in(state: str) -> Column:
         return F.sum(F.when(F.col("state") == state, F.col("count")).otherwise(0)).alias(f"{state}_count")
 
     cells = staged.select("source_month", F.inline(F.array(*(cell(*field) for field in enumerate(TRIP_FIELDS)))))
+    state = (
+        F.when(F.greatest(*map(F.isnotnull, value_types)), "readable")
+        .when(F.isnull("raw"), "null")
+        .when(trim_spaces(F.col("raw")) == "", "blank")
+        .otherwise("unreadable")
+    )
     column_name = F.get(F.lit(list(TRIP_FIELDS)), "position").alias("column_name")
     return (
-        cells.groupBy(*cells.columns)
+        cells.groupBy("source_month", "position", state.alias("state"), *value_types)
         .count()
         .groupBy("source_month", column_name)
         .agg(

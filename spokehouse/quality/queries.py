@@ -6,10 +6,11 @@ from spokehouse.models import inputs
 from spokehouse.models.queries import fct_trips
 from spokehouse.models.staging import stage_trips
 from spokehouse.models.star_schema import derive_models, rebuild_models
+from spokehouse.models.station_dimension import match_stations
 from spokehouse.quality.checks import AcceptedValues, NotNull, Relationship, Unique
 from spokehouse.quality.conflicts import competing_versions, explain_conflicts
 from spokehouse.quality.gate import list_violations, run_checks, trace_broken_rows
-from spokehouse.quality.monitors import flag_daily_volume, monthly_coverage
+from spokehouse.quality.monitors import classify_durations, flag_daily_volume, monthly_coverage, summarize_matches
 from spokehouse.quality.profiling import header_layouts, profile_raw_columns, station_fields
 from spokehouse.quality.quarantine import dropped_rows, summarize_dropped
 from spokehouse.quality.reconciliation import reconcile_trips
@@ -17,6 +18,7 @@ from spokehouse.quality.suite import checks_of
 from spokehouse.sources.archives import inspect_archives
 from spokehouse.sources.feeds import inspect_feeds, station_objects
 from spokehouse.sources.tables import read_table
+from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Warehouse
 
 
@@ -91,3 +93,14 @@ def daily_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_coverage_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by month and segment how many trips lack stations, matches or valid durations, or came late."""
     return monthly_coverage(inputs.trips(spark, data_dir), inputs.station_matches(spark, data_dir))
+
+
+def duration_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by month and bike type how many trips the mean durations leave out, and why."""
+    return classify_durations(inputs.trips(spark, data_dir))
+
+
+def station_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many stations, and how much of their traffic, name matching ties to the snapshot."""
+    names = materialize(inputs.station_names(spark, data_dir))
+    return summarize_matches(names, match_stations(names, inputs.staged_stations(spark, data_dir)))

@@ -19,11 +19,8 @@ _SITE = ("site_latitude", "site_longitude")
 
 def station_places(trips: DataFrame) -> DataFrame:
     """Where each trip station is: the median latitude and longitude of its trips, which ignore stray fixes."""
-    ends = located_ends(trips).where(is_station("station_key"))
-    coordinates = ends.select("station_key", F.posexplode(F.array(*_POSITION)).alias("axis", "degrees"))
-    medians = lower_medians(coordinates, ["station_key", "axis"], "degrees")
-    place = [F.min(F.when(F.col("axis") == axis, F.col("degrees"))).alias(name) for axis, name in enumerate(_POSITION)]
-    return medians.groupBy(station_id_of(F.col("station_key")).alias("historical_station_id")).agg(*place)
+    medians = lower_medians(located_ends(trips).where(is_station("station_key")), ["station_key"], _POSITION)
+    return medians.select(station_id_of(F.col("station_key")).alias("historical_station_id"), *_POSITION)
 
 
 def snapshot_sites(staged_stations: DataFrame) -> DataFrame:

@@ -35,6 +35,8 @@ SPECIFIED = (
     "ride_id_conflicts",
     "daily_volume_monitor",
     "monthly_coverage_monitor",
+    "duration_quality_summary",
+    "station_match_summary",
     "station_aliases",
     "station_match_candidates",
     "station_geo_crosswalk",

@@ -68,5 +68,6 @@ def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store ``monthly_sketches``, and estimate from them the distinct rides, start stations and routes."""
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
     sketches = sketch_months(inputs.staged_trips(spark, data_dir))
-    return estimate_distinct((warehouse or Warehouse(spark)).store("monthly_sketches", sketches))
+    return estimate_distinct(warehouse.store("monthly_sketches", sketches))

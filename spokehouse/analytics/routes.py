@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.models.facts import ROUTE, between_stations, trip_distance_m
 from spokehouse.models.measures import MEASURES, total_trips, with_mean_duration
+from spokehouse.operators.evaluation import evaluate_once, shared
 from spokehouse.operators.joins import with_group_values
 
 BAND_WIDTH_M = 500
@@ -16,7 +17,7 @@ _KMH_PER_METRE_A_SECOND = 3.6
 def build_route_demand(trips: DataFrame) -> DataFrame:
     """The measures of each route and segment, its share of the origin's trips, and the trips the other way."""
     count = F.col("trip_count")
-    routes = with_mean_duration(total_trips(trips, *ROUTE, "member_casual"))
+    routes = shared(with_mean_duration(total_trips(trips, *ROUTE, "member_casual")))
     routes = with_group_values(routes, ["start_station_key", "member_casual"], F.sum(count).alias("origin_trips"))
     both_ways = F.sum(count).over(Window.partitionBy(F.least(*ROUTE), F.greatest(*ROUTE), "member_casual"))
     is_loop = F.col("start_station_key") == F.col("end_station_key")
@@ -34,7 +35,7 @@ def heavy_routes(trips: DataFrame, one_in: int = 1_000) -> DataFrame:
 
     Routes are counted within each task before the shuffle, which is cheap enough to be exact.
     """
-    routes = between_stations(trips).groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips"))
+    routes = shared(between_stations(trips).groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips")))
     counted = routes.withColumn("total_trips", routes.agg(F.sum("estimated_trips")).scalar())
     return counted.where(F.col("estimated_trips") * one_in >= F.col("total_trips"))
 
@@ -44,8 +45,8 @@ def distance_bands(trips: DataFrame) -> DataFrame:
     distance, seconds = F.col("distance_m"), F.col("valid_duration_seconds")
     band = F.least(F.floor(distance / BAND_WIDTH_M), F.lit(LAST_BAND)).cast("int").alias("distance_band")
     is_too_fast = _KMH_PER_METRE_A_SECOND * distance / seconds > FASTEST_PLAUSIBLE_KMH
-    measured = trips.where("duration_is_valid").withColumn("distance_m", trip_distance_m()).where(distance.isNotNull())
-    return measured.groupBy("rideable_type", "member_casual", band).agg(
+    measured = evaluate_once(trips.where("duration_is_valid").withColumn("distance_m", trip_distance_m()), "distance_m")
+    return measured.where(distance.isNotNull()).groupBy("rideable_type", "member_casual", band).agg(
         F.count("*").alias("trip_count"),
         F.avg(distance).alias("avg_distance_m"),
         (_KMH_PER_METRE_A_SECOND * F.sum(distance) / F.sum(seconds)).alias("speed_kmh"),

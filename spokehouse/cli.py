@@ -14,7 +14,7 @@ from spokehouse.session import start_session
 from spokehouse.sources.downloads import downloaded_archives, downloaded_feeds
 from spokehouse.sources.months import DEFAULT_SELECTION, InvalidSelection, selected_months
 from spokehouse.sources.tables import read_table
-from spokehouse.storage.warehouse import Warehouse
+from spokehouse.storage.warehouse import MissingTable, Warehouse
 
 _QUERY_MODULES = (
     "plans.queries",
@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         return options.command(options)
-    except (InvalidSelection, argparse.ArgumentError) as error:
+    except (InvalidSelection, MissingTable, argparse.ArgumentError) as error:
         parser.error(str(error))
 
 

@@ -8,6 +8,8 @@ SPACE_SEPARATORS = (
     "\u0020\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
 )
 
+_TRAILING_ASTERISKS = r"(?<!\*)\*++\z"
+
 
 def trim_spaces(text: Column) -> Column:
     """Strip space separators from both ends.
@@ -26,7 +28,7 @@ def blank_to_null(text: Column) -> Column:
 
 def normalize_name(name: Column) -> Column:
     """The form in which station names are compared: no trailing asterisks, no padding, lower case."""
-    return F.lower(trim_spaces(F.rtrim(name, F.lit("*"))))
+    return F.lower(trim_spaces(F.regexp_replace(name, _TRAILING_ASTERISKS, "")))
 
 
 def composite_key(*columns: str) -> Column:

@@ -1,6 +1,6 @@
 """Each query learns from a data folder's earlier rows and is applied to its later ones, so that it can be judged.
 
-Models are stored in ``warehouse``, or in a temporary one.
+Models are stored in ``warehouse``, or in the folder's default one.
 """
 
 from datetime import date
@@ -30,7 +30,7 @@ def rider_segment_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = TRIP_CUTOFF
 ) -> DataFrame:
     """Store a model that tells casual from member rides, and score all trips from ``cutoff`` on."""
-    warehouse = warehouse or Warehouse(spark)
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
     earlier, later = _split(inputs.trips(spark, data_dir), cutoff)
     train_segment_model(warehouse, earlier)
     return score_segments(warehouse, later, *_TRIP_LABEL, "member_casual")
@@ -40,7 +40,7 @@ def trip_duration_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = TRIP_CUTOFF
 ) -> DataFrame:
     """Store a model of how long rides take, and estimate all trips from ``cutoff`` on."""
-    warehouse = warehouse or Warehouse(spark)
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
     earlier, later = _split(inputs.trips(spark, data_dir), cutoff)
     train_duration_model(warehouse, earlier)
     return estimate_durations(warehouse, later, *_TRIP_LABEL, "valid_duration_seconds")

@@ -21,14 +21,12 @@ def station_totals(trips: DataFrame, *also_by: str) -> DataFrame:
 
 def demand_from_totals(totals: DataFrame) -> DataFrame:
     """Add up station totals to the station demand mart, keeping ``total_valid_seconds`` for later updates."""
-    grain = MART_GRAINS["mart_station_demand"]
-    demand = with_mean_duration(roll_up(totals, *grain))
-    return demand.select(composite_key(*grain).alias("mart_key"), *grain, *MEASURES, "total_valid_seconds")
+    return _station_demand(roll_up(totals, *MART_GRAINS["mart_station_demand"]))
 
 
 def build_station_demand(trips: DataFrame) -> DataFrame:
     """Trips and their mean duration by start station, ``unknown`` included, and rider segment."""
-    return demand_from_totals(station_totals(trips)).drop("total_valid_seconds")
+    return _station_demand(station_totals(trips)).drop("total_valid_seconds")
 
 
 def build_usage_patterns(trips: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
@@ -66,3 +64,9 @@ def build_marts(trips: DataFrame, calendar: DataFrame | None = None) -> dict[str
         "mart_usage_patterns": build_usage_patterns(trips, calendar),
         "mart_bike_mix": build_bike_mix(trips),
     }
+
+
+def _station_demand(totals: DataFrame) -> DataFrame:
+    grain = MART_GRAINS["mart_station_demand"]
+    key = composite_key(*grain).alias("mart_key")
+    return with_mean_duration(totals).select(key, *grain, *MEASURES, "total_valid_seconds")

@@ -1,6 +1,6 @@
 """Each model and report on its own, from a data folder.
 
-Facts, dimensions and marts replace the table of their name in ``warehouse``, or in a temporary one.
+Facts, dimensions and marts replace the table of their name in ``warehouse``, or in the folder's default one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,36 +26,42 @@ def stg_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the trip fact, partitioned by source month."""
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
     trips = build_trip_fact(inputs.staged_trips(spark, data_dir))
-    return (warehouse or Warehouse(spark)).store("fct_trips", trips, "source_month")
+    return warehouse.store("fct_trips", trips, "source_month")
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a gap-free calendar over all trip times."""
-    return (warehouse or Warehouse(spark)).store("dim_date", build_calendar(inputs.staged_trips(spark, data_dir)))
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
+    return warehouse.store("dim_date", build_calendar(inputs.staged_trips(spark, data_dir)))
 
 
 def dim_station(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the trips' stations, enriched from the snapshot where their names match exactly one station."""
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
     stations = build_station_dimension(inputs.staged_trips(spark, data_dir), inputs.staged_stations(spark, data_dir))
-    return (warehouse or Warehouse(spark)).store("dim_station", stations)
+    return warehouse.store("dim_station", stations)
 
 
 def mart_station_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store trips and mean durations by start station and rider segment."""
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
     demand = build_station_demand(inputs.trips(spark, data_dir))
-    return (warehouse or Warehouse(spark)).store("mart_station_demand", demand)
+    return warehouse.store("mart_station_demand", demand)
 
 
 def mart_usage_patterns(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store trips and mean durations by weekday, start hour and rider segment."""
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
     usage = build_usage_patterns(inputs.trips(spark, data_dir))
-    return (warehouse or Warehouse(spark)).store("mart_usage_patterns", usage)
+    return warehouse.store("mart_usage_patterns", usage)
 
 
 def mart_bike_mix(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store trips by bike type and rider segment, with each type's share of its segment."""
-    return (warehouse or Warehouse(spark)).store("mart_bike_mix", build_bike_mix(inputs.trips(spark, data_dir)))
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
+    return warehouse.store("mart_bike_mix", build_bike_mix(inputs.trips(spark, data_dir)))
 
 
 def report_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.models.facts import is_station
+from spokehouse.operators.evaluation import shared
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.ranking import top_per_group
 
@@ -17,7 +18,7 @@ def station_demand_report(demand: DataFrame, stations: DataFrame, top: int = TOP
     demand the ranking cannot see. Trips without a segment are left out.
     """
     is_named = is_station("station_key")
-    demand = demand.where(F.isnotnull("member_casual"))
+    demand = shared(demand.where(F.isnotnull("member_casual")))
     segments = demand.groupBy("member_casual").agg(F.sum("trip_count").alias("segment_trip_count"))
     grouped = demand.withColumn("station_group", F.when(is_named, "named_station").otherwise("unknown_station"))
     busiest_first = [F.desc("trip_count"), F.asc("station_key")]

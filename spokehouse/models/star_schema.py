@@ -7,7 +7,7 @@ from spokehouse.models.facts import build_trip_fact
 from spokehouse.models.marts import MART_GRAINS, build_marts
 from spokehouse.models.staging import stage_stations, stage_trips
 from spokehouse.models.station_dimension import build_station_dimension
-from spokehouse.operators.evaluation import evaluate_once
+from spokehouse.operators.evaluation import shared
 from spokehouse.session import concurrently
 from spokehouse.storage.warehouse import Update, Warehouse
 
@@ -33,8 +33,7 @@ def derive_models(raw_trips: DataFrame, raw_stations: DataFrame) -> dict[str, Da
     """The raw tables and all models by name without storing any, for a single query over several of them."""
     models = _staging(raw_trips, raw_stations)
     models |= _core(models)
-    # While no reader's filter moves below the deduplication, all readers share its one shuffle.
-    models["fct_trips"] = evaluate_once(models["fct_trips"], *models["fct_trips"].columns)
+    models["fct_trips"] = shared(models["fct_trips"])
     return models | build_marts(models["fct_trips"])
 
 

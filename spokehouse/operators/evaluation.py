@@ -1,4 +1,4 @@
-"""Keeping costly expressions from being computed more than once."""
+"""Computing costly expressions once, and on all cores."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,3 +14,21 @@ def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
     """
     others = [column for column in rows.columns if column not in columns]
     return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
+
+
+def shared(rows: DataFrame) -> DataFrame:
+    """The same rows, such that all branches of one query that read them reuse their last shuffle.
+
+    Spark reuses only identical shuffles, and each branch's filters and column pruning would make them differ.
+    """
+    return evaluate_once(rows, *rows.columns)
+
+
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has fewer files than the cluster has cores.
+
+    Spark sizes tasks by bytes on disk. Documents that repeat one another compress so well that one
+    task would be left to parse them all.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

@@ -37,7 +37,11 @@ def with_running_total(
     of the order, each slice is summed on its own, and only one total per slice is accumulated
     across the group. The slices are stored, so that both steps see the same cuts.
     """
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    if not group:
+        # Spark warns of any window without keys, even one that sees just one row per slice.
+        sliced, group = sliced.withColumn("_whole", F.lit(0)), ["_whole"]
+    sliced = materialize(sliced)
     slice_keys = [*group, "_slice"]
     all_slices = Window.partitionBy(*group)
     earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -49,7 +53,7 @@ def with_running_total(
     return (
         lookup(sliced, offsets, slice_keys, "inner")
         .withColumn(name, F.col("_offset") + F.sum(amount).over(so_far))
-        .drop("_slice", "_total", "_offset")
+        .drop("_whole", "_slice", "_total", "_offset")
     )
 
 

@@ -1,6 +1,6 @@
 """The warehouse jobs over a data folder, each returning what can be read back once it has run.
 
-They use a temporary warehouse and report folder unless given lasting ones.
+They use the folder's default warehouse and a temporary report folder unless given lasting ones.
 """
 
 import logging
@@ -51,9 +51,10 @@ def warehouse_run(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Run everything from archives to CSV reports, and list the files' records; none if a stage failed."""
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
     archives, feeds = read_table(spark, data_dir, "trip_archives"), read_table(spark, data_dir, "station_feeds")
     report_dir = report_dir or scratch_location(spark)
-    result = run_warehouse(warehouse or Warehouse(spark), archives, feeds, report_dir, selection)
+    result = run_warehouse(warehouse, archives, feeds, report_dir, selection)
     if result.outcome != EXPORTED:
         return spark.createDataFrame([], ", ".join(map(" ".join, _RECORD_TYPES.items())))
     return union_all(concurrently(spark, lambda file: _report_records(spark, *file), result.report_files.items()))
@@ -63,7 +64,7 @@ def raw_load(
     spark: SparkSession, data_dir: str, selection: str = DEFAULT_SELECTION, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace both raw tables from the selected archives and count their rows; no rows if the load failed."""
-    warehouse = warehouse or Warehouse(spark)
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
     archives, feeds = read_table(spark, data_dir, "trip_archives"), read_table(spark, data_dir, "station_feeds")
     try:
         load_raw_tables(warehouse, archives, feeds, selection)
@@ -76,7 +77,8 @@ def raw_load(
 
 def build_models(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild all eight models, make them readable by name, and count the rows and trips of each."""
-    register_models(rebuild_models(warehouse or Warehouse(spark), *inputs.raw_tables(spark, data_dir)))
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
+    register_models(rebuild_models(warehouse, *inputs.raw_tables(spark, data_dir)))
     trip_counts = {"fct_trips": F.count("*"), **dict.fromkeys(MART_GRAINS, F.coalesce(F.sum("trip_count"), F.lit(0)))}
     return union_all(
         spark.table(model).agg(
@@ -93,7 +95,8 @@ def export_reports(
     spark: SparkSession, data_dir: str, report_dir: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild the models, write the reports without running any check, and describe each file."""
-    models = rebuild_models(warehouse or Warehouse(spark), *inputs.raw_tables(spark, data_dir))
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
+    models = rebuild_models(warehouse, *inputs.raw_tables(spark, data_dir))
     files = write_reports(models, report_dir or scratch_location(spark))
     return union_all(concurrently(spark, lambda location: _describe_file(spark, location), files.values()))
 

@@ -1,4 +1,4 @@
-"""Data-quality queries over a data folder. Those that store tables use a temporary warehouse unless given one."""
+"""Data-quality queries over a data folder. Those that store tables use its default warehouse unless given one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +17,15 @@ from spokehouse.quality.reconciliation import reconcile_trips
 from spokehouse.quality.suite import checks_of
 from spokehouse.sources.archives import inspect_archives
 from spokehouse.sources.feeds import inspect_feeds, station_objects
-from spokehouse.sources.tables import read_table
+from spokehouse.sources.tables import read_all_feeds, read_table
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Warehouse
 
 
 def quality_gate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the models, run all checks on them, and say whether the reports may be exported."""
-    return run_checks(rebuild_models(warehouse or Warehouse(spark), *inputs.raw_tables(spark, data_dir))).results
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
+    return run_checks(rebuild_models(warehouse, *inputs.raw_tables(spark, data_dir))).results
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +62,9 @@ def trip_reconciliation(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def quarantine_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each raw row that the fact drops in ``quarantined_trips``, and summarise them with their reasons."""
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
     dropped = dropped_rows(read_table(spark, data_dir, "raw_trips"))
-    return summarize_dropped((warehouse or Warehouse(spark)).store("quarantined_trips", dropped))
+    return summarize_dropped(warehouse.store("quarantined_trips", dropped))
 
 
 def ride_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys and JSON types that station objects carry over time, and which of them staging ignores."""
-    return station_fields(station_objects(inspect_feeds(read_table(spark, data_dir, "station_feeds"))))
+    return station_fields(station_objects(inspect_feeds(read_all_feeds(spark, data_dir))))
 
 
 def daily_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ingestion queries over a data folder. Those that store tables use a temporary warehouse unless given one."""
+"""Ingestion queries over a data folder. Those that store tables use its default warehouse unless given one."""
 
 import logging
 
@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from spokehouse.sources.archives import digest_archives, inspect_archives, mark_repeats, unpack_archives
 from spokehouse.sources.feeds import describe_objects, inspect_feeds, station_objects
 from spokehouse.sources.months import audit_raw_tables, of_months
-from spokehouse.sources.tables import read_table
+from spokehouse.sources.tables import read_all_feeds, read_table
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Order, padding and repeats in a selection do not matter.
 AUDITED_MONTHS = " 202503,202501,202503,202412 "
 
+_LOGGED_REJECTS = 100
+
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every trip archive for one readable CSV with the required header, and name its defect."""
@@ -25,21 +28,23 @@ def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_trip_archives(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Read all sound archives as raw trips. The others go to the table ``rejected_archives``."""
-    _report_rejects(warehouse or Warehouse(spark), "rejected_archives", validate_archives(spark, data_dir))
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
+    _report_rejects(warehouse, "rejected_archives", validate_archives(spark, data_dir))
     return unpack_archives(read_table(spark, data_dir, "trip_archives"))
 
 
 def validate_station_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the envelope of every station document, and name its defect."""
-    inspected = inspect_feeds(read_table(spark, data_dir, "station_feeds"))
+    inspected = inspect_feeds(read_all_feeds(spark, data_dir))
     station_count = F.array_size("stations").cast("long").alias("station_count")
     return inspected.select("feed_id", "system_id", "status", station_count, "last_updated")
 
 
 def read_station_feeds(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Read all sound documents as one row per station object. The others go to the table ``rejected_feeds``."""
-    _report_rejects(warehouse or Warehouse(spark), "rejected_feeds", validate_station_feeds(spark, data_dir))
-    objects = station_objects(inspect_feeds(read_table(spark, data_dir, "station_feeds")))
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
+    _report_rejects(warehouse, "rejected_feeds", validate_station_feeds(spark, data_dir))
+    objects = station_objects(inspect_feeds(read_all_feeds(spark, data_dir)))
     origin = ("source_snapshot", "snapshot_last_updated")
     described = describe_objects(objects)
     return described.select("feed_id", "object_number", "station_json", "station_id", "key_count", *origin)
@@ -53,13 +58,16 @@ def selected_month_audit(spark: SparkSession, data_dir: str, selection: str = AU
 
 def archive_checksums(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a manifest of checksums that shows repeated downloads and files that changed under one name."""
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
     digests = digest_archives(read_table(spark, data_dir, "trip_archives"))
     digests = materialize(digests.select("archive_id", "source_file", "byte_count", "sha256"))
-    return (warehouse or Warehouse(spark)).store("archive_checksums", mark_repeats(digests))
+    return warehouse.store("archive_checksums", mark_repeats(digests))
 
 
 def _report_rejects(warehouse: Warehouse, table: str, findings: DataFrame) -> None:
-    rejects = warehouse.store(table, findings.where("status != 'ok'"))
-    by_defect = dict(rejects.groupBy("status").count().collect())
-    if by_defect:
-        log.warning("Left out defective inputs %s; table %s in %s lists each", by_defect, table, warehouse.root)
+    """Store all defective inputs, and name as many in the log as a person would read."""
+    rejects = warehouse.store(table, findings.where("status != 'ok'")).take(_LOGGED_REJECTS)
+    for reject in rejects:
+        log.warning("Left out %s", {key: value for key, value in reject.asDict().items() if value is not None})
+    if rejects:
+        log.warning("The table %s in %s lists every input that was left out", table, warehouse.root)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.operators.evaluation import spread_out
 from spokehouse.schemas import INPUT_SCHEMAS
-from spokehouse.storage.warehouse import Warehouse
+from spokehouse.storage.paths import SharedPath
+from spokehouse.storage.warehouse import MissingTable, Warehouse
 
 BYTES_PER_BATCH = 64 << 30
 
@@ -16,8 +18,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``station_feeds``, for a job that parses every document in it."""
+    return spread_out(read_table(spark, data_dir, "station_feeds"))
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """An input table as a stream of its files, oldest first, including those that are added later."""
+    if not SharedPath(spark, f"{data_dir}/{table}.parquet").exists():
+        raise MissingTable(f"There is no {table}.parquet to stream in {data_dir}")
     # The file source takes a plain path to be a folder, but a pattern may match a single file too.
     pattern = f"{data_dir}/{{{table}.parquet}}"
     return spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

@@ -1,9 +1,9 @@
-"""Station queries over a data folder. Those that store tables use a temporary warehouse unless given one."""
+"""Station queries over a data folder. Those that store tables use its default warehouse unless given one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.models import inputs
-from spokehouse.sources.tables import read_table
+from spokehouse.sources.tables import read_all_feeds, read_table
 from spokehouse.stations.crosswalk import curate_crosswalk, gather_opinions, method_error_rates
 from spokehouse.stations.history import build_station_history, start_stations_as_of
 from spokehouse.stations.names import (
@@ -57,13 +57,15 @@ def crosswalk_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_station_crosswalk(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store one crosswalk to the snapshot in which reviews override matches by name and by place."""
-    return (warehouse or Warehouse(spark)).store("station_crosswalk", curate_crosswalk(_opinions(spark, data_dir)))
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
+    return warehouse.store("station_crosswalk", curate_crosswalk(_opinions(spark, data_dir)))
 
 
 def station_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each version of every station's attributes with the period in which it held."""
-    history = build_station_history(read_table(spark, data_dir, "station_feeds"))
-    return (warehouse or Warehouse(spark)).store("station_history", history)
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
+    history = build_station_history(read_all_feeds(spark, data_dir))
+    return warehouse.store("station_history", history)
 
 
 def trip_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

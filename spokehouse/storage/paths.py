@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
@@ -44,7 +45,7 @@ class SharedPath:
     def write_text(self, text: str, followed_by: Iterable[SharedPath] = (), replace: bool = False) -> None:
         """Write ``text`` and then the bytes of other files. Readers never see a partial file.
 
-        Without ``replace``, an existing file is an error.
+        Without ``replace``, an existing file raises ``FileExistsError``.
         """
         draft = self._hadoop("fs.Path")(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as target:
@@ -56,7 +57,12 @@ class SharedPath:
         mode = self._spark.sparkContext._gateway.new_array(modes, 1)
         mode[0] = modes.OVERWRITE if replace else modes.NONE
         context = self._hadoop("fs.FileContext").getFileContext(self._files.getUri(), self._settings)
-        context.rename(draft, self._path, mode)
+        try:
+            context.rename(draft, self._path, mode)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+                raise FileExistsError(self._location) from error
+            raise
 
     def new_temporary_folder(self) -> SharedPath:
         """Make a uniquely named folder in this one, which is removed when the application ends."""

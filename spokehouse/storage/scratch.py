@@ -11,9 +11,9 @@ from spokehouse.storage.paths import SharedPath
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_location(spark: SparkSession) -> str:
-    """An unused path in the cluster's shared folder. What is written there lasts as long as the application."""
-    return f"{_scratch_folder(spark, _shared_folder(spark))}/{uuid.uuid4().hex}"
+def scratch_location(spark: SparkSession, name: str | None = None) -> str:
+    """A path in the cluster's shared folder, unused unless named. What is there lasts as long as the application."""
+    return f"{_scratch_folder(spark, _shared_folder(spark))}/{name or uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

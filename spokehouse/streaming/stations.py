@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.models.staging import stage_trips
 from spokehouse.models.station_dimension import combine_evidence, decide_matches, match_evidence, observe_names
+from spokehouse.operators.evaluation import spread_out
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.ranking import first_per_group
 from spokehouse.sources.feeds import inspect_feeds, newest_feeds
@@ -44,7 +45,7 @@ def follow_station_catalog(feeds: DataFrame, warehouse: Warehouse, every: str |
         return first_per_group(listings, SYSTEM_STATION, [*map(F.desc, ("fetched_at", "feed_id", "object_number"))])
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
-        with cached(inspect_feeds(batch)) as inspected:
+        with cached(inspect_feeds(spread_out(batch))) as inspected:
             update.append(DEFECTIVE_FEEDS, inspected.where("status != 'ok'").drop("stations", "last_updated"))
             upsert(update, CATALOG, station_listings(inspected), newest_listings, hash_partition("system_id"))
             documents = inspected.where("status = 'ok'").select("system_id", "fetched_at", "feed_id")

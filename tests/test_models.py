@@ -8,6 +8,7 @@ from spokehouse.models import queries
 from spokehouse.models.calendar import build_calendar
 from spokehouse.models.reports import bike_mix_report, station_demand_report, usage_patterns_report
 from spokehouse.models.staging import stage_trips
+from spokehouse.storage.warehouse import Warehouse
 from tests.builders import add_files, frame, trip
 from tests.support import tuples
 
@@ -85,3 +86,9 @@ def test_stored_model_replaces_the_earlier_one(spark, tmp_path, warehouse):
     queries.fct_trips(spark, add_files(tmp_path / "january", raw_trips=[trip("r1")]), warehouse)
     queries.fct_trips(spark, add_files(tmp_path / "march", raw_trips=[trip("r2", source_month="202503")]), warehouse)
     assert tuples(warehouse.read("fct_trips"), "ride_id", "source_month") == [("r2", "202503")]
+
+
+def test_rerun_without_a_warehouse_replaces_the_table_in_the_default_one(spark, tmp_path):
+    queries.mart_bike_mix(spark, add_files(tmp_path, raw_trips=[trip("r1")]))
+    queries.mart_bike_mix(spark, add_files(tmp_path, raw_trips=[trip("r2")]))
+    assert tuples(Warehouse.default(spark, str(tmp_path)).read("mart_bike_mix"), "trip_count") == [(2,)]

@@ -4,13 +4,12 @@ import csv
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from spokehouse.storage.csv_files import read_csv_file, write_csv_file
 from spokehouse.storage.scratch import SHARED_FOLDER_SETTING, materialize
 from spokehouse.storage.upserts import upsert
-from spokehouse.storage.warehouse import Warehouse
+from spokehouse.storage.warehouse import ConcurrentUpdate, Warehouse
 from tests.builders import frame
 from tests.support import tuples
 
@@ -30,12 +29,31 @@ def test_tables_change_together_or_not_at_all(spark, warehouse):
     assert len(warehouse.unused_folders()) == 3
 
 
-def test_second_of_two_concurrent_writers_fails(spark, warehouse):
+def test_concurrent_updates_of_different_tables_both_count(spark, warehouse):
+    warehouse.store("a.log", spark.range(1))
     slow = warehouse.begin()
-    slow.replace("a", spark.range(2))
+    slow.append("b", spark.range(2))
+    slow.replace("c", spark.range(3))
+    slow.stream_batches["slow"] = 0
+    with warehouse.update() as fast:
+        for table in ("a", "c", "c.log"):
+            fast.replace(table, spark.range(1))
+        fast.stream_batches["fast"] = 5
+    slow.publish()
+    tables = warehouse.current()
+    assert {name: tables.read(name).count() for name in tables.tables} == {"a": 1, "b": 2, "c": 3}
+    assert tables.stream_batches == {"slow": 0, "fast": 5}
+
+
+def test_update_fails_if_what_it_builds_on_has_changed(spark, warehouse):
+    warehouse.store("a", spark.range(5))
+    appending, deriving = warehouse.begin(), warehouse.begin()
+    appending.append("a", spark.range(2))
+    deriving.replace("a", deriving.read("a").where("id > 2"))
     warehouse.store("a", spark.range(1))
-    with pytest.raises(Py4JJavaError, match="already exists"):
-        slow.publish()
+    for update in (appending, deriving):
+        with pytest.raises(ConcurrentUpdate):
+            update.publish()
     assert warehouse.read("a").count() == 1
 
 

@@ -12,57 +12,57 @@ from spokehouse.storage.warehouse import Warehouse
 
 
 def station_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the busiest weekday and hour of each rider segment, at every start station and overall."""
+    """Name the hour of the week that each station, and the whole network, must be stocked for in each segment."""
     return peak_hours(inputs.trips(spark, data_dir))
 
 
 def demand_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute trip measures for every combination of month, weekday, bike type and segment, with subtotals."""
+    """Total the trips at all 16 levels of month, weekday, bike type and segment, for dashboards to slice."""
     return build_demand_cube(inputs.trips(spark, data_dir))
 
 
 def monthly_station_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all start stations in each month, and show how demand and rank moved since the month before."""
+    """Draw up a monthly league table of start stations, with each one's rise or fall."""
     return station_trend(inputs.trips(spark, data_dir))
 
 
 def route_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the origin-destination table by rider segment, with shares and the flow the other way."""
+    """Count the trips on each route and back again, which shows where bikes drift one way."""
     return build_route_demand(inputs.trips(spark, data_dir))
 
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routes that carry at least a thousandth of all station-to-station trips."""
+    """Pick out the trunk routes: those with one in a thousand or more of the trips between stations."""
     return heavy_routes(inputs.trips(spark, data_dir))
 
 
 def trip_distance_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare straight-line distances and speeds by bike type and segment, and count implausibly fast trips."""
+    """Break trips down by distance as the crow flies, with their speed and how many are too fast to be true."""
     return distance_bands(inputs.trips(spark, data_dir))
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact ride duration percentiles by bike type and rider segment."""
+    """Describe short, typical and long rides of each bike type and segment by five exact percentiles."""
     return percentiles_by_type(inputs.trips(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each start station's median and tail ride durations within a small rank error."""
+    """Approximate the 50th, 90th and 99th percentile of the ride durations from each station."""
     return estimated_percentiles_by_station(inputs.trips(spark, data_dir))
 
 
 def route_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find trips that pass the 24-hour rule but are far too long or short for their route."""
+    """List the rides whose duration is valid but wildly unlike that of others on the same route."""
     return duration_outliers(inputs.trips(spark, data_dir))
 
 
 def station_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each station's daily departures, arrivals and net flow, and how far its stock swings."""
+    """Show for each station and day how many bikes it gained or lost, and its lowest and highest point."""
     return daily_balance(inputs.trips(spark, data_dir))
 
 
 def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure fleet use per clock hour and bike type."""
+    """Show hour by hour how many bikes of each type were out, and the most at once, to size the fleet."""
     return hourly_fleet_use(inputs.trips(spark, data_dir))
 
 

@@ -14,7 +14,7 @@ from spokehouse.models.measures import MEASURES, TOTALS, roll_up
 from spokehouse.models.staging import stage_trips
 from spokehouse.operators.joins import lookup
 from spokehouse.storage.upserts import hash_partition, upsert
-from spokehouse.storage.warehouse import Warehouse
+from spokehouse.storage.warehouse import Update, Warehouse
 
 MART = "mart_station_demand"
 CONTRIBUTIONS = f"{MART}.contributions"
@@ -24,8 +24,8 @@ def store_refreshable_demand(warehouse: Warehouse, trips: DataFrame) -> DataFram
     """Build the mart from all trips in the form that ``refresh_demand`` needs, and return it."""
     with warehouse.update() as update:
         update.drop(MART)
-        contributions = update.append(CONTRIBUTIONS, station_totals(trips, "source_file"))
-        return update.append(MART, demand_from_totals(contributions), hash_partition("station_key"))
+        _contribute(update, station_totals(trips, "source_file"))
+        return update.read(MART)
 
 
 def refresh_demand(warehouse: Warehouse, reissues: DataFrame) -> None:
@@ -36,8 +36,7 @@ def refresh_demand(warehouse: Warehouse, reissues: DataFrame) -> None:
         withdrawn = outdated.withColumns({total: -F.col(total) for total in TOTALS})
         added = station_totals(build_trip_fact(stage_trips(delivered_rows(reissues, due))), "source_file")
         changes = roll_up(withdrawn.unionByName(added), "source_file", *MART_GRAINS[MART])
-        changes = update.append(CONTRIBUTIONS, changes.where(F.greatest(*map(F.abs, TOTALS)) > 0))
-        upsert(update, MART, changes.drop("source_file"), _groups_with_trips, hash_partition("station_key"))
+        _contribute(update, changes.where(F.greatest(*map(F.abs, TOTALS)) > 0))
 
 
 def compare_demand(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -48,5 +47,10 @@ def compare_demand(before: DataFrame, after: DataFrame) -> DataFrame:
     return lookup(after, earlier, grain).select(*grain, *MEASURES, change.alias("trip_count_change"))
 
 
+def _contribute(update: Update, file_totals: DataFrame) -> None:
+    changes = update.append(CONTRIBUTIONS, file_totals).drop("source_file")
+    upsert(update, MART, changes, _groups_with_trips, hash_partition(update, MART, "station_key"))
+
+
 def _groups_with_trips(totals: DataFrame) -> DataFrame:
     return demand_from_totals(totals).where("trip_count > 0")

@@ -17,12 +17,12 @@ from spokehouse.storage.warehouse import Warehouse
 
 
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each reissued file with what was loaded, as multisets of rows, before accepting it."""
+    """Preview how many raw rows the newest delivery of each file would keep, remove and add."""
     return diff_deliveries(read_table(spark, data_dir, "raw_trips"), read_table(spark, data_dir, "trip_reissues"))
 
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Bring the stored fact up to date without rewriting untouched months, and total each of its files."""
+    """Store the fact, swap the delivered files into just their months, and total each file afterwards."""
     warehouse = warehouse or Warehouse(spark)
     fct_trips(spark, data_dir, warehouse)
     refresh_fact(warehouse, read_table(spark, data_dir, "trip_reissues"))
@@ -30,7 +30,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str, warehouse: Ware
 
 
 def incremental_station_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Update the stored station demand mart without recounting untouched trips, and show what changed."""
+    """Store the demand mart, adjust it by what the delivered files change, and show the difference."""
     warehouse = warehouse or Warehouse(spark)
     before = store_refreshable_demand(warehouse, inputs.trips(spark, data_dir))
     refresh_demand(warehouse, read_table(spark, data_dir, "trip_reissues"))
@@ -38,7 +38,7 @@ def incremental_station_demand(spark: SparkSession, data_dir: str, warehouse: Wa
 
 
 def trip_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge corrected and new trips into a table with one row per ride id, and say what happened to each."""
+    """Store one row per ride, apply the delivered corrections ride by ride, and say what happened to each."""
     warehouse = warehouse or Warehouse(spark)
     store_rides(warehouse, read_table(spark, data_dir, "raw_trips"))
     actions = merge_rides(warehouse, read_table(spark, data_dir, "trip_reissues"))

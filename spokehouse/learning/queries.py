@@ -29,7 +29,7 @@ _TRIP_LABEL = ("ride_id", "source_file", "started_at")
 def rider_segment_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = TRIP_CUTOFF
 ) -> DataFrame:
-    """Store a model that tells casual from member rides, and score all trips from ``cutoff`` on."""
+    """Store a classifier of casual riding, and give each trip from ``cutoff`` on its probability of being casual."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     earlier, later = _split(inputs.trips(spark, data_dir), cutoff)
     train_segment_model(warehouse, earlier)
@@ -39,7 +39,7 @@ def rider_segment_model(
 def trip_duration_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = TRIP_CUTOFF
 ) -> DataFrame:
-    """Store a model of how long rides take, and estimate all trips from ``cutoff`` on."""
+    """Store a regression of ride time, and give each trip from ``cutoff`` on an estimate, even if it has no end."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     earlier, later = _split(inputs.trips(spark, data_dir), cutoff)
     train_duration_model(warehouse, earlier)
@@ -47,17 +47,17 @@ def trip_duration_model(
 
 
 def station_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRIP_CUTOFF) -> DataFrame:
-    """Forecast every station's daily departures for the two weeks from ``cutoff``."""
+    """Predict departures per station for the 14 days from ``cutoff``, beside the outcome and a naive guess."""
     return backtest_forecast(inputs.trips(spark, data_dir), cutoff)
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group stations into four types by the hours at which their trips start."""
+    """Sort the busier stations into four kinds, such as morning or evening ones, by their daily rhythm."""
     return cluster_profiles(hourly_profiles(inputs.trips(spark, data_dir)))
 
 
 def station_match_model(spark: SparkSession, data_dir: str, cutoff: date = REVIEW_CUTOFF) -> DataFrame:
-    """Learn from the reviews before ``cutoff`` how likely two stations are the same place."""
+    """Give each candidate pair of stations a probability of being one place, fitted to verdicts before ``cutoff``."""
     stations = (
         inputs.station_names(spark, data_dir),
         station_places(inputs.trips(spark, data_dir)),

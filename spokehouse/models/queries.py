@@ -15,66 +15,66 @@ from spokehouse.storage.warehouse import Warehouse
 
 
 def stg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean raw trip text into typed columns without dropping a row."""
+    """Give every raw trip proper types, with null for whatever is blank or unreadable."""
     return inputs.staged_trips(spark, data_dir)
 
 
 def stg_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract typed attributes from the stored station objects."""
+    """Put the typed attributes of each snapshot station beside its JSON object."""
     return inputs.staged_stations(spark, data_dir)
 
 
 def fct_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the trip fact, partitioned by source month."""
+    """Store the distinct usable trips with their dimension keys and durations, partitioned by source month."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     trips = build_trip_fact(inputs.staged_trips(spark, data_dir))
     return warehouse.store("fct_trips", trips, "source_month")
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store a gap-free calendar over all trip times."""
+    """Store one row for every day from the first trip time to the last, so that idle days can be seen."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     return warehouse.store("dim_date", build_calendar(inputs.staged_trips(spark, data_dir)))
 
 
 def dim_station(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the trips' stations, enriched from the snapshot where their names match exactly one station."""
+    """Store the stations that trips name, with snapshot attributes wherever the match is beyond doubt."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     stations = build_station_dimension(inputs.staged_trips(spark, data_dir), inputs.staged_stations(spark, data_dir))
     return warehouse.store("dim_station", stations)
 
 
 def mart_station_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store trips and mean durations by start station and rider segment."""
+    """Store how much each rider segment uses each start station, and for how long on average."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     demand = build_station_demand(inputs.trips(spark, data_dir))
     return warehouse.store("mart_station_demand", demand)
 
 
 def mart_usage_patterns(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store trips and mean durations by weekday, start hour and rider segment."""
+    """Store in which hours of the week each rider segment sets off, and for how long on average."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     usage = build_usage_patterns(inputs.trips(spark, data_dir))
     return warehouse.store("mart_usage_patterns", usage)
 
 
 def mart_bike_mix(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store trips by bike type and rider segment, with each type's share of its segment."""
+    """Store how each rider segment's trips divide among the bike types."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     return warehouse.store("mart_bike_mix", build_bike_mix(inputs.trips(spark, data_dir)))
 
 
 def report_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each rider segment's ten busiest start stations, and its trips from no station."""
+    """Answer where members and casual riders start: a top ten for each, and the share it cannot see."""
     demand = build_station_demand(inputs.trips(spark, data_dir))
     return station_demand_report(demand, label_stations(inputs.station_names(spark, data_dir)))
 
 
 def report_usage_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report usage by weekday, hour and rider segment in calendar order."""
+    """Answer when members and casual riders start, hour by hour from Sunday to Saturday."""
     return usage_patterns_report(build_usage_patterns(inputs.trips(spark, data_dir)))
 
 
 def report_bike_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the mix of bike types within each rider segment."""
+    """Answer which bikes members and casual riders take."""
     return bike_mix_report(build_bike_mix(inputs.trips(spark, data_dir)))

@@ -9,20 +9,20 @@ from spokehouse.stations.places import dockless_ends
 
 
 def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank stations by where bikes tend to end up when they follow the observed trips."""
+    """Give each station its PageRank over the trips, which is high where bikes pile up if nobody moves them."""
     return rank_by_flow(inputs.trips(spark, data_dir))
 
 
 def station_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every station to the busy hub from which it is reached fastest over observed routes."""
+    """Give each station the hub that could supply it soonest at the pace of real rides."""
     return assign_catchments(inputs.trips(spark, data_dir))
 
 
 def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the stations into ride zones within which most trips stay, for planning service areas."""
+    """Cluster the stations into zones that riders rarely leave, as a basis for service areas."""
     return divide_into_zones(inputs.trips(spark, data_dir))
 
 
 def dockless_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find connected areas where many trips start or end without a station, as places for new docks."""
+    """Outline the patches where dockless bikes are often taken or left, and a dock may be missing."""
     return find_hotspots(dockless_ends(inputs.trips(spark, data_dir)))

@@ -50,7 +50,7 @@ def warehouse_run(
     report_dir: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Run everything from archives to CSV reports, and list the files' records; none if a stage failed."""
+    """Go from archives to the three CSV reports and list their records; none if the load or a check fails."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     archives, feeds = read_table(spark, data_dir, "trip_archives"), read_table(spark, data_dir, "station_feeds")
     report_dir = report_dir or scratch_location(spark)
@@ -63,7 +63,7 @@ def warehouse_run(
 def raw_load(
     spark: SparkSession, data_dir: str, selection: str = DEFAULT_SELECTION, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Replace both raw tables from the selected archives and count their rows; no rows if the load failed."""
+    """Swap in the selected months and the newest stations, and count what landed; no rows if the load fails."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     archives, feeds = read_table(spark, data_dir, "trip_archives"), read_table(spark, data_dir, "station_feeds")
     try:
@@ -76,7 +76,7 @@ def raw_load(
 
 
 def build_models(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild all eight models, make them readable by name, and count the rows and trips of each."""
+    """Rebuild all eight models, register their names for SQL, and count the rows and trips of each."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     register_models(rebuild_models(warehouse, *inputs.raw_tables(spark, data_dir)))
     trip_counts = {"fct_trips": F.count("*"), **dict.fromkeys(MART_GRAINS, F.coalesce(F.sum("trip_count"), F.lit(0)))}

@@ -23,30 +23,30 @@ from spokehouse.storage.warehouse import Warehouse
 
 
 def quality_gate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the models, run all checks on them, and say whether the reports may be exported."""
+    """Build the models and count the failures of every check; any at all rules out the export."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     return run_checks(rebuild_models(warehouse, *inputs.raw_tables(spark, data_dir))).results
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows that break a not-null check, with enough to trace each to its source."""
+    """Name the row and source file behind each missing value that a check forbids."""
     return trace_broken_rows(derive_models(*inputs.raw_tables(spark, data_dir)), checks_of(NotNull))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the key values that occur more than once in a model."""
+    """Name each key that fails to identify a single row, with the number of rows that share it."""
     repeats = list_violations(derive_models(*inputs.raw_tables(spark, data_dir)), checks_of(Unique))
     return repeats.withColumnRenamed("value", "key_value")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values outside the accepted lists, with how often each occurs."""
+    """Name each unexpected bike type, segment, status or flag, with the number of rows that carry it."""
     unlisted = list_violations(derive_models(*inputs.raw_tables(spark, data_dir)), checks_of(AcceptedValues))
     return unlisted.withColumnRenamed("value", "bad_value")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the station and date keys of newly delivered trips that the existing dimensions lack."""
+    """Name the stations and days that the dimensions would need before the reissued trips can be loaded."""
     loaded = derive_models(*inputs.raw_tables(spark, data_dir))
     delivered = derive_models(read_table(spark, data_dir, "trip_reissues"), loaded["raw_stations"])
     models = delivered | {dimension: loaded[dimension] for dimension in ("dim_station", "dim_date")}
@@ -55,7 +55,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_reconciliation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the trip fact, then account for every raw row as a repeat, an excluded row or one of its rows."""
+    """Store the trip fact, and prove month by month that no raw row went missing on the way there."""
     raw_trips = read_table(spark, data_dir, "raw_trips")
     return reconcile_trips(raw_trips, stage_trips(raw_trips), fct_trips(spark, data_dir, warehouse))
 
@@ -68,32 +68,32 @@ def quarantine_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def ride_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each repeated ride id: the same trip filed twice, or versions that disagree."""
+    """Sort the repeated ride ids into harmless refilings and true conflicts, naming the disputed columns."""
     return explain_conflicts(competing_versions(read_table(spark, data_dir, "raw_trips")))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each raw trip column by month, to show what cleaning silently turns into null."""
+    """Count the null, blank, unreadable and distinct values by month and column, to catch a changed format."""
     return profile_raw_columns(read_table(spark, data_dir, "raw_trips"))
 
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the CSV headers in the archives, when each was used and how it departs from the required one."""
+    """Trace the headers that publishers have used, with their extra, missing and reordered columns."""
     return header_layouts(inspect_archives(read_table(spark, data_dir, "trip_archives")))
 
 
 def station_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys and JSON types that station objects carry over time, and which of them staging ignores."""
+    """Trace the keys and value types of station objects, to notice new fields and changed types."""
     return station_fields(station_objects(inspect_feeds(read_all_feeds(spark, data_dir))))
 
 
 def daily_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag days whose trip volume is far from that of the same weekday in the four weeks before."""
+    """Point out days with under half or over twice their usual trips, as a lost or doubled file causes."""
     return flag_daily_volume(inputs.trips(spark, data_dir))
 
 
 def monthly_coverage_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track by month and segment how many trips lack stations, matches or valid durations, or came late."""
+    """Give the monthly shares of dockless, matched, ambiguous, invalid and late trips in each segment."""
     return monthly_coverage(inputs.trips(spark, data_dir), inputs.station_matches(spark, data_dir))
 
 

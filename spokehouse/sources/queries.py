@@ -21,27 +21,27 @@ _LOGGED_REJECTS = 100
 
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every trip archive for one readable CSV with the required header, and name its defect."""
+    """Say of each downloaded archive whether it can be loaded and, if not, what to tell its publisher."""
     inspected = inspect_archives(read_table(spark, data_dir, "trip_archives"))
     return inspected.select("archive_id", "source_month", "source_file", "status", "missing_columns", "record_count")
 
 
 def read_trip_archives(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Read all sound archives as raw trips. The others go to the table ``rejected_archives``."""
+    """Unpack all sound archives into raw trips. The others are logged and stored in ``rejected_archives``."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     _report_rejects(warehouse, "rejected_archives", validate_archives(spark, data_dir))
     return unpack_archives(read_table(spark, data_dir, "trip_archives"))
 
 
 def validate_station_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the envelope of every station document, and name its defect."""
+    """Say of each fetched station document whether it can be loaded and, if not, what is wrong with it."""
     inspected = inspect_feeds(read_all_feeds(spark, data_dir))
     station_count = F.array_size("stations").cast("long").alias("station_count")
     return inspected.select("feed_id", "system_id", "status", station_count, "last_updated")
 
 
 def read_station_feeds(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Read all sound documents as one row per station object. The others go to the table ``rejected_feeds``."""
+    """Split all sound documents into station objects. The others are logged and stored in ``rejected_feeds``."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     _report_rejects(warehouse, "rejected_feeds", validate_station_feeds(spark, data_dir))
     objects = station_objects(inspect_feeds(read_all_feeds(spark, data_dir)))
@@ -51,13 +51,13 @@ def read_station_feeds(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def selected_month_audit(spark: SparkSession, data_dir: str, selection: str = AUDITED_MONTHS) -> DataFrame:
-    """Count the landed raw trips of the selected months, and the landed station objects."""
+    """Show how many raw rows the selected months and the snapshot hold, to compare with the publisher's figures."""
     raw_trips = of_months(read_table(spark, data_dir, "raw_trips"), selection)
     return audit_raw_tables(raw_trips, read_table(spark, data_dir, "raw_stations"))
 
 
 def archive_checksums(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store a manifest of checksums that shows repeated downloads and files that changed under one name."""
+    """Store each archive's SHA-256, which exposes needless downloads and files that were silently changed."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     digests = digest_archives(read_table(spark, data_dir, "trip_archives"))
     digests = materialize(digests.select("archive_id", "source_file", "byte_count", "sha256"))

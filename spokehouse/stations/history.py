@@ -28,6 +28,7 @@ def build_station_history(feeds: DataFrame) -> DataFrame:
     fetched at the same time, and of the objects with one id in a document, the last counts.
     """
     sound = materialize(inspect_feeds(feeds).where("status = 'ok'"))
+    # Windows see one small row per fetch time, however many stations a system has.
     fetches = Window.partitionBy("system_id").orderBy("fetched_at")
     documents = (
         sound.groupBy("system_id", "fetched_at")

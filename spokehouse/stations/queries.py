@@ -19,57 +19,57 @@ from spokehouse.storage.warehouse import Warehouse
 
 
 def station_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every name each trip station id has carried, when it was seen, and which is the latest."""
+    """Give the naming history of each station id as the trips tell it."""
     return list_aliases(inputs.station_names(spark, data_dir))
 
 
 def station_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which snapshot stations each trip station matches by name, to explain ambiguous and shared matches."""
+    """Lay out the pairs behind name matching, and how many rivals each has on either side."""
     names, snapshot = inputs.station_names(spark, data_dir), inputs.staged_stations(spark, data_dir)
     return count_rivals(pairs_sharing_names(names, snapshot))
 
 
 def station_fuzzy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest snapshot stations with nearly the same name for trip stations that stayed unmatched."""
+    """Offer likely misspellings: the snapshot stations within two edits of an unmatched station's names."""
     return suggest_near_names(inputs.station_names(spark, data_dir), inputs.staged_stations(spark, data_dir))
 
 
 def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group trip station ids that shared names tie together, to find renumbered and reused stations."""
+    """Bundle the station ids that a chain of common names links, as renumbering and reuse leave behind."""
     return group_identities(inputs.station_names(spark, data_dir))
 
 
 def station_geo_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match trip stations to snapshot stations by where their trips start and end, regardless of names."""
+    """Locate each station from its trips and pair it with the closest snapshot station within 100 m."""
     places = materialize(station_places(inputs.trips(spark, data_dir)))
     return match_by_place(places, inputs.staged_stations(spark, data_dir))
 
 
 def dockless_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the nearest snapshot station for every trip start or end that has no station id."""
+    """Measure how far each dockless start or end was from a dock, looking up to 500 m."""
     return nearest_to_dockless(inputs.trips(spark, data_dir), inputs.staged_stations(spark, data_dir))
 
 
 def crosswalk_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often matching by name and by place is wrong or misses a station, judged by reviews."""
+    """Score matching by name, by place and by both against the verdicts of people."""
     return method_error_rates(_opinions(spark, data_dir))
 
 
 def curated_station_crosswalk(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store one crosswalk to the snapshot in which reviews override matches by name and by place."""
+    """Store each station's best link to the snapshot, trusting people first, then names, then places."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     return warehouse.store("station_crosswalk", curate_crosswalk(_opinions(spark, data_dir)))
 
 
 def station_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store each version of every station's attributes with the period in which it held."""
+    """Store a slowly changing dimension of the stations, with a new version for each change or return."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     history = build_station_history(read_all_feeds(spark, data_dir))
     return warehouse.store("station_history", history)
 
 
 def trip_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each trip its start station's name and capacity as they were when the trip began."""
+    """Join each trip to the version of its start station that was current when it left."""
     trips, matches = inputs.trips(spark, data_dir), inputs.station_matches(spark, data_dir)
     return start_stations_as_of(trips, matches, station_history(spark, data_dir))
 

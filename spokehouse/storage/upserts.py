@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from spokehouse.storage.warehouse import Update
 
-HASH_PARTITIONS = 16
+_MOST_HASH_PARTITIONS = 1_024
 
 
-def hash_partition(*keys: str) -> Column:
-    """A partitioning for tables whose keys have no useful order."""
-    return F.pmod(F.xxhash64(*keys), F.lit(HASH_PARTITIONS))
+def hash_partition(update: Update, table: str, *keys: str) -> Column:
+    """A partitioning for a table whose keys have no useful order, with values such as ``3-of-8``.
+
+    A new table gets one partition per core, so the larger the cluster, the smaller the part of the
+    table that a few changes rewrite. An existing table keeps the number that it has.
+    """
+    existing = update.partitions(table) if table in update else []
+    cores = update.spark.sparkContext.defaultParallelism
+    count = int(existing[0].rpartition("-")[2]) if existing else min(cores, _MOST_HASH_PARTITIONS)
+    return F.concat(F.pmod(F.xxhash64(*keys), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
 
 
 def partition_values(rows: DataFrame, partition_by: str | Column) -> list:
@@ -38,10 +45,16 @@ def upsert(
     ``combine`` gets the changes together with the same columns of the stored rows, and reduces them
     to the new rows of the table. ``partition_by`` must depend only on the keys.
     """
+
+    def write(rows: DataFrame, replacing: list) -> None:
+        # Rebalancing gives each partition a few full files instead of a sliver from every task.
+        arranged = combine(rows).withColumn("_partition", partition_by).hint("rebalance", "_partition")
+        update.append(table, arranged.drop("_partition"), partition_by, replacing)
+
     if table not in update:
-        update.append(table, combine(changes), partition_by)
+        write(changes, replacing=[])
         return
     with cached(changes):
         touched = partition_values(changes, partition_by)
         stored = update.read(table, touched).select(*changes.columns)
-        update.append(table, combine(stored.unionByName(changes)), partition_by, replacing=touched)
+        write(stored.unionByName(changes), replacing=touched)

@@ -20,35 +20,35 @@ from spokehouse.streaming.trips import LIVE_TRIPS, follow_trips
 
 
 def stream_archive_landing(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Land trip archives as they arrive, each exactly once, and set defective ones aside."""
+    """Unpack each new archive once into ``landed_trips``, and count the archives by month and status."""
     warehouse = warehouse or Warehouse(spark)
     follow_archives(stream_table(spark, data_dir, "trip_archives"), warehouse).awaitTermination()
     return summarize_landing(warehouse)
 
 
 def stream_trip_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep the trip fact current, dropping exact repeats however far apart they arrive."""
+    """Append each trip to ``live_trips`` the first time it arrives, however late that is."""
     return _catch_up_on_trips(warehouse or Warehouse(spark), data_dir).read(LIVE_TRIPS)
 
 
 def stream_station_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep the station demand mart current."""
+    """Add arriving trips to the demand of their start station and segment."""
     warehouse = _catch_up_on_trips(warehouse or Warehouse(spark), data_dir, STATION_DEMAND)
     return warehouse.read(STATION_DEMAND).drop("total_valid_seconds")
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Count trips per event-time hour and rider segment, keeping late-filed trips apart."""
+    """Add arriving trips to the hour in which they started; those filed late are counted and stored apart."""
     return _catch_up_on_trips(warehouse or Warehouse(spark), data_dir, HOURLY_DEMAND).read(HOURLY_DEMAND)
 
 
 def stream_station_busy_spells(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Detect the spells of closely following departures that drain a station."""
+    """Chain each station's departures into spells without a pause of over 15 minutes, in which it may run empty."""
     return _catch_up_on_trips(warehouse or Warehouse(spark), data_dir, BUSY_SPELLS).read(BUSY_SPELLS)
 
 
 def stream_station_matching(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep each trip station's latest name and snapshot match current."""
+    """Revise each station's name and match whenever arriving trips bring new evidence."""
     warehouse = warehouse or Warehouse(spark)
     raw_trips, snapshot = stream_table(spark, data_dir, "raw_trips"), inputs.staged_stations(spark, data_dir)
     follow_station_matches(raw_trips, snapshot, warehouse).awaitTermination()
@@ -56,7 +56,7 @@ def stream_station_matching(spark: SparkSession, data_dir: str, warehouse: Wareh
 
 
 def stream_station_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep a current station catalogue, marking the stations that are no longer listed."""
+    """Follow the station documents to each station's newest attributes and whether it is still listed."""
     warehouse = warehouse or Warehouse(spark)
     follow_station_catalog(stream_table(spark, data_dir, "station_feeds"), warehouse).awaitTermination()
     return read_station_catalog(warehouse)

@@ -28,7 +28,8 @@ def follow_station_matches(
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
         evidence = match_evidence(observe_names(stage_trips(batch)), staged_stations)
-        upsert(update, MATCH_EVIDENCE, evidence, combine_evidence, hash_partition("historical_station_id"))
+        by_station = hash_partition(update, MATCH_EVIDENCE, "historical_station_id")
+        upsert(update, MATCH_EVIDENCE, evidence, combine_evidence, by_station)
 
     return start_stream("station_matches", raw_trips, warehouse, apply_batch, every)
 
@@ -47,7 +48,8 @@ def follow_station_catalog(feeds: DataFrame, warehouse: Warehouse, every: str |
     def apply_batch(update: Update, batch: DataFrame) -> None:
         with cached(inspect_feeds(spread_out(batch))) as inspected:
             update.append(DEFECTIVE_FEEDS, inspected.where("status != 'ok'").drop("stations", "last_updated"))
-            upsert(update, CATALOG, station_listings(inspected), newest_listings, hash_partition("system_id"))
+            by_system = hash_partition(update, CATALOG, "system_id")
+            upsert(update, CATALOG, station_listings(inspected), newest_listings, by_system)
             documents = inspected.where("status = 'ok'").select("system_id", "fetched_at", "feed_id")
             if NEWEST_FEEDS in update:
                 documents = documents.unionByName(update.read(NEWEST_FEEDS))

@@ -24,7 +24,8 @@ SPELL_GAP = timedelta(minutes=15)
 
 def fold_station_demand(update: Update, trips: DataFrame) -> None:
     """Add the trips to the station demand mart."""
-    upsert(update, STATION_DEMAND, station_totals(trips), demand_from_totals, hash_partition("station_key"))
+    by_station = hash_partition(update, STATION_DEMAND, "station_key")
+    upsert(update, STATION_DEMAND, station_totals(trips), demand_from_totals, by_station)
 
 
 def fold_hourly_demand(update: Update, trips: DataFrame) -> None:

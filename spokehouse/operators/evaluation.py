@@ -27,8 +27,8 @@ def shared(rows: DataFrame) -> DataFrame:
 def spread_out(rows: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has fewer files than the cluster has cores.
 
-    Spark sizes tasks by bytes on disk. Documents that repeat one another compress so well that one
-    task would be left to parse them all.
+    Spark sizes tasks by bytes on disk. Archives and documents are so much larger once unpacked that
+    a task or two would be left with all the work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

@@ -1,29 +1,90 @@
-"""A distance join that is exact anywhere on the globe."""
+"""Distance joins that are exact anywhere on the globe.
 
-from pyspark.sql import DataFrame
+Points have ``latitude`` and ``longitude``, sites ``site_latitude`` and ``site_longitude``; all must
+be on the globe. Space is cut into cubes two search radii wide. A site is entered in the eight cubes
+that its surroundings touch, and a point looks only in its own, so every pair is found once by an
+equi-join.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import distance_m, earth_centred
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, union_all
+from spokehouse.storage.scratch import materialize
+
+POINT = ("latitude", "longitude")
+SITE = ("site_latitude", "site_longitude")
 
 _CUBE = ("_cube_x", "_cube_y", "_cube_z")
+_SUBCUBE = ("_subcube_x", "_subcube_y", "_subcube_z")
+# A power of two, so that dividing by it is exact and each subcube lies within one cube.
+_SUBCUBES_PER_EDGE = 4
+# Far more than the floating-point error of any distance.
 _MARGIN_M = 0.001
 
 
 def pairs_within(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
-    """Pair each point with every site at most ``radius_m`` away, adding ``distance_m``.
+    """Pair each point with every site at most ``radius_m`` away, adding ``distance_m``."""
+    return _measure(*_in_cubes(points, sites, radius_m), radius_m)
+
+
+def nearest_within(points: DataFrame, sites: DataFrame, name: str, radius_m: float, crowd: int = 128) -> DataFrame:
+    """The ``name`` and ``distance_m`` of the nearest site for each distinct point with one within ``radius_m``.
 
-    Points have ``latitude`` and ``longitude``, sites ``site_latitude`` and ``site_longitude``; all
-    must be on the globe. Space is cut into cubes two radii wide. A site is entered in the eight
-    cubes that its surroundings touch, and a point looks only in its own, so every pair is found
-    once by an equi-join. Pass each position once to keep the work in line with the result.
+    Ties go to the smallest name. A cube with more than ``crowd`` points and more than that many
+    sites is cut into smaller ones, each of which keeps only the sites that can be nearest to a
+    point in it, until none is crowded. So even a dense cluster is never compared pair by pair.
     """
+    sites = materialize(sites.groupBy(*SITE).agg(F.min(name).alias(name)))
+    points, sites = _in_cubes(points.select(*POINT).distinct(), sites, radius_m)
+    width, measured = 2 * (radius_m + _MARGIN_M), []
+    while width > _MARGIN_M and not _full_cubes(sites, crowd).isEmpty():
+        crowded = materialize(_full_cubes(sites, crowd).intersect(_full_cubes(points, crowd)))
+        measured.append(_measure(points, lookup(sites, crowded, _CUBE, "left_anti"), radius_m))
+        width /= _SUBCUBES_PER_EDGE
+        points, sites = _subdivide(lookup(points, crowded, _CUBE, "left_semi"), sites, width)
+    pairs = union_all([*measured, _measure(points, sites, radius_m)])
+    nearest = pairs.groupBy(*POINT).agg(F.min(F.struct("distance_m", name)).alias("nearest"))
+    return nearest.select(*POINT, f"nearest.{name}", "nearest.distance_m")
+
+
+def _offsets(position: tuple[str, str]) -> tuple[Column, Column, Column]:
+    return earth_centred(*map(F.col, position))
+
+
+def _in_cubes(points: DataFrame, sites: DataFrame, radius_m: float) -> tuple[DataFrame, DataFrame]:
     reach = radius_m + _MARGIN_M
-    point = F.col("latitude"), F.col("longitude")
-    site = F.col("site_latitude"), F.col("site_longitude")
-    for axis, point_offset, site_offset in zip(_CUBE, earth_centred(*point), earth_centred(*site)):
+    for axis, point_offset, site_offset in zip(_CUBE, _offsets(POINT), _offsets(SITE)):
         first_cube = F.floor((site_offset - reach) / (2 * reach))
         sites = sites.withColumn(axis, F.explode(F.array(first_cube, first_cube + 1)))
         points = points.withColumn(axis, F.floor(point_offset / (2 * reach)))
-    candidates = lookup(points, sites, _CUBE, "inner").drop(*_CUBE)
-    return candidates.withColumn("distance_m", distance_m(*point, *site)).where(F.col("distance_m") <= radius_m)
+    return points, sites
+
+
+def _measure(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    pairs = lookup(points, sites, _CUBE, "inner").drop(*_CUBE)
+    return pairs.withColumn("distance_m", distance_m(*map(F.col, POINT + SITE))).where(F.col("distance_m") <= radius_m)
+
+
+def _full_cubes(rows: DataFrame, crowd: int) -> DataFrame:
+    return rows.groupBy(*_CUBE).count().where(F.col("count") > crowd).drop("count")
+
+
+def _subdivide(points: DataFrame, sites: DataFrame, width: float) -> tuple[DataFrame, DataFrame]:
+    """Move the points to cubes of ``width``, and give each cube the sites that may be nearest in it.
+
+    Those are at most the cube's diagonal further from its centre than the site nearest to the centre.
+    """
+    subcube = {axis: F.floor(offset / width) for axis, offset in zip(_SUBCUBE, _offsets(POINT))}
+    points = materialize(points.withColumns(subcube))
+    occupied = materialize(points.select(*_CUBE, *_SUBCUBE).distinct())
+    squares = (((F.col(axis) + 0.5) * width - offset) ** 2 for axis, offset in zip(_SUBCUBE, _offsets(SITE)))
+    gaps = lookup(sites, occupied, _CUBE, "inner").drop(*_CUBE).withColumn("_gap", F.sqrt(sum(squares)))
+    gaps = lookup(gaps, materialize(gaps.groupBy(*_SUBCUBE).agg(F.min("_gap").alias("_least"))), _SUBCUBE, "inner")
+    contenders = gaps.where(F.col("_gap") <= F.col("_least") + (math.sqrt(3) * width + _MARGIN_M))
+    as_cubes = dict(zip(_SUBCUBE, _CUBE))
+    sites = materialize(contenders.drop("_gap", "_least").withColumnsRenamed(as_cubes))
+    return points.drop(*_CUBE).withColumnsRenamed(as_cubes), sites

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.evaluation import spread_out
 from spokehouse.schemas import RAW_STATION_COLUMNS
 from spokehouse.session import concurrently
 from spokehouse.sources.archives import inspect_archives, unpack_archives
@@ -33,7 +34,7 @@ def load_raw_tables(
 def validated_raw_tables(archives: DataFrame, feeds: DataFrame, selection: str) -> dict[str, DataFrame]:
     """The rows of both raw tables, by name, once every input has been found sound."""
     try:
-        archives = of_months(archives, selection)
+        archives = spread_out(of_months(archives, selection))
     except InvalidSelection as error:
         raise LoadError(str(error)) from error
     documents = inspect_feeds(newest_feeds(feeds))

@@ -17,7 +17,7 @@ from spokehouse.quality.reconciliation import reconcile_trips
 from spokehouse.quality.suite import checks_of
 from spokehouse.sources.archives import inspect_archives
 from spokehouse.sources.feeds import inspect_feeds, station_objects
-from spokehouse.sources.tables import read_all_feeds, read_table
+from spokehouse.sources.tables import read_documents, read_table
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Warehouse
 
@@ -79,12 +79,12 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the headers that publishers have used, with their extra, missing and reordered columns."""
-    return header_layouts(inspect_archives(read_table(spark, data_dir, "trip_archives")))
+    return header_layouts(inspect_archives(read_documents(spark, data_dir, "trip_archives")))
 
 
 def station_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the keys and value types of station objects, to notice new fields and changed types."""
-    return station_fields(station_objects(inspect_feeds(read_all_feeds(spark, data_dir))))
+    return station_fields(station_objects(inspect_feeds(read_documents(spark, data_dir, "station_feeds"))))
 
 
 def daily_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.sources.archives import digest_archives, inspect_archives, mark_repeats, unpack_archives
 from spokehouse.sources.feeds import describe_objects, inspect_feeds, station_objects
 from spokehouse.sources.months import audit_raw_tables, of_months
-from spokehouse.sources.tables import read_all_feeds, read_table
+from spokehouse.sources.tables import read_documents, read_table
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ _LOGGED_REJECTS = 100
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each downloaded archive whether it can be loaded and, if not, what to tell its publisher."""
-    inspected = inspect_archives(read_table(spark, data_dir, "trip_archives"))
+    inspected = inspect_archives(read_documents(spark, data_dir, "trip_archives"))
     return inspected.select("archive_id", "source_month", "source_file", "status", "missing_columns", "record_count")
 
 
@@ -30,12 +30,12 @@ def read_trip_archives(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Unpack all sound archives into raw trips. The others are logged and stored in ``rejected_archives``."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     _report_rejects(warehouse, "rejected_archives", validate_archives(spark, data_dir))
-    return unpack_archives(read_table(spark, data_dir, "trip_archives"))
+    return unpack_archives(read_documents(spark, data_dir, "trip_archives"))
 
 
 def validate_station_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each fetched station document whether it can be loaded and, if not, what is wrong with it."""
-    inspected = inspect_feeds(read_all_feeds(spark, data_dir))
+    inspected = inspect_feeds(read_documents(spark, data_dir, "station_feeds"))
     station_count = F.array_size("stations").cast("long").alias("station_count")
     return inspected.select("feed_id", "system_id", "status", station_count, "last_updated")
 
@@ -44,7 +44,7 @@ def read_station_feeds(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Split all sound documents into station objects. The others are logged and stored in ``rejected_feeds``."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     _report_rejects(warehouse, "rejected_feeds", validate_station_feeds(spark, data_dir))
-    objects = station_objects(inspect_feeds(read_all_feeds(spark, data_dir)))
+    objects = station_objects(inspect_feeds(read_documents(spark, data_dir, "station_feeds")))
     origin = ("source_snapshot", "snapshot_last_updated")
     described = describe_objects(objects)
     return described.select("feed_id", "object_number", "station_json", "station_id", "key_count", *origin)

@@ -18,9 +18,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
-def read_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``station_feeds``, for a job that parses every document in it."""
-    return spread_out(read_table(spark, data_dir, "station_feeds"))
+def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of archives or station documents, for a job that unpacks every one of them."""
+    return spread_out(read_table(spark, data_dir, table))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:

@@ -1,32 +1,29 @@
 """Tying trips to snapshot stations by position."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import is_usable_position
 from spokehouse.models.facts import is_station, located_ends, station_id_of
 from spokehouse.operators.joins import lookup, with_group_values
 from spokehouse.operators.quantiles import lower_medians
-from spokehouse.operators.spatial import pairs_within
+from spokehouse.operators.spatial import POINT, SITE, nearest_within, pairs_within
 from spokehouse.storage.scratch import materialize
 
 SAME_PLACE_M = 100.0
 SHORT_WALK_M = 500.0
 
-_POSITION = ("latitude", "longitude")
-_SITE = ("site_latitude", "site_longitude")
-
 
 def station_places(trips: DataFrame) -> DataFrame:
     """Where each trip station is: the median latitude and longitude of its trips, which ignore stray fixes."""
-    medians = lower_medians(located_ends(trips).where(is_station("station_key")), ["station_key"], _POSITION)
-    return medians.select(station_id_of(F.col("station_key")).alias("historical_station_id"), *_POSITION)
+    medians = lower_medians(located_ends(trips).where(is_station("station_key")), ["station_key"], POINT)
+    return medians.select(station_id_of(F.col("station_key")).alias("historical_station_id"), *POINT)
 
 
 def snapshot_sites(staged_stations: DataFrame) -> DataFrame:
     """The distinct usable ``(gbfs_station_id, site_latitude, site_longitude)`` of the snapshot."""
-    located = staged_stations.where(F.isnotnull("station_id") & is_usable_position(*map(F.col, _POSITION)))
-    return located.select("station_id", *_POSITION).toDF("gbfs_station_id", *_SITE).distinct()
+    located = staged_stations.where(F.isnotnull("station_id") & is_usable_position(*map(F.col, POINT)))
+    return located.select("station_id", *POINT).toDF("gbfs_station_id", *SITE).distinct()
 
 
 def match_by_place(places: DataFrame, staged_stations: DataFrame, radius_m: float = SAME_PLACE_M) -> DataFrame:
@@ -38,14 +35,14 @@ def match_by_place(places: DataFrame, staged_stations: DataFrame, radius_m: floa
     stations = with_group_values(snapshot_sites(staged_stations), ["gbfs_station_id"], F.count("*").alias("spots"))
     # A station that is listed at several spots must count once, so it is tallied by its id instead.
     has_one_spot = F.col("spots") == 1
-    tally = F.struct(F.when(has_one_spot, F.struct(*_SITE)), F.when(~has_one_spot, F.col("gbfs_station_id")))
-    sites = stations.groupBy(*_SITE, tally.alias("tally")).agg(
+    tally = F.struct(F.when(has_one_spot, F.struct(*SITE)), F.when(~has_one_spot, F.col("gbfs_station_id")))
+    sites = stations.groupBy(*SITE, tally.alias("tally")).agg(
         F.min("gbfs_station_id").alias("gbfs_station_id"), F.count("*").alias("stations")
     )
     nearby = (
         pairs_within(places, sites, radius_m)
         .groupBy("historical_station_id", "tally", "stations")
-        .agg(_nearest())
+        .agg(F.min(F.struct("distance_m", "gbfs_station_id")).alias("nearest"))
         .groupBy("historical_station_id")
         .agg(F.min("nearest").alias("nearest"), F.sum("stations").alias("candidate_count"))
         .select("historical_station_id", "nearest.gbfs_station_id", "nearest.distance_m", "candidate_count")
@@ -59,16 +56,10 @@ def nearest_to_dockless(trips: DataFrame, staged_stations: DataFrame, radius_m:
     Dockless positions are often coarse and so repeat; each distinct one is searched once.
     """
     ends = materialize(dockless_ends(trips))
-    sites = snapshot_sites(staged_stations).groupBy(*_SITE).agg(F.min("gbfs_station_id").alias("gbfs_station_id"))
-    nearest = pairs_within(ends.select(*_POSITION).distinct(), sites, radius_m).groupBy(*_POSITION).agg(_nearest())
-    return lookup(ends, nearest.select(*_POSITION, "nearest.gbfs_station_id", "nearest.distance_m"), _POSITION)
+    return lookup(ends, nearest_within(ends, snapshot_sites(staged_stations), "gbfs_station_id", radius_m), POINT)
 
 
 def dockless_ends(trips: DataFrame) -> DataFrame:
     """The located trip starts and ends that have no station."""
     has_dockless_end = ~is_station("start_station_key") | ~is_station("end_station_key")
     return located_ends(trips.where(has_dockless_end)).where(~is_station("station_key")).drop("station_key")
-
-
-def _nearest() -> Column:
-    return F.min(F.struct("distance_m", "gbfs_station_id")).alias("nearest")

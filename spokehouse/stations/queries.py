@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.models import inputs
-from spokehouse.sources.tables import read_all_feeds, read_table
+from spokehouse.sources.tables import read_documents, read_table
 from spokehouse.stations.crosswalk import curate_crosswalk, gather_opinions, method_error_rates
 from spokehouse.stations.history import build_station_history, start_stations_as_of
 from spokehouse.stations.names import (
@@ -64,7 +64,7 @@ def curated_station_crosswalk(spark: SparkSession, data_dir: str, warehouse: War
 def station_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a slowly changing dimension of the stations, with a new version for each change or return."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
-    history = build_station_history(read_all_feeds(spark, data_dir))
+    history = build_station_history(read_documents(spark, data_dir, "station_feeds"))
     return warehouse.store("station_history", history)
 
 

@@ -3,6 +3,7 @@
 import io
 import itertools
 import json
+import math
 import zipfile
 from collections import Counter
 
@@ -28,6 +29,16 @@ def near_pairs(wanted: set[str], known: set[str]) -> set[tuple[str, str, int]]:
     return {(*pair, distance) for pair in pairs if (distance := edit_distance(*pair)) <= 2}
 
 
+def metres(*degrees: float) -> float:
+    """The great-circle distance of two positions, from the chord between them."""
+    north, east, other_north, other_east = map(math.radians, degrees)
+    ends = [
+        (math.cos(up) * math.cos(along), math.cos(up) * math.sin(along), math.sin(up))
+        for up, along in ((north, east), (other_north, other_east))
+    ]
+    return 2 * 6_371_000 * math.asin(min(1, math.dist(*ends) / 2))
+
+
 def pagerank(nodes: list[str], weights: dict[tuple[str, str], int], damping: float = 0.85) -> dict[str, float]:
     """The exact solution of the PageRank equations."""
     size = len(nodes)

@@ -10,14 +10,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import EARTH_RADIUS_M
 from spokehouse.operators.joins import with_group_values
 from spokehouse.operators.multisets import compare_multisets
 from spokehouse.operators.periods import flatten_periods, join_as_of, merge_spells
 from spokehouse.operators.quantiles import exact_percentiles, lower_medians
 from spokehouse.operators.ranking import with_rank
 from spokehouse.operators.similarity import near_texts
-from spokehouse.operators.spatial import pairs_within
+from spokehouse.operators.spatial import nearest_within, pairs_within
 from tests import brute_force
 from tests.builders import frame
 from tests.support import tuples
@@ -81,22 +80,37 @@ def test_distance_join_finds_every_pair_once_at_poles_and_date_line(spark):
         dateline = [(chance.uniform(-0.01, 0.01), side * chance.uniform(179.99, 180)) for side in (1, -1) * 25]
         return polar + dateline + [(chance.uniform(60, 60.02), chance.uniform(-0.02, 0.02)) for _ in range(50)]
 
-    def metres(*degrees: float) -> float:
-        north, east, other_north, other_east = map(math.radians, degrees)
-        across = math.cos(north) * math.cos(other_north) * math.cos(east - other_east)
-        return EARTH_RADIUS_M * math.acos(max(-1, min(1, math.sin(north) * math.sin(other_north) + across)))
-
     points, sites = scatter(), scatter()
     found = pairs_within(
         frame(spark, points, "latitude double, longitude double"),
         frame(spark, sites, "site_latitude double, site_longitude double"),
         500,
     )
-    expected = sorted(point + site for point in points for site in sites if metres(*point, *site) <= 500)
+    expected = sorted(point + site for point in points for site in sites if brute_force.metres(*point, *site) <= 500)
     assert len(expected) > 500
     assert tuples(found.drop("distance_m")) == expected
 
 
+def test_nearest_site_in_and_around_a_dense_cluster(spark):
+    chance = random.Random(5)
+
+    def cluster(count: int, spread: float) -> list[tuple[float, float]]:
+        return [(chance.gauss(33, spread), chance.gauss(-49, spread)) for _ in range(count)]
+
+    points, spots = cluster(200, 0.0002) + cluster(200, 0.003), cluster(300, 0.0002)
+    sites = [(*spot, f"site {number}") for number, spot in enumerate(spots + spots[:50])]
+    found = nearest_within(
+        frame(spark, points * 2, "latitude double, longitude double"),
+        frame(spark, sites, "site_latitude double, site_longitude double, name string"),
+        "name",
+        radius_m=500,
+        crowd=8,
+    )
+    nearest = {point: min((brute_force.metres(*point, *spot), name) for *spot, name in sites) for point in points}
+    expected = sorted((*point, name) for point, (metres, name) in nearest.items() if metres <= 500)
+    assert sorted(found.drop("distance_m").collect()) == expected and len(expected) < len(points)
+
+
 @pytest.mark.parametrize("crowd", [1_000, 2])
 def test_near_texts_misses_no_pair(spark, crowd):
     chance = random.Random(crowd)

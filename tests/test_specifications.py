@@ -3,7 +3,9 @@
 import pytest
 
 from spokehouse.cli import named_queries
+from spokehouse.schemas import INPUT_SCHEMAS
 from spokehouse.specifications import specification
+from tests.builders import add_files
 from tests.support import assert_as_specified
 
 SPECIFIED = (
@@ -69,6 +71,14 @@ def test_query_returns_what_its_sql_states(spark, odd_dir, name):
     assert_as_specified(named_queries()[name](spark, odd_dir), name, odd_dir)
 
 
+@pytest.mark.parametrize("name", ["dim_station", "quality_gate", "trip_reconciliation", "crosswalk_error_rate"])
+def test_rows_that_are_always_there_survive_empty_input(spark, tmp_path, name):
+    empty_dir = add_files(tmp_path, **dict.fromkeys(INPUT_SCHEMAS, []))
+    result = named_queries()[name](spark, empty_dir)
+    assert not result.isEmpty()
+    assert_as_specified(result, name, empty_dir)
+
+
 def test_unknown_specification_is_an_error():
     with pytest.raises(LookupError, match="nonsense"):
         specification("nonsense")

@@ -10,7 +10,8 @@ from spokehouse.session import concurrently
 from spokehouse.storage.scratch import materialize
 
 _HOURS = range(24)
-_STARTS = 4
+# About every second start settles on a poorer grouping than the best.
+_STARTS = 8
 _MOST_STEPS = 200
 
 
@@ -28,7 +29,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     Clusters are numbered from 0 in the order of their smallest station key.
     """
-    profiles = materialize(profiles)
+    # Starting centres are drawn by position, so a fixed order makes reruns agree.
+    profiles = materialize(profiles.orderBy("station_key"))
     if profiles.select("profile").distinct().count() <= clusters:
         assigned = profiles.withColumn("cluster", F.col("profile"))
     else:
@@ -49,7 +51,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _best_k_means(vectors: DataFrame, clusters: int) -> KMeansModel:
-    """K-means can settle on a poor grouping, so take the best of several starts that fills the most clusters."""
+    """The most compact of several fits, among those that fill the most clusters."""
 
     def fit(seed: int) -> KMeansModel:
         means = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=_MOST_STEPS, tol=1e-5)

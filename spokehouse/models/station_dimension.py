@@ -13,6 +13,7 @@ from spokehouse.models.facts import TRIP_ENDS, UNKNOWN_STATION, station_key
 from spokehouse.operators.joins import lookup, union_all
 
 UNKNOWN_STATION_NAME = "Unknown station"
+MATCH_COLUMNS = ("historical_station_id", "historical_station_name", "matching_status", "gbfs_station_id")
 
 
 def observe_names(staged_trips: DataFrame) -> DataFrame:
@@ -67,35 +68,35 @@ def match_evidence(names: DataFrame, staged_stations: DataFrame) -> DataFrame:
     )
 
 
-def combine_evidence(evidence: DataFrame) -> DataFrame:
-    """Reduce evidence to one row per station id. Reduced rows can be combined again with new ones."""
+def decide_matches(evidence: DataFrame) -> DataFrame:
+    """Reduce evidence to one row per station id, and add the ``MATCH_COLUMNS`` that follow from it.
+
+    The rows are still evidence, so they can be decided again together with new ones.
+    """
     combined = evidence.groupBy("historical_station_id").agg(
         latest_name().alias("latest"),
         F.min("first_candidate").alias("first_candidate"),
         F.max("last_candidate").alias("last_candidate"),
     )
-    return combined.select(
-        "historical_station_id", "latest.station_name", "latest.last_seen", "first_candidate", "last_candidate"
-    )
-
-
-def decide_matches(combined: DataFrame) -> DataFrame:
-    """Each station id's latest name, its ``matching_status`` and, if it is matched, its ``gbfs_station_id``."""
     candidate = F.col("first_candidate")
     is_only = candidate == F.col("last_candidate")
     status = F.when(candidate.isNull(), "unmatched").when(is_only, "matched").otherwise("ambiguous")
     return combined.select(
         "historical_station_id",
-        F.col("station_name").alias("historical_station_name"),
+        F.col("latest.station_name").alias("historical_station_name"),
         status.alias("matching_status"),
         F.when(is_only, candidate).alias("gbfs_station_id"),
+        "latest.station_name",
+        "latest.last_seen",
+        "first_candidate",
+        "last_candidate",
     )
 
 
 def match_stations(names: DataFrame, staged_stations: DataFrame) -> DataFrame:
-    """Exactly one row per station id: its ``station_key`` and the columns of ``decide_matches``."""
-    matches = decide_matches(combine_evidence(match_evidence(names, staged_stations)))
-    return matches.select(station_key(F.col("historical_station_id")).alias("station_key"), "*")
+    """Exactly one row per station id: its key, its latest name, its status and, if matched, its snapshot id."""
+    matches = decide_matches(match_evidence(names, staged_stations))
+    return matches.select(station_key(F.col("historical_station_id")).alias("station_key"), *MATCH_COLUMNS)
 
 
 def build_station_dimension(staged_trips: DataFrame, staged_stations: DataFrame) -> DataFrame:

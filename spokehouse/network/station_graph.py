@@ -40,27 +40,30 @@ def assign_catchments(trips: DataFrame, stations_per_hub: int = 50, min_trips: i
 
 
 def divide_into_zones(trips: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """Put each station that has trips to or from a station into a zone within which most trips stay.
+    """Put every station into a zone within which most trips between stations stay.
 
-    ``zone_id`` is the zone's smallest station key and ``zone_size`` its number of stations.
-    ``departures_within_zone`` of a station's ``departures`` end in its own zone, and
-    ``zone_containment`` is that share for the whole zone. A greater ``resolution`` gives smaller zones.
+    ``zone_id`` is the zone's smallest station key and ``zone_size`` its number of stations. Of a
+    station's ``trips_to_stations``, ``trips_within_zone`` end in its own zone, and ``zone_containment``
+    is that share for the whole zone. A greater ``resolution`` gives smaller zones.
     """
-    routes = _count_routes(between_stations(trips))
-    members = materialize(with_communities(_stations(routes), routes, resolution))
+    routes = _count_routes(trips)
+    legs = routes.where(is_station("src") & is_station("dst"))
+    members = materialize(with_communities(_stations(routes), legs, resolution))
     for end in ("src", "dst"):
-        routes = lookup(routes, members.selectExpr(f"node as {end}", f"community as {end}_zone"), [end])
-    staying = routes.where("src_zone = dst_zone").groupBy(F.col("src").alias("node"))
-    staying = staying.agg(F.sum("weight").alias("departures_within_zone"))
+        legs = lookup(legs, members.selectExpr(f"node as {end}", f"community as {end}_zone"), [end])
+    counts = legs.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("trips_to_stations"),
+        F.sum(F.when(F.col("src_zone") == F.col("dst_zone"), F.col("weight"))).alias("trips_within_zone"),
+    )
     zones = with_group_values(
-        materialize(members.join(staying, "node", "left").fillna({"departures_within_zone": 0})),
+        materialize(members.join(counts, "node", "left").fillna(0, ["trips_to_stations", "trips_within_zone"])),
         ["community"],
         F.min("node").alias("zone_id"),
         F.count("*").alias("zone_size"),
-        F.try_divide(F.sum("departures_within_zone"), F.sum("departures")).alias("zone_containment"),
+        F.try_divide(F.sum("trips_within_zone"), F.sum("trips_to_stations")).alias("zone_containment"),
     )
     return zones.selectExpr(
-        "node as station_key", "zone_id", "zone_size", "departures", "departures_within_zone", "zone_containment"
+        "node as station_key", "zone_id", "zone_size", "trips_to_stations", "trips_within_zone", "zone_containment"
     )
 
 

@@ -6,15 +6,11 @@ With a lasting ``warehouse``, calling it again takes in just the files that have
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.models import inputs
+from spokehouse.models.station_dimension import MATCH_COLUMNS
 from spokehouse.sources.tables import stream_table
 from spokehouse.storage.warehouse import Warehouse
 from spokehouse.streaming.archives import follow_archives, summarize_landing
-from spokehouse.streaming.stations import (
-    follow_station_catalog,
-    follow_station_matches,
-    read_station_catalog,
-    read_station_matches,
-)
+from spokehouse.streaming.stations import MATCHES, follow_station_catalog, follow_station_matches, read_station_catalog
 from spokehouse.streaming.trip_summaries import BUSY_SPELLS, HOURLY_DEMAND, STATION_DEMAND
 from spokehouse.streaming.trips import LIVE_TRIPS, follow_trips
 
@@ -52,7 +48,7 @@ def stream_station_matching(spark: SparkSession, data_dir: str, warehouse: Wareh
     warehouse = warehouse or Warehouse(spark)
     raw_trips, snapshot = stream_table(spark, data_dir, "raw_trips"), inputs.staged_stations(spark, data_dir)
     follow_station_matches(raw_trips, snapshot, warehouse).awaitTermination()
-    return read_station_matches(warehouse)
+    return warehouse.read(MATCHES).select(*MATCH_COLUMNS)
 
 
 def stream_station_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.models.staging import stage_trips
-from spokehouse.models.station_dimension import combine_evidence, decide_matches, match_evidence, observe_names
+from spokehouse.models.station_dimension import decide_matches, match_evidence, observe_names
 from spokehouse.operators.evaluation import spread_out
 from spokehouse.operators.joins import lookup
 from spokehouse.operators.ranking import first_per_group
@@ -15,7 +15,7 @@ from spokehouse.storage.upserts import cached, hash_partition, upsert
 from spokehouse.storage.warehouse import Update, Warehouse
 from spokehouse.streaming.sink import start_stream
 
-MATCH_EVIDENCE = "live_station_matches"
+MATCHES = "live_station_matches"
 CATALOG = "live_station_catalog"
 NEWEST_FEEDS = f"{CATALOG}.newest_feeds"
 DEFECTIVE_FEEDS = "defective_feeds"
@@ -24,21 +24,16 @@ DEFECTIVE_FEEDS = "defective_feeds"
 def follow_station_matches(
     raw_trips: DataFrame, staged_stations: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each trip station's latest name and its candidates in a fixed snapshot, in one row per station."""
+    """Keep the name and match that the station dimension would give each station for the trips so far."""
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
         evidence = match_evidence(observe_names(stage_trips(batch)), staged_stations)
-        by_station = hash_partition(update, MATCH_EVIDENCE, "historical_station_id")
-        upsert(update, MATCH_EVIDENCE, evidence, combine_evidence, by_station)
+        by_station = hash_partition(update, MATCHES, "historical_station_id")
+        upsert(update, MATCHES, evidence, decide_matches, by_station)
 
     return start_stream("station_matches", raw_trips, warehouse, apply_batch, every)
 
 
-def read_station_matches(warehouse: Warehouse) -> DataFrame:
-    """The name and match that the station dimension would give each station for the trips so far."""
-    return decide_matches(warehouse.read(MATCH_EVIDENCE))
-
-
 def follow_station_catalog(feeds: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each station's newest listing and each system's newest document; log defective documents."""
 

@@ -118,14 +118,14 @@ def test_catchments_follow_the_fastest_legs(spark, odd_dir, trips):
     assert found == [(key, *best.get(key, (None, None))) for key in stations]
 
 
-def test_zones_keep_most_trips_inside(spark, odd_dir, routes):
+def test_zones_keep_most_trips_inside(spark, odd_dir, trips, routes):
     rows = queries.station_communities(spark, odd_dir).collect()
     zones = {row.station_key: row.zone_id for row in rows}
-    assert sorted(row.station_key for row in rows) == sorted({key for route in routes for key in route})
+    assert sorted(row.station_key for row in rows) == sorted({key for trip in trips for key in trip[:2]} - {"unknown"})
     staying = Counter(src for src, dst in routes.elements() if zones[src] == zones[dst])
     for row in rows:
         members = [key for key, zone in zones.items() if zone == row.zone_id]
         assert (row.zone_id, row.zone_size) == (min(members), len(members))
-        assert row.departures_within_zone == staying[row.station_key]
+        assert row.trips_within_zone == staying[row.station_key]
     assert staying.total() > 0.5 * routes.total()
     assert brute_force.modularity(zones, routes) > 0.3

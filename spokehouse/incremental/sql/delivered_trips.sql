@@ -1,22 +1,5 @@
--- The fact rows of each delivery.
-WITH shaped AS (
-    SELECT
-        nullif(regexp_replace(COLUMNS('^ride|_station_|^member'), '^\p{Zs}+|\p{Zs}+$', '', 'g'), '') AS "\0",
-        TRY_CAST(
-            regexp_extract(COLUMNS('^(?:started|ended)_at'), '^\s*([1-9]\d{3}[-/]\d+[-/]\d+(?:[ T]\d+:[\d:.]+|\s*$))', 1)
-            AS TIMESTAMP
-        ) AS "\0",
-        TRY_CAST(COLUMNS('_lat$|_lng$') AS DOUBLE) AS "\0",
-        source_month, source_file, issued_at, delivery_id
-    FROM trip_reissues
+-- The fact rows of each delivery. Columns that begin with "source_" pass through the fact unchanged.
+WITH raw_trips AS (
+    SELECT * RENAME (issued_at AS source_issue, delivery_id AS source_delivery) FROM trip_reissues
 )
-SELECT DISTINCT ride_id, rideable_type, member_casual, started_at, ended_at,
-    (year(started_at) * 10000 + month(started_at) * 100 + day(started_at))::INTEGER AS start_date_key,
-    coalesce('historical:' || COLUMNS('(.+)_station_id'), 'unknown') AS "\1_station_key", COLUMNS('_station_name'),
-    start_lat AS start_latitude, start_lng AS start_longitude, end_lat AS end_latitude, end_lng AS end_longitude,
-    epoch(date_trunc('second', ended_at))::BIGINT - epoch(date_trunc('second', started_at))::BIGINT AS duration_seconds,
-    (duration_seconds BETWEEN 1 AND 86400) IS TRUE AS duration_is_valid,
-    if(duration_is_valid, duration_seconds, NULL) AS valid_duration_seconds,
-    source_month, source_file, issued_at, delivery_id
-FROM shaped
-WHERE ride_id NOTNULL AND started_at NOTNULL
+SELECT * RENAME (source_issue AS issued_at, source_delivery AS delivery_id) FROM <fct_trips>

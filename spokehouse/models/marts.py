@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.text import composite_key
 from spokehouse.models.calendar import describe_days
 from spokehouse.models.measures import MEASURES, roll_up, total_trips, with_mean_duration
+from spokehouse.operators.evaluation import shared
 
 MART_GRAINS = {
     "mart_station_demand": ("station_key", "member_casual"),
@@ -13,20 +14,13 @@ MART_GRAINS = {
     "mart_bike_mix": ("rideable_type", "member_casual"),
 }
 
-
-def station_totals(trips: DataFrame, *also_by: str) -> DataFrame:
-    """Trip totals by start station and rider segment."""
-    return total_trips(trips, *also_by, F.col("start_station_key").alias("station_key"), "member_casual")
-
-
-def demand_from_totals(totals: DataFrame) -> DataFrame:
-    """Add up station totals to the station demand mart, keeping ``total_valid_seconds`` for later updates."""
-    return _station_demand(roll_up(totals, *MART_GRAINS["mart_station_demand"]))
+_BY_STATION, _BY_WEEK_HOUR, _BY_TYPE = MART_GRAINS.values()
+_BY_HOUR = ("date_day", "start_hour", "member_casual")
 
 
 def build_station_demand(trips: DataFrame) -> DataFrame:
     """Trips and their mean duration by start station, ``unknown`` included, and rider segment."""
-    return _station_demand(station_totals(trips)).drop("total_valid_seconds")
+    return _station_demand(station_totals(trips))
 
 
 def build_usage_patterns(trips: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
@@ -35,38 +29,70 @@ def build_usage_patterns(trips: DataFrame, calendar: DataFrame | None = None) ->
     Weekdays come from ``calendar``. Where none has been built they are worked out directly, which
     saves the scan that finds its span.
     """
+    return _usage_patterns(total_trips(_with_grains(trips), *_BY_HOUR), calendar)
+
+
+def build_bike_mix(trips: DataFrame) -> DataFrame:
+    """Trips and their mean duration by bike type and rider segment, with each type's share of the segment."""
+    return _bike_mix(total_trips(trips, *_BY_TYPE))
+
+
+def build_marts(trips: DataFrame, calendar: DataFrame) -> dict[str, DataFrame]:
+    """All three marts by name, each reading just its own few columns of a stored fact."""
+    marts = build_station_demand(trips), build_usage_patterns(trips, calendar), build_bike_mix(trips)
+    return dict(zip(MART_GRAINS, marts))
+
+
+def build_marts_in_one_pass(trips: DataFrame) -> dict[str, DataFrame]:
+    """All three marts by name, such that a query over several of them reads the trips only once.
+
+    These are grouping sets, spelled out because Spark does not reuse the shuffle of its own.
+    """
+    grains, number = (_BY_STATION, _BY_HOUR, _BY_TYPE), F.col("grain_number")
+    keys = [
+        F.when(number.isin([index for index, grain in enumerate(grains) if key in grain]), F.col(key)).alias(key)
+        for key in sorted(set().union(*grains))
+    ]
+    once_per_grain = _with_grains(trips).withColumn("grain_number", F.explode(F.lit([0, 1, 2])))
+    totals = shared(total_trips(once_per_grain, number, *keys))
+    by_station, by_hour, by_type = (totals.where(number == index) for index in range(len(grains)))
+    return dict(zip(MART_GRAINS, (_station_demand(by_station), _usage_patterns(by_hour), _bike_mix(by_type))))
+
+
+def station_totals(trips: DataFrame, *also_by: str) -> DataFrame:
+    """Trip totals by start station and rider segment."""
+    return total_trips(_with_grains(trips), *also_by, *_BY_STATION)
+
+
+def demand_from_totals(totals: DataFrame) -> DataFrame:
+    """Add up station totals to the station demand mart, keeping ``total_valid_seconds`` for later updates."""
+    return _station_demand(roll_up(totals, *_BY_STATION), "total_valid_seconds")
+
+
+def _with_grains(trips: DataFrame) -> DataFrame:
     day, hour = F.col("started_at").cast("date"), F.hour("started_at").cast("long")
-    hourly = total_trips(trips, day.alias("date_day"), hour.alias("start_hour"), "member_casual")
+    return trips.withColumns({"station_key": F.col("start_station_key"), "date_day": day, "start_hour": hour})
+
+
+def _station_demand(totals: DataFrame, *kept: str) -> DataFrame:
+    key = composite_key(*_BY_STATION).alias("mart_key")
+    return with_mean_duration(totals).select(key, *_BY_STATION, *MEASURES, *kept)
+
+
+def _usage_patterns(hourly: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     dated = describe_days(hourly) if calendar is None else hourly.join(calendar, "date_day")
     cell = ("day_of_week", "day_name", "start_hour", "member_casual")
-    cells = with_mean_duration(roll_up(dated, *cell))
-    return cells.select(composite_key(*MART_GRAINS["mart_usage_patterns"]).alias("mart_key"), *cell, *MEASURES)
+    key = composite_key(*_BY_WEEK_HOUR).alias("mart_key")
+    return with_mean_duration(roll_up(dated, *cell)).select(key, *cell, *MEASURES)
 
 
-def build_bike_mix(trips: DataFrame) -> DataFrame:
-    """Trips and their mean duration by bike type and rider segment, with each type's share of the segment."""
-    grain = MART_GRAINS["mart_bike_mix"]
+def _bike_mix(totals: DataFrame) -> DataFrame:
     segment_trips = F.sum("trip_count").over(Window.partitionBy("member_casual"))
-    return with_mean_duration(total_trips(trips, *grain)).select(
-        composite_key(*grain).alias("mart_key"),
-        *grain,
+    return with_mean_duration(totals).select(
+        composite_key(*_BY_TYPE).alias("mart_key"),
+        *_BY_TYPE,
         "trip_count",
         (F.col("trip_count") / segment_trips).alias("trip_share_within_segment"),
         "valid_duration_trip_count",
         "avg_valid_duration_seconds",
     )
-
-
-def build_marts(trips: DataFrame, calendar: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All three marts by name."""
-    return {
-        "mart_station_demand": build_station_demand(trips),
-        "mart_usage_patterns": build_usage_patterns(trips, calendar),
-        "mart_bike_mix": build_bike_mix(trips),
-    }
-
-
-def _station_demand(totals: DataFrame) -> DataFrame:
-    grain = MART_GRAINS["mart_station_demand"]
-    key = composite_key(*grain).alias("mart_key")
-    return with_mean_duration(totals).select(key, *grain, *MEASURES, "total_valid_seconds")

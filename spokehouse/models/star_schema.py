@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from spokehouse.models.calendar import build_calendar
 from spokehouse.models.facts import build_trip_fact
-from spokehouse.models.marts import MART_GRAINS, build_marts
+from spokehouse.models.marts import MART_GRAINS, build_marts, build_marts_in_one_pass
 from spokehouse.models.staging import stage_stations, stage_trips
 from spokehouse.models.station_dimension import build_station_dimension
 from spokehouse.operators.evaluation import shared
@@ -34,7 +34,7 @@ def derive_models(raw_trips: DataFrame, raw_stations: DataFrame) -> dict[str, Da
     models = _staging(raw_trips, raw_stations)
     models |= _core(models)
     models["fct_trips"] = shared(models["fct_trips"])
-    return models | build_marts(models["fct_trips"])
+    return models | build_marts_in_one_pass(models["fct_trips"])
 
 
 def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:

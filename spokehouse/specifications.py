@@ -2,13 +2,15 @@
 
 Each package keeps these statements in its ``sql`` folder. They are written for clarity rather than
 speed, and the tests compare the Spark jobs with them. A statement may build on others, which it
-lists in a comment: ``-- uses: fct_trips, dim_station``.
+lists in a comment: ``-- uses: fct_trips, dim_station``. Writing ``<fct_trips>`` instead repeats that
+statement in place, so that it reads whatever ``raw_trips`` means there.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_IN_PLACE = re.compile(r"<(\w+)>")
 
 
 def specification(name: str) -> str:
@@ -33,5 +35,5 @@ def _all_used(statement: str) -> dict[str, str]:
 
 def _statement(name: str) -> str:
     for file in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return file.read_text(encoding="utf-8")
+        return _IN_PLACE.sub(lambda named: f"(\n{specification(named[1])})", file.read_text(encoding="utf-8"))
     raise LookupError(f"There is no specification named {name}")

@@ -1,18 +1,12 @@
 -- The cleaned attributes of the last object with each id in each sound document.
 -- uses: feed_objects
-WITH cleaned AS (
-    SELECT *,
-        [
-            nullif(regexp_replace(text, '^\p{Zs}+|\p{Zs}+$', '', 'g'), '')
-            FOR text IN json_extract_string(object, ['station_id', 'name', 'station_type'])
-        ] AS texts,
-        [TRY_CAST(text AS DOUBLE) FOR text IN json_extract_string(object, ['lat', 'lon', 'capacity'])] AS numbers
+WITH raw_stations AS (
+    SELECT object AS station_json, struct_pack(feed_id, system_id, fetched_at, object_number) AS source_snapshot,
+        0 AS snapshot_last_updated
     FROM feed_objects
 )
-SELECT feed_id, system_id, fetched_at, texts[1] AS station_id, {
-    station_name: texts[2], latitude: numbers[1], longitude: numbers[2], capacity: TRY_CAST(round(numbers[3]) AS INTEGER),
-    has_kiosk: TRY_CAST(object ->> 'has_kiosk' AS BOOLEAN), station_type: texts[3]
-} AS attributes
-FROM cleaned
+SELECT source_snapshot.*, station_id,
+    struct_pack(station_name, latitude, longitude, capacity, has_kiosk, station_type) AS attributes
+FROM <stg_stations>
 WHERE station_id NOTNULL
-QUALIFY object_number = max(object_number) OVER (PARTITION BY feed_id, station_id)
+QUALIFY row_number() OVER (PARTITION BY source_snapshot.feed_id, station_id ORDER BY source_snapshot.object_number DESC) = 1

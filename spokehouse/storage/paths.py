@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Iterable
 from contextlib import closing
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
@@ -31,6 +30,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def byte_count(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder without the hidden ones; none if it does not exist."""
         if not self.exists():
@@ -53,16 +55,10 @@ class SharedPath:
             for part in followed_by:
                 with closing(part._files.open(part._path)) as source:
                     self._hadoop("io.IOUtils").copyBytes(source, target, _COPY_BUFFER_BYTES)
-        modes = self._hadoop("fs.Options$Rename")
-        mode = self._spark.sparkContext._gateway.new_array(modes, 1)
-        mode[0] = modes.OVERWRITE if replace else modes.NONE
-        context = self._hadoop("fs.FileContext").getFileContext(self._files.getUri(), self._settings)
-        try:
-            context.rename(draft, self._path, mode)
-        except Py4JJavaError as error:
-            if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
-                raise FileExistsError(self._location) from error
-            raise
+        if replace and self.exists():
+            self._overwrite_with(draft)
+        elif self.exists() or not self._files.rename(draft, self._path):
+            raise (FileExistsError if self.exists() else OSError)(f"Cannot create {self}")
 
     def new_temporary_folder(self) -> SharedPath:
         """Make a uniquely named folder in this one, which is removed when the application ends."""
@@ -71,5 +67,12 @@ class SharedPath:
         folder._files.deleteOnExit(folder._path)
         return folder
 
+    def _overwrite_with(self, draft) -> None:
+        modes = self._hadoop("fs.Options$Rename")
+        mode = self._spark.sparkContext._gateway.new_array(modes, 1)
+        mode[0] = modes.OVERWRITE
+        context = self._hadoop("fs.FileContext").getFileContext(self._files.getUri(), self._settings)
+        context.rename(draft, self._path, mode)
+
     def _hadoop(self, name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.storage.warehouse import Update, Warehouse
 
+# Frequent small batches would otherwise leave ever more small files for each later batch to open.
+BATCHES_PER_COMPACTION = 32
+
 
 def start_stream(
     name: str,
@@ -26,7 +29,10 @@ def start_stream(
     def commit(batch: DataFrame, number: int) -> None:
         update = warehouse.begin()
         if number > update.stream_batches.get(name, -1):
+            before = dict(update.tables)
             apply_batch(update, batch)
+            for table in [table for table, files in update.tables.items() if files != before.get(table)]:
+                update.compact(table, after=BATCHES_PER_COMPACTION)
             update.stream_batches[name] = number
             update.publish()
 

@@ -52,6 +52,16 @@ def test_generated_code_is_short_enough_to_be_compiled(spark, small_dir, configu
     assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize(("name", "reads"), [("report_station_demand", 1), ("route_demand", 1), ("check_unique", 2)])
+def test_branches_share_the_deduplication(spark, small_dir, explain, name, reads):
+    result = named_queries()[name](spark, small_dir)
+    result.collect()
+    lines = explain(result, "simple").partition("== Initial Plan ==")[0].splitlines()
+    whole_rows = [line for line in lines if "ride_id" in line and "end_latitude" in line]
+    assert sum("- Exchange" in line for line in whole_rows) == 1
+    assert sum("- ReusedExchange" in line for line in whole_rows) == reads - 1
+
+
 def test_calendar_reads_only_the_times(spark, small_dir, explain):
     plan = explain(build_calendar(inputs.staged_trips(spark, small_dir)))
     assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<started_at:string,ended_at:string>"]

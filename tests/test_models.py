@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from spokehouse.models import queries
 from spokehouse.models.calendar import build_calendar
+from spokehouse.models.marts import build_marts, build_marts_in_one_pass
 from spokehouse.models.reports import bike_mix_report, station_demand_report, usage_patterns_report
 from spokehouse.models.staging import stage_trips
 from spokehouse.storage.warehouse import Warehouse
 from tests.builders import add_files, frame, trip
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 def test_fact_counts_second_boundaries_on_the_wall_clock(ten_trips):
@@ -92,3 +93,10 @@ def test_rerun_without_a_warehouse_replaces_the_table_in_the_default_one(spark,
     queries.mart_bike_mix(spark, add_files(tmp_path, raw_trips=[trip("r1")]))
     queries.mart_bike_mix(spark, add_files(tmp_path, raw_trips=[trip("r2")]))
     assert tuples(Warehouse.default(spark, str(tmp_path)).read("mart_bike_mix"), "trip_count") == [(2,)]
+
+
+def test_marts_from_one_pass_equal_the_separate_ones(ten_trips):
+    trips = ten_trips["fct_trips"].replace(["casual", "classic_bike"], None)
+    separate = build_marts(trips, ten_trips["dim_date"])
+    for name, mart in build_marts_in_one_pass(trips).items():
+        assert_same_rows(mart, separate[name])

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.session import concurrently
 from spokehouse.storage.csv_files import read_csv_file, write_csv_file
 from spokehouse.storage.scratch import SHARED_FOLDER_SETTING, materialize
 from spokehouse.storage.upserts import upsert
@@ -45,6 +46,12 @@ def test_concurrent_updates_of_different_tables_both_count(spark, warehouse):
     assert tables.stream_batches == {"slow": 0, "fast": 5}
 
 
+def test_threads_that_share_a_warehouse_all_find_its_newest_version(spark, warehouse):
+    for number in range(1, 11):
+        Warehouse(spark, warehouse.root).begin().publish()
+        assert concurrently(spark, lambda _: warehouse.current().number, range(8)) == [number] * 8
+
+
 def test_update_fails_if_what_it_builds_on_has_changed(spark, warehouse):
     warehouse.store("a", spark.range(5))
     appending, deriving = warehouse.begin(), warehouse.begin()
@@ -89,6 +96,19 @@ def test_bookkeeping_goes_with_its_table(spark, warehouse):
     assert set(warehouse.current().tables) == {"t"}
 
 
+def test_compaction_merges_runs_of_small_appends_only(spark, warehouse, monkeypatch):
+    update = warehouse.begin()
+    for number, months in enumerate([["a", "b"], ["a"], ["a", "b"]]):
+        update.append("t", frame(spark, [(month, number) for month in months], "month string, n bigint"), "month")
+    with monkeypatch.context() as patch:
+        patch.setattr("spokehouse.storage.warehouse._SMALL_WRITE_BYTES", 10)
+        update.compact("t", after=3)
+    assert len(update.read("t").inputFiles()) == 5
+    update.compact("t", after=3)
+    assert [len(update.read("t", [month]).inputFiles()) for month in "ab"] == [1, 2]
+    assert tuples(update.read("t")) == [("a", 0), ("a", 1), ("a", 2), ("b", 0), ("b", 2)]
+
+
 def test_upsert_rewrites_only_touched_partitions(spark, warehouse):
     def merge(rows: list[tuple]) -> set[str]:
         with warehouse.update() as update:

@@ -15,8 +15,9 @@ from tests.support import assert_as_specified, specified_rows, tuples
 
 
 @pytest.fixture
-def arrive_in_batches(tmp_path, interrupted):
+def arrive_in_batches(tmp_path, interrupted, monkeypatch):
     """Shuffle rows into three files that arrive one by one. The stream is cut off in the second and third."""
+    monkeypatch.setattr("spokehouse.streaming.sink.BATCHES_PER_COMPACTION", 3)
 
     def arrive(table: str, rows: list[dict], catch_up) -> str:
         rows = random.Random(0).sample(rows, len(rows))

@@ -1,9 +1,10 @@
 """The warehouse jobs over a data folder, each returning what can be read back once it has run.
 
-They use the folder's default warehouse and a temporary report folder unless given lasting ones.
+They use the folder's default warehouse unless given one, and a report folder within the warehouse.
 """
 
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from spokehouse.session import concurrently
 from spokehouse.sources.months import DEFAULT_SELECTION, audit_raw_tables
 from spokehouse.sources.tables import read_table
 from spokehouse.storage.csv_files import read_csv_file
-from spokehouse.storage.scratch import scratch_location
+from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,11 +54,10 @@ def warehouse_run(
     """Go from archives to the three CSV reports and list their records; none if the load or a check fails."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     archives, feeds = read_table(spark, data_dir, "trip_archives"), read_table(spark, data_dir, "station_feeds")
-    report_dir = report_dir or scratch_location(spark)
-    result = run_warehouse(warehouse, archives, feeds, report_dir, selection)
+    result = run_warehouse(warehouse, archives, feeds, report_dir or f"{warehouse.root}/reports", selection)
     if result.outcome != EXPORTED:
         return spark.createDataFrame([], ", ".join(map(" ".join, _RECORD_TYPES.items())))
-    return union_all(concurrently(spark, lambda file: _report_records(spark, *file), result.report_files.items()))
+    return _read_back(spark, result.report_files, _report_records)
 
 
 def raw_load(
@@ -92,31 +92,39 @@ def build_models(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 
 def export_reports(
-    spark: SparkSession, data_dir: str, report_dir: str | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    report_dir: str | None = None,
+    further_sql: Mapping[str, str] | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Rebuild the models, write the reports without running any check, and describe each file."""
+    """Rebuild the models, write the reports without running any check, and describe the three standard files."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     models = rebuild_models(warehouse, *inputs.raw_tables(spark, data_dir))
-    files = write_reports(models, report_dir or scratch_location(spark))
-    return union_all(concurrently(spark, lambda location: _describe_file(spark, location), files.values()))
+    files = write_reports(models, report_dir or f"{warehouse.root}/unchecked_reports", further_sql)
+    return _read_back(spark, files, _describe_file)
+
+
+def _read_back(spark: SparkSession, files: Mapping[str, str], show: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+    """Read the standard reports at once, since the next export replaces them."""
+    shown = concurrently(spark, lambda report: show(report, read_csv_file(spark, files[report])), _REPORT_ITEMS)
+    return materialize(union_all(shown))
 
 
-def _report_records(spark: SparkSession, report: str, location: str) -> DataFrame:
+def _report_records(report: str, records: DataFrame) -> DataFrame:
     item, share = _REPORT_ITEMS[report]
     common = {
         "report": F.lit(report),
         "report_item": composite_key(*item),
         "trip_share": F.col(share) if share else F.lit(None),
     }
-    records = read_csv_file(spark, location).withColumns(common)
-    return records.select(*(F.col(column).cast(kind) for column, kind in _RECORD_TYPES.items()))
+    return records.withColumns(common).select(*(F.col(column).cast(kind) for column, kind in _RECORD_TYPES.items()))
 
 
-def _describe_file(spark: SparkSession, location: str) -> DataFrame:
-    records = read_csv_file(spark, location)
+def _describe_file(report: str, records: DataFrame) -> DataFrame:
     trips = F.col("trip_count").cast("long")
     return records.agg(
-        F.lit(location.rpartition("/")[2]).alias("file_name"),
+        F.lit(f"{report}.csv").alias("file_name"),
         F.lit(",".join(records.columns[:-1])).alias("header"),
         F.count("*").alias("record_count"),
         F.coalesce(F.sum(trips), F.lit(0)).alias("trip_count"),

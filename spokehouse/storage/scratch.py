@@ -2,6 +2,7 @@
 
 import functools
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,13 @@ from spokehouse.storage.paths import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FIRST_USE = threading.Lock()
+
 
 def scratch_location(spark: SparkSession, name: str | None = None) -> str:
     """A path in the cluster's shared folder, unused unless named. What is there lasts as long as the application."""
-    return f"{_scratch_folder(spark, _shared_folder(spark))}/{name or uuid.uuid4().hex}"
+    with _FIRST_USE:
+        return f"{_scratch_folder(spark, _shared_folder(spark))}/{name or uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import csv
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -105,6 +107,17 @@ def test_rerun_equals_the_first_build_and_a_switch_shows_its_changes(spark, tmp_
     assert [diff[model, "switch"] for model in MODEL_TABLES] == core + marts
 
 
+def test_exporting_again_replaces_the_files(spark, tmp_path):
+    data_dir = add_files(tmp_path, raw_trips=[], raw_stations=[])
+    reports = tmp_path / "reports"
+    empty = queries.export_reports(spark, data_dir, str(reports))
+    add_files(tmp_path, raw_trips=[trip()])
+    filled = queries.export_reports(spark, data_dir, str(reports), {"rides": "select ride_id from fct_trips"})
+    counts = "record_count", "trip_count", "first_trip_count"
+    assert (tuples(empty, *counts), tuples(filled, *counts)) == ([(0, 0, None)] * 3, [(1, 1, 1)] * 3)
+    assert (reports / "rides.csv").read_text() == "ride_id\nr1\n"
+
+
 def test_command_line_runs_from_downloaded_files(spark, tmp_path):
     downloads, sql, reports, warehouse = (tmp_path / name for name in ("downloads", "sql", "reports", "warehouse"))
     downloads.mkdir()
@@ -130,6 +143,8 @@ def test_command_line_runs_from_downloaded_files(spark, tmp_path):
     assert all("/fct_trips/" in file for file in inputs.trips(spark, str(warehouse)).inputFiles())
 
 
-def test_command_line_describes_every_query(capsys):
+def test_every_query_is_listed_and_documented(capsys):
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(cli.named_queries())
     assert cli.main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(cli.named_queries())

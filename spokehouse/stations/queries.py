@@ -14,6 +14,7 @@ from spokehouse.stations.names import (
     suggest_near_names,
 )
 from spokehouse.stations.places import match_by_place, nearest_to_dockless, station_places
+from spokehouse.stations.succession import find_successors
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Warehouse
 
@@ -39,6 +40,11 @@ def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_identities(inputs.station_names(spark, data_dir))
 
 
+def station_succession(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each retired station id with the one that took over its name, to follow demand across a renumbering."""
+    return find_successors(inputs.trips(spark, data_dir))
+
+
 def station_geo_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate each station from its trips and pair it with the closest snapshot station within 100 m."""
     places = materialize(station_places(inputs.trips(spark, data_dir)))

@@ -48,6 +48,7 @@ SPECIFIED = (
     "trip_station_as_of",
     "dockless_nearest_station",
     "station_identity_groups",
+    "station_succession",
     "incremental_fact_refresh",
     "incremental_station_demand",
     "trip_upsert",

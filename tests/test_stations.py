@@ -1,9 +1,12 @@
-"""Station queries that SQL does not state."""
+"""Station queries against brute force and on small made-up cases."""
 
 from collections import defaultdict
 
 from spokehouse.stations import queries
+from spokehouse.stations.history import build_station_history
+from spokehouse.stations.succession import find_successors
 from tests import brute_force
+from tests.builders import fact, feed, frame, trip
 from tests.support import specified_rows, tuples
 
 
@@ -23,3 +26,24 @@ def test_near_names_are_suggested_for_unmatched_stations(spark, odd_dir):
         closest = sorted((min(edits for *_, edits in pairs), other) for other, pairs in near.items() if pairs)
         expected += [(station, other, edits, rank) for rank, (edits, other) in enumerate(closest, start=1)]
     assert expected and tuples(queries.station_fuzzy_candidates(spark, odd_dir)) == sorted(expected)
+
+
+def test_successor_must_open_after_its_predecessor_has_closed(spark):
+    departures = [("A", "Quay", 1), ("A", None, 2), ("B", "QUAY *", 3), ("B", "Quay", 5), ("C", "Quay", 4)]
+    departures += [("D", "*", 1), ("E", "**", 2)]
+    trips = [
+        trip(start_station_id=station, start_station_name=name, started_at=f"2025-01-0{day}")
+        for station, name, day in departures
+    ]
+    found = find_successors(fact(spark, trips))
+    assert tuples(found, "station_key", "successor_key") == [("historical:A", "historical:B")]
+
+
+def test_history_ends_a_version_at_a_change_or_an_absence_but_not_at_a_defect(spark):
+    small, large = ([{"station_id": "g1", "capacity": capacity}] for capacity in (10, 20))
+    documents = [small, "{ made-up damage", large + small, large, [], large]
+    feeds = frame(spark, [feed(day, listed, day) for day, listed in enumerate(documents, start=1)], "station_feeds")
+    versions = build_station_history(feeds).selectExpr(
+        "version_number", "capacity", "day(valid_from)", "day(valid_to)", "ended_by"
+    )
+    assert tuples(versions) == [(1, 10, 1, 4, "changed"), (2, 20, 4, 5, "removed"), (3, 20, 6, None, None)]

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.storage.warehouse import Update, Warehouse
 
+PROGRESS_FOLDER = "_streams"
 # Frequent small batches would otherwise leave ever more small files for each later batch to open.
 BATCHES_PER_COMPACTION = 32
 
@@ -27,15 +28,17 @@ def start_stream(
     """
 
     def commit(batch: DataFrame, number: int) -> None:
+        # Batches are numbered afresh if the progress folder is lost, and must then not be taken for old ones.
+        stream_id = f"{name}:{warehouse.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         update = warehouse.begin()
-        if number > update.stream_batches.get(name, -1):
+        if number > update.stream_batches.get(stream_id, -1):
             before = dict(update.tables)
             apply_batch(update, batch)
             for table in [table for table, files in update.tables.items() if files != before.get(table)]:
                 update.compact(table, after=BATCHES_PER_COMPACTION)
-            update.stream_batches[name] = number
+            update.stream_batches[stream_id] = number
             update.publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = f"{warehouse.root}/_streams/{name}"
+    progress = f"{warehouse.root}/{PROGRESS_FOLDER}/{name}"
     return source.writeStream.foreachBatch(commit).option("checkpointLocation", progress).trigger(**trigger).start()

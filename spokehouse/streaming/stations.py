@@ -42,9 +42,14 @@ def follow_station_catalog(feeds: DataFrame, warehouse: Warehouse, every: str |
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
         with cached(inspect_feeds(spread_out(batch))) as inspected:
-            update.append(DEFECTIVE_FEEDS, inspected.where("status != 'ok'").drop("stations", "last_updated"))
+            defective = inspected.where("status != 'ok'").drop("stations", "last_updated")
+            if DEFECTIVE_FEEDS in update:
+                defective = lookup(defective, update.read(DEFECTIVE_FEEDS), ["feed_id"], "left_anti")
+            update.append(DEFECTIVE_FEEDS, defective)
+
             by_system = hash_partition(update, CATALOG, "system_id")
             upsert(update, CATALOG, station_listings(inspected), newest_listings, by_system)
+
             documents = inspected.where("status = 'ok'").select("system_id", "fetched_at", "feed_id")
             if NEWEST_FEEDS in update:
                 documents = documents.unionByName(update.read(NEWEST_FEEDS))

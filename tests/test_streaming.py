@@ -7,6 +7,7 @@ import pytest
 from spokehouse.sources.tables import stream_table
 from spokehouse.streaming import queries
 from spokehouse.streaming.archives import LANDED_TRIPS
+from spokehouse.streaming.sink import start_stream
 from spokehouse.streaming.stations import DEFECTIVE_FEEDS
 from spokehouse.streaming.trip_summaries import BUSY_SPELLS, LATE_TRIPS, SUMMARIES
 from spokehouse.streaming.trips import follow_trips
@@ -57,6 +58,24 @@ def test_late_departure_joins_spells_of_two_months(spark, tmp_path, warehouse):
     assert warehouse.current().read(BUSY_SPELLS, [202412]).inputFiles() == december != []
 
 
+def test_stream_that_has_lost_its_progress_neither_skips_nor_repeats(spark, tmp_path, warehouse, monkeypatch):
+    queries.stream_station_demand(spark, add_files(tmp_path, raw_trips=[trip("r1")]), warehouse)
+    monkeypatch.setattr("spokehouse.streaming.sink.PROGRESS_FOLDER", "_started_over")
+    demand = queries.stream_station_demand(spark, add_files(tmp_path, raw_trips=[trip("r2")]), warehouse)
+    assert tuples(demand, "trip_count") == [(2,)]
+
+
+def test_replayed_batch_is_skipped(spark, tmp_path, warehouse, interrupted):
+    def copy_rows() -> None:
+        source = stream_table(spark, str(tmp_path), "raw_trips")
+        start_stream("copy", source, warehouse, lambda update, batch: update.append("copy", batch)).awaitTermination()
+
+    add_files(tmp_path, raw_trips=[trip()])
+    interrupted(copy_rows, after_publishing=True)
+    copy_rows()
+    assert warehouse.read("copy").count() == 1
+
+
 def test_single_file_can_be_streamed(spark, small_dir):
     assert_as_specified(queries.stream_trip_fact(spark, small_dir), "fct_trips", small_dir)
 

@@ -32,6 +32,7 @@ def store_rides(warehouse: Warehouse, raw_trips: DataFrame) -> None:
 def merge_rides(warehouse: Warehouse, reissues: DataFrame) -> DataFrame:
     """Insert or wholly replace each ride by its version in the newest of ``reissues`` that holds it.
 
+    ``reissues`` should hold all deliveries so far, so that a late older one cannot undo a newer one.
     Nothing is deleted, and only months with a changed ride are rewritten. Returns the ``ride_id``
     and ``merge_action`` of the rides that were ``inserted`` or ``updated``.
     """

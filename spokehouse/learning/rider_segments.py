@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.learning.linear import Features, LinearModel, bent_line, coarsen
 from spokehouse.models.facts import is_station, trip_distance_m
+from spokehouse.operators.evaluation import evaluate_once
 from spokehouse.operators.joins import lookup
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Warehouse
@@ -45,7 +46,8 @@ def score_segments(warehouse: Warehouse, trips: DataFrame, *kept: str) -> DataFr
     probability = LinearModel.from_table(tables.read(WEIGHTS)).probability(_features())
     rides = lookup(_describe(trips, *kept), tables.read(STATION_RIDERS), ["start_station_key"])
     rides = rides.select("*", _leaning(F.col("casual_surplus"), F.col("station_trips")))
-    return rides.select(*kept, probability.alias("casual_probability"))
+    # Describing and scoring in one generated method would make it too long for the JVM to compile.
+    return evaluate_once(rides, *rides.columns).select(*kept, probability.alias("casual_probability"))
 
 
 def _describe(trips: DataFrame, *kept: str) -> DataFrame:

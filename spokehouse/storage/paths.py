@@ -67,6 +67,10 @@ class SharedPath:
         folder._files.deleteOnExit(folder._path)
         return folder
 
+    def remove(self) -> None:
+        """Remove a scratch folder that this application made."""
+        self._files.delete(self._path, True)
+
     def _overwrite_with(self, draft) -> None:
         modes = self._hadoop("fs.Options$Rename")
         mode = self._spark.sparkContext._gateway.new_array(modes, 1)

@@ -4,6 +4,7 @@ import functools
 import tempfile
 import threading
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from spokehouse.storage.paths import SharedPath
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FIRST_USE = threading.Lock()
+_MATERIALIZED: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def scratch_location(spark: SparkSession, name: str | None = None) -> str:
@@ -28,7 +30,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     location = scratch_location(rows.sparkSession)
     rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    _MATERIALIZED[stored] = location
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and that nothing will read again.
+
+    Any other frame is left alone, so only folders that this application made are ever removed.
+    """
+    for rows in tables:
+        if location := _MATERIALIZED.pop(rows, None):
+            SharedPath(rows.sparkSession, location).remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:

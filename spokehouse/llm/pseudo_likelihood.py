@@ -35,7 +35,7 @@ class _Vocabulary:
     log_share_of_class: np.ndarray
 
     def entries(self, words: Ragged) -> np.ndarray:
-        entries = self.words.get_indexer(words.values)
+        entries = self.words.get_indexer(words.values.view(np.int64))
         entries[entries < 0] = len(self.words)
         return entries
 

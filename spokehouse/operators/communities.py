@@ -1,79 +1,111 @@
-"""Communities of high modularity, by the Louvain method (Blondel and others, 2008) on a graph in blocks."""
+"""Communities of high modularity, by the Louvain method (Blondel and others, 2008) in joins and aggregates."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Iterator
+from decimal import Decimal
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.components import with_components
-from spokehouse.operators.graph_blocks import BLOCK_SIZE, BlockGraph
-from spokehouse.operators.joins import relabel, with_group_values
-from spokehouse.storage.scratch import materialize
+from spokehouse.operators.joins import lookup, relabel, with_group_values
+from spokehouse.storage.scratch import materialize, release
+
+
+class _Grouping(NamedTuple):
+    """Stored ``nodes`` with their ``community`` and the one they ``wish`` to be in.
+
+    ``merit`` is the modularity up to a constant, and ``promise`` what the wishes would add one by one.
+    """
 
-_SWEEPS_PER_LEVEL = 30
+    nodes: DataFrame
+    merit: Decimal
+    promise: Decimal
 
 
-def with_communities(
-    nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Add to ``(node, locality)`` a ``community`` such that most weight of ``(src, dst, weight)`` stays inside.
+def with_communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.01) -> DataFrame:
+    """Add to each ``node`` a ``community`` such that most of the whole weights of ``(src, dst, weight)`` stays inside.
 
     Direction is ignored, and a greater ``resolution`` gives smaller communities. Modularity is
     measured within each connected component; measured over the whole graph, communities would grow
     with the number of unrelated components until each was a whole one.
 
-    On each level, nodes join the neighbouring community of their block that gains most. Spark then
-    contracts the communities to single nodes and cuts the smaller graph afresh, so that communities
-    can grow across earlier block borders. It ends with the first level on which nothing merges.
+    On each level, nodes weigh all their links and move to the community that gains most, until the
+    gains left are under ``tolerance`` of all weight. The communities then become the nodes of the
+    next level. It ends when no merge would gain anything. Movers are chosen by hashes and all sums
+    are exact, so the result does not depend on the partitioning.
     """
-    links = _summed(edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight")))
-    strengths = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    level = with_components(nodes.select("node", "locality"), edges).join(strengths, "node", "left")
-    level = materialize(level.fillna({"strength": 0}))
-    pull = resolution / F.greatest(F.sum("strength"), F.lit(1))
-    level = with_group_values(level, ["component"], pull.alias("pull"))
-    members = nodes.withColumn("community", F.col("node"))
-    while True:
-        graph = BlockGraph.cut(level, links, block_size)
-        schema = graph.nodes.select("node", F.col("node").alias("joined")).schema
-        moves = materialize(graph.in_blocks(graph.nodes, _choose_communities, schema).where("node != joined"))
-        if moves.isEmpty():
-            return members
-        members = relabel(members, "community", moves)
-        links = _summed(relabel(relabel(links, "src", moves), "dst", moves))
-        level = (
-            relabel(graph.nodes, "node", moves)
-            .groupBy("node", "component", "pull")
-            .agg(F.min("locality").alias("locality"), F.sum("strength").alias("strength"))
-        )
+    both_ways = _summed(edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight")))
+    strengths = both_ways.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    level = materialize(with_components(strengths, edges))
+    level = materialize(with_group_values(level, ["component"], (resolution / F.sum("strength")).alias("pull")))
+    negligible = tolerance * (level.agg(F.sum("strength")).first()[0] or 0)
+
+    members, links = nodes.withColumn("community", F.col("node")), both_ways.where("src != dst")
+    sweeps = itertools.count()
+    while (apart := _weigh(level.withColumn("community", F.col("node")), links)).promise:
+        settled = _settle(apart, links, negligible, sweeps)
+        moves = settled.select("node", "community")
+        members, finished = relabel(members, "community", moves), [level, links]
+        links = _summed(relabel(relabel(links, "src", moves), "dst", moves).where("src != dst"))
+        merged = settled.groupBy(F.col("community").alias("node"), "pull")
+        level = materialize(merged.agg(F.sum("strength").alias("strength")))
+        release(*finished)
+    return members
 
 
 def _summed(links: DataFrame) -> DataFrame:
     return materialize(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def _choose_communities(nodes: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-    """Move one block's nodes between communities, and name each community after its first node.
+def _settle(best: _Grouping, links: DataFrame, negligible: float, sweeps: Iterator[int]) -> DataFrame:
+    """Move nodes until the modularity has risen and what is left to gain is negligible.
+
+    Neighbours that moved together could swap places, so a sweep allows only moves down a random order
+    of the communities. If the moves still get in each other's way, it is tried again with half as many.
+    """
+    one_in = 1
+    while True:
+        sweep = F.lit(next(sweeps))
+        goes_down = F.xxhash64(sweep, "wish") < F.xxhash64(sweep, "community")
+        moves = goes_down & (F.xxhash64("node", sweep) % one_in == 0)
+        community = F.when(moves, F.col("wish")).otherwise(F.col("community"))
+        tried = _weigh(best.nodes.withColumn("community", community), links)
+        if tried.merit > best.merit:
+            release(best.nodes)
+            best = tried
+            if best.promise <= negligible:
+                return best.nodes
+        else:
+            release(tried.nodes)
+            one_in = 2 * one_in if tried.merit < best.merit else max(1, one_in // 2)
+
+
+def _weigh(nodes: DataFrame, links: DataFrame) -> _Grouping:
+    """Find each node's best community.
 
     A node gains its links to a community, less those that chance would give: its ``pull`` times both strengths.
     """
-    nodes, inner = nodes.sort_values("id"), inner[inner["src"] != inner["dst"]]
-    ids, strength, size = nodes["id"].to_numpy(), nodes["strength"].to_numpy(float), len(nodes)
-    # A weightless link to itself makes staying one of every node's options.
-    community = np.arange(size)
-    src, dst = (np.append(np.searchsorted(ids, inner[end]), community) for end in ("src", "dst"))
-    weight = np.append(inner["weight"], np.zeros(size))
-    chance = np.random.default_rng(0)
-    for _ in range(_SWEEPS_PER_LEVEL):
-        options, option_of_link = np.unique(src * size + community[dst], return_inverse=True)
-        node, target = np.divmod(options, size)
-        stays = target == community[node]
-        others = np.bincount(community, strength, size)[target] - stays * strength[node]
-        gain = np.bincount(option_of_link, weight) - nodes["pull"].to_numpy()[node] * strength[node] * others
-        best_last = np.lexsort((stays, gain, node))
-        wish = target[best_last][np.cumsum(np.bincount(node)) - 1]
-        if np.array_equal(wish, community):
-            break
-        # Neighbours that moved at the same time would keep swapping places, so only half do.
-        community = np.where(chance.random(size) < 0.5, wish, community)
-    return pd.DataFrame({"node": nodes["node"], "joined": nodes["node"].groupby(community).transform("first")})
+    nodes = nodes.select("node", "strength", "pull", "community")
+    option, strength = F.col("community").alias("option"), F.col("strength")
+    reached = lookup(links, nodes.select(F.col("node").alias("dst"), option), ["dst"], "inner")
+    # A weightless link makes staying one of every node's options.
+    options = reached.select("src", "option", "weight").union(nodes.select("node", option, F.lit(0)))
+    options = options.groupBy(F.col("src").alias("node"), "option").agg(F.sum("weight").alias("weight"))
+    totals = nodes.groupBy(option).agg(F.sum(strength).alias("total"))
+    options = lookup(lookup(options, totals, ["option"], "inner"), nodes, ["node"], "inner")
+
+    stays = F.col("option") == F.col("community")
+    gain = F.col("weight") - F.col("pull") * strength * (F.col("total") - F.when(stays, strength).otherwise(0))
+    best = F.max(F.struct(_exact(gain).alias("gain"), stays, "option"))
+    weighed = materialize(
+        options.groupBy(*nodes.columns).agg(
+            best["option"].alias("wish"), best["gain"].alias("best"), F.max(F.when(stays, _exact(gain))).alias("now")
+        )
+    )
+    return _Grouping(weighed, *weighed.agg(F.sum("now"), F.sum(F.col("best") - F.col("now"))).first())
+
+
+def _exact(gain: Column) -> Column:
+    return gain.cast("decimal(26, 6)")

@@ -7,6 +7,7 @@ others, "From 'think like a vertex' to 'think like a graph'", VLDB 2013.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -15,60 +16,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.components import with_components
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, with_group_values
 from spokehouse.operators.ranking import with_running_total
-from spokehouse.storage.scratch import materialize
+from spokehouse.storage.scratch import materialize, release
 
 BLOCK_SIZE = 250_000
 
 
 @dataclass(frozen=True)
 class BlockGraph:
-    """``nodes`` with an added integer ``id``, and directed ``edges`` whose ``src`` and ``dst`` are such ids."""
+    """``nodes`` with an added integer ``id``, and directed ``edges`` whose ``src`` and ``dst`` are such ids.
+
+    Both have ``blocks``: where they lie in each of two layouts, or null for an edge that crosses a border.
+    """
 
     nodes: DataFrame
     edges: DataFrame
-    block_size: int
-    offset: int = 0
+    block_count: int
+    layout: int = 0
 
     @classmethod
     def cut(cls, nodes: DataFrame, edges: DataFrame, block_size: int = BLOCK_SIZE) -> BlockGraph:
         """Cut a graph of ``(node, locality)`` and distinct ``(src, dst)``. ``edges`` is read several times.
 
-        Nodes are lined up by connected component and then by ``locality``, which affects only how
-        many edges run between blocks. A node's id counts the nodes and edges up to it, and a block
-        is a range of ``block_size`` ids. It thus holds at most that many nodes and twice that many
-        inner edges, even if one node is joined to all others.
+        Connected components are dealt out whole, in enough blocks for all cores. Only one with more than
+        ``block_size`` nodes and edges is split, in the order of ``locality``, which affects how many edges
+        run between blocks and nothing else. A block holds at most twice that many nodes and four
+        times that many inner edges, even if one node is joined to all others.
         """
-        if "component" not in nodes.columns and edges.count() > block_size / 2:
-            nodes = with_components(nodes, edges)
-        order = [F.col(column) for column in ("component", "locality", "node") if column in nodes.columns]
         degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("_degree"))
-        load = F.coalesce("_degree", F.lit(0)) + 1
-        numbered = with_running_total(nodes.join(degrees, "node", "left"), [], order, load, "id")
-        numbered = materialize(numbered.drop("_degree"))
+        loaded = materialize(with_components(nodes, edges).join(degrees, "node", "left"))
+        load, order = F.coalesce("_degree", F.lit(0)) + 1, list(map(F.col, ("component", "locality", "node")))
+        numbered = materialize(with_running_total(loaded, [], order, load, "id"))
+        total = numbered.agg(F.max("id")).first()[0] or 1
+        stride = min(block_size, math.ceil(total / nodes.sparkSession.sparkContext.defaultParallelism))
+
+        def block(shift: int) -> Column:
+            """The stride of ids in which a node's piece of its component begins."""
+            offset = F.when(F.col("_size") > block_size, shift).otherwise(0)
+            piece = F.floor((F.col("id") - 1 - F.col("_first") + offset) / block_size)
+            return F.floor((F.col("_first") + F.greatest(piece * block_size - offset, F.lit(0))) / stride)
+
+        extent = F.min(F.col("id") - load).alias("_first"), F.sum(load).alias("_size")
+        placed = with_group_values(numbered, ["component"], *extent)
+        placed = materialize(placed.select(*nodes.columns, "id", F.array(block(0), block(block_size // 2)).alias("blocks")))
+        release(loaded, numbered)
         for end in ("src", "dst"):
-            ids = numbered.select(F.col("node").alias(end), "id")
+            ids = placed.select(F.col("node").alias(end), "id", F.col("blocks").alias(f"_{end}_blocks"))
             edges = lookup(edges, ids, [end], "inner").withColumn(end, F.col("id")).drop("id")
-        return cls(numbered, materialize(edges), block_size)
+        shared = F.zip_with("_src_blocks", "_dst_blocks", lambda one, other: F.when(one == other, one))
+        edges = materialize(edges.withColumn("blocks", shared).drop("_src_blocks", "_dst_blocks"))
+        return cls(placed, edges, math.ceil(total / stride))
 
     def shifted(self) -> BlockGraph:
         """The same graph with the borders moved by half a block, so that what one cut apart lies together."""
-        return replace(self, offset=0 if self.offset else self.block_size // 2)
+        return replace(self, layout=1 - self.layout)
 
     @property
     def crossing_edges(self) -> DataFrame:
         """The edges that lead from one block to another."""
-        return self.edges.where(self._block("src") != self._block("dst"))
+        return self._placed(self.edges).where("block is null").drop("block")
 
     def in_blocks(
         self, values: DataFrame, solve: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
     ) -> DataFrame:
         """Call ``solve(values, inner edges)`` for each block with rows in ``values``, which are keyed by ``id``."""
-        values = values.withColumn("block", self._block("id"))
-        inner = self.edges.where(self._block("src") == self._block("dst")).withColumn("block", self._block("src"))
-        needed = inner.join(values.select("block").distinct(), "block", "left_semi")
-        return values.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(solve, schema)
+        values = values.join(self._placed(self.nodes).select("id", "block"), "id")
+        inner = self._placed(self.edges).join(values.select("block").distinct(), "block", "left_semi")
+        # Blocks are small but slow, so Spark must not merge their partitions by size.
+        values, inner = (rows.repartition(self.block_count, "block").groupBy("block") for rows in (values, inner))
+        return values.cogroup(inner).applyInPandas(solve, schema)
+
+    def with_values(self, values: DataFrame) -> DataFrame:
+        """The nodes as they were given, with the columns of ``values``, which are keyed by ``id``."""
+        return self.nodes.join(values, "id", "left").drop("id", "blocks")
 
-    def _block(self, node_id: str) -> Column:
-        return F.floor((F.col(node_id) + self.offset) / self.block_size)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", F.col("blocks")[self.layout]).drop("blocks")

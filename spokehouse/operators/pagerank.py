@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.graph_blocks import BLOCK_SIZE, BlockGraph
-from spokehouse.operators.joins import lookup, union_all
-from spokehouse.storage.scratch import materialize
+from spokehouse.operators.joins import lookup
+from spokehouse.session import concurrently
+from spokehouse.storage.scratch import materialize, release
 
 
 def with_pagerank(
@@ -36,16 +37,21 @@ def with_pagerank(
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     graph = BlockGraph.cut(nodes, lookup(edges, outflow, ["src"]).select("src", "dst", share), block_size)
 
-    passes = []
+    totals = graph.nodes.select("id", F.lit(0.0).alias("amount"))
     arriving = graph.nodes.select("id", F.lit(1.0).alias("amount"))
-    while not passes or not arriving.isEmpty():
-        passes.append(materialize(graph.in_blocks(arriving, spread, "id long, amount double")))
-        carried = lookup(graph.crossing_edges, passes[-1].withColumnRenamed("id", "src"), ["src"], "inner")
-        amounts = carried.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
-        arriving = materialize(amounts.where(F.col("amount") > tolerance))
+    while not arriving.isEmpty():
+        reached = materialize(graph.in_blocks(arriving, spread, "id long, amount double"))
+        carried = lookup(graph.crossing_edges, reached.withColumnRenamed("id", "src"), ["src"], "inner")
+        onward = _added_up(carried.selectExpr("dst as id", "amount * share as amount"))
+        finished = [totals, arriving, reached]
+        next_state = [_added_up(totals.union(reached)), onward.where(F.col("amount") > tolerance)]
+        totals, arriving = concurrently(nodes.sparkSession, materialize, next_state)
+        release(*finished)
         graph = graph.shifted()
 
-    reached = union_all(passes)
-    everything = reached.agg(F.sum("amount")).scalar()
-    totals = reached.groupBy("id").agg(F.sum("amount").alias("rank"))
-    return graph.nodes.join(totals, "id").withColumn("rank", F.col("rank") / everything).drop("id")
+    everything = totals.agg(F.sum("amount")).scalar()
+    return graph.with_values(totals.select("id", (F.col("amount") / everything).alias("rank")))
+
+
+def _added_up(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("id").agg(F.sum("amount").alias("amount"))

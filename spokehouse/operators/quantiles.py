@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import lookup
 from spokehouse.operators.ranking import with_running_total
 from spokehouse.storage.scratch import materialize
 
@@ -34,27 +33,13 @@ def exact_percentiles(
     return cumulated.groupBy(*group).agg(F.sum("_rows").alias(count_name), *percentiles)
 
 
-def lower_medians(
-    rows: DataFrame, group: Sequence[str], values: Sequence[str], largest_gathered: int = 1_000_000
-) -> DataFrame:
+def lower_medians(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Each group's exact median of each of some double columns, taking the lower of two middle values.
 
-    Groups are counted first. Only those with at most ``largest_gathered`` rows are gathered in one
-    task; the values of larger ones are ranked across the cluster.
+    Values are counted first and then ranked across the cluster, so no group is ever gathered.
     """
-    rows = materialize(rows.select(*group, *values))
-    large = rows.groupBy(*group).count().where(F.col("count") > largest_gathered)
-    medians = [F.expr(f"percentile_disc(0.5) within group (order by {value})").alias(value) for value in values]
-    if large.isEmpty():
-        return rows.groupBy(*group).agg(*medians)
-    large = materialize(large)
-    gathered = lookup(rows, large, group, "left_anti").groupBy(*group).agg(*medians)
-    return gathered.unionByName(_ranked_medians(lookup(rows, large, group, "left_semi"), group, values))
-
-
-def _ranked_medians(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
     stacked = rows.unpivot(list(group), list(values), "_column", "_value")
-    histogram = stacked.groupBy(*stacked.columns).agg(F.count("_value").alias("_rows"))
+    histogram = materialize(stacked.groupBy(*stacked.columns).agg(F.count("_value").alias("_rows")))
     ranked = with_running_total(histogram, [*group, "_column"], [F.col("_value")], F.col("_rows"), "_so_far", "_all")
     medians = [F.min(F.when(F.col("_column") == value, F.col("_value"))).alias(value) for value in values]
     return ranked.where("2 * _so_far >= _all").groupBy(*group).agg(*medians)

@@ -1,14 +1,15 @@
 """Cheapest paths from many sources at once."""
 
-import heapq
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.graph_blocks import BLOCK_SIZE, BlockGraph
 from spokehouse.operators.joins import lookup
-from spokehouse.storage.scratch import materialize
+from spokehouse.storage.scratch import materialize, release
+
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def with_nearest_source(nodes: DataFrame, edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -22,8 +23,9 @@ def with_nearest_source(nodes: DataFrame, edges: DataFrame, block_size: int = BL
     path = F.struct("cost", "source")
     best = offers = graph.nodes.where("is_source").selectExpr("id", "0L as cost", "node as source")
     while not offers.isEmpty():
-        explored = graph.in_blocks(offers, _explore_block, "id long, cost long, source string")
+        explored, finished = graph.in_blocks(offers, _explore_block, "id long, cost long, source string"), [best, offers]
         best = materialize(_cheapest(best.unionByName(explored)))
+        release(*finished)
         crossed = lookup(graph.crossing_edges, best.withColumnRenamed("id", "src"), ["src"], "inner")
         offers = materialize(
             _cheapest(crossed.selectExpr("dst as id", "cost + weight as cost", "source"))
@@ -32,7 +34,7 @@ def with_nearest_source(nodes: DataFrame, edges: DataFrame, block_size: int = BL
             .drop("known")
         )
         graph = graph.shifted()
-    return graph.nodes.join(best, "id", "left").drop("id")
+    return graph.with_values(best)
 
 
 def _cheapest(paths: DataFrame) -> DataFrame:
@@ -40,17 +42,23 @@ def _cheapest(paths: DataFrame) -> DataFrame:
 
 
 def _explore_block(offers: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-    """Extend the offered paths over one block's edges, cheapest first."""
-    leaving = inner.groupby("src").indices
-    dst, weight = inner["dst"].tolist(), inner["weight"].tolist()
-    queue = sorted(zip(offers["cost"], offers["source"], offers["id"]))
-    settled = {}
-    while queue:
-        cost, source, node = heapq.heappop(queue)
-        if node in settled:
-            continue
-        settled[node] = (node, cost, source)
-        for edge in leaving.get(node, ()):
-            if dst[edge] not in settled:
-                heapq.heappush(queue, (cost + weight[edge], source, dst[edge]))
-    return pd.DataFrame(settled.values(), columns=["id", "cost", "source"])
+    """Extend the offered paths over one block's edges, a whole front of improved nodes at a time.
+
+    A path's label is one number that orders by cost and then by source.
+    """
+    positions, ids = pd.factorize(np.concatenate([inner["src"], inner["dst"], offers["id"]]))
+    src, dst, front = np.split(positions, [len(inner), 2 * len(inner)])
+    ranks, sources = pd.factorize(offers["source"], sort=True)
+    step, by_src = inner["weight"].to_numpy() * len(sources), np.argsort(src)
+    first_edges = np.searchsorted(src[by_src], np.arange(len(ids) + 1))
+    labels = np.full(len(ids), _UNREACHED)
+    labels[front] = offers["cost"].to_numpy() * len(sources) + ranks
+    while len(front):
+        degrees = first_edges[front + 1] - first_edges[front]
+        leaving = by_src[np.repeat(first_edges[front + 1] - np.cumsum(degrees), degrees) + np.arange(degrees.sum())]
+        offered = labels[src[leaving]] + step[leaving]
+        front = np.unique(dst[leaving][offered < labels[dst[leaving]]])
+        np.minimum.at(labels, dst[leaving], offered)
+    reached = labels != _UNREACHED
+    costs, ranks = np.divmod(labels[reached], len(sources))
+    return pd.DataFrame({"id": ids[reached], "cost": costs, "source": sources[ranks]})

@@ -53,6 +53,14 @@ def test_blocks_stay_bounded_around_a_hub(spark):
     assert sum(nodes) == len(NODES) and max(nodes) <= 20 and max(edges) <= 40
 
 
+def test_small_components_stay_whole_and_run_in_several_tasks(spark):
+    rings = {(node, NODES[(place + 12) % len(NODES)]): 1 for place, node in enumerate(NODES)}
+    cut = BlockGraph.cut(*graph(spark, rings))
+    assert cut.crossing_edges.isEmpty() and cut.shifted().crossing_edges.isEmpty()
+    solved = cut.in_blocks(cut.nodes, lambda nodes, _: nodes[["id"]], "id long")
+    assert len(set(tuples(solved.select(F.spark_partition_id())))) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
 def test_pagerank_across_blocks_with_loops_and_dead_ends(spark):
     chance = random.Random(2)
     weights = {
@@ -62,7 +70,7 @@ def test_pagerank_across_blocks_with_loops_and_dead_ends(spark):
         for _ in range(3)
     }
     weights |= {(NODES[10], NODES[100]): 1, (NODES[100], NODES[10]): 2}
-    first_block = 60 + sum(src < NODES[60] for src, _ in weights) + 1
+    first_block = 60 + sum(src < NODES[60] for src, _ in weights)
     ranked = with_pagerank(*graph(spark, weights), block_size=first_block)
     assert dict(tuples(ranked, "node", "rank")) == pytest.approx(brute_force.pagerank(NODES, weights), rel=1e-9)
 
@@ -78,11 +86,11 @@ def test_cheapest_paths_are_long_and_cross_blocks_both_ways(spark):
     assert tuples(found, "node", "cost", "source") == [(node, *best.get(node, (None, None))) for node in NODES]
 
 
-def test_communities_grow_across_block_borders(spark):
+def test_planted_communities_are_found(spark):
     planted = [NODES[start : start + 17] for start in range(0, 119, 17)]
     weights = {(src, dst): 3 for members in planted for src in members for dst in members if src < dst}
     weights |= {(one[0], other[1]): 1 for one, other in zip(planted, planted[1:])}
-    found = with_communities(*graph(spark, weights), block_size=500)
+    found = with_communities(*graph(spark, weights))
     assert groups(found, "community") == {*map(frozenset, planted), frozenset(NODES[119:])}
 
 
@@ -118,7 +126,7 @@ def test_catchments_follow_the_fastest_legs(spark, odd_dir, trips):
     assert found == [(key, *best.get(key, (None, None))) for key in stations]
 
 
-def test_zones_keep_most_trips_inside(spark, odd_dir, trips, routes):
+def test_zones_keep_most_trips_inside_and_ignore_the_partitioning(spark, odd_dir, trips, routes, configure):
     rows = queries.station_communities(spark, odd_dir).collect()
     zones = {row.station_key: row.zone_id for row in rows}
     assert sorted(row.station_key for row in rows) == sorted({key for trip in trips for key in trip[:2]} - {"unknown"})
@@ -129,3 +137,5 @@ def test_zones_keep_most_trips_inside(spark, odd_dir, trips, routes):
         assert row.trips_within_zone == staying[row.station_key]
     assert staying.total() > 0.5 * routes.total()
     assert brute_force.modularity(zones, routes) > 0.3
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert tuples(queries.station_communities(spark, odd_dir)) == sorted(rows)

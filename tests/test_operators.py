@@ -61,7 +61,7 @@ def test_percentiles_and_medians_are_values_that_occur(spark):
     percentiles = exact_percentiles(rows, ["g"], "v", {"low": 25, "high": 95}, "n")
     assert set(tuples(percentiles)) == expected | {(None, 0, None, None)}
     medians = [(name, statistics.median_low(own), -statistics.median_high(own)) for name, own in groups.items()]
-    found = lower_medians(rows.selectExpr("g", "double(v)", "double(-v) as w"), ["g"], ["v", "w"], largest_gathered=10)
+    found = lower_medians(rows.selectExpr("g", "double(v)", "double(-v) as w"), ["g"], ["v", "w"])
     assert tuples(found) == [*sorted(medians), (None, None, None)]
 
 

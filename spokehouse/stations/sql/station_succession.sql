@@ -1,4 +1,4 @@
--- Stations whose departures ended before those of the next station with the same name began.
+-- Each station with the first one of the same name whose departures began after its own had ended.
 -- uses: fct_trips
 WITH bearers AS (
     SELECT DISTINCT start_station_key AS key, lower(regexp_replace(start_station_name, '\p{Zs}*\**$', '')) AS name,
@@ -7,9 +7,8 @@ WITH bearers AS (
     WHERE start_station_key <> 'unknown'
     WINDOW station AS (PARTITION BY start_station_key)
 )
-SELECT DISTINCT key AS station_key, closed AS last_departure,
-    lead(key) OVER in_turn AS successor_key, lead(opened) OVER in_turn AS successor_first_departure
-FROM bearers
-WHERE name <> ''
-WINDOW in_turn AS (PARTITION BY name ORDER BY opened, key)
-QUALIFY successor_first_departure > last_departure
+SELECT DISTINCT earlier.key AS station_key, earlier.closed AS last_departure,
+    later.key AS successor_key, later.opened AS successor_first_departure
+FROM bearers AS earlier JOIN bearers AS later ON later.name = earlier.name AND later.opened > earlier.closed
+WHERE earlier.name <> ''
+QUALIFY row_number() OVER (PARTITION BY earlier.key, earlier.name ORDER BY later.opened, later.key) = 1

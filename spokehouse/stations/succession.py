@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from spokehouse.functions.text import normalize_name
 from spokehouse.models.facts import is_station
 from spokehouse.operators.evaluation import shared
-from spokehouse.operators.joins import with_group_values
-from spokehouse.operators.ranking import with_rank
+from spokehouse.operators.joins import lookup, with_group_values
+from spokehouse.operators.ranking import with_running_total
 
 
 def find_successors(trips: DataFrame) -> DataFrame:
-    """Pair each station with the next one to bear one of its names, if that opened only after it had closed.
+    """Pair each station with the first bearer of one of its names to open after it had closed.
 
     A station is open from its first departure to its last. The dimension keeps the two ids apart,
-    so without this a renumbering looks like one station losing all its riders to another. Each
-    bearer of a name is compared with the next one only, however many there are.
+    so without this a renumbering looks like one station losing all its riders to another. Bearers
+    are not compared in pairs: the openings up to a closing are counted, and the next one is looked up.
     """
     name = normalize_name(F.col("start_station_name")).alias("name")
     departures = trips.where(is_station("start_station_key"))
@@ -24,13 +24,11 @@ def find_successors(trips: DataFrame) -> DataFrame:
     )
     lifetime = F.min("first").alias("opened"), F.max("last").alias("last_departure")
     bearers = with_group_values(shared(spans), ["station_key"], *lifetime).where("name != ''")
-    in_turn = shared(with_rank(bearers, ["name"], [F.col("opened"), F.col("station_key")], "turn"))
-    successors = in_turn.selectExpr(
-        "name", "turn - 1 as turn", "station_key as successor_key", "opened as successor_first_departure"
-    )
-    return (
-        in_turn.join(successors, ["name", "turn"])
-        .where("successor_first_departure > last_departure")
-        .select("station_key", "last_departure", "successor_key", "successor_first_departure")
-        .distinct()
+    events = bearers.selectExpr("name", "station_key", "stack(2, opened, 1, last_departure, 0) as (time, openings)")
+    in_time = [F.col("time"), F.desc("openings"), F.col("station_key")]
+    counted = shared(with_running_total(events, ["name"], in_time, F.col("openings"), "turn"))
+    closings = counted.where("openings = 0").selectExpr("name", "turn", "station_key", "time as last_departure")
+    successors = counted.where("openings = 1").selectExpr(
+        "name", "turn - 1 as turn", "station_key as successor_key", "time as successor_first_departure"
     )
+    return lookup(closings, successors, ["name", "turn"], "inner").drop("name", "turn").distinct()

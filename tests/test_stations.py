@@ -39,6 +39,13 @@ def test_successor_must_open_after_its_predecessor_has_closed(spark):
     assert tuples(found, "station_key", "successor_key") == [("historical:A", "historical:B")]
 
 
+def test_stray_id_does_not_hide_a_chain_of_renumberings(spark):
+    departures = [("A", 1), ("A", 4), ("X", 2), ("Y", 4), ("B", 6), ("B", 7), ("C", 8), ("C", 9)]
+    trips = [trip(start_station_id=station, started_at=f"2025-01-0{day}") for station, day in departures]
+    found = tuples(find_successors(fact(spark, trips)), "station_key", "successor_key")
+    assert [earlier[-1] + later[-1] for earlier, later in found] == ["AB", "BC", "XY", "YB"]
+
+
 def test_history_ends_a_version_at_a_change_or_an_absence_but_not_at_a_defect(spark):
     small, large = ([{"station_id": "g1", "capacity": capacity}] for capacity in (10, 20))
     documents = [small, "{ made-up damage", large + small, large, [], large]

@@ -1,15 +1,19 @@
 """Strict reading of JSON text.
 
 Spark's variant type refuses objects that repeat a key and reorders the others, and its JSON
-functions stop reading after the first value. These helpers do neither.
+functions stop reading after the first value and pass numbers through a double. These helpers do none of that.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# Each match begins where the last one ended, and thus never inside a string.
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)(-?\d[\d.eE+-]*+)'
+_STRING_MARK, _NUMBER_MARK = "s", "n"
 
 
 def read_json(text: Column, schema: str) -> Column:
@@ -33,32 +37,56 @@ def opens_object(text: Column) -> Column:
     return text.rlike(r"\A\s*\{")
 
 
+def read_keys(text: Column, keys: Collection[str]) -> Column:
+    """A struct of some top-level values of a valid JSON object. ``as_written`` gives the text of each."""
+    marked = read_json(_marked(text), ", ".join(f"{_STRING_MARK}{key} string" for key in keys))
+    return marked.cast(f"struct<{', '.join(f'{key}: string' for key in keys)}>")
+
+
+def read_array(text: Column, *path: str) -> Column:
+    """The elements of the array at a path of keys in valid JSON, each as compact JSON with its numbers as written."""
+    schema = "array<string>"
+    for key in reversed(path):
+        schema = f"struct<{_STRING_MARK}{key}: {schema}>"
+    found = read_json(_marked(text), schema)
+    for key in path:
+        found = found[_STRING_MARK + key]
+    return F.transform(found, _unmarked)
+
+
+def as_written(value: Column) -> Column:
+    """The content of a string that was read with its mark, or the JSON text of any other value."""
+    is_marked = value.startswith(_STRING_MARK) | value.startswith(_NUMBER_MARK)
+    return F.when(is_marked, F.substr(value, F.lit(2))).otherwise(_unmarked(value))
+
+
 def object_fields(text: Column) -> Column:
     """The top-level fields of a JSON object as an array of ``(name, json_type, text)``.
 
-    Fields keep their order, and a repeated key is listed each time. Reading values as text would
-    confuse ``"1"`` with ``1``, so every string is marked before the object is parsed.
+    Fields keep their order, and a repeated key is listed each time.
     """
 
-    def unmarked(string: Column) -> Column:
-        return F.substr(string, F.lit(len(_STRING_MARK) + 1))
-
     def describe(entry: Column) -> Column:
         value = entry["value"]
-        is_string = value.startswith(_STRING_MARK)
         json_type = (
             F.when(value.isNull(), "null")
-            .when(is_string, "string")
+            .when(value.startswith(_STRING_MARK), "string")
+            .when(value.startswith(_NUMBER_MARK), "number")
             .when(value.startswith("{"), "object")
             .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(
-            unmarked(entry["key"]).alias("name"),
-            json_type.alias("json_type"),
-            F.when(is_string, unmarked(value)).otherwise(value).alias("text"),
+            .otherwise("boolean")
         )
+        name = as_written(entry["key"])
+        return F.struct(name.alias("name"), json_type.alias("json_type"), as_written(value).alias("text"))
+
+    return F.transform(F.map_entries(read_json(_marked(text), "map<string,string>")), describe)
+
+
+def _marked(text: Column) -> Column:
+    """Turn every number into a string, so that no parser rewrites it, and mark which strings were which."""
+    strings_marked = F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{_STRING_MARK}$1"')
+    return F.regexp_replace(strings_marked, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
 
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    return F.transform(F.map_entries(read_json(marked, "map<string,string>")), describe)
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*+)"|("){_STRING_MARK}({_STRING_BODY}")', "$1$2$3")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.json_text import is_json, object_fields, opens_object, read_json
+from spokehouse.functions.json_text import is_json, object_fields, opens_object, read_array, read_json
 from spokehouse.operators.evaluation import evaluate_once
 from spokehouse.operators.ranking import first_per_group
 
 # Read as text, any value is accepted and kept whole. Read with types, a value of another type is null.
-_ENVELOPE_AS_TEXT = "last_updated string, data struct<stations: array<string>>"
+_ENVELOPE_AS_TEXT = "last_updated string"
 _ENVELOPE_WITH_TYPES = "last_updated bigint, data struct<stations: array<struct<station_id: string>>>"
 
 
@@ -16,7 +16,8 @@ def inspect_feeds(feeds: DataFrame) -> DataFrame:
     """Replace each document's ``payload`` by its ``status`` and, if that is ``ok``, ``stations`` and ``last_updated``.
 
     Any other status is the first defect of ``invalid_json``, ``root_not_object``, ``no_station_list``,
-    ``station_not_object`` and ``bad_last_updated``. ``stations`` holds each object as compact JSON.
+    ``station_not_object`` and ``bad_last_updated``. ``stations`` holds each object as compact JSON,
+    with its numbers as they were written.
     """
     payload = F.col("payload")
     readings = F.struct(
@@ -24,8 +25,9 @@ def inspect_feeds(feeds: DataFrame) -> DataFrame:
         opens_object(payload).alias("is_object"),
         read_json(payload, _ENVELOPE_AS_TEXT).alias("text"),
         read_json(payload, _ENVELOPE_WITH_TYPES).alias("typed"),
+        read_array(payload, "data", "stations").alias("stations"),
     )
-    stations, objects = F.col("read.text.data.stations"), F.col("read.typed.data.stations")
+    stations, objects = F.col("read.stations"), F.col("read.typed.data.stations")
     last_updated = F.col("read.typed.last_updated")
     status = (
         F.when(~F.col("read.is_json"), "invalid_json")

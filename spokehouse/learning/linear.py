@@ -6,6 +6,7 @@ anyone can read, and scoring is a plain expression that needs no vectors.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -15,6 +16,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Numeric or boolean expressions by name. A null counts as 0.
 Features = Mapping[str, Column]
 
@@ -39,6 +42,8 @@ class LinearModel:
         vector = array_to_vector(F.array(*map(_as_number, features.values()))).alias("features")
         labelled = examples.select(vector, label.cast("double").alias("label"), "weight")
         fitted = estimator.fit(labelled, {estimator.weightCol: "weight"})
+        if fitted.summary.totalIterations >= estimator.getMaxIter():
+            log.warning("%s had not converged after %d steps", type(estimator).__name__, estimator.getMaxIter())
         return cls({INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.toArray().tolist()))})
 
     @classmethod

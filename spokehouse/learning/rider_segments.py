@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spokehouse.learning.linear import Features, LinearModel, bent_line, coarsen
 from spokehouse.models.facts import is_station, trip_distance_m
 from spokehouse.operators.evaluation import evaluate_once
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import salted_lookup
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Warehouse
 
@@ -31,12 +31,12 @@ def train_segment_model(warehouse: Warehouse, trips: DataFrame) -> None:
         F.count("*").alias("station_trips"), (F.sum(is_casual) - F.count("*") * overall_share).alias("casual_surplus")
     )
     with warehouse.update() as update:
-        rides = lookup(rides, update.replace(STATION_RIDERS, stations), ["start_station_key"])
+        rides = _with_station_counts(rides, update.replace(STATION_RIDERS, stations))
         # A trip must not see its own label in its station's counts.
         leaning = _leaning(F.col("casual_surplus") - (is_casual - overall_share), F.col("station_trips") - 1)
         kinds = rides.groupBy("member_casual", *_FLAGS, "hour", "log_seconds", "metres_a_second", leaning)
         examples = materialize(kinds.agg(F.count("*").alias("weight")))
-        model = LinearModel.fit(LogisticRegression(regParam=1e-3, maxIter=25), examples, _features(), is_casual)
+        model = LinearModel.fit(LogisticRegression(regParam=1e-3, tol=1e-4), examples, _features(), is_casual)
         update.replace(WEIGHTS, model.to_table(warehouse.spark))
 
 
@@ -44,12 +44,16 @@ def score_segments(warehouse: Warehouse, trips: DataFrame, *kept: str) -> DataFr
     """The ``kept`` columns of each trip and its ``casual_probability`` under the stored model."""
     tables = warehouse.current()
     probability = LinearModel.from_table(tables.read(WEIGHTS)).probability(_features())
-    rides = lookup(_describe(trips, *kept), tables.read(STATION_RIDERS), ["start_station_key"])
+    rides = _with_station_counts(_describe(trips, *kept), tables.read(STATION_RIDERS))
     rides = rides.select("*", _leaning(F.col("casual_surplus"), F.col("station_trips")))
     # Describing and scoring in one generated method would make it too long for the JVM to compile.
     return evaluate_once(rides, *rides.columns).select(*kept, probability.alias("casual_probability"))
 
 
+def _with_station_counts(rides: DataFrame, stations: DataFrame) -> DataFrame:
+    return salted_lookup(rides, stations, ["start_station_key"], F.struct("hour", "log_seconds"))
+
+
 def _describe(trips: DataFrame, *kept: str) -> DataFrame:
     start, seconds, speed = F.col("started_at"), F.col("valid_duration_seconds"), F.col("_speed")
     return trips.withColumn("_speed", trip_distance_m() / seconds).select(

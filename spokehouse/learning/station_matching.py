@@ -53,7 +53,7 @@ def score_candidates(candidates: DataFrame, reviews: DataFrame, test_from: date)
     judged = candidates.join(review_verdicts(reviews), list(STATION_PAIR), "left")
     judged = materialize(judged.withColumn("pair_role", role))
     # Some verdicts are wrong, and the penalty keeps the model from bending to them.
-    estimator = LogisticRegression(regParam=0.02, maxIter=30)
+    estimator = LogisticRegression(regParam=0.02, tol=1e-4)
     features = _features()
     examples = judged.where("pair_role = 'train'").withColumn("weight", F.lit(1))
     model = LinearModel.fit(estimator, examples, features, F.col("verdict"))

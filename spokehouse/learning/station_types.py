@@ -1,5 +1,7 @@
 """Grouping stations by the hours at which their trips start."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from spokehouse.models.facts import is_station
 from spokehouse.session import concurrently
 from spokehouse.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _HOURS = range(24)
 # About every second start settles on a poorer grouping than the best.
 _STARTS = 8
@@ -60,4 +64,7 @@ def _best_k_means(vectors: DataFrame, clusters: int) -> KMeansModel:
     def merit(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
-    return max(concurrently(vectors.sparkSession, fit, range(_STARTS)), key=merit)
+    best = max(concurrently(vectors.sparkSession, fit, range(_STARTS)), key=merit)
+    if best.summary.numIter >= _MOST_STEPS:
+        log.warning("The station types had not settled after %d steps", _MOST_STEPS)
+    return best

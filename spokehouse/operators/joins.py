@@ -26,6 +26,18 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], varying: Column, how: str = "left", salts: int = 16
+) -> DataFrame:
+    """A ``lookup`` for keys that are known to be hot, which does not wait for adaptive execution to notice.
+
+    The rows of each key are spread by a hash of ``varying``, and the table is repeated for each of the ``salts``.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(varying), F.lit(salts)))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group without gathering the group in one task. ``rows`` is read twice."""
     return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)

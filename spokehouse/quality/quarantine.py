@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.models.facts import is_retained
 from spokehouse.models.staging import stage_trips
-from spokehouse.operators.joins import lookup, with_group_values
+from spokehouse.operators.joins import salted_lookup
 from spokehouse.operators.multisets import repeated_keys
 from spokehouse.schemas import LINEAGE_COLUMNS, RAW_TRIP_COLUMNS
 from spokehouse.storage.scratch import materialize
@@ -21,16 +21,14 @@ def dropped_rows(raw_trips: DataFrame) -> DataFrame:
     staged = stage_trips(raw_trips.withColumn("raw", F.struct(*RAW_TRIP_COLUMNS)), "raw")
     cleaned = staged.columns[:-1]
     hashed = staged.withColumn("ride_hash", F.xxhash64("ride_id", "source_file"))
-    counted = lookup(hashed, materialize(repeated_keys(hashed, ["ride_hash"])), ["ride_hash"])
-    suspects = counted.where(~is_retained() | F.isnotnull("row_count"))
-    suspects = materialize(suspects.withColumn("row_id", F.monotonically_increasing_id()))
-    reason = (
-        F.when(F.isnull("ride_id"), "missing_ride_id")
-        .when(F.isnull("started_at"), "unreadable_start")
-        .when(F.col("row_id") != F.col("kept_row_id"), "duplicate")
-    )
-    judged = with_group_values(suspects, cleaned, F.min_by("row_id", "raw").alias("kept_row_id"))
-    return judged.select("raw.*", reason.alias("reason")).where("reason is not null")
+    repeated = materialize(repeated_keys(hashed, ["ride_hash"]))
+    # Copies differ in nothing but their place in the scan, so that is what spreads them over the tasks.
+    numbered = hashed.withColumn("row_id", F.monotonically_increasing_id())
+    counted = salted_lookup(numbered, repeated, ["ride_hash"], F.col("row_id"))
+    suspects = materialize(counted.where(~is_retained() | F.isnotnull("row_count")))
+    kept = suspects.where(is_retained()).groupBy(*cleaned).agg(F.min(F.struct("raw", "row_id"))["row_id"].alias("row_id"))
+    reason = F.when(F.isnull("ride_id"), "missing_ride_id").when(F.isnull("started_at"), "unreadable_start")
+    return suspects.join(kept, "row_id", "left_anti").select("raw.*", reason.otherwise("duplicate").alias("reason"))
 
 
 def summarize_dropped(dropped: DataFrame) -> DataFrame:

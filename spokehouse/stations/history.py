@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.models.staging import with_station_attributes
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, salted_lookup, union_all
 from spokehouse.operators.periods import flatten_periods, join_as_of
 from spokehouse.operators.ranking import first_per_group
 from spokehouse.sources.feeds import inspect_feeds, station_objects
@@ -55,11 +55,11 @@ def start_stations_as_of(trips: DataFrame, matches: DataFrame, history: DataFram
     """Give each trip the name and capacity that its matched start station had when the trip began.
 
     They are null if the station was not listed then. Where several systems list the same id, the
-    smallest ``system_id`` counts.
+    smallest ``system_id`` counts. Trips without a match, such as all dockless ones, go around the as-of join.
     """
     links = matches.selectExpr("station_key as start_station_key", "gbfs_station_id")
     starts = trips.select("ride_id", "source_file", "started_at", "start_station_key")
-    starts = materialize(lookup(starts, links, ["start_station_key"]))
+    starts = materialize(salted_lookup(starts, links, ["start_station_key"], F.col("ride_id")))
     versions = history.selectExpr(
         "station_id as gbfs_station_id",
         "system_id",
@@ -68,4 +68,6 @@ def start_stations_as_of(trips: DataFrame, matches: DataFrame, history: DataFram
         "struct(valid_from, station_name, capacity) as version",
     )
     timeline = flatten_periods(versions, ["gbfs_station_id"], [F.asc("system_id")])
-    return join_as_of(starts, timeline, ["gbfs_station_id"], "started_at").select(*starts.columns, "version.*")
+    is_matched = F.isnotnull("gbfs_station_id")
+    dated = join_as_of(starts.where(is_matched), timeline, ["gbfs_station_id"], "started_at")
+    return union_all([dated.select(*starts.columns, "version.*"), starts.where(~is_matched)])

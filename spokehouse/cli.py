@@ -1,4 +1,4 @@
-"""The command line: run the warehouse, one of the named queries, or SQL over the models."""
+"""The command line: run, refresh, check or export a warehouse, and run named queries or SQL."""
 
 import argparse
 import importlib
@@ -7,9 +7,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from spokehouse.models.star_schema import open_models, register_models
+from spokehouse.incremental.warehouse_refresh import refresh_warehouse
+from spokehouse.models.star_schema import StoredModels, register_models
 from spokehouse.plans.export import read_report_sql
-from spokehouse.plans.run import EXPORTED, run_warehouse
+from spokehouse.plans.run import EXPORTED, RunResult, export_stored, run_warehouse
+from spokehouse.quality.catalog import data_dictionary
+from spokehouse.quality.gate import stored_offenders
+from spokehouse.quality.suite import CHECKS
 from spokehouse.session import start_session
 from spokehouse.sources.downloads import downloaded_archives, downloaded_feeds
 from spokehouse.sources.months import DEFAULT_SELECTION, InvalidSelection, selected_months
@@ -65,10 +69,19 @@ def _parser() -> argparse.ArgumentParser:
     inputs = run.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--data", help="a folder with the tables trip_archives and station_feeds")
     inputs.add_argument("--downloads", help="a folder with YYYYMM*.zip trip files and *.json station documents")
-    run.add_argument("--warehouse", required=True, help="where the tables are kept")
-    run.add_argument("--reports", required=True, help="where the CSV files go")
     run.add_argument("--months", default=DEFAULT_SELECTION, help="comma-separated YYYYMM (default: %(default)s)")
-    run.add_argument("--sql", help="a folder of *.sql files, each of which gives a further report")
+
+    export = add("export", _export)
+    for exporting in (run, export):
+        exporting.add_argument("--reports", required=True, help="where the CSV files go")
+        exporting.add_argument("--sql", help="a folder of *.sql files, each of which gives a further report")
+
+    refresh = add("refresh", _refresh)
+    refresh.add_argument("--data", required=True, help="a folder with the table trip_reissues")
+
+    offenders, describe = add("offenders", _offenders), add("describe", _describe)
+    kinds = sorted({check.name for check in CHECKS})
+    offenders.add_argument("--checks", nargs="+", choices=kinds, default=kinds, help="kinds of check (default: all)")
 
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
@@ -77,13 +90,13 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = add("sql", _sql)
     sql.add_argument("statement")
-    sql.add_argument("--warehouse", required=True)
 
-    for with_result in (query, sql):
+    for with_result in (query, sql, offenders, describe):
         with_result.add_argument("--output", help="a new folder for the whole result as Parquet (default: a preview)")
 
     add("list", _list)
-    add("unused", _unused).add_argument("--warehouse", required=True)
+    for on_warehouse in (run, export, refresh, offenders, describe, sql, add("unused", _unused)):
+        on_warehouse.add_argument("--warehouse", required=True, help="where the tables are kept")
     return parser
 
 
@@ -96,9 +109,33 @@ def _run(options: argparse.Namespace) -> int:
         deliveries = downloaded_archives(spark, options.downloads, months), downloaded_feeds(spark, options.downloads)
     further_sql = read_report_sql(spark, options.sql) if options.sql else None
     warehouse = Warehouse(spark, options.warehouse)
-    result = run_warehouse(warehouse, *deliveries, options.reports, options.months, further_sql)
-    print(result.outcome, result.reason or " ".join(result.report_files.values()))
-    return 0 if result.outcome == EXPORTED else 1
+    return _conclude(run_warehouse(warehouse, *deliveries, options.reports, options.months, further_sql))
+
+
+def _export(options: argparse.Namespace) -> int:
+    """Check the stored tables and export, without loading or building."""
+    spark = start_session()
+    further_sql = read_report_sql(spark, options.sql) if options.sql else None
+    return _conclude(export_stored(Warehouse(spark, options.warehouse), options.reports, further_sql))
+
+
+def _refresh(options: argparse.Namespace) -> int:
+    """Apply corrected and new files to the raw trips and all models."""
+    spark = start_session()
+    months = refresh_warehouse(Warehouse(spark, options.warehouse), read_table(spark, options.data, "trip_reissues"))
+    print("refreshed", " ".join(months) or "nothing")
+    return 0
+
+
+def _offenders(options: argparse.Namespace) -> int:
+    """List the stored rows that break a check."""
+    checks = [check for check in CHECKS if check.name in options.checks]
+    return _deliver(stored_offenders(Warehouse(start_session(), options.warehouse), checks), options.output)
+
+
+def _describe(options: argparse.Namespace) -> int:
+    """List each model's columns with their descriptions, checks and nulls."""
+    return _deliver(data_dictionary(StoredModels(Warehouse(start_session(), options.warehouse))), options.output)
 
 
 def _query(options: argparse.Namespace) -> int:
@@ -114,7 +151,7 @@ def _query(options: argparse.Namespace) -> int:
 def _sql(options: argparse.Namespace) -> int:
     """Run SQL over the models of a warehouse."""
     spark = start_session()
-    register_models(open_models(Warehouse(spark, options.warehouse)))
+    register_models(StoredModels(Warehouse(spark, options.warehouse)))
     return _deliver(spark.sql(options.statement), options.output)
 
 
@@ -132,6 +169,11 @@ def _unused(options: argparse.Namespace) -> int:
     return 0
 
 
+def _conclude(result: RunResult) -> int:
+    print(result.outcome, result.reason or " ".join(result.report_files.values()))
+    return 0 if result.outcome == EXPORTED else 1
+
+
 def _deliver(rows: DataFrame, output: str | None) -> int:
     if output:
         rows.write.parquet(output)

@@ -13,7 +13,7 @@ from spokehouse.models.marts import MART_GRAINS, demand_from_totals, station_tot
 from spokehouse.models.measures import MEASURES, TOTALS, roll_up
 from spokehouse.models.staging import stage_trips
 from spokehouse.operators.joins import lookup
-from spokehouse.storage.upserts import hash_partition, upsert
+from spokehouse.storage.upserts import upsert_by_hash
 from spokehouse.storage.warehouse import Update, Warehouse
 
 MART = "mart_station_demand"
@@ -49,7 +49,7 @@ def compare_demand(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _contribute(update: Update, file_totals: DataFrame) -> None:
     changes = update.append(CONTRIBUTIONS, file_totals).drop("source_file")
-    upsert(update, MART, changes, _groups_with_trips, hash_partition(update, MART, "station_key"))
+    upsert_by_hash(update, MART, changes, _groups_with_trips, "station_key")
 
 
 def _groups_with_trips(totals: DataFrame) -> DataFrame:

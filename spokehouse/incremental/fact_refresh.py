@@ -3,34 +3,26 @@
 from pyspark.sql import DataFrame
 
 from spokehouse.incremental.deliveries import claim_deliveries, delivered_rows, delivery_log, newest_deliveries
+from spokehouse.incremental.monthly import swap_files
 from spokehouse.models.facts import build_trip_fact
 from spokehouse.models.measures import TOTALS, total_trips
 from spokehouse.models.staging import stage_trips
-from spokehouse.operators.joins import lookup
 from spokehouse.schemas import LINEAGE_COLUMNS
-from spokehouse.storage.upserts import partition_values
 from spokehouse.storage.warehouse import Warehouse
 
 FACT = "fct_trips"
 
 
 def refresh_fact(warehouse: Warehouse, reissues: DataFrame) -> list[str]:
-    """Replace the fact rows of every file that has a newer delivery, and return the months rewritten.
+    """Replace the fact rows of every file that has a newer delivery, and return the months that changed.
 
     The files of other months are not touched. All changes are published at once, so a stopped
-    refresh has no effect and can simply be repeated.
+    refresh has no effect and can simply be repeated. This is for a fact that is stored on its own:
+    ``refresh_warehouse`` also keeps raw rows, dimensions and marts in step.
     """
     with warehouse.update() as update:
         due = claim_deliveries(update, FACT, reissues)
-        delivered = delivered_rows(reissues, due)
-        # A corrected file may carry another month label than the one under which it is stored.
-        files = update.read(FACT).select(*LINEAGE_COLUMNS).union(delivered.select(*LINEAGE_COLUMNS)).distinct()
-        months = sorted(partition_values(files.join(due, "source_file", "left_semi"), "source_month"))
-        if months:
-            kept = lookup(update.read(FACT, months), due, ["source_file"], "left_anti")
-            refreshed = kept.unionByName(build_trip_fact(stage_trips(delivered)))
-            update.append(FACT, refreshed, "source_month", replacing=months)
-    return months
+        return swap_files(update, FACT, due, build_trip_fact(stage_trips(delivered_rows(reissues, due))))
 
 
 def describe_fact_files(warehouse: Warehouse) -> DataFrame:

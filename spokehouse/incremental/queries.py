@@ -1,6 +1,6 @@
 """Each query stores a table from a data folder's loaded trips and then applies the folder's reissues to it.
 
-They use a temporary warehouse unless given one.
+They use a temporary warehouse unless they are given one or a lasting default is set.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,14 @@ from spokehouse.incremental.deliveries import diff_deliveries
 from spokehouse.incremental.demand_refresh import MART, compare_demand, refresh_demand, store_refreshable_demand
 from spokehouse.incremental.fact_refresh import describe_fact_files, refresh_fact
 from spokehouse.incremental.ride_merge import RIDES, merge_rides, store_rides
+from spokehouse.incremental.warehouse_refresh import refresh_warehouse
 from spokehouse.models import inputs
+from spokehouse.models.marts import trips_in
 from spokehouse.models.queries import fct_trips
+from spokehouse.models.star_schema import MODEL_TABLES, rebuild_from_stored
+from spokehouse.operators.joins import union_all
+from spokehouse.operators.multisets import compare_multisets
+from spokehouse.plans.load import store_raw_tables
 from spokehouse.sources.tables import read_table
 from spokehouse.storage.warehouse import Warehouse
 
@@ -23,7 +29,7 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the fact, swap the delivered files into just their months, and total each file afterwards."""
-    warehouse = warehouse or Warehouse(spark)
+    warehouse = warehouse or Warehouse.lasting_or_new(spark, data_dir)
     fct_trips(spark, data_dir, warehouse)
     refresh_fact(warehouse, read_table(spark, data_dir, "trip_reissues"))
     return describe_fact_files(warehouse)
@@ -31,7 +37,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str, warehouse: Ware
 
 def incremental_station_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the demand mart, adjust it by what the delivered files change, and show the difference."""
-    warehouse = warehouse or Warehouse(spark)
+    warehouse = warehouse or Warehouse.lasting_or_new(spark, data_dir)
     before = store_refreshable_demand(warehouse, inputs.trips(spark, data_dir))
     refresh_demand(warehouse, read_table(spark, data_dir, "trip_reissues"))
     return compare_demand(before, warehouse.read(MART))
@@ -39,7 +45,7 @@ def incremental_station_demand(spark: SparkSession, data_dir: str, warehouse: Wa
 
 def trip_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store one row per ride, apply the delivered corrections ride by ride, and say what happened to each."""
-    warehouse = warehouse or Warehouse(spark)
+    warehouse = warehouse or Warehouse.lasting_or_new(spark, data_dir)
     store_rides(warehouse, read_table(spark, data_dir, "raw_trips"))
     actions = merge_rides(warehouse, read_table(spark, data_dir, "trip_reissues"))
     return (
@@ -56,3 +62,25 @@ def trip_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
             F.coalesce("merge_action", F.lit("unchanged")).alias("merge_action"),
         )
     )
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store raw tables and models, apply the delivered files to all of them at once, and count what changed."""
+    warehouse = warehouse or Warehouse.lasting_or_new(spark, data_dir)
+    store_raw_tables(warehouse, *inputs.raw_tables(spark, data_dir))
+    rebuild_from_stored(warehouse)
+    before = warehouse.current()
+    months = refresh_warehouse(warehouse, read_table(spark, data_dir, "trip_reissues"))
+    after = warehouse.current()
+
+    def figures(table: str) -> DataFrame:
+        # Months that did not change are the same files, so they need no comparing.
+        changed = months if table in ("raw_trips", "fct_trips") else None
+        compared = compare_multisets(before.read(table, changed), after.read(table, changed))
+        totals = after.read(table).agg(F.count("*").alias("rows_after"), trips_in(table))
+        return union_all([compared, totals]).withColumn("table_name", F.lit(table))
+
+    counts = ("rows_after", "removed_rows", "added_rows", "trip_count")
+    rows_before = F.max("rows_after") - F.max("added_rows") + F.max("removed_rows")
+    by_table = union_all(map(figures, ("raw_trips", *MODEL_TABLES))).groupBy("table_name")
+    return by_table.agg(rows_before.alias("rows_before"), *(F.max(count).alias(count) for count in counts))

@@ -42,7 +42,8 @@ def merge_rides(warehouse: Warehouse, reissues: DataFrame) -> DataFrame:
         conflicts = offered.where("versions > 1").select(*known.columns)
         update.append(CONFLICTS, lookup(conflicts, known, known.columns, "left_anti"))
 
-        stored = update.read(RIDES)
+        # The preserved side of a left join cannot be broadcast, but the ids of a small delivery can be here.
+        stored = update.read(RIDES).join(offered.select("ride_id"), "ride_id", "left_semi")
         row = F.struct(*stored.columns)
         compared = offered.where("versions = 1").join(stored.select("ride_id", row.alias("old")), "ride_id", "left")
         changes = compared.where(~row.eqNullSafe(F.col("old")))

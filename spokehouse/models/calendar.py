@@ -41,3 +41,8 @@ def build_calendar(staged_trips: DataFrame) -> DataFrame:
     """A gap-free calendar over all readable trip times, including those of rows that the fact excludes."""
     times = ("started_at", "ended_at")
     return describe_days(days_spanned(staged_trips, F.least(*times), F.greatest(*times)))
+
+
+def calendar_of_sightings(sightings: DataFrame) -> DataFrame:
+    """The same calendar from what ``observe_ends`` gives, which saves a scan of the trips."""
+    return describe_days(days_spanned(sightings, F.col("first_seen"), F.col("last_seen")))

@@ -22,9 +22,13 @@ def staged_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip fact. A loaded and built warehouse has it stored, which saves cleaning and deduplicating."""
+    """The trip fact of the raw trips.
+
+    A built warehouse has it stored, which saves cleaning and deduplicating. The stored one is used only
+    if it was built from the raw tables as they are now, so it never disagrees with the other inputs.
+    """
     stored = Warehouse(spark, data_dir).current()
-    if "raw_trips" in stored and "fct_trips" in stored:
+    if stored.is_current("fct_trips"):
         return stored.read("fct_trips")
     return build_trip_fact(staged_trips(spark, data_dir))
 

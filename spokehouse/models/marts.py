@@ -1,6 +1,6 @@
 """The three marts. Each aggregates the fact first; keys, joins and windows see only the groups."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.text import composite_key
@@ -16,6 +16,8 @@ MART_GRAINS = {
 
 _BY_STATION, _BY_WEEK_HOUR, _BY_TYPE = MART_GRAINS.values()
 _BY_HOUR = ("date_day", "start_hour", "member_casual")
+_GRAINS = (_BY_STATION, _BY_HOUR, _BY_TYPE)
+_GRAIN_KEYS = sorted(set().union(*_GRAINS))
 
 
 def build_station_demand(trips: DataFrame) -> DataFrame:
@@ -43,22 +45,33 @@ def build_marts(trips: DataFrame, calendar: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(MART_GRAINS, marts))
 
 
-def build_marts_in_one_pass(trips: DataFrame) -> dict[str, DataFrame]:
-    """All three marts by name, such that a query over several of them reads the trips only once.
+def grain_totals(trips: DataFrame, *also_by: str) -> DataFrame:
+    """Trip totals at the grains of all three marts, from one pass over the trips.
 
     These are grouping sets, spelled out because Spark does not reuse the shuffle of its own.
     """
-    grains, number = (_BY_STATION, _BY_HOUR, _BY_TYPE), F.col("grain_number")
+    number = F.col("grain_number")
     keys = [
-        F.when(number.isin([index for index, grain in enumerate(grains) if key in grain]), F.col(key)).alias(key)
-        for key in sorted(set().union(*grains))
+        F.when(number.isin([index for index, grain in enumerate(_GRAINS) if key in grain]), F.col(key)).alias(key)
+        for key in _GRAIN_KEYS
     ]
     once_per_grain = _with_grains(trips).withColumn("grain_number", F.explode(F.lit([0, 1, 2])))
-    totals = shared(total_trips(once_per_grain, number, *keys))
-    by_station, by_hour, by_type = (totals.where(number == index) for index in range(len(grains)))
+    return total_trips(once_per_grain, *also_by, number, *keys)
+
+
+def marts_of_totals(totals: DataFrame) -> dict[str, DataFrame]:
+    """All three marts by name from ``grain_totals``, which a query over several of them computes only once."""
+    totals = shared(roll_up(totals, "grain_number", *_GRAIN_KEYS))
+    by_station, by_hour, by_type = (totals.where(F.col("grain_number") == index) for index in range(len(_GRAINS)))
     return dict(zip(MART_GRAINS, (_station_demand(by_station), _usage_patterns(by_hour), _bike_mix(by_type))))
 
 
+def trips_in(table: str) -> Column:
+    """An aggregate for the ``trip_count`` that the fact or a mart stands for; null for any other table."""
+    counts = {"fct_trips": F.count("*"), **dict.fromkeys(MART_GRAINS, F.coalesce(F.sum("trip_count"), F.lit(0)))}
+    return counts.get(table, F.lit(None)).cast("long").alias("trip_count")
+
+
 def station_totals(trips: DataFrame, *also_by: str) -> DataFrame:
     """Trip totals by start station and rider segment."""
     return total_trips(_with_grains(trips), *also_by, *_BY_STATION)

@@ -1,47 +1,93 @@
 """Building all models together, and opening them by name."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
-from spokehouse.models.calendar import build_calendar
+from spokehouse.models.calendar import calendar_of_sightings
+from spokehouse.models.descriptions import DESCRIPTIONS
 from spokehouse.models.facts import build_trip_fact
-from spokehouse.models.marts import MART_GRAINS, build_marts, build_marts_in_one_pass
+from spokehouse.models.marts import MART_GRAINS, build_marts, grain_totals, marts_of_totals
 from spokehouse.models.staging import stage_stations, stage_trips
-from spokehouse.models.station_dimension import build_station_dimension
+from spokehouse.models.station_dimension import observe_ends, stations_of_sightings
 from spokehouse.operators.evaluation import shared
 from spokehouse.session import concurrently
+from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Update, Warehouse
 
+RAW_TABLES = ("raw_trips", "raw_stations")
 STAGING_VIEWS = ("stg_trips", "stg_stations")
 MODEL_TABLES = ("fct_trips", "dim_date", "dim_station", *MART_GRAINS)
 
-_PARTITIONING = {"fct_trips": "source_month"}
-
 
 def rebuild_models(warehouse: Warehouse, raw_trips: DataFrame, raw_stations: DataFrame) -> dict[str, DataFrame]:
     """Replace the six model tables in one step, and return the raw tables and all models by name.
 
     No check runs here: repeated keys and unlisted values are stored as they come.
     """
-    models = _staging(raw_trips, raw_stations)
     with warehouse.update() as update:
-        models |= _replace_tables(update, _core(models))
-        models |= _replace_tables(update, build_marts(models["fct_trips"], models["dim_date"]))
+        return write_models(update, raw_trips, raw_stations)
+
+
+def rebuild_from_stored(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Rebuild the models from the warehouse's own raw tables, and record which versions of those they show."""
+    with warehouse.update() as update:
+        models = write_models(update, *map(update.read, RAW_TABLES))
+        update.record_sources(MODEL_TABLES, RAW_TABLES)
     return models
 
 
+def write_models(update: Update, raw_trips: DataFrame, raw_stations: DataFrame) -> dict[str, DataFrame]:
+    """Build all models within an update. The raw trips are read once for the fact and once for both dimensions."""
+    models = _staging(raw_trips, raw_stations)
+
+    def write_fact() -> dict[str, DataFrame]:
+        return {"fct_trips": update.replace("fct_trips", build_trip_fact(models["stg_trips"]), "source_month")}
+
+    def write_dimensions() -> dict[str, DataFrame]:
+        sightings = materialize(observe_ends(models["stg_trips"]))
+        return replace_tables(update, build_dimensions(sightings, models["stg_stations"]))
+
+    fact, dimensions = concurrently(update.spark, lambda write: write(), [write_fact, write_dimensions])
+    marts = replace_tables(update, build_marts(fact["fct_trips"], dimensions["dim_date"]))
+    update.descriptions |= DESCRIPTIONS
+    return models | fact | dimensions | marts
+
+
 def derive_models(raw_trips: DataFrame, raw_stations: DataFrame) -> dict[str, DataFrame]:
     """The raw tables and all models by name without storing any, for a single query over several of them."""
     models = _staging(raw_trips, raw_stations)
-    models |= _core(models)
-    models["fct_trips"] = shared(models["fct_trips"])
-    return models | build_marts_in_one_pass(models["fct_trips"])
+    models["fct_trips"] = shared(build_trip_fact(models["stg_trips"]))
+    models |= build_dimensions(shared(observe_ends(models["stg_trips"])), models["stg_stations"])
+    return models | marts_of_totals(grain_totals(models["fct_trips"]))
+
+
+def build_dimensions(sightings: DataFrame, staged_stations: DataFrame) -> dict[str, DataFrame]:
+    """Both dimensions by name, from what ``observe_ends`` gives."""
+    stations = stations_of_sightings(sightings, staged_stations)
+    return {"dim_date": calendar_of_sightings(sightings), "dim_station": stations}
 
 
-def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The raw tables and all models of a warehouse that has been loaded and built, by name."""
-    tables = warehouse.current()
-    staging = _staging(tables.read("raw_trips"), tables.read("raw_stations"))
-    return staging | {name: tables.read(name) for name in MODEL_TABLES}
+def replace_tables(update: Update, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write several unpartitioned tables at once, and return them as stored."""
+    return dict(zip(tables, concurrently(update.spark, lambda name: update.replace(name, tables[name]), tables)))
+
+
+class StoredModels(dict):
+    """The raw tables and all models of a warehouse by name, each opened when it is first asked for.
+
+    Columns carry their descriptions as comments. A table that is not there raises ``MissingTable``.
+    """
+
+    _VIEWS = {"stg_trips": (stage_trips, "raw_trips"), "stg_stations": (stage_stations, "raw_stations")}
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__()
+        self._tables = warehouse.current()
+        self.descriptions = self._tables.descriptions
+
+    def __missing__(self, name: str) -> DataFrame:
+        stage, table = self._VIEWS.get(name, (lambda rows: rows, name))
+        return self.setdefault(name, _commented(stage(self._tables.read(table)), self.descriptions.get(name, {})))
 
 
 def register_models(models: dict[str, DataFrame]) -> None:
@@ -59,16 +105,7 @@ def _staging(raw_trips: DataFrame, raw_stations: DataFrame) -> dict[str, DataFra
     }
 
 
-def _core(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        "fct_trips": build_trip_fact(staging["stg_trips"]),
-        "dim_date": build_calendar(staging["stg_trips"]),
-        "dim_station": build_station_dimension(staging["stg_trips"], staging["stg_stations"]),
-    }
-
-
-def _replace_tables(update: Update, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    def replace(name: str) -> DataFrame:
-        return update.replace(name, tables[name], _PARTITIONING.get(name))
-
-    return dict(zip(tables, concurrently(update.spark, replace, tables)))
+def _commented(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
+    comments = {name: {"comment": text} for name, text in texts.items()}
+    fields = [StructField(field.name, field.dataType, True, comments.get(field.name)) for field in rows.schema]
+    return rows.to(StructType(fields))

@@ -22,6 +22,11 @@ def observe_names(staged_trips: DataFrame) -> DataFrame:
     Everything else about stations starts from these rows, so a busy station weighs no more than a
     quiet one in any later join or window.
     """
+    return observe_ends(staged_trips).where(F.isnotnull("historical_station_id"))
+
+
+def observe_ends(staged_trips: DataFrame, *also_by: str) -> DataFrame:
+    """The rows of ``observe_names``, and with a null id those of the starts and ends that have none."""
     ends = [
         F.struct(
             F.col(f"{end}_station_id").alias("historical_station_id"),
@@ -30,8 +35,8 @@ def observe_names(staged_trips: DataFrame) -> DataFrame:
         )
         for end, time in zip(TRIP_ENDS, ("started_at", "ended_at"))
     ]
-    observations = staged_trips.select(F.inline(F.array(*ends))).where(F.isnotnull("historical_station_id"))
-    return observations.groupBy("historical_station_id", "station_name").agg(
+    observations = staged_trips.select(*also_by, F.inline(F.array(*ends)))
+    return observations.groupBy(*also_by, "historical_station_id", "station_name").agg(
         F.count("*").alias("observation_count"),
         F.min("seen_at").alias("first_seen"),
         F.max("seen_at").alias("last_seen"),
@@ -104,6 +109,12 @@ def build_station_dimension(staged_trips: DataFrame, staged_stations: DataFrame)
 
     If the snapshot repeats a matched id, the station is repeated with it, for the checks to expose.
     """
+    return stations_of_sightings(observe_ends(staged_trips), staged_stations)
+
+
+def stations_of_sightings(sightings: DataFrame, staged_stations: DataFrame) -> DataFrame:
+    """The station dimension from what ``observe_ends`` gives, at its own grain or a finer one."""
+    names = sightings.where(F.isnotnull("historical_station_id"))
     attributes = named_snapshot(staged_stations).select(
         "gbfs_station_id",
         "gbfs_station_name",
@@ -114,7 +125,7 @@ def build_station_dimension(staged_trips: DataFrame, staged_stations: DataFrame)
         "station_type",
         "gbfs_snapshot_updated_at",
     )
-    stations = lookup(match_stations(observe_names(staged_trips), staged_stations), attributes, ["gbfs_station_id"])
+    stations = lookup(match_stations(names, staged_stations), attributes, ["gbfs_station_id"])
     return _with_unknown_member(stations)
 
 

@@ -88,3 +88,16 @@ def merge_spells(spells: DataFrame, keys: Sequence[str], gap: timedelta, count:
     reached = F.max("spell_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     marked = slots.withColumn("_opens", F.col("spell_start") - reached > F.lit(gap))
     return combine(marked, F.count(F.when(F.col("_opens"), 1)).over(in_time))
+
+
+def spells_near(spells: DataFrame, others: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """The ``spells`` that overlap one of the key's ``others`` or lie within ``gap`` of it. They meet day by day."""
+
+    def by_day(rows: DataFrame, first: str, last: str) -> DataFrame:
+        return rows.withColumn("_day", F.explode(F.sequence(F.col(first).cast("date"), F.col(last).cast("date"))))
+
+    start, end = F.col("spell_start"), F.col("spell_end")
+    reach = by_day(others.select(*keys, (start - gap).alias("_from"), (end + gap).alias("_to")), "_from", "_to")
+    touches = (start <= F.col("_to")) & (end >= F.col("_from"))
+    daily = by_day(spells, "spell_start", "spell_end")
+    return lookup(daily, reach, [*keys, "_day"], "left_semi", touches).drop("_day").distinct()

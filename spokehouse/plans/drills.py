@@ -5,24 +5,25 @@ rely on it.
 """
 
 import logging
+import threading
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.models.star_schema import MODEL_TABLES, rebuild_models
+from spokehouse.models.star_schema import MODEL_TABLES, rebuild_from_stored, rebuild_models
 from spokehouse.operators.joins import union_all
 from spokehouse.operators.multisets import compare_multisets
-from spokehouse.plans.export import BIKE_MIX, report_file
-from spokehouse.plans.load import RAW_PARTITIONING, LoadError, load_raw_tables, validated_raw_tables
-from spokehouse.plans.run import run_warehouse
+from spokehouse.plans.export import BIKE_MIX, STATION_DEMAND, USAGE_PATTERNS, report_file
+from spokehouse.plans.load import LoadError, load_raw_tables
+from spokehouse.plans.run import EXPORTED, export_stored, run_warehouse
 from spokehouse.session import concurrently
 from spokehouse.sources.months import DEFAULT_SELECTION, audit_raw_tables, of_months
 from spokehouse.sources.tables import read_table
 from spokehouse.storage.csv_files import read_csv_file
 from spokehouse.storage.paths import SharedPath
 from spokehouse.storage.scratch import scratch_location
-from spokehouse.storage.warehouse import Version, Warehouse
+from spokehouse.storage.warehouse import Partitioning, Update, Version, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +52,9 @@ def raw_reload(spark: SparkSession, data_dir: str, steps: Steps = RELOAD_STEPS)
     for attempt, (selection, interrupted) in enumerate(steps, start=1):
         before = warehouse.current()
         try:
-            (_load_trips_only if interrupted else load_raw_tables)(warehouse, archives, feeds, selection)
-        except LoadError as error:
+            target = _StoppedAfterOneWrite(spark, warehouse.root) if interrupted else warehouse
+            load_raw_tables(target, archives, feeds, selection)
+        except (LoadError, InterruptedError) as error:
             log.warning("Load attempt %d failed: %s", attempt, error)
         after = warehouse.current()
         seen.append({"attempt": attempt, "succeeded": after.number > before.number, **_raw_contents(after)})
@@ -90,6 +92,43 @@ def warehouse_rerun(spark: SparkSession, data_dir: str, steps: Steps = RERUN_STE
     return spark.createDataFrame(pa.Table.from_pylist(seen), schema)
 
 
+def stored_warehouse_export(spark: SparkSession, data_dir: str, reload: str = "202502") -> DataFrame:
+    """Check and export one stored warehouse when it is fresh, when a load has left it stale, and once rebuilt.
+
+    There are no rows if the first load fails.
+    """
+    warehouse, (archives, feeds) = Warehouse(spark), _deliveries(spark, data_dir)
+    report_dir, seen = scratch_location(spark), []
+    schema = (
+        "call_number int, failed_checks bigint, exported boolean, raw_rows bigint, fact_rows bigint, "
+        "report_records bigint, reported_trips bigint"
+    )
+    try:
+        load_raw_tables(warehouse, archives, feeds)
+    except LoadError as error:
+        log.error("The load failed: %s", error)
+        return spark.createDataFrame([], schema)
+
+    def load_only(target: Warehouse) -> None:
+        load_raw_tables(target, archives, feeds, reload)
+
+    for call_number, change in enumerate([rebuild_from_stored, load_only, rebuild_from_stored], start=1):
+        change(warehouse)
+        result = export_stored(warehouse, report_dir)
+        seen.append(
+            {
+                "call_number": call_number,
+                "failed_checks": len(result.verdict.failed),
+                "exported": result.outcome == EXPORTED,
+                "raw_rows": warehouse.read("raw_trips").count(),
+                "fact_rows": warehouse.read("fct_trips").count(),
+                "report_records": _report_records(spark, report_dir),
+                "reported_trips": _reported_trips(spark, report_file(report_dir, BIKE_MIX)),
+            }
+        )
+    return spark.createDataFrame(pa.Table.from_pylist(seen), schema)
+
+
 def model_build_diff(spark: SparkSession, data_dir: str, switch_to: str = DEFAULT_SELECTION) -> DataFrame:
     """Build the models three times and compare the stored tables row by row.
 
@@ -119,10 +158,23 @@ def _deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_table(spark, data_dir, "trip_archives"), read_table(spark, data_dir, "station_feeds")
 
 
-def _load_trips_only(warehouse: Warehouse, archives: DataFrame, feeds: DataFrame, selection: str) -> None:
-    """Leave behind what a load does that is stopped between its two writes."""
-    tables = validated_raw_tables(archives, feeds, selection)
-    warehouse.begin().replace("raw_trips", tables["raw_trips"], RAW_PARTITIONING["raw_trips"])
+class _StoppedAfterOneWrite(Warehouse):
+    """A warehouse that lets a job write one table and stops it at the next, in the same update or another."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._writes_left = threading.Semaphore(1)
+
+    def begin(self) -> Update:
+        writes_left = self._writes_left
+
+        class StoppedUpdate(Update):
+            def replace(self, table: str, rows: DataFrame, partition_by: Partitioning = None) -> DataFrame:
+                if not writes_left.acquire(blocking=False):
+                    raise InterruptedError(f"stopped before {table} was written")
+                return super().replace(table, rows, partition_by)
+
+        return StoppedUpdate(self.spark, self.root, self.current().number)
 
 
 def _raw_contents(tables: Version) -> dict:
@@ -138,6 +190,13 @@ def _raw_contents(tables: Version) -> dict:
     }
 
 
+def _report_records(spark: SparkSession, report_dir: str) -> int | None:
+    files = [report_file(report_dir, report) for report in (STATION_DEMAND, USAGE_PATTERNS, BIKE_MIX)]
+    if not all(SharedPath(spark, file).exists() for file in files):
+        return None
+    return sum(concurrently(spark, lambda file: read_csv_file(spark, file).count(), files))
+
+
 def _reported_trips(spark: SparkSession, location: str) -> int | None:
     if not SharedPath(spark, location).exists():
         return None

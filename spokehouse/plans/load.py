@@ -1,17 +1,15 @@
 """The full-refresh load of the two raw tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokehouse.operators.evaluation import spread_out
-from spokehouse.schemas import RAW_STATION_COLUMNS
+from spokehouse.schemas import RAW_STATION_COLUMNS, RAW_TRIP_COLUMNS
 from spokehouse.session import concurrently
-from spokehouse.sources.archives import inspect_archives, unpack_archives
+from spokehouse.sources.archives import inspect_archives, scan_archives
 from spokehouse.sources.feeds import inspect_feeds, newest_feeds, station_objects
 from spokehouse.sources.months import DEFAULT_SELECTION, InvalidSelection, of_months, selected_months
-from spokehouse.storage.warehouse import Warehouse
-
-RAW_PARTITIONING = {"raw_trips": "source_month", "raw_stations": None}
+from spokehouse.storage.warehouse import Update, Warehouse
 
 
 class LoadError(Exception):
@@ -25,26 +23,43 @@ def load_raw_tables(
 
     The trips are those of all archives of the selected months, the stations those of each system's
     newest document. Nothing is cleaned or deduplicated, and months that are not selected vanish.
+    Each archive is parsed once, straight into folders that are published only if all proved sound.
     """
-    tables = validated_raw_tables(archives, feeds, selection)
-    with warehouse.update() as update:
-        concurrently(update.spark, lambda name: update.replace(name, tables[name], RAW_PARTITIONING[name]), tables)
-
-
-def validated_raw_tables(archives: DataFrame, feeds: DataFrame, selection: str) -> dict[str, DataFrame]:
-    """The rows of both raw tables, by name, once every input has been found sound."""
     try:
-        archives = spread_out(of_months(archives, selection))
+        months = selected_months(selection)
     except InvalidSelection as error:
         raise LoadError(str(error)) from error
-    documents = inspect_feeds(newest_feeds(feeds))
-    problems = _problems(inspect_archives(archives), documents, selected_months(selection))
-    if problems:
-        raise LoadError("; ".join(problems))
-    return {
-        "raw_trips": unpack_archives(archives),
-        "raw_stations": station_objects(documents).select(*RAW_STATION_COLUMNS),
-    }
+    archives, documents = spread_out(of_months(archives, selection)), inspect_feeds(newest_feeds(feeds))
+    with warehouse.update() as update:
+        steps = [lambda: _land_trips(update, archives, months), lambda: _land_stations(update, documents)]
+        if not all(concurrently(update.spark, lambda land: land(), steps)):
+            problems = _problems(inspect_archives(archives), documents, months)
+            raise LoadError("; ".join(problems) or "the landed trips do not add up to the archives' record counts")
+
+
+def store_raw_tables(warehouse: Warehouse, raw_trips: DataFrame, raw_stations: DataFrame) -> None:
+    """Replace both raw tables by rows that have been landed elsewhere."""
+    with warehouse.update() as update:
+        update.replace("raw_trips", raw_trips, "source_month")
+        update.replace("raw_stations", raw_stations)
+
+
+def _land_trips(update: Update, archives: DataFrame, months: list[str]) -> bool:
+    """Write the records, and say whether every month has an archive, all are sound, and all their records landed."""
+    status, findings = F.col("finding.status"), Observation()
+    scanned = scan_archives(archives).observe(
+        findings,
+        F.size(F.collect_set(F.when(status.isNotNull(), F.col("source_month")))).alias("months"),
+        F.count(F.when(status != "ok", 1)).alias("defects"),
+        F.coalesce(F.sum("finding.record_count"), F.lit(0)).alias("records"),
+    )
+    landed = update.replace("raw_trips", scanned.where(status.isNull()).select(*RAW_TRIP_COLUMNS), "source_month")
+    return findings.get == {"months": len(months), "defects": 0, "records": landed.count()}
+
+
+def _land_stations(update: Update, documents: DataFrame) -> bool:
+    update.replace("raw_stations", station_objects(documents).select(*RAW_STATION_COLUMNS))
+    return documents.where("status != 'ok'").isEmpty()
 
 
 def _problems(archives: DataFrame, documents: DataFrame, months: list[str]) -> list[str]:

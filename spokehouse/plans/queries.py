@@ -11,15 +11,24 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.text import composite_key
 from spokehouse.models import inputs
-from spokehouse.models.marts import MART_GRAINS
-from spokehouse.models.star_schema import MODEL_TABLES, STAGING_VIEWS, rebuild_models, register_models
+from spokehouse.models.marts import trips_in
+from spokehouse.models.star_schema import (
+    MODEL_TABLES,
+    STAGING_VIEWS,
+    StoredModels,
+    rebuild_from_stored,
+    rebuild_models,
+    register_models,
+)
 from spokehouse.operators.joins import union_all
+from spokehouse.plans.backfill import account_for_backfill, backfill_trips
 from spokehouse.plans.export import BIKE_MIX, STATION_DEMAND, USAGE_PATTERNS, write_reports
-from spokehouse.plans.load import LoadError, load_raw_tables
+from spokehouse.plans.load import LoadError, load_raw_tables, store_raw_tables
 from spokehouse.plans.run import EXPORTED, run_warehouse
+from spokehouse.quality.catalog import data_dictionary
 from spokehouse.session import concurrently
 from spokehouse.sources.months import DEFAULT_SELECTION, audit_raw_tables
-from spokehouse.sources.tables import read_table
+from spokehouse.sources.tables import read_documents, read_table
 from spokehouse.storage.csv_files import read_csv_file
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Warehouse
@@ -79,13 +88,12 @@ def build_models(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     """Rebuild all eight models, register their names for SQL, and count the rows and trips of each."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
     register_models(rebuild_models(warehouse, *inputs.raw_tables(spark, data_dir)))
-    trip_counts = {"fct_trips": F.count("*"), **dict.fromkeys(MART_GRAINS, F.coalesce(F.sum("trip_count"), F.lit(0)))}
     return union_all(
         spark.table(model).agg(
             F.lit(model).alias("model"),
             F.lit("view" if model in STAGING_VIEWS else "table").alias("stored_as"),
             F.count("*").alias("row_count"),
-            trip_counts.get(model, F.lit(None)).cast("long").alias("trip_count"),
+            trips_in(model),
         )
         for model in STAGING_VIEWS + MODEL_TABLES
     )
@@ -105,6 +113,23 @@ def export_reports(
     return _read_back(spark, files, _describe_file)
 
 
+def model_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store raw tables and models, and read back each column's type, description, checks and number of nulls."""
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
+    store_raw_tables(warehouse, *inputs.raw_tables(spark, data_dir))
+    rebuild_from_stored(warehouse)
+    models = StoredModels(warehouse)
+    register_models(models)
+    return data_dictionary(models)
+
+
+def trip_history_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build the fact from one sound download of every file, set offending trips aside, and account for each row."""
+    warehouse = warehouse or Warehouse.default(spark, data_dir)
+    backfill_trips(warehouse, read_documents(spark, data_dir, "trip_archives"))
+    return account_for_backfill(warehouse)
+
+
 def _read_back(spark: SparkSession, files: Mapping[str, str], show: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
     """Read the standard reports at once, since the next export replaces them."""
     shown = concurrently(spark, lambda report: show(report, read_csv_file(spark, files[report])), _REPORT_ITEMS)

@@ -1,4 +1,4 @@
-"""One whole run of the warehouse."""
+"""One whole run of the warehouse, and its last two stages on their own."""
 
 import logging
 from collections.abc import Mapping
@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from spokehouse.models.star_schema import rebuild_models, register_models
+from spokehouse.models.star_schema import StoredModels, rebuild_from_stored, register_models
 from spokehouse.plans.export import write_reports
 from spokehouse.plans.load import LoadError, load_raw_tables
 from spokehouse.quality.gate import Verdict, run_checks
@@ -48,10 +48,22 @@ def run_warehouse(
         log.error("The load failed: %s", error)
         return RunResult(LOAD_FAILED, str(error))
 
-    loaded = warehouse.current()
-    models = rebuild_models(warehouse, loaded.read("raw_trips"), loaded.read("raw_stations"))
+    models = rebuild_from_stored(warehouse)
     register_models(models)
+    return _check_and_export(models, report_dir, further_sql)
 
+
+def export_stored(warehouse: Warehouse, report_dir: str, further_sql: Mapping[str, str] | None = None) -> RunResult:
+    """Check the tables as they are stored, and export the reports if all checks pass. No table changes.
+
+    The stored fact is reconciled with the stored raw trips, so a load that was not followed by a build shows.
+    """
+    return _check_and_export(StoredModels(warehouse), report_dir, further_sql)
+
+
+def _check_and_export(
+    models: dict[str, DataFrame], report_dir: str, further_sql: Mapping[str, str] | None
+) -> RunResult:
     verdict = run_checks(models)
     if not verdict.export_allowed:
         reason = "; ".join(verdict.failed)

@@ -6,27 +6,35 @@ model and one shuffle.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.models.facts import is_valid_duration
+from spokehouse.operators.joins import lookup
+from spokehouse.operators.multisets import repeated_keys
+from spokehouse.storage.scratch import materialize
 
 # The name under which checks find the result of ``reconcile_trips`` beside the models.
 TRIP_ACCOUNTS = "trip_accounts"
 
+Models = Mapping[str, DataFrame]
+
 
 class Pick(NamedTuple):
     """A value to count from each row of a table, or null to pass over the row.
 
-    A value that ``excuses`` is not counted, but keeps an equal one from being a violation.
+    A value that ``excuses`` is not counted, but keeps an equal one from being a violation. One that
+    ``is_rare`` is picked only from rows that break the check.
     """
 
     table: str
     value: Column
     excuses: bool = False
+    is_rare: bool = False
 
 
 @dataclass(frozen=True)
@@ -46,6 +54,10 @@ class Check(ABC):
     def picks(self) -> list[Pick]:
         """What the check counts."""
 
+    @abstractmethod
+    def offenders(self, models: Models) -> DataFrame:
+        """The whole rows that break the check, equal ones included."""
+
 
 class RowCheck(Check):
     """A rule that each row passes or breaks on its own."""
@@ -57,7 +69,10 @@ class RowCheck(Check):
         """Whether a row of the model breaks the rule."""
 
     def picks(self) -> list[Pick]:
-        return [Pick(self.model, F.when(self.is_broken(), ""))]
+        return [Pick(self.model, F.when(self.is_broken(), ""), is_rare=True)]
+
+    def offenders(self, models: Models) -> DataFrame:
+        return models[self.model].where(self.is_broken())
 
 
 class NotNull(RowCheck):
@@ -88,6 +103,10 @@ class Unique(Check):
     def picks(self) -> list[Pick]:
         return [Pick(self.model, F.col(self.column))]
 
+    def offenders(self, models: Models) -> DataFrame:
+        rows = models[self.model].dropna(subset=self.column)
+        return _holding(rows, repeated_keys(rows, [self.column]).drop("row_count"))
+
 
 @dataclass(frozen=True, kw_only=True)
 class AcceptedValues(Check):
@@ -99,7 +118,10 @@ class AcceptedValues(Check):
 
     def picks(self) -> list[Pick]:
         value = F.col(self.column)
-        return [Pick(self.model, F.when(~value.isin(*self.values), value))]
+        return [Pick(self.model, F.when(~value.isin(*self.values), value), is_rare=True)]
+
+    def offenders(self, models: Models) -> DataFrame:
+        return models[self.model].where(~F.col(self.column).isin(*self.values))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -115,6 +137,11 @@ class Relationship(Check):
     def picks(self) -> list[Pick]:
         return [Pick(self.model, F.col(self.column)), Pick(self.parent, F.col(self.key), excuses=True)]
 
+    def offenders(self, models: Models) -> DataFrame:
+        rows = models[self.model].dropna(subset=self.column)
+        missing = rows.select(self.column).distinct().subtract(models[self.parent].select(self.key))
+        return _holding(rows, missing)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Grain(Check):
@@ -128,6 +155,9 @@ class Grain(Check):
     def picks(self) -> list[Pick]:
         return [Pick(self.model, F.to_json(F.struct(*self.columns)))]
 
+    def offenders(self, models: Models) -> DataFrame:
+        return _holding(models[self.model], repeated_keys(models[self.model], self.columns).drop("row_count"))
+
 
 class Reconciliation(Check):
     """Every raw trip must be a removed repeat, an excluded row or a row of the fact."""
@@ -136,3 +166,12 @@ class Reconciliation(Check):
 
     def picks(self) -> list[Pick]:
         return [Pick(TRIP_ACCOUNTS, F.when(F.isnull("source_month") & ~F.col("is_balanced"), "total"))]
+
+    def offenders(self, models: Models) -> DataFrame:
+        """The accounts that do not balance."""
+        return models[TRIP_ACCOUNTS].where(~F.col("is_balanced"))
+
+
+def _holding(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that hold one of the keys. Those are stored first: they are usually few, and then no row is shuffled."""
+    return lookup(rows, materialize(keys), keys.columns, "left_semi")

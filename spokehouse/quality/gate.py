@@ -1,7 +1,9 @@
 """Running checks: a verdict for the export, and listings for whoever has to mend the data."""
 
+import functools
+import operator
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -9,14 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.text import composite_key
+from spokehouse.models.star_schema import StoredModels
 from spokehouse.operators.joins import union_all
 from spokehouse.operators.multisets import repeated_keys
-from spokehouse.quality.checks import TRIP_ACCOUNTS, Check, Grain, RowCheck
+from spokehouse.quality.checks import TRIP_ACCOUNTS, Check, Grain, Models, Pick, RowCheck, ValidDuration
 from spokehouse.quality.reconciliation import reconcile_trips
-from spokehouse.quality.suite import CHECKS
+from spokehouse.quality.suite import CHECKS, KEYS
+from spokehouse.session import concurrently
 from spokehouse.storage.scratch import materialize
-
-Models = Mapping[str, DataFrame]
+from spokehouse.storage.warehouse import Warehouse
 
 # The columns by which a person recognises a model's row, and the one that says where it came from.
 _ROW_LABELS = {
@@ -71,9 +74,30 @@ def list_repeated_grains(models: Models, checks: Iterable[Grain]) -> DataFrame:
     )
 
 
-def broken_rows(models: Models, check: RowCheck) -> DataFrame:
-    """The whole rows that break a check."""
-    return models[check.model].where(check.is_broken())
+def broken_rows(models: Models, check: Check) -> DataFrame:
+    """The rows that break a check, with all their columns."""
+    return check.offenders({pick.table: _table(models, pick.table) for pick in check.picks()})
+
+
+def stored_offenders(warehouse: Warehouse, checks: Sequence[Check] = CHECKS) -> DataFrame:
+    """One row per check and stored row that breaks it, with the row's key, its source file and the ``bad_value``.
+
+    Nothing is built or changed. ``broken_rows`` gives one check's rows with all their columns.
+    """
+    models = StoredModels(warehouse)
+
+    def listed(check: Check) -> DataFrame:
+        rows = broken_rows(models, check)
+        shown = {
+            "row_label": KEYS[check.model],
+            "source_file": "source_file",
+            "bad_value": "duration_seconds" if isinstance(check, ValidDuration) else check.column,
+        }
+        texts = {name: F.col(column) if column in rows.columns else F.lit(None) for name, column in shown.items()}
+        names = {"model": F.lit(check.model), "check_name": F.lit(check.name), "column_name": F.lit(check.column)}
+        return rows.select(*(value.cast("string").alias(name) for name, value in (names | texts).items()))
+
+    return union_all(concurrently(warehouse.spark, listed, checks))
 
 
 def trace_broken_rows(models: Models, checks: Iterable[RowCheck]) -> DataFrame:
@@ -98,17 +122,13 @@ def _violations(models: Models, checks: Sequence[Check]) -> DataFrame:
 
     Values are counted within each task before the shuffle, so a hot one costs no more than a rare one.
     """
-    picks: dict[str, list[Column]] = defaultdict(list)
+    picks: dict[str, list[tuple[int, Pick]]] = defaultdict(list)
     for position, check in enumerate(checks):
-        for table, value, excuses in check.picks():
-            fields = {"check": F.lit(position), "value": value.cast("string"), "excuses": F.lit(excuses)}
-            picks[table].append(F.struct(*(field.alias(name) for name, field in fields.items())))
-    if TRIP_ACCOUNTS in picks:
-        accounts = reconcile_trips(models["raw_trips"], models["stg_trips"], models["fct_trips"])
-        models = {**models, TRIP_ACCOUNTS: accounts}
+        for pick in check.picks():
+            picks[pick.table].append((position, pick))
     tolerated = F.get(F.lit([check.tolerated_rows for check in checks]), "check")
     return (
-        union_all(models[table].select(F.inline(F.array(*picked))) for table, picked in picks.items())
+        union_all(_table(models, table).select(F.inline(_picked_values(own))) for table, own in picks.items())
         .where("value is not null")
         .groupBy("check", "value")
         .agg(F.count("*").alias("row_count"), F.bool_or("excuses").alias("is_excused"))
@@ -117,6 +137,25 @@ def _violations(models: Models, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def _picked_values(picks: list[tuple[int, Pick]]) -> Column:
+    """An array of what the checks pick from a row. A sound row is spared the entries that would be null."""
+
+    def entry(position: int, pick: Pick) -> Column:
+        fields = {"check": F.lit(position), "value": pick.value.cast("string"), "excuses": F.lit(pick.excuses)}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    entries = [(entry(position, pick), pick.is_rare) for position, pick in picks]
+    is_sound = functools.reduce(operator.and_, (pick.value.isNull() for _, pick in picks if pick.is_rare), F.lit(True))
+    usual = [value for value, is_rare in entries if not is_rare]
+    return F.when(is_sound, F.array(*usual) if usual else None).otherwise(F.array(*(value for value, _ in entries)))
+
+
+def _table(models: Models, name: str) -> DataFrame:
+    if name == TRIP_ACCOUNTS:
+        return reconcile_trips(models["raw_trips"], models["stg_trips"], models["fct_trips"])
+    return models[name]
+
+
 def _declarations(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     columns = {
         "check": pa.array(range(len(checks)), pa.int32()),

@@ -57,12 +57,12 @@ def header_layouts(inspected_archives: DataFrame) -> DataFrame:
     return (
         inspected_archives.withColumnRenamed("header", "names")
         .where(names.isNotNull())
-        .groupBy(F.array_join(names, ",").alias("header"))
+        .groupBy(_as_csv(names).alias("header"))
         .agg(
             F.count("*").alias("archive_count"),
             F.min("source_month").alias("first_month"),
             F.max("source_month").alias("last_month"),
-            F.min(F.array_join(extra, ",")).alias("extra_columns"),
+            F.min(_as_csv(extra)).alias("extra_columns"),
             F.min(missing_columns(names)).alias("missing_columns"),
             F.min(reordered).alias("reordered"),
         )
@@ -86,3 +86,13 @@ def station_fields(objects: DataFrame) -> DataFrame:
         )
         .withColumn("is_staged", F.col("field_name").isin(*STATION_CLEANING))
     )
+
+
+def _as_csv(names: Column) -> Column:
+    """Join names by commas, with quotes around those that hold a comma or a quote."""
+
+    def written(name: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(name.rlike('[,"]'), quoted).otherwise(name)
+
+    return F.array_join(F.transform(names, written), ",")

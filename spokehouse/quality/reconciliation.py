@@ -11,14 +11,19 @@ def reconcile_trips(raw_trips: DataFrame, staged_trips: DataFrame, trips: DataFr
     """Split the raw rows into removed repeats, excluded rows and fact rows, and say whether that adds up.
 
     There is one row per source month, and always a total with a null month. The fact is counted
-    as it was built, so a row that was lost on the way shows as an imbalance.
+    as it was built, so a row that was lost on the way shows as an imbalance. Repeats are found by a
+    128-bit fingerprint of the row, so that the fact's own deduplication stays the only wide shuffle.
     """
+    # Hashing passes over nulls, so where they are is hashed too.
+    row = [*staged_trips.columns, *map(F.isnull, staged_trips.columns)]
+    fingerprint = F.xxhash64(*row).alias("forwards"), F.xxhash64(*reversed(row)).alias("backwards")
     counts = union_all(
         [
             raw_trips.groupBy("source_month").agg(F.count("*").alias("raw_rows")),
-            staged_trips.distinct()
+            staged_trips.select("source_month", is_retained().alias("is_retained"), *fingerprint)
+            .distinct()
             .groupBy("source_month")
-            .agg(F.count("*").alias("distinct_rows"), F.count_if(~is_retained()).alias("excluded_rows")),
+            .agg(F.count("*").alias("distinct_rows"), F.count_if(~F.col("is_retained")).alias("excluded_rows")),
             trips.groupBy("source_month").agg(F.count("*").alias("fact_rows")),
         ]
     )

@@ -17,7 +17,8 @@ BIKE_TYPES = ("classic_bike", "electric_bike")
 RIDER_SEGMENTS = ("member", "casual")
 MATCHING_STATUSES = ("matched", "unmatched", "ambiguous", "unknown")
 
-_KEYS = {
+# The column that identifies a row of each model.
+KEYS = {
     "stg_stations": "station_id",
     "dim_station": "station_key",
     "dim_date": "date_key",
@@ -38,7 +39,7 @@ _REQUIRED = {
 }
 
 CHECKS: tuple[Check, ...] = (
-    *(kind(model, key) for model, key in _KEYS.items() for kind in (NotNull, Unique)),
+    *(kind(model, key) for model, key in KEYS.items() for kind in (NotNull, Unique)),
     *(NotNull(model, column) for model, columns in _REQUIRED.items() for column in columns),
     *(Grain(mart, columns=grain) for mart, grain in MART_GRAINS.items()),
     AcceptedValues("dim_station", "matching_status", values=MATCHING_STATUSES),
@@ -54,6 +55,6 @@ CHECKS: tuple[Check, ...] = (
 )
 
 
-def checks_of(kind: type[Check]) -> list[Check]:
-    """The warehouse's checks of one kind."""
-    return [check for check in CHECKS if isinstance(check, kind)]
+def checks_of(*kinds: type[Check]) -> list[Check]:
+    """The warehouse's checks of some kinds."""
+    return [check for check in CHECKS if isinstance(check, kinds)]

@@ -1,79 +1,80 @@
 """Zipped monthly trip files.
 
-Spark cannot look into a ZIP, so the executors unpack them in Python, as a stream and without
+Spark cannot look into a ZIP, so the executors unpack and parse them with Arrow, as a stream and without
 touching a disk. An archive is the unit of parallelism, since a compressed member cannot be split.
 """
 
-import codecs
-import csv
-import io
-import itertools
-import lzma
-import struct
-import zipfile
-import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup
 from spokehouse.schemas import LINEAGE_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TRIP_FIELDS
+from spokehouse.sources.trip_file import TripFile
+from spokehouse.storage.scratch import materialize
 
-_RECORDS_PER_BATCH = 10_000
-_CHUNK_BYTES = 1 << 20
-_LONGEST_FIELD = 1 << 28
-_LARGEST_BUFFERED_FILE = 128 << 20
-
-# What the ZIP reader and its decompressors raise on damaged, encrypted or unsupported content.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
+_ORIGIN = (*LINEAGE_COLUMNS, "archive_id")
 _FINDING = pa.struct({"status": pa.string(), "header": pa.list_(pa.string()), "record_count": pa.int64()})
+_SCAN_SCHEMA = (
+    f"{RAW_TRIP_SCHEMA}, archive_id bigint, "
+    "finding struct<status: string, header: array<string>, record_count: bigint>"
+)
 
 
-def inspect_archives(archives: DataFrame) -> DataFrame:
-    """Replace each archive's ``content`` by ``status``, ``header``, ``record_count`` and ``missing_columns``.
+class Unpacked(NamedTuple):
+    """The raw ``trips`` of the sound archives with their ``archive_id``, and the ``findings`` about all archives."""
 
-    The status is ``ok``, or the first defect of ``corrupt``, ``no_csv``, ``several_csv``, ``not_utf8``,
-    ``missing_columns`` and ``ragged``. A defect never fails the job.
+    trips: DataFrame
+    findings: DataFrame
+    # The scratch tables behind both, for a long-running job to release.
+    scratch: list[DataFrame]
+
+
+def scan_archives(archives: DataFrame, with_records: bool = True) -> DataFrame:
+    """Parse each archive once, giving its records as raw trips and then one row with its ``finding``.
+
+    The finding is null on records. Those of an archive that turns out defective are there up to the defect.
     """
 
-    @F.arrow_udf("status string, header array<string>, record_count bigint")
-    def inspect(contents: pa.Array) -> pa.Array:
-        return pa.array([_inspect(content.as_py()) for content in contents], _FINDING)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def stamped(fields: list[pa.Array], findings: pa.Array) -> pa.RecordBatch:
+            stamps = [pa.repeat(value, len(findings)) for value in origin]
+            return pa.record_batch([*fields, *stamps, findings], [*TRIP_FIELDS, *_ORIGIN, "finding"])
 
-    # Spark would otherwise unpack every archive once more for each filter on the findings.
-    finding = inspect.asNondeterministic()("content")
-    inspected = archives.withColumn("finding", finding).select("*", "finding.*").drop("content", "finding")
-    is_incomplete = F.col("status") == "missing_columns"
-    return inspected.withColumn("missing_columns", F.when(is_incomplete, missing_columns(F.col("header"))))
+        for batch in batches:
+            for content, *origin in zip(*batch.columns):
+                file = TripFile(content.as_py())
+                for records in file.batches():
+                    if with_records:
+                        yield stamped(records.columns, pa.nulls(len(records), _FINDING))
+                finding = pa.array([(file.status, file.header, file.record_count)], _FINDING)
+                yield stamped([pa.nulls(1, pa.string())] * len(TRIP_FIELDS), finding)
 
+    return archives.select("content", *_ORIGIN).mapInArrow(scan, _SCAN_SCHEMA)
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """The records of all sound archives as raw trips; a defective archive gives no rows at all.
 
-    Columns are bound by name in each file, values stay text as written, and empty fields are null.
+def inspect_archives(archives: DataFrame) -> DataFrame:
+    """Each archive's id and lineage with its ``status``, ``header``, ``record_count`` and ``missing_columns``.
+
+    The status is ``ok``, or the first defect of ``corrupt``, ``no_csv``, ``several_csv``, ``not_utf8``,
+    ``missing_columns`` and ``ragged``. A defect never fails the job.
     """
+    return _findings(scan_archives(archives, with_records=False))
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content, *lineage in zip(*batch.columns):
-                for fields in _sound_batches(content.as_py()):
-                    stamps = [pa.repeat(value, len(fields[0])) for value in lineage]
-                    yield pa.record_batch(fields + stamps, names=RAW_TRIP_COLUMNS)
 
-    return archives.select("content", *LINEAGE_COLUMNS).mapInArrow(unpack, RAW_TRIP_SCHEMA)
+def unpack_archives(archives: DataFrame) -> Unpacked:
+    """Read and inspect all archives in one pass. A defective archive gives no trips at all.
+
+    Columns are bound by name in each file, values stay text as written, and empty fields are null.
+    """
+    scanned = materialize(scan_archives(archives))
+    findings = _findings(scanned)
+    defective = materialize(findings.where("status != 'ok'").select("archive_id").distinct())
+    trips = lookup(scanned.where("finding is null"), defective, ["archive_id"], "left_anti")
+    return Unpacked(trips.select(*RAW_TRIP_COLUMNS, "archive_id"), findings, [scanned, defective])
 
 
 def missing_columns(header: Column) -> Column:
@@ -82,8 +83,9 @@ def missing_columns(header: Column) -> Column:
 
 
 def digest_archives(archives: DataFrame) -> DataFrame:
-    """Add each archive's ``byte_count`` and ``sha256``."""
-    return archives.withColumns({"byte_count": F.length("content").cast("long"), "sha256": F.sha2("content", 256)})
+    """Replace each archive's ``content`` by its ``byte_count`` and ``sha256``."""
+    digests = {"byte_count": F.length("content").cast("long"), "sha256": F.sha2("content", 256)}
+    return archives.withColumns(digests).drop("content")
 
 
 def mark_repeats(digests: DataFrame) -> DataFrame:
@@ -94,84 +96,7 @@ def mark_repeats(digests: DataFrame) -> DataFrame:
     return marked.withColumn("duplicate_of", F.nullif("duplicate_of", "archive_id"))
 
 
-class _Defect(Exception):
-    """An archive cannot be loaded; the argument is its status."""
-
-
-class _TripFile:
-    """The one CSV file in an archive."""
-
-    def __init__(self, content: bytes):
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
-        members = [member for member in self._archive.infolist() if _holds_trips(member.filename)]
-        if len(members) != 1:
-            raise _Defect("several_csv" if members else "no_csv")
-        self.member = members[0]
-        self.header: list[str] = []
-
-    def record_batches(self) -> Iterator[list[list[str]]]:
-        """Read the header, then yield the records. Whatever is wrong is raised when it is reached."""
-        csv.field_size_limit(_LONGEST_FIELD)
-        with io.TextIOWrapper(self._archive.open(self.member), "utf-8-sig", newline="") as text:
-            records = filter(None, csv.reader(text, strict=True))
-            self.header = next(records, [])
-            if not set(self.header).issuperset(TRIP_FIELDS):
-                raise _Defect("missing_columns")
-            while batch := list(itertools.islice(records, _RECORDS_PER_BATCH)):
-                if set(map(len, batch)) != {len(self.header)}:
-                    raise _Defect("ragged")
-                yield batch
-
-    def column_batches(self) -> Iterator[list[pa.Array]]:
-        for batch in self.record_batches():
-            values = pa.array(batch, pa.list_(pa.string())).values
-            values = pc.if_else(pc.equal(values, ""), None, values)
-            yield [values[self.header.index(name) :: len(self.header)] for name in TRIP_FIELDS]
-
-    def is_utf8(self) -> bool:
-        """Unpack the whole file, which raises if it is damaged, and say whether it decodes."""
-        with self._archive.open(self.member) as stream:
-            chunks = iter(lambda: stream.read(_CHUNK_BYTES), b"")
-            try:
-                sum(map(len, codecs.iterdecode(chunks, "utf-8")))
-            except UnicodeDecodeError:
-                sum(map(len, chunks))
-                return False
-        return True
-
-
-def _holds_trips(path: str) -> bool:
-    """Whether a ZIP entry is a CSV file rather than the metadata that macOS stores beside one."""
-    is_metadata = path.startswith("__MACOSX/") or path.rpartition("/")[2].startswith("._")
-    return path[-4:].lower() == ".csv" and not is_metadata
-
-
-def _inspect(content: bytes) -> dict:
-    try:
-        file = _TripFile(content)
-        try:
-            return {"status": "ok", "record_count": sum(map(len, file.record_batches())), "header": file.header}
-        except (_Defect, csv.Error, UnicodeDecodeError) as flaw:
-            # Damage or a wrong encoding anywhere in the file is the likelier cause of a flaw in its text.
-            if not file.is_utf8():
-                return {"status": "not_utf8"}
-            return {"status": str(flaw) if isinstance(flaw, _Defect) else "ragged", "header": file.header}
-    except _Defect as defect:
-        return {"status": str(defect)}
-    except _DAMAGE:
-        return {"status": "corrupt"}
-
-
-def _sound_batches(content: bytes) -> Iterator[list[pa.Array]]:
-    """An archive's columns, withheld until its last record is known to be sound.
-
-    A small file waits in memory for that. A large one is read twice instead.
-    """
-    try:
-        file = _TripFile(content)
-        if file.member.file_size <= _LARGEST_BUFFERED_FILE:
-            return iter(list(file.column_batches()))
-        sum(map(len, file.record_batches()))
-    except (_Defect, csv.Error, *_DAMAGE):
-        return iter(())
-    return file.column_batches()
+def _findings(scanned: DataFrame) -> DataFrame:
+    findings = scanned.where("finding.status is not null").select(*_ORIGIN, "finding.*")
+    is_incomplete = F.col("status") == "missing_columns"
+    return findings.withColumn("missing_columns", F.when(is_incomplete, missing_columns(F.col("header"))))

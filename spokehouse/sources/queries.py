@@ -18,19 +18,20 @@ log = logging.getLogger(__name__)
 AUDITED_MONTHS = " 202503,202501,202503,202412 "
 
 _LOGGED_REJECTS = 100
+_ARCHIVE_FINDINGS = ("archive_id", "source_month", "source_file", "status", "missing_columns", "record_count")
 
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each downloaded archive whether it can be loaded and, if not, what to tell its publisher."""
-    inspected = inspect_archives(read_documents(spark, data_dir, "trip_archives"))
-    return inspected.select("archive_id", "source_month", "source_file", "status", "missing_columns", "record_count")
+    return inspect_archives(read_documents(spark, data_dir, "trip_archives")).select(*_ARCHIVE_FINDINGS)
 
 
 def read_trip_archives(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Unpack all sound archives into raw trips. The others are logged and stored in ``rejected_archives``."""
     warehouse = warehouse or Warehouse.default(spark, data_dir)
-    _report_rejects(warehouse, "rejected_archives", validate_archives(spark, data_dir))
-    return unpack_archives(read_documents(spark, data_dir, "trip_archives"))
+    unpacked = unpack_archives(read_documents(spark, data_dir, "trip_archives"))
+    _report_rejects(warehouse, "rejected_archives", unpacked.findings.select(*_ARCHIVE_FINDINGS))
+    return unpacked.trips.drop("archive_id")
 
 
 def validate_station_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from spokehouse.stations.names import (
 )
 from spokehouse.stations.places import match_by_place, nearest_to_dockless, station_places
 from spokehouse.stations.succession import find_successors
+from spokehouse.stations.turnover import dock_turnover
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.warehouse import Warehouse
 
@@ -80,6 +81,12 @@ def trip_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_stations_as_of(trips, matches, station_history(spark, data_dir))
 
 
+def station_dock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relate each station's monthly traffic to the docks it had at the time, to find overworked and idle ones."""
+    trips, matches = inputs.trips(spark, data_dir), inputs.station_matches(spark, data_dir)
+    return dock_turnover(trips, matches, station_history(spark, data_dir), read_table(spark, data_dir, "station_feeds"))
+
+
 def _opinions(spark: SparkSession, data_dir: str) -> DataFrame:
     by_name, by_place = inputs.station_matches(spark, data_dir), station_geo_crosswalk(spark, data_dir)
     return gather_opinions(by_name, by_place, read_table(spark, data_dir, "station_reviews"))

@@ -1,6 +1,6 @@
 """Merging changes into a stored table of summaries."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 
 from spokehouse.storage.warehouse import Update
 
-_MOST_HASH_PARTITIONS = 1_024
+_FULL_PARTITION_BYTES = 256 << 20
 
 
-def hash_partition(update: Update, table: str, *keys: str) -> Column:
-    """A partitioning for a table whose keys have no useful order, with values such as ``3-of-8``.
+def upsert_by_hash(
+    update: Update, table: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], key: str
+) -> None:
+    """An ``upsert`` into a table whose key has no useful order, with partitions named like ``3-of-8``.
 
-    A new table gets one partition per core, so the larger the cluster, the smaller the part of the
-    table that a few changes rewrite. An existing table keeps the number that it has.
+    A new table gets one partition per core. Once they have grown full, the table is spread over twice
+    as many, so what a few changes rewrite stays the same however large it gets.
     """
     existing = update.partitions(table) if table in update else []
-    cores = update.spark.sparkContext.defaultParallelism
-    count = int(existing[0].rpartition("-")[2]) if existing else min(cores, _MOST_HASH_PARTITIONS)
-    return F.concat(F.pmod(F.xxhash64(*keys), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
+    count = int(existing[0].rpartition("-")[2]) if existing else update.spark.sparkContext.defaultParallelism
+    is_full = len(existing) == count and all(update.byte_count(table, [one]) > _FULL_PARTITION_BYTES for one in existing)
+    count *= 2 if is_full else 1
+    partition = F.concat(F.pmod(F.xxhash64(key), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
+    upsert(update, table, changes, combine, partition, also_rewritten=existing if is_full else ())
 
 
 def partition_values(rows: DataFrame, partition_by: str | Column) -> list:
@@ -38,9 +42,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def upsert(
-    update: Update, table: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], partition_by: Column
+    update: Update,
+    table: str,
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    partition_by: Column,
+    also_rewritten: Iterable = (),
 ) -> None:
-    """Merge ``changes`` into a table, rewriting only the partitions that they fall into.
+    """Merge ``changes`` into a table, rewriting only the partitions that they fall into and ``also_rewritten``.
 
     ``combine`` gets the changes together with the same columns of the stored rows, and reduces them
     to the new rows of the table. ``partition_by`` must depend only on the keys.
@@ -55,6 +64,6 @@ def upsert(
         write(changes, replacing=[])
         return
     with cached(changes):
-        touched = partition_values(changes, partition_by)
+        touched = [*partition_values(changes, partition_by), *also_rewritten]
         stored = update.read(table, touched).select(*changes.columns)
         write(stored.unionByName(changes), replacing=touched)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.operators.joins import lookup
+from spokehouse.operators.ranking import first_per_group
 from spokehouse.schemas import LINEAGE_COLUMNS
-from spokehouse.sources.archives import digest_archives, inspect_archives, unpack_archives
+from spokehouse.sources.archives import digest_archives, unpack_archives
+from spokehouse.storage.scratch import materialize, release
 from spokehouse.storage.warehouse import Update, Warehouse
 from spokehouse.streaming.sink import start_stream
 
@@ -24,11 +26,15 @@ def follow_archives(archives: DataFrame, warehouse: Warehouse, every: str | None
     """
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
-        unseen = digest_archives(batch).dropDuplicates(_IDENTITY)
+        # Only digests are compared and shuffled. The archives themselves stay where they are read.
+        unseen = first_per_group(digest_archives(batch), _IDENTITY, [F.asc("archive_id")])
         if RECEIVED_ARCHIVES in update:
             unseen = lookup(unseen, update.read(RECEIVED_ARCHIVES), _IDENTITY, "left_anti")
-        update.append(RECEIVED_ARCHIVES, inspect_archives(unseen).drop("header"))
-        update.append(LANDED_TRIPS, unpack_archives(unseen), "source_month")
+        unseen = materialize(unseen)
+        unpacked = unpack_archives(batch.join(unseen, "archive_id", "left_semi"))
+        update.append(RECEIVED_ARCHIVES, unseen.join(unpacked.findings.drop(*LINEAGE_COLUMNS, "header"), "archive_id"))
+        update.append(LANDED_TRIPS, unpacked.trips.drop("archive_id"), "source_month")
+        release(unseen, *unpacked.scratch)
 
     return start_stream("archives", archives, warehouse, apply_batch, every)
 

@@ -1,6 +1,6 @@
 """Each query streams a table of a data folder until it has caught up, and returns the table it keeps.
 
-With a lasting ``warehouse``, calling it again takes in just the files that have been added since.
+With a ``warehouse``, or a lasting default one, calling it again takes in just the files that have been added since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,35 +17,35 @@ from spokehouse.streaming.trips import LIVE_TRIPS, follow_trips
 
 def stream_archive_landing(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Unpack each new archive once into ``landed_trips``, and count the archives by month and status."""
-    warehouse = warehouse or Warehouse(spark)
+    warehouse = warehouse or Warehouse.lasting_or_new(spark, data_dir)
     follow_archives(stream_table(spark, data_dir, "trip_archives"), warehouse).awaitTermination()
     return summarize_landing(warehouse)
 
 
 def stream_trip_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append each trip to ``live_trips`` the first time it arrives, however late that is."""
-    return _catch_up_on_trips(warehouse or Warehouse(spark), data_dir).read(LIVE_TRIPS)
+    return _catch_up_on_trips(spark, data_dir, warehouse).read(LIVE_TRIPS)
 
 
 def stream_station_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Add arriving trips to the demand of their start station and segment."""
-    warehouse = _catch_up_on_trips(warehouse or Warehouse(spark), data_dir, STATION_DEMAND)
+    warehouse = _catch_up_on_trips(spark, data_dir, warehouse, STATION_DEMAND)
     return warehouse.read(STATION_DEMAND).drop("total_valid_seconds")
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Add arriving trips to the hour in which they started; those filed late are counted and stored apart."""
-    return _catch_up_on_trips(warehouse or Warehouse(spark), data_dir, HOURLY_DEMAND).read(HOURLY_DEMAND)
+    return _catch_up_on_trips(spark, data_dir, warehouse, HOURLY_DEMAND).read(HOURLY_DEMAND)
 
 
 def stream_station_busy_spells(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Chain each station's departures into spells without a pause of over 15 minutes, in which it may run empty."""
-    return _catch_up_on_trips(warehouse or Warehouse(spark), data_dir, BUSY_SPELLS).read(BUSY_SPELLS)
+    return _catch_up_on_trips(spark, data_dir, warehouse, BUSY_SPELLS).read(BUSY_SPELLS)
 
 
 def stream_station_matching(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Revise each station's name and match whenever arriving trips bring new evidence."""
-    warehouse = warehouse or Warehouse(spark)
+    warehouse = warehouse or Warehouse.lasting_or_new(spark, data_dir)
     raw_trips, snapshot = stream_table(spark, data_dir, "raw_trips"), inputs.staged_stations(spark, data_dir)
     follow_station_matches(raw_trips, snapshot, warehouse).awaitTermination()
     return warehouse.read(MATCHES).select(*MATCH_COLUMNS)
@@ -53,11 +53,12 @@ def stream_station_matching(spark: SparkSession, data_dir: str, warehouse: Wareh
 
 def stream_station_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Follow the station documents to each station's newest attributes and whether it is still listed."""
-    warehouse = warehouse or Warehouse(spark)
+    warehouse = warehouse or Warehouse.lasting_or_new(spark, data_dir)
     follow_station_catalog(stream_table(spark, data_dir, "station_feeds"), warehouse).awaitTermination()
     return read_station_catalog(warehouse)
 
 
-def _catch_up_on_trips(warehouse: Warehouse, data_dir: str, *summaries: str) -> Warehouse:
-    follow_trips(stream_table(warehouse.spark, data_dir, "raw_trips"), warehouse, summaries).awaitTermination()
+def _catch_up_on_trips(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, *summaries: str) -> Warehouse:
+    warehouse = warehouse or Warehouse.lasting_or_new(spark, data_dir)
+    follow_trips(stream_table(spark, data_dir, "raw_trips"), warehouse, summaries).awaitTermination()
     return warehouse

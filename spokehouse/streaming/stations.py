@@ -11,7 +11,7 @@ from spokehouse.operators.joins import lookup
 from spokehouse.operators.ranking import first_per_group
 from spokehouse.sources.feeds import inspect_feeds, newest_feeds
 from spokehouse.stations.history import SYSTEM_STATION, TRACKED_ATTRIBUTES, station_listings
-from spokehouse.storage.upserts import cached, hash_partition, upsert
+from spokehouse.storage.upserts import cached, upsert_by_hash
 from spokehouse.storage.warehouse import Update, Warehouse
 from spokehouse.streaming.sink import start_stream
 
@@ -28,8 +28,7 @@ def follow_station_matches(
 
     def apply_batch(update: Update, batch: DataFrame) -> None:
         evidence = match_evidence(observe_names(stage_trips(batch)), staged_stations)
-        by_station = hash_partition(update, MATCHES, "historical_station_id")
-        upsert(update, MATCHES, evidence, decide_matches, by_station)
+        upsert_by_hash(update, MATCHES, evidence, decide_matches, "historical_station_id")
 
     return start_stream("station_matches", raw_trips, warehouse, apply_batch, every)
 
@@ -47,8 +46,7 @@ def follow_station_catalog(feeds: DataFrame, warehouse: Warehouse, every: str |
                 defective = lookup(defective, update.read(DEFECTIVE_FEEDS), ["feed_id"], "left_anti")
             update.append(DEFECTIVE_FEEDS, defective)
 
-            by_system = hash_partition(update, CATALOG, "system_id")
-            upsert(update, CATALOG, station_listings(inspected), newest_listings, by_system)
+            upsert_by_hash(update, CATALOG, station_listings(inspected), newest_listings, "system_id")
 
             documents = inspected.where("status = 'ok'").select("system_id", "fetched_at", "feed_id")
             if NEWEST_FEEDS in update:

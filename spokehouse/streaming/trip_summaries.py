@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import hour_start, month_key
+from spokehouse.functions.clock import date_key, hour_start
 from spokehouse.models.facts import is_station
 from spokehouse.models.marts import demand_from_totals, station_totals
-from spokehouse.operators.periods import merge_spells
+from spokehouse.operators.joins import lookup
+from spokehouse.operators.periods import merge_spells, spells_near
 from spokehouse.sources.months import MONTH_PATTERN
-from spokehouse.storage.upserts import hash_partition, upsert
+from spokehouse.storage.scratch import materialize, release
+from spokehouse.storage.upserts import partition_values, upsert, upsert_by_hash
 from spokehouse.storage.warehouse import Update
 
 STATION_DEMAND = "live_station_demand"
@@ -24,8 +26,7 @@ SPELL_GAP = timedelta(minutes=15)
 
 def fold_station_demand(update: Update, trips: DataFrame) -> None:
     """Add the trips to the station demand mart."""
-    by_station = hash_partition(update, STATION_DEMAND, "station_key")
-    upsert(update, STATION_DEMAND, station_totals(trips), demand_from_totals, by_station)
+    upsert_by_hash(update, STATION_DEMAND, station_totals(trips), demand_from_totals, "station_key")
 
 
 def fold_hourly_demand(update: Update, trips: DataFrame) -> None:
@@ -59,21 +60,37 @@ def is_filed_late() -> Column:
 def fold_busy_spells(update: Update, trips: DataFrame) -> None:
     """Merge the departures into each station's spells. A late one may join two spells into one.
 
-    Spells are partitioned by the month in which they end. Those that ended well before the earliest
-    new departure cannot change, so their months are left alone.
+    Spells are partitioned by the week in which they end. Only those that a new departure touches are
+    merged again, and only their weeks are rewritten, so a late row does not reopen the weeks after it.
     """
-    spells = trips.where(is_station("start_station_key")).selectExpr(
+
+    def merged(spells: DataFrame) -> DataFrame:
+        return merge_spells(spells, ["station_key"], SPELL_GAP, "trip_count")
+
+    def write(spells: DataFrame, replacing: list[int]) -> None:
+        arranged = spells.withColumn("_week", last_week).hint("rebalance", "_week").drop("_week")
+        update.append(BUSY_SPELLS, arranged, last_week, replacing)
+
+    last_week = _week_key(F.col("spell_end"))
+    departures = trips.where(is_station("start_station_key")).selectExpr(
         "start_station_key as station_key", "started_at as spell_start", "started_at as spell_end", "1L as trip_count"
     )
-    open_months = []
-    if BUSY_SPELLS in update:
-        (first_month,) = spells.agg(month_key(F.min("spell_start") - F.lit(SPELL_GAP))).first()
-        if first_month is None:
-            return
-        open_months = [month for month in update.partitions(BUSY_SPELLS) if int(month) >= first_month]
-        spells = spells.unionByName(update.read(BUSY_SPELLS, open_months))
-    merged = merge_spells(spells, ["station_key"], SPELL_GAP, "trip_count")
-    update.append(BUSY_SPELLS, merged, month_key(F.col("spell_end")), replacing=open_months)
+    if BUSY_SPELLS not in update:
+        return write(merged(departures), replacing=[])
+    (first_week,) = departures.agg(_week_key(F.min("spell_start") - F.lit(SPELL_GAP))).first()
+    if first_week is not None:
+        new = materialize(merged(departures))
+        in_reach = update.read(BUSY_SPELLS, [week for week in update.partitions(BUSY_SPELLS) if int(week) >= first_week])
+        touched = materialize(spells_near(in_reach, new, ["station_key"], SPELL_GAP))
+        weeks = partition_values(touched, last_week)
+        untouched = lookup(update.read(BUSY_SPELLS, weeks), touched, ["station_key", "spell_start"], "left_anti")
+        write(untouched.unionByName(merged(new.unionByName(touched))), replacing=weeks)
+        release(new, touched)
+
+
+def _week_key(time: Column) -> Column:
+    """The Monday of the week as the integer YYYYMMDD."""
+    return date_key(F.trunc(time.cast("date"), "week"))
 
 
 SUMMARIES = {STATION_DEMAND: fold_station_demand, HOURLY_DEMAND: fold_hourly_demand, BUSY_SPELLS: fold_busy_spells}

@@ -4,12 +4,12 @@ import io
 import itertools
 import json
 import math
+import re
 import zipfile
+import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.csv
 
 from spokehouse.schemas import LINEAGE_COLUMNS, TRIP_FIELDS
 
@@ -73,19 +73,50 @@ def pair_ordering_rate(positives: list[float], negatives: list[float]) -> float:
     return float((np.sign(np.subtract.outer(positives, negatives)).mean() + 1) / 2)
 
 
+def csv_records(text: str) -> tuple[list[list[str]], bool]:
+    """The records of CSV text, read character by character, and whether a quote was left open."""
+    records, fields, state, at = [], [], "start", 0
+    while at < len(text):
+        letter = "\r\n" if state != "quoted" and text.startswith("\r\n", at) else text[at]
+        at += len(letter)
+        if state != "quoted" and letter in ("\n", "\r\n"):
+            records, fields, state = [*records, fields], [], "start"
+            continue
+        fields = fields or [""]
+        if letter == '"' and state != "plain":
+            fields[-1] += '"' * (state == "closed")
+            state = "closed" if state == "quoted" else "quoted"
+        elif letter == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        else:
+            fields[-1] += letter
+            state = "quoted" if state == "quoted" else "plain"
+    return [record for record in (*records, fields) if record], state == "quoted"
+
+
+def read_archive(archive: dict) -> tuple[str, list[dict]]:
+    """An archive's status and, if it is sound, its raw trips."""
+    try:
+        content = zipfile.ZipFile(io.BytesIO(archive["content"]))
+        names = [name for name in content.namelist() if re.fullmatch(r"(?!__MACOSX/)(.*/)?(?!\._)[^/]*(?i:\.csv)", name)]
+        if len(names) != 1:
+            return "several_csv" if names else "no_csv", []
+        records, is_open = csv_records(content.read(names[0]).decode("utf-8-sig"))
+    except UnicodeDecodeError:
+        return "not_utf8", []
+    except (zipfile.BadZipFile, zlib.error, EOFError):
+        return "corrupt", []
+    header, *records = records or [[]]
+    if set(TRIP_FIELDS) - set(header):
+        return "missing_columns", []
+    if is_open or any(len(record) != len(header) for record in records):
+        return "ragged", []
+    lineage = {column: archive[column] for column in LINEAGE_COLUMNS}
+    return "ok", [{name: record[header.index(name)] or None for name in TRIP_FIELDS} | lineage for record in records]
+
+
 def archive_records(archive: dict) -> list[dict]:
-    """The raw trips of a sound archive, read with Arrow's CSV parser instead of Python's."""
-    files = zipfile.ZipFile(io.BytesIO(archive["content"]))
-    (name,) = (name for name in files.namelist() if name.lower().endswith(".csv") and "._" not in name)
-    as_text = pyarrow.csv.ConvertOptions(
-        column_types=dict.fromkeys(TRIP_FIELDS, pa.string()),
-        include_columns=TRIP_FIELDS,
-        strings_can_be_null=True,
-        null_values=[""],
-    )
-    text = io.BytesIO(files.read(name) + b"\n")
-    table = pyarrow.csv.read_csv(text, None, pyarrow.csv.ParseOptions(newlines_in_values=True), as_text)
-    return [record | {column: archive[column] for column in LINEAGE_COLUMNS} for record in table.to_pylist()]
+    return read_archive(archive)[1]
 
 
 def feed_stations(feed: dict) -> list[dict]:

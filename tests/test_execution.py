@@ -1,10 +1,13 @@
 """The shapes of plan that large data depends on."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse.cli import named_queries
+from spokehouse.incremental.ride_merge import merge_rides, store_rides
 from spokehouse.models import inputs
 from spokehouse.models.calendar import build_calendar
 from spokehouse.models.marts import build_bike_mix
@@ -13,6 +16,7 @@ from spokehouse.quality.checks import Reconciliation
 from spokehouse.quality.gate import list_violations
 from spokehouse.quality.suite import CHECKS
 from spokehouse.sources.months import of_months
+from tests.builders import add_files, frame, trip
 
 # The JVM does not compile methods with more bytes than this, and runs them several times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -86,3 +90,37 @@ def test_top_stations_are_limited_before_the_shuffle_and_nothing_must_be_broadca
     steps = operators(explain(named_queries()["report_station_demand"](spark, small_dir)))
     assert steps.count("WindowGroupLimit") == 2
     assert not any("Broadcast" in step or "Cartesian" in step for step in steps)
+
+
+def shuffled_columns(plan: str) -> list[str]:
+    return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+
+
+def test_build_and_checks_shuffle_whole_trips_once(spark, small_dir, warehouse, written_frames, explain):
+    named_queries()["quality_gate"](spark, small_dir, warehouse)
+    shuffles = [columns for rows in written_frames for columns in shuffled_columns(explain(rows))]
+    assert sum("end_longitude" in columns for columns in shuffles) == 1
+
+
+def test_small_delivery_does_not_shuffle_the_stored_rides(spark, typical_dir, warehouse, written_frames, configure, explain):
+    store_rides(warehouse, inputs.raw_tables(spark, typical_dir)[0])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.maxMetadataStringLength": "1000"})
+    merge_rides(warehouse, frame(spark, [trip(delivery_id=1, issued_at=datetime(2025, 6, 1))], "trip_reissues"))
+    lines = [line for rows in written_frames for line in explain(rows, "simple").splitlines()]
+    steps = [line for line in lines if re.search("Exchange|Join|FileScan", line)]
+    readers = [above for above, step in zip(steps, steps[1:]) if "/rides/" in step]
+    assert len(readers) == 2 and all("BroadcastHashJoin" in reader for reader in readers)
+
+
+@pytest.mark.parametrize("name", ["quarantine_trips", "incremental_fact_refresh", "trip_station_as_of"])
+def test_known_hot_keys_are_spread_without_help(spark, tmp_path, configure, as_on_a_cluster, written_frames, name):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    times = [str(datetime(2025, 1, 1) + timedelta(minutes=minute)) for minute in range(3_000)]
+    trips = [trip(f"d{time}", started_at=time, start_station_id=None) for time in times]
+    trips += [trip(time, started_at=time, start_station_id=time[-5:], source_file=time[-5:]) for time in times]
+    trips += [trip()] * 3_000
+    reissues = [trip(source_file="00:00", delivery_id=1, issued_at=datetime(2025, 6, 1))]
+    data_dir = add_files(tmp_path, raw_trips=trips, raw_stations=[], station_feeds=[], trip_reissues=reissues)
+    named_queries()[name](spark, data_dir)
+    task_rows = [count for rows in list(written_frames) for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_rows) > len(trips) / 2 and max(task_rows) < len(trips) / 5

@@ -7,9 +7,12 @@ import pytest
 from spokehouse.incremental.demand_refresh import MART, refresh_demand, store_refreshable_demand
 from spokehouse.incremental.fact_refresh import FACT, refresh_fact
 from spokehouse.incremental.ride_merge import CONFLICTS, RIDES, merge_rides, store_rides
+from spokehouse.incremental.warehouse_refresh import refresh_warehouse
 from spokehouse.models.marts import build_station_demand
-from tests.builders import fact, frame, trip
-from tests.support import assert_same_rows, tuples
+from spokehouse.models.star_schema import MODEL_TABLES, rebuild_from_stored
+from spokehouse.plans.load import store_raw_tables
+from tests.builders import add_files, fact, frame, station, trip
+from tests.support import assert_as_specified, assert_same_rows, tuples
 
 FEBRUARY = {"source_month": "202502", "source_file": "202502.zip"}
 UNTOUCHED = [trip("r3", source_file="sibling.zip"), trip("r4", **FEBRUARY)]
@@ -42,6 +45,35 @@ def test_fact_refresh_swaps_files_and_leaves_other_months_alone(spark, warehouse
     assert refresh_fact(warehouse, newer) == ["202501"]
 
 
+def test_warehouse_refresh_changes_all_tables_together(spark, warehouse, delivery, interrupted, tmp_path):
+    snapshot = [station("g1", "Alpha St")]
+    store_raw_tables(warehouse, frame(spark, LOADED, "raw_trips"), frame(spark, snapshot, "raw_stations"))
+    rebuild_from_stored(warehouse)
+    built = warehouse.current()
+    interim = delivery(2, 1, [trip("gone", start_station_id="Gone", started_at="2024-12-30", source_month="202412")])
+
+    interrupted(lambda: refresh_warehouse(warehouse, interim))
+    assert warehouse.current().number == built.number
+    months = [refresh_warehouse(warehouse, reissues) for reissues in (interim, delivery(1, 2, CORRECTED), interim)]
+    assert months == [["202412", "202501"], ["202412", "202501"], []]
+
+    refreshed = warehouse.current()
+    assert refreshed.number == built.number + 2
+    for table in ("raw_trips", FACT):
+        assert refreshed.read(table, ["202502"]).inputFiles() == built.read(table, ["202502"]).inputFiles()
+    corrected_dir = add_files(tmp_path, raw_trips=CORRECTED + UNTOUCHED, raw_stations=snapshot)
+    for table in MODEL_TABLES:
+        assert refreshed.is_current(table)
+        assert_as_specified(refreshed.read(table), table, corrected_dir)
+
+
+def test_warehouse_refresh_rebuilds_models_that_are_out_of_step(spark, warehouse, delivery):
+    store_raw_tables(warehouse, frame(spark, LOADED, "raw_trips"), frame(spark, [], "raw_stations"))
+    warehouse.store(FACT, fact(spark, [trip("stale", source_file="stale.zip")]), "source_month")
+    refresh_warehouse(warehouse, delivery(1, 2, CORRECTED))
+    assert_same_rows(warehouse.read(FACT), fact(spark, CORRECTED + UNTOUCHED))
+
+
 def test_demand_refresh_applies_each_delivery_once(spark, warehouse, delivery, interrupted):
     store_refreshable_demand(warehouse, fact(spark, LOADED))
     refresh_demand(warehouse, delivery(2, 1, [trip("interim", start_station_id="Interim")]))

@@ -10,8 +10,11 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from spokehouse.functions.parsing import parse_double, parse_time
+from spokehouse.schemas import TRIP_FIELDS
+from spokehouse.sources import trip_file
 from spokehouse.sources.feeds import inspect_feeds
-from tests.builders import frame
+from tests import brute_force
+from tests.builders import archive, csv_text, frame, trip, zipped
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
@@ -80,6 +83,20 @@ def test_numbers(spark):
     assert {None, math.inf, -math.inf} < set(parsed.values())
 
 
+def test_trip_files(monkeypatch):
+    chance, statuses = random.Random(2), Counter()
+    trips = [trip(start_station_name=name, member_casual=name) for name in ("a", 'b,"c"', "d\n\ne\r\n", None)]
+    originals = [csv_text(trips), csv_text(trips, (*TRIP_FIELDS, "extra")).replace("\r", "").rstrip()]
+    for (text,) in mutations(originals, [*'""",\n\r \x00\x01\ufeff', '""', "\r\n", '\n"', ',"'], count=3_000):
+        monkeypatch.setattr(trip_file, "_CHUNK_SIZE", chance.choice([1, 150, 10_000]))
+        download = archive(1, zipped({"t.csv": text}))
+        file = trip_file.TripFile(download["content"])
+        found = [trip(**record) for batch in file.batches() for record in batch.to_pylist()]
+        assert (file.status, found if file.status == "ok" else []) == brute_force.read_archive(download), repr(text)
+        statuses[file.status] += 1
+    assert min(statuses[status] for status in ("ok", "ragged", "missing_columns")) > 100
+
+
 def test_station_documents(spark):
     chance = random.Random(1)
 

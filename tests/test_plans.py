@@ -3,17 +3,20 @@
 import csv
 import json
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from spokehouse import cli
 from spokehouse.models import inputs
-from spokehouse.models.star_schema import MODEL_TABLES
+from spokehouse.models.queries import report_station_demand
+from spokehouse.models.star_schema import MODEL_TABLES, StoredModels, register_models
 from spokehouse.plans import drills, queries
 from spokehouse.plans.load import LoadError, load_raw_tables
+from spokehouse.storage.warehouse import Warehouse
 from tests import brute_force
-from tests.builders import add_files, archive, feed, frame, rows_of, station, trip, zipped
+from tests.builders import add_files, archive, csv_text, feed, frame, rows_of, station, trip, zipped
 from tests.support import specified_rows, tuples
 
 STATIONS = [{"station_id": "g1", "name": "Alpha St"}, {"station_id": "g2", "name": "Beta Ave"}]
@@ -90,6 +93,79 @@ def test_reloads_replace_everything_or_nothing(spark, deliveries_dir):
     ]
 
 
+def test_stopped_load_has_written_one_table_and_published_none(spark, deliveries_dir, warehouse):
+    with pytest.raises(InterruptedError):
+        queries.raw_load(spark, deliveries_dir, warehouse=drills._StoppedAfterOneWrite(spark, warehouse.root))
+    assert len(warehouse.unused_folders()) == 1 and not warehouse.current().tables
+
+
+def test_stale_models_block_the_export_until_they_are_rebuilt(spark, deliveries_dir):
+    assert tuples(drills.stored_warehouse_export(spark, deliveries_dir)) == [
+        (1, 0, True, 111, 111, 3, 111),
+        (2, 1, False, 10, 111, 3, 111),
+        (3, 0, True, 10, 10, 3, 10),
+    ]
+
+
+def test_queries_on_a_warehouse_follow_a_refresh_and_a_reload(spark, deliveries_dir, tmp_path, warehouse):
+    def ranking() -> list[tuple]:
+        return tuples(report_station_demand(spark, warehouse.root), "demand_rank", "station_name", "trip_count")
+
+    def command(words: str) -> int:
+        return cli.main(f"{words} --warehouse {warehouse.root}".split())
+
+    queries.warehouse_run(spark, deliveries_dir, "202501", warehouse=warehouse)
+    new_file = {"source_month": "202505", "source_file": "new.zip", "delivery_id": 1, "issued_at": datetime(2025, 6, 1)}
+    reissues = [trip(f"new{number}", start_station_id="N", start_station_name="New Quay", **new_file) for number in (1, 2)]
+    assert command(f"refresh --data {add_files(tmp_path, trip_reissues=reissues)}") == 0
+    assert ranking() == [(1, "New Quay", 2), (2, "Alpha St", 1)]
+    assert all("/fct_trips/" in file for file in inputs.trips(spark, warehouse.root).inputFiles())
+    assert command(f"export --reports {tmp_path / 'reports'}") == 0
+    assert "New Quay" in (tmp_path / "reports" / "01_station_demand.csv").read_text()
+
+    queries.raw_load(spark, deliveries_dir, "202502", warehouse)
+    assert ranking() == [(1, "Alpha St", 10)]
+    command(f"offenders --checks reconciliation grain valid_duration --output {tmp_path / 'offenders'}")
+    assert set(tuples(spark.read.parquet(str(tmp_path / "offenders")), "check_name")) == {("reconciliation",)}
+
+
+def test_backfill_takes_one_sound_download_of_each_file_and_accounts_for_every_row(spark, tmp_path, warehouse):
+    january = [trip("r1"), trip("r1"), trip(None), trip("r2"), trip("r3", member_casual="Member")]
+    january += [trip("r4", rideable_type=None), trip("r5", rideable_type="scooter")]
+    cut_off = zipped({"t.csv": csv_text([trip("half")]) + "x\n"})
+    archives = [archive(1, [trip("old")]), archive(2, january), archive(3, cut_off)]
+    archives += [archive(4, january) | {"source_file": "copy.zip"}, archive(5, [trip("r5"), trip("r6")], "202502")]
+    archives += [archive(6, b"", "202503"), archive(7, cut_off, "202503"), archive(8, [], "202503") | {"system_id": "s2"}]
+    data_dir = add_files(tmp_path, trip_archives=archives)
+    for _ in range(2):
+        assert tuples(queries.trip_history_backfill(spark, data_dir, warehouse)) == [
+            ("202501", 1, 0, 7, 2, 1, 2, 2),
+            ("202502", 1, 0, 2, 0, 1, 0, 1),
+            ("202503", 1, 1, 0, 0, 0, 0, 0),
+        ]
+    assert tuples(warehouse.read("fct_trips"), "ride_id") == [("r1",), ("r2",), ("r6",)]
+    reasons = [("r3", "unaccepted"), ("r4", "unaccepted"), ("r5", "conflicting"), ("r5", "conflicting")]
+    assert tuples(warehouse.read("set_aside_trips"), "ride_id", "reason") == reasons
+    assert tuples(warehouse.read("loaded_files"), "archive_id", "loaded_archive_id") == [(2, 2), (4, 2), (5, 5), (8, 8)]
+    assert tuples(warehouse.read("lost_files"), "archive_id", "status") == [(6, "corrupt"), (7, "ragged")]
+
+
+def test_catalog_describes_every_column_and_a_later_session_sees_it(spark, tmp_path, warehouse):
+    data_dir = add_files(tmp_path, raw_trips=[trip(), trip(None)], raw_stations=[station("g1", "Alpha St")])
+    rows = {row[:2]: row for row in queries.model_catalog(spark, data_dir, warehouse).collect()}
+    assert len(rows) == 87 == len({(row.model, row.column_description) for row in rows.values() if row.column_description})
+    assert len({row.model_description for row in rows.values() if row.model_description}) == 8
+    assert [(*rows[key][2:4], *rows[key][6:]) for key in (("stg_trips", "ride_id"), ("fct_trips", "start_date_key"))] == [
+        (1, "string", "", 1),
+        (6, "int", "not_null,relationships", 0),
+    ]
+    later = spark.newSession()
+    register_models(StoredModels(Warehouse(later, warehouse.root)))
+    for model in ("stg_trips", "mart_bike_mix"):
+        for column, _, comment in later.sql(f"describe {model}").collect():
+            assert comment == rows[model, column].column_description
+
+
 def test_failed_checks_keep_new_tables_and_old_reports(spark, deliveries_dir):
     assert tuples(drills.warehouse_rerun(spark, deliveries_dir)) == [
         (1, "exported", 0, 11, 11),

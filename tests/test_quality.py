@@ -4,12 +4,14 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from spokehouse.models.staging import stage_trips
 from spokehouse.quality import queries
 from spokehouse.quality.checks import Grain, ValidDuration
 from spokehouse.quality.gate import broken_rows, list_repeated_grains, run_checks
+from spokehouse.quality.reconciliation import reconcile_trips
 from spokehouse.quality.suite import CHECKS
 from spokehouse.schemas import TRIP_FIELDS
-from tests.builders import add_files, archive, csv_text, feed, frame, trip, zipped
+from tests.builders import add_files, archive, csv_text, fact, feed, frame, trip, zipped
 from tests.support import tuples
 
 
@@ -46,6 +48,21 @@ def test_every_kind_of_check_can_fail(ten_trips):
     ]
     assert tuples(verdict.results, "export_allowed") == [(False,)] * 41
 
+    failed = set(tuples(verdict.results.where("not passed"), "model", "check_name", "column_name"))
+    offenders = {
+        (check.name, check.model): broken_rows(ten_trips | damaged, check).count()
+        for check in CHECKS
+        if (check.model, check.name, check.column) in failed
+    }
+    assert [offenders[key] for key in sorted(offenders)] == [3, 2, 1, 2, 2, 1, 2, 2, 1]
+
+
+def test_reconciliation_sees_a_lost_row_and_tells_rows_apart_by_their_nulls(spark):
+    rows = [trip(start_station_name=None, start_station_id="A"), trip(start_station_name="A", start_station_id=None)]
+    raw = frame(spark, rows * 2, "raw_trips")
+    accounts = [reconcile_trips(raw, stage_trips(raw), fact(spark, kept)) for kept in (rows, rows[:1])]
+    assert [tuples(table)[-1] for table in accounts] == [(None, 4, 2, 0, 2, True), (None, 4, 2, 0, 1, False)]
+
 
 def test_grain_check_groups_nulls(spark):
     models = {"mart": frame(spark, [("a", None), ("a", None), ("A", None), (None, "A")], "key string, segment string")}
@@ -80,9 +97,12 @@ def test_header_layouts(spark, tmp_path):
     swapped = ("fee", TRIP_FIELDS[1], TRIP_FIELDS[0], *TRIP_FIELDS[2:-1], " fee")
     texts = [("202501", csv_text([])), ("202503", "\ufeff" + csv_text([]) + "ragged\n")]
     texts += [("202502", csv_text([], swapped)), ("202504", ""), ("202505", b"\xff")]
+    texts += [("202506", '"a,b","c""d"'), ("202507", 'a,"b",c"d')]
     rows = [archive(number, zipped({"t.csv": text}), month) for number, (month, text) in enumerate(texts)]
     assert tuples(queries.archive_schema_drift(spark, add_files(tmp_path, trip_archives=rows))) == [
         ("", 1, "202504", "202504", "", ",".join(TRIP_FIELDS), False),
+        ('"a,b","c""d"', 1, "202506", "202506", '"a,b","c""d"', ",".join(TRIP_FIELDS), False),
+        ('a,b,"c""d"', 1, "202507", "202507", 'a,b,"c""d"', ",".join(TRIP_FIELDS), False),
         (",".join(swapped), 1, "202502", "202502", "fee, fee", "member_casual", True),
         (",".join(TRIP_FIELDS), 2, "202501", "202503", "", "", False),
     ]

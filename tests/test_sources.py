@@ -5,12 +5,13 @@ import zipfile
 
 import pytest
 
+from spokehouse.models.queries import stg_stations
 from spokehouse.schemas import TRIP_FIELDS
-from spokehouse.sources import archives, queries
+from spokehouse.sources import archives, queries, trip_file
 from spokehouse.sources.feeds import describe_objects, inspect_feeds, newest_feeds, station_objects
 from spokehouse.sources.months import DEFAULT_SELECTION, InvalidSelection, selected_months
 from tests import brute_force
-from tests.builders import archive, arrow_table, csv_text, feed, frame, rows_of, trip, zipped
+from tests.builders import add_files, archive, arrow_table, csv_text, feed, frame, rows_of, trip, zipped
 from tests.support import assert_same_rows, specified_rows, tuples
 
 ONE_TRIP = csv_text([trip()])
@@ -56,32 +57,39 @@ def test_each_archive_gets_its_first_defect(spark):
     rows = frame(spark, [archive(number, case[0]) for number, case in enumerate(cases)], "trip_archives")
     found = tuples(archives.inspect_archives(rows), "archive_id", "status", "missing_columns", "record_count")
     assert found == [(number, *case[1:]) for number, case in enumerate(cases)]
-    assert archives.unpack_archives(rows).count() == 1
+    assert archives.unpack_archives(rows).trips.count() == 1
 
 
-@pytest.mark.parametrize("buffered_bytes", [1 << 30, 0])
-def test_records_are_bound_by_name_and_kept_as_written(spark, monkeypatch, buffered_bytes):
-    monkeypatch.setattr(archives, "_LARGEST_BUFFERED_FILE", buffered_bytes)
-    monkeypatch.setattr(archives, "_RECORDS_PER_BATCH", 2)
-    names = ['Quay "7", East', "two\r\nlines", " back\\ ", "NULL", "東" * 200_000, None]
+@pytest.mark.parametrize("chunk_size", [1 << 22, 1])
+def test_records_are_bound_by_name_and_kept_as_written(spark, monkeypatch, chunk_size):
+    monkeypatch.setattr(trip_file, "_CHUNK_SIZE", chunk_size)
+    names = ['Quay "7", East', "two\r\nlines", " back\\ ", "NULL", "東" * 2_000_000, "\x01r\r", None]
     trips = [trip(start_station_name=name) for name in names] * 2
     shuffled = csv_text(trips, ("extra", *reversed(TRIP_FIELDS)))
     repeated_name = ONE_TRIP.replace("casual\r", "casual,ride_id\r").replace(",member\r", ',"",second\r')
-    ragged_at_the_end = csv_text(trips) + "x\n"
-    rows = [archive(1, zipped({"t.csv": text})) for text in (shuffled, repeated_name, ragged_at_the_end)]
+    texts = (shuffled, repeated_name, csv_text(trips) + "ragged at the end\n")
+    rows = [archive(number, zipped({"t.csv": text})) for number, text in enumerate(texts)]
     expected = arrow_table([*trips, trip(member_casual=None)], "raw_trips")
-    assert_same_rows(archives.unpack_archives(frame(spark, rows, "trip_archives")), expected)
+    assert_same_rows(archives.unpack_archives(frame(spark, rows, "trip_archives")).trips.drop("archive_id"), expected)
+
+
+@pytest.mark.parametrize(
+    ("written", "read"), [('"Alpha" St', "Alpha St"), ('"Alpha St" ', "Alpha St "), ("Alpha\rSt", "Alpha\rSt")]
+)
+def test_text_after_a_quote_and_a_lone_carriage_return_are_data(written, read):
+    file = trip_file.TripFile(zipped({"t.csv": ONE_TRIP.replace("Alpha St", written)}))
+    assert [row["start_station_name"] for batch in file.batches() for row in batch.to_pylist()] == [read]
+    assert (file.status, file.record_count) == ("ok", 1)
 
 
 def test_archives_are_read_or_reported(spark, odd_dir, warehouse, caplog):
+    expected = {row["archive_id"]: brute_force.read_archive(row) for row in rows_of(odd_dir, "trip_archives")}
     read = queries.read_trip_archives(spark, odd_dir, warehouse)
-    rejected = dict(tuples(warehouse.read("rejected_archives"), "archive_id", "status"))
-    assert rejected and "ok" not in rejected.values() and "rejected_archives" in caplog.text
-    sound = [row for row in rows_of(odd_dir, "trip_archives") if row["archive_id"] not in rejected]
-    records = {row["archive_id"]: brute_force.archive_records(row) for row in sound}
-    assert_same_rows(read, arrow_table(sum(records.values(), []), "raw_trips"))
-    counts = dict(tuples(queries.validate_archives(spark, odd_dir), "archive_id", "record_count"))
-    assert counts == dict.fromkeys(rejected) | {archive_id: len(rows) for archive_id, rows in records.items()}
+    assert_same_rows(read, arrow_table([row for _, rows in expected.values() for row in rows], "raw_trips"))
+    found = tuples(queries.validate_archives(spark, odd_dir), "archive_id", "status", "record_count")
+    assert found == sorted((key, status, len(rows) if status == "ok" else None) for key, (status, rows) in expected.items())
+    rejected = tuples(warehouse.read("rejected_archives"), "archive_id", "status", "record_count")
+    assert rejected == [row for row in found if row[1] != "ok"] != [] and "rejected_archives" in caplog.text
 
 
 def test_each_document_gets_its_first_defect(spark):
@@ -114,6 +122,18 @@ def test_objects_stay_whole_and_in_order(spark):
     ]
 
 
+def test_numbers_stay_as_they_were_written(spark, tmp_path):
+    numbers = ["5329.10", "5329.1", "12345678.0", "0.0001", "1e400", "-0", "0.12345678901234567890123"]
+    rest = '"short_name":[1.50,{"n1":"s2"}],"name":"n7 \\"8\\" 1.0"'
+    objects = [f'{{"station_id":{number},"lat":{number},{rest}}}' for number in numbers]
+    data_dir = add_files(tmp_path, station_feeds=[feed(1, f'{{"data": {{"stations": [{", ".join(objects)}]}}}}')])
+    raw = queries.read_station_feeds(spark, data_dir)
+    assert tuples(raw, "object_number", "station_json") == list(enumerate(objects, start=1))
+    staged = stg_stations(spark, add_files(tmp_path, raw_stations=raw.toArrow().to_pylist()))
+    expected = [(number, float(number), '[1.50,{"n1":"s2"}]', 'n7 "8" 1.0') for number in sorted(numbers)]
+    assert tuples(staged, "station_id", "latitude", "short_name", "station_name") == expected
+
+
 def test_documents_are_read_or_reported(spark, odd_dir, warehouse):
     in_order = json.JSONDecoder(object_pairs_hook=list).decode
     statuses = {row["feed_id"]: row["status"] for row in specified_rows("validate_station_feeds", odd_dir)}

@@ -49,6 +49,8 @@ SPECIFIED = (
     "dockless_nearest_station",
     "station_identity_groups",
     "station_succession",
+    "station_dock_turnover",
+    "warehouse_refresh",
     "incremental_fact_refresh",
     "incremental_station_demand",
     "trip_upsert",

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.session import concurrently
+from spokehouse.storage import upserts
 from spokehouse.storage.csv_files import read_csv_file, write_csv_file
-from spokehouse.storage.scratch import SHARED_FOLDER_SETTING, materialize
+from spokehouse.storage.paths import SharedPath
+from spokehouse.storage.scratch import SHARED_FOLDER_SETTING, materialize, release
 from spokehouse.storage.upserts import upsert
 from spokehouse.storage.warehouse import ConcurrentUpdate, Warehouse
 from tests.builders import frame
@@ -142,3 +144,19 @@ def test_csv_file_keeps_order_and_awkward_text(spark, tmp_path, as_on_a_cluster)
 def test_csv_file_without_rows_has_its_header(spark, tmp_path):
     write_csv_file(frame(spark, [], "a string, b bigint"), str(tmp_path / "r.csv"))
     assert (tmp_path / "r.csv").read_text() == "a,b\n"
+
+
+def test_hashed_table_spreads_out_as_it_grows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upserts, "_FULL_PARTITION_BYTES", 1)
+    for changes in (spark.range(5_000), spark.range(4_999, 5_001)):
+        with warehouse.update() as update:
+            upserts.upsert_by_hash(update, "ids", changes, lambda rows: rows.distinct(), "id")
+    assert len(warehouse.current().partitions("ids")) == 2 * spark.sparkContext.defaultParallelism
+    assert tuples(warehouse.read("ids")) == [(number,) for number in range(5_001)]
+
+
+def test_only_scratch_tables_are_ever_released(spark, warehouse):
+    scratch, stored = materialize(spark.range(3)), warehouse.store("ids", spark.range(3))
+    files = [SharedPath(spark, rows.inputFiles()[0]) for rows in (scratch, stored)]
+    release(scratch, stored, scratch)
+    assert [file.exists() for file in files] == [False, True]

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from spokehouse.sources.tables import stream_table
+from spokehouse.storage.warehouse import DEFAULT_ROOT_SETTING
 from spokehouse.streaming import queries
 from spokehouse.streaming.archives import LANDED_TRIPS
 from spokehouse.streaming.sink import start_stream
@@ -46,16 +47,16 @@ def test_trip_fact_and_its_summaries(spark, odd_dir, warehouse, arrive_in_batche
     assert warehouse.read(LATE_TRIPS).count() == late > 0
 
 
-def test_late_departure_joins_spells_of_two_months(spark, tmp_path, warehouse):
-    times = ["2024-12-01 10:00", "2025-01-31 23:50", "2025-02-01 00:20"]
+def test_late_departure_joins_spells_of_two_weeks_and_leaves_the_others(spark, tmp_path, warehouse):
+    times = ["2024-12-01 10:00", "2025-02-02 23:50", "2025-02-03 00:20", "2025-02-12 09:00", "2025-04-02 09:00"]
     data_dir = add_files(tmp_path, raw_trips=[trip(time, started_at=time) for time in times])
     queries.stream_trip_fact(spark, data_dir, warehouse)
-    assert queries.stream_station_busy_spells(spark, data_dir, warehouse).count() == 3
-    december = warehouse.current().read(BUSY_SPELLS, [202412]).inputFiles()
+    assert queries.stream_station_busy_spells(spark, data_dir, warehouse).count() == 5
+    files = set(warehouse.read(BUSY_SPELLS).inputFiles())
 
-    add_files(tmp_path, raw_trips=[trip("late", started_at="2025-02-01 00:05")])
-    assert tuples(queries.stream_station_busy_spells(spark, data_dir, warehouse), "trip_count") == [(1,), (3,)]
-    assert warehouse.current().read(BUSY_SPELLS, [202412]).inputFiles() == december != []
+    add_files(tmp_path, raw_trips=[trip("late", started_at=time) for time in ("2025-02-03 00:05", "2024-12-01 09:00")])
+    assert tuples(queries.stream_station_busy_spells(spark, data_dir, warehouse), "trip_count") == [(1,)] * 4 + [(3,)]
+    assert len(files & set(warehouse.read(BUSY_SPELLS).inputFiles())) == 3
 
 
 def test_stream_that_has_lost_its_progress_neither_skips_nor_repeats(spark, tmp_path, warehouse, monkeypatch):
@@ -65,6 +66,14 @@ def test_stream_that_has_lost_its_progress_neither_skips_nor_repeats(spark, tmp_
     assert tuples(demand, "trip_count") == [(2,)]
 
 
+def test_stream_resumes_in_a_lasting_default_warehouse(spark, tmp_path, configure):
+    configure({DEFAULT_ROOT_SETTING: str(tmp_path / "kept")})
+    first = queries.stream_trip_fact(spark, add_files(tmp_path, raw_trips=[trip("r1")]))
+    second = queries.stream_trip_fact(spark, add_files(tmp_path, raw_trips=[trip("r1"), trip("r2")]))
+    assert tuples(second, "ride_id") == [("r1",), ("r2",)]
+    assert set(first.inputFiles()) < set(second.inputFiles()) and all("/kept/" in file for file in second.inputFiles())
+
+
 def test_replayed_batch_is_skipped(spark, tmp_path, warehouse, interrupted):
     def copy_rows() -> None:
         source = stream_table(spark, str(tmp_path), "raw_trips")

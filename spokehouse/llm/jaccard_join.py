@@ -191,7 +191,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _postings(prefixes: DataFrame) -> DataFrame:
     """One row per token of the first order's prefixes. The set has ``rest`` tokens from that one on."""
     listed = prefixes.select("*", F.posexplode(F.col("prefixes")[0]).alias("place", "token"))
-    return listed.select("token", "doc_id", "n_shingles", "commonness", (F.col("shared") - F.col("place")).alias("rest"))
+    return listed.selectExpr("token", "doc_id", "n_shingles", "commonness", "shared - place as rest")
 
 
 def _unsettled(postings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -239,8 +239,8 @@ def _verified(candidates: DataFrame, prefixes: DataFrame, sets: DataFrame, simil
         F.size("theirs").cast("long").alias("other_size"),
     )
     overlap, size, other_size = F.col("overlap"), F.col("size"), F.col("other_size")
-    jaccard = overlap / (size + other_size - overlap)
-    return compared.where(similarity.reached(overlap, size, other_size)).select(*agreed.columns, jaccard.alias("jaccard"))
+    jaccard = (overlap / (size + other_size - overlap)).alias("jaccard")
+    return compared.where(similarity.reached(overlap, size, other_size)).select(*agreed.columns, jaccard)
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:

@@ -153,7 +153,11 @@ def _failures(lines: pa.Array, words: np.ndarray, duplicate: np.ndarray, rules:
     is_notice[is_notice] = _matches(lines.filter(is_notice), f"(?i){'|'.join(NOTICE_PHRASES)}")
     is_noisy = 100 * _count(lines, PILED_MARKS) > rules.max_piled_percent * words
     is_fragment = (words > 0) & ~_matches(lines, SENTENCE_END)
-    return {"navigation": is_menu | is_label, "boilerplate": is_notice | duplicate, "punctuation": is_noisy | is_fragment}
+    return {
+        "navigation": is_menu | is_label,
+        "boilerplate": is_notice | duplicate,
+        "punctuation": is_noisy | is_fragment,
+    }
 
 
 def _matches(lines: pa.Array, pattern: str) -> np.ndarray:

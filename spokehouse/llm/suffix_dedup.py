@@ -70,7 +70,7 @@ def remove_repeated_bytes(
     buckets = distinct.withColumn("bucket", bucket).groupBy("bucket")
     found = buckets.applyInArrow(search, "key long, digest long, start long, end long")
     placed = lookup(segments.select("key", "digest", "doc_id", "starts"), found, ["key", "digest"], "inner")
-    in_document = F.transform("starts", lambda at: F.struct(*((at + F.col(end)).alias(end) for end in ("start", "end"))))
+    in_document = F.expr("transform(starts, at -> named_struct('start', at + start, 'end', at + end))")
     spans = store(placed.groupBy("doc_id").agg(F.flatten(F.collect_list(in_document)).alias("spans")))
     release(*tables)
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -88,14 +88,15 @@ def _segments(texts: DataFrame, window: int) -> DataFrame:
         text = flat_bytes(batch["text"])
         runs = anchored_runs(text, window, core).marked(text, batch["marks"])
         data, starts = text.values.tobytes(), defaultdict(list)
-        for key, lead, first, after, doc_id, start in zip(
-            runs.keys.view(np.int64).tolist(),
-            (runs.anchors - runs.starts).tolist(),
-            runs.starts.tolist(),
-            (runs.starts + runs.windows + window - 1).tolist(),
-            batch["doc_id"].to_numpy()[runs.rows].tolist(),
-            runs.fingerprints(text).marks.tolist(),
-        ):
+        columns = (
+            runs.keys.view(np.int64),
+            runs.anchors - runs.starts,
+            runs.starts,
+            runs.starts + runs.windows + window - 1,
+            batch["doc_id"].to_numpy()[runs.rows],
+            runs.fingerprints(text).marks,
+        )
+        for key, lead, first, after, doc_id, start in zip(*map(memoryview, columns)):
             starts[key, lead, data[first:after], doc_id].append(start)
         return _segment_batch([(*segment, places) for segment, places in starts.items()])
 

@@ -53,7 +53,8 @@ class Tokenizer:
         encode, vocabulary = tokenizer._open()
         (trial,) = tokenizer.ids(pa.array(_TRIAL_TEXTS, pa.binary()), encode)
         spans_words = any(map(_CROSSES_A_BOUNDARY.search, vocabulary()))
-        return replace(tokenizer, splits_safely=not spans_words and trial.as_lists().to_pylist() == encode(_TRIAL_TEXTS))
+        passes_trial = trial.as_lists().to_pylist() == encode(_TRIAL_TEXTS)
+        return replace(tokenizer, splits_safely=passes_trial and not spans_words)
 
     def encoder(self) -> Encode:
         """Start the library. It adds no special tokens, and neither truncates nor pads."""

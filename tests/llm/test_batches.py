@@ -14,6 +14,8 @@ from spokehouse.llm.collection_bwt import sort_suffixes
 from tests.llm import brute_force
 from tests.llm.corpora import as_batch
 
+TEXT_PARTS = ["a", "A", "É", "é", "\x00", "abcdefgh", " ", "\n", "\x0b", "\x1c"]
+
 examples = settings(max_examples=80, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
@@ -23,7 +25,7 @@ def assert_one_to_one(items: list, hashes: np.ndarray) -> None:
 
 
 @examples
-@given(st.lists(st.lists(st.sampled_from(["a", "A", "É", "é", "\x00", "abcdefgh", " ", "\n", "\x0b", "\x1c"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(TEXT_PARTS)).map("".join)))
 def test_equal_words_and_only_they_have_equal_hashes(texts):
     expected = [text.encode().lower().split() for text in texts]
     hashes = word_hashes(lower_case(as_batch(texts)))

@@ -29,7 +29,8 @@ def test_each_rule_removes_its_lines_and_prose_stays(spark):
     punctuation = ["a heading without an end", "BUY!! NOW!! friends.", "cheap$$$ pills### here."]
     text = "\n".join([*navigation, *body, *boilerplate, *sound, *punctuation])
     columns = ("n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "kept", "clean_text")
-    assert tuples(clean_lines(documents(spark, [(1, text)])), *columns) == [(3, 3, 3, True, "\n".join([*body, *sound, ""]))]
+    remaining = "\n".join([*body, *sound, ""])
+    assert tuples(clean_lines(documents(spark, [(1, text)])), *columns) == [(3, 3, 3, True, remaining)]
 
 
 def test_values_at_a_limit_pass(spark):
@@ -47,7 +48,7 @@ def test_no_documents_give_no_verdicts(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, large_dir):
-    verdicts = {row.doc_id: row.kept for row in queries.quality_verdicts(spark, large_dir).where("n_words >= 50").collect()}
+    verdicts = dict(tuples(queries.quality_verdicts(spark, large_dir).where("n_words >= 50"), "doc_id", "kept"))
     labels = [row for row in rows_of(large_dir, "labels") if row["doc_id"] in verdicts]
     for quality, least in ((1, 0.99), (0, 0.95)):
         agreed = [verdicts[row["doc_id"]] == quality for row in labels if row["quality"] == quality]

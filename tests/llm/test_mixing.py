@@ -23,7 +23,8 @@ def schedules(spark, weights: list[tuple]):
 def test_each_id_is_sized_once(spark):
     rows = [(1, None), (2, "a b\x0bc", "en", "s"), (2, "a b\x0bc", "en", "s"), (None, "a"), (4, "w " * 300_000)]
     rows += [(3, "a", "en", "a"), (3, "a b", "en", "c"), (3, "a b", "en", "b")]
-    assert tuples(document_sizes(documents(spark, rows))) == [(1, None, 0), (2, "s", 2), (3, "b", 2), (4, None, 300_000)]
+    sizes = document_sizes(documents(spark, rows))
+    assert tuples(sizes) == [(1, None, 0), (2, "s", 2), (3, "b", 2), (4, None, 300_000)]
 
 
 @pytest.mark.parametrize("share", [1.0, 50.0])
@@ -42,7 +43,11 @@ def test_order_follows_the_schedules_at_every_moment(cluster):
     sources = chance.choices(["fading", "rising", "late"], [8, 1.5, 2], k=3_000)
     sizes = frame(cluster, [(doc_id, source, chance.randint(0, 20)) for doc_id, source in enumerate(sources)], SIZES)
     given = [("fading", [4.0, 0.0]), ("rising", [0.0, 2.0]), ("late", [0.0, 0.0, 4.0])]
-    share_due = {"fading": lambda t: 1 - (1 - t) ** 2, "rising": lambda t: t**2, "late": lambda t: max(0, 2 * t - 1) ** 2}
+    share_due = {
+        "fading": lambda progress: 1 - (1 - progress) ** 2,
+        "rising": lambda progress: progress**2,
+        "late": lambda progress: max(0, 2 * progress - 1) ** 2,
+    }
     table = source_targets(sizes, schedules(cluster, given))
     targets, uses = dict(tuples(table, "source", "target")), curriculum(sizes, table).collect()
 

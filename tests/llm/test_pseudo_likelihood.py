@@ -77,10 +77,9 @@ def test_scores_sum_the_probability_of_every_word_however_odd_the_rows(cluster,
     rows = with_odd_ids([*ODD_TEXTS, " ".join(corpus[:12]), corpus[0].upper()])
     found = sorted(tuples(score_documents(documents(cluster, rows), model)), key=lambda row: (str(row[0]), row[2]))
     expected = sorted((str(doc_id), likelihood(text or ""), len(brute_force.words(text))) for doc_id, text in rows)
-    assert [(str(doc_id), *scores) for doc_id, *scores in found] == [
-        (doc_id, count, pytest.approx(total, rel=1e-4), pytest.approx(math.exp(-total / count), rel=1e-3) if count else None)
-        for doc_id, total, count in expected
-    ]
+    for row, (doc_id, total, count) in zip(found, expected, strict=True):
+        perplexity = math.exp(-total / count) if count else None
+        assert (str(row[0]), *row[1:]) == pytest.approx((doc_id, count, total, perplexity), rel=1e-4)
 
 
 def test_held_out_text_scores_far_better_than_its_words_shuffled(spark, model):

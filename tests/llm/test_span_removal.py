@@ -47,11 +47,14 @@ def test_passage_is_one_unitig_until_it_branches(spark):
 
 def test_colliding_edges_remove_nothing_that_is_not_repeated(spark, monkeypatch):
     list_edges = substring_dedup._edge_occurrences
-    monkeypatch.setattr(
-        substring_dedup, "_edge_occurrences", lambda *given: list_edges(*given).withColumn("edge", F.lit(7).cast("long"))
-    )
+
+    def colliding(*given):
+        return list_edges(*given).withColumn("edge", F.lit(7).cast("long"))
+
+    monkeypatch.setattr(substring_dedup, "_edge_occurrences", colliding)
     rows = [(1, "a b c"), (2, "d e f"), (3, "a\tb  c"), (4, "d e f")]
-    assert tuples(remove_repeated_words(documents(spark, rows), 3), "doc_id", "n_removed")[:3] == [(1, 0), (2, 0), (3, 3)]
+    remaining = remove_repeated_words(documents(spark, rows), 3)
+    assert tuples(remaining, "doc_id", "n_removed")[:3] == [(1, 0), (2, 0), (3, 3)]
 
 
 @pytest.mark.parametrize(

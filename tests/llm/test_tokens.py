@@ -65,7 +65,8 @@ def test_every_row_is_counted_however_odd(cluster):
 
 def test_count_query_on_a_whole_table(spark, small_dir):
     encode = library(queries.COUNTING_TOKENIZER)
-    sizes = [(row["doc_id"], len(row["text"].encode()), len(encode(row["text"]))) for row in rows_of(small_dir, "documents")]
+    rows = rows_of(small_dir, "documents")
+    sizes = [(row["doc_id"], len(row["text"].encode()), len(encode(row["text"]))) for row in rows]
     assert tuples(queries.token_counts(spark, small_dir)) == sorted((*row, row[2] > 4096) for row in sizes)
 
 
@@ -96,7 +97,8 @@ def test_sequences_give_back_every_row_however_odd(cluster):
     rows = with_odd_ids(repetitive_texts(13) + ["a " * 255, "a " * 256] + ["one hot length"] * 100)
     pieces = token_pieces(documents(cluster, rows), Tokenizer.load(queries.PACKING_TOKENIZER), capacity=256, end_id=2)
     packed = pack_pieces(with_clashing_columns(pieces), capacity=256)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     read_back = Counter(
         (row.doc_id, row.start, row.doc_tokens, *sequences[row.sequence_id][row.offset : row.offset + row.length])
         for row in packed.where("rank = 'clash'").collect()
@@ -104,7 +106,9 @@ def test_sequences_give_back_every_row_however_odd(cluster):
     encode = library(queries.PACKING_TOKENIZER)
     ended = [(doc_id, [*encode(text or ""), 2]) for doc_id, text in rows]
     assert read_back == Counter(
-        (doc_id, start, len(ids), *ids[start : start + 256]) for doc_id, ids in ended for start in range(0, len(ids), 256)
+        (doc_id, start, len(ids), *ids[start : start + 256])
+        for doc_id, ids in ended
+        for start in range(0, len(ids), 256)
     )
     lengths = list(map(len, sequences.values()))
     assert max(lengths) <= 256 and sum(lengths) == sum(len(ids) for _, ids in ended) > 0.99 * 256 * len(lengths)

@@ -33,10 +33,12 @@ def replay(entries: list[tuple], url: str, fetched_at: datetime) -> tuple:
 
 
 def test_entries_become_intervals(spark):
-    entries = [("A.test.", 1, "block"), ("a.test", 1, "remove"), ("http://a.test/", 5, " Allow"), ("a.test", 5, "allow")]
-    entries += [("a.test", 99, "remove"), ("a.test", 200, "block"), ("b.test", 3, "remove"), ("a.test", 7, "pause")]
+    entries = [("A.test.", 1, "block"), ("a.test", 1, "remove"), ("http://a.test/", 5, " Allow")]
+    entries += [("a.test", 5, "allow"), ("a.test", 99, "remove"), ("a.test", 200, "block")]
+    entries += [("b.test", 3, "remove"), ("a.test", 7, "pause")]
     rows = [(pattern, hour(number), action) for pattern, number, action in entries]
-    rows += [(None, hour(1), "block"), ("/path", hour(1), "block"), ("a.test", None, "block"), ("a.test", hour(2), None)]
+    rows += [(None, hour(1), "block"), ("/path", hour(1), "block")]
+    rows += [("a.test", None, "block"), ("a.test", hour(2), None)]
     assert tuples(validity_intervals(frame(spark, rows, ENTRIES)), "valid_from", "valid_to", "pattern", "action") == [
         (hour(1), hour(5), "a.test", "block"),
         (hour(5), hour(99), "a.test", "allow"),
@@ -61,9 +63,10 @@ def test_every_capture_gets_the_closest_entry_of_its_time(cluster):
 
 
 def test_spellings_of_a_url(spark):
-    blocked = ["HTTP://someone@WWW.A.TEST.:8080?x", "a.test:80/x", " //a.test#f", "http://[::1]:1/", "ftp://b.test//p//q"]
-    blocked += ["http://" + "x." * 50_000 + "a.test/" + "y/" * 50_000]
-    passed = [None, "", "no url", "http://a.test.org/", "http://a.test@c.test/", "http://c.test/?to=//a.test", "b.test?/p"]
+    blocked = ["HTTP://someone@WWW.A.TEST.:8080?x", "a.test:80/x", " //a.test#f", "http://[::1]:1/"]
+    blocked += ["ftp://b.test//p//q", "http://" + "x." * 50_000 + "a.test/" + "y/" * 50_000]
+    passed = [None, "", "no url", "http://a.test.org/", "http://a.test@c.test/"]
+    passed += ["http://c.test/?to=//a.test", "b.test?/p"]
     captures = frame(spark, [*((url, hour(1)) for url in blocked + passed), ("a.test", None)], CAPTURES)
     entries = frame(spark, [(pattern, hour(1), "block") for pattern in ("a.test", "[::1]", "b.test/p")], ENTRIES)
     expected = dict.fromkeys(blocked, True) | dict.fromkeys([*passed, "a.test"], False)
@@ -71,6 +74,7 @@ def test_spellings_of_a_url(spark):
 
 
 def test_either_table_may_be_empty(spark):
-    captures, entries = frame(spark, [("a.test", hour(1))], CAPTURES), frame(spark, [("a.test", hour(0), "block")], ENTRIES)
+    captures = frame(spark, [("a.test", hour(1))], CAPTURES)
+    entries = frame(spark, [("a.test", hour(0), "block")], ENTRIES)
     assert judge_captures(captures.limit(0), entries).collect() == []
     assert tuples(judge_captures(captures, entries.limit(0)), *VERDICT) == [("a.test", hour(1), False, None, None)]

@@ -58,8 +58,8 @@ class BlockGraph:
             return F.floor((F.col("_first") + F.greatest(piece * block_size - offset, F.lit(0))) / stride)
 
         extent = F.min(F.col("id") - load).alias("_first"), F.sum(load).alias("_size")
-        placed = with_group_values(numbered, ["component"], *extent)
-        placed = materialize(placed.select(*nodes.columns, "id", F.array(block(0), block(block_size // 2)).alias("blocks")))
+        blocks = F.array(block(0), block(block_size // 2)).alias("blocks")
+        placed = materialize(with_group_values(numbered, ["component"], *extent).select(*nodes.columns, "id", blocks))
         release(loaded, numbered)
         for end in ("src", "dst"):
             ids = placed.select(F.col("node").alias(end), "id", F.col("blocks").alias(f"_{end}_blocks"))

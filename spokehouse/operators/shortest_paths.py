@@ -23,7 +23,8 @@ def with_nearest_source(nodes: DataFrame, edges: DataFrame, block_size: int = BL
     path = F.struct("cost", "source")
     best = offers = graph.nodes.where("is_source").selectExpr("id", "0L as cost", "node as source")
     while not offers.isEmpty():
-        explored, finished = graph.in_blocks(offers, _explore_block, "id long, cost long, source string"), [best, offers]
+        explored = graph.in_blocks(offers, _explore_block, "id long, cost long, source string")
+        finished = [best, offers]
         best = materialize(_cheapest(best.unionByName(explored)))
         release(*finished)
         crossed = lookup(graph.crossing_edges, best.withColumnRenamed("id", "src"), ["src"], "inner")

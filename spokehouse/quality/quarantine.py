@@ -26,7 +26,8 @@ def dropped_rows(raw_trips: DataFrame) -> DataFrame:
     numbered = hashed.withColumn("row_id", F.monotonically_increasing_id())
     counted = salted_lookup(numbered, repeated, ["ride_hash"], F.col("row_id"))
     suspects = materialize(counted.where(~is_retained() | F.isnotnull("row_count")))
-    kept = suspects.where(is_retained()).groupBy(*cleaned).agg(F.min(F.struct("raw", "row_id"))["row_id"].alias("row_id"))
+    first_copy = F.min(F.struct("raw", "row_id"))["row_id"].alias("row_id")
+    kept = suspects.where(is_retained()).groupBy(*cleaned).agg(first_copy)
     reason = F.when(F.isnull("ride_id"), "missing_ride_id").when(F.isnull("started_at"), "unreadable_start")
     return suspects.join(kept, "row_id", "left_anti").select("raw.*", reason.otherwise("duplicate").alias("reason"))
 

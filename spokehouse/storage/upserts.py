@@ -21,7 +21,8 @@ def upsert_by_hash(
     """
     existing = update.partitions(table) if table in update else []
     count = int(existing[0].rpartition("-")[2]) if existing else update.spark.sparkContext.defaultParallelism
-    is_full = len(existing) == count and all(update.byte_count(table, [one]) > _FULL_PARTITION_BYTES for one in existing)
+    sizes = (update.byte_count(table, [name]) for name in existing)
+    is_full = len(existing) == count and all(size > _FULL_PARTITION_BYTES for size in sizes)
     count *= 2 if is_full else 1
     partition = F.concat(F.pmod(F.xxhash64(key), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
     upsert(update, table, changes, combine, partition, also_rewritten=existing if is_full else ())

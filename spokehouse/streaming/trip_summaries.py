@@ -80,8 +80,8 @@ def fold_busy_spells(update: Update, trips: DataFrame) -> None:
     (first_week,) = departures.agg(_week_key(F.min("spell_start") - F.lit(SPELL_GAP))).first()
     if first_week is not None:
         new = materialize(merged(departures))
-        in_reach = update.read(BUSY_SPELLS, [week for week in update.partitions(BUSY_SPELLS) if int(week) >= first_week])
-        touched = materialize(spells_near(in_reach, new, ["station_key"], SPELL_GAP))
+        in_reach = [week for week in update.partitions(BUSY_SPELLS) if int(week) >= first_week]
+        touched = materialize(spells_near(update.read(BUSY_SPELLS, in_reach), new, ["station_key"], SPELL_GAP))
         weeks = partition_values(touched, last_week)
         untouched = lookup(update.read(BUSY_SPELLS, weeks), touched, ["station_key", "spell_start"], "left_anti")
         write(untouched.unionByName(merged(new.unionByName(touched))), replacing=weeks)

@@ -98,7 +98,7 @@ def read_archive(archive: dict) -> tuple[str, list[dict]]:
     """An archive's status and, if it is sound, its raw trips."""
     try:
         content = zipfile.ZipFile(io.BytesIO(archive["content"]))
-        names = [name for name in content.namelist() if re.fullmatch(r"(?!__MACOSX/)(.*/)?(?!\._)[^/]*(?i:\.csv)", name)]
+        names = list(filter(re.compile(r"(?!__MACOSX/)(.*/)?(?!\._)[^/]*(?i:\.csv)").fullmatch, content.namelist()))
         if len(names) != 1:
             return "several_csv" if names else "no_csv", []
         records, is_open = csv_records(content.read(names[0]).decode("utf-8-sig"))

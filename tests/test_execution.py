@@ -102,7 +102,9 @@ def test_build_and_checks_shuffle_whole_trips_once(spark, small_dir, warehouse,
     assert sum("end_longitude" in columns for columns in shuffles) == 1
 
 
-def test_small_delivery_does_not_shuffle_the_stored_rides(spark, typical_dir, warehouse, written_frames, configure, explain):
+def test_small_delivery_does_not_shuffle_the_stored_rides(
+    spark, typical_dir, warehouse, written_frames, configure, explain
+):
     store_rides(warehouse, inputs.raw_tables(spark, typical_dir)[0])
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.maxMetadataStringLength": "1000"})
     merge_rides(warehouse, frame(spark, [trip(delivery_id=1, issued_at=datetime(2025, 6, 1))], "trip_reissues"))
@@ -122,5 +124,6 @@ def test_known_hot_keys_are_spread_without_help(spark, tmp_path, configure, as_o
     reissues = [trip(source_file="00:00", delivery_id=1, issued_at=datetime(2025, 6, 1))]
     data_dir = add_files(tmp_path, raw_trips=trips, raw_stations=[], station_feeds=[], trip_reissues=reissues)
     named_queries()[name](spark, data_dir)
-    task_rows = [count for rows in list(written_frames) for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    by_task = [rows.groupBy(F.spark_partition_id()).count() for rows in written_frames]
+    task_rows = [count for counts in by_task for _, count in counts.collect()]
     assert sum(task_rows) > len(trips) / 2 and max(task_rows) < len(trips) / 5

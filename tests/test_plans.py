@@ -116,7 +116,7 @@ def test_queries_on_a_warehouse_follow_a_refresh_and_a_reload(spark, deliveries_
 
     queries.warehouse_run(spark, deliveries_dir, "202501", warehouse=warehouse)
     new_file = {"source_month": "202505", "source_file": "new.zip", "delivery_id": 1, "issued_at": datetime(2025, 6, 1)}
-    reissues = [trip(f"new{number}", start_station_id="N", start_station_name="New Quay", **new_file) for number in (1, 2)]
+    reissues = [trip(ride, start_station_id="N", start_station_name="New Quay", **new_file) for ride in ("n1", "n2")]
     assert command(f"refresh --data {add_files(tmp_path, trip_reissues=reissues)}") == 0
     assert ranking() == [(1, "New Quay", 2), (2, "Alpha St", 1)]
     assert all("/fct_trips/" in file for file in inputs.trips(spark, warehouse.root).inputFiles())
@@ -135,7 +135,8 @@ def test_backfill_takes_one_sound_download_of_each_file_and_accounts_for_every_r
     cut_off = zipped({"t.csv": csv_text([trip("half")]) + "x\n"})
     archives = [archive(1, [trip("old")]), archive(2, january), archive(3, cut_off)]
     archives += [archive(4, january) | {"source_file": "copy.zip"}, archive(5, [trip("r5"), trip("r6")], "202502")]
-    archives += [archive(6, b"", "202503"), archive(7, cut_off, "202503"), archive(8, [], "202503") | {"system_id": "s2"}]
+    archives += [archive(6, b"", "202503"), archive(7, cut_off, "202503")]
+    archives += [archive(8, [], "202503") | {"system_id": "s2"}]
     data_dir = add_files(tmp_path, trip_archives=archives)
     for _ in range(2):
         assert tuples(queries.trip_history_backfill(spark, data_dir, warehouse)) == [
@@ -153,12 +154,12 @@ def test_backfill_takes_one_sound_download_of_each_file_and_accounts_for_every_r
 def test_catalog_describes_every_column_and_a_later_session_sees_it(spark, tmp_path, warehouse):
     data_dir = add_files(tmp_path, raw_trips=[trip(), trip(None)], raw_stations=[station("g1", "Alpha St")])
     rows = {row[:2]: row for row in queries.model_catalog(spark, data_dir, warehouse).collect()}
-    assert len(rows) == 87 == len({(row.model, row.column_description) for row in rows.values() if row.column_description})
+    described = {(row.model, row.column_description) for row in rows.values() if row.column_description}
+    assert len(rows) == len(described) == 87
     assert len({row.model_description for row in rows.values() if row.model_description}) == 8
-    assert [(*rows[key][2:4], *rows[key][6:]) for key in (("stg_trips", "ride_id"), ("fct_trips", "start_date_key"))] == [
-        (1, "string", "", 1),
-        (6, "int", "not_null,relationships", 0),
-    ]
+    figures = {key: (row.column_number, row.data_type, row.checks, row.null_count) for key, row in rows.items()}
+    assert figures["stg_trips", "ride_id"] == (1, "string", "", 1)
+    assert figures["fct_trips", "start_date_key"] == (6, "int", "not_null,relationships", 0)
     later = spark.newSession()
     register_models(StoredModels(Warehouse(later, warehouse.root)))
     for model in ("stg_trips", "mart_bike_mix"):

@@ -87,7 +87,9 @@ def test_archives_are_read_or_reported(spark, odd_dir, warehouse, caplog):
     read = queries.read_trip_archives(spark, odd_dir, warehouse)
     assert_same_rows(read, arrow_table([row for _, rows in expected.values() for row in rows], "raw_trips"))
     found = tuples(queries.validate_archives(spark, odd_dir), "archive_id", "status", "record_count")
-    assert found == sorted((key, status, len(rows) if status == "ok" else None) for key, (status, rows) in expected.items())
+    assert found == sorted(
+        (archive_id, status, len(rows) if status == "ok" else None) for archive_id, (status, rows) in expected.items()
+    )
     rejected = tuples(warehouse.read("rejected_archives"), "archive_id", "status", "record_count")
     assert rejected == [row for row in found if row[1] != "ok"] != [] and "rejected_archives" in caplog.text
 

@@ -3,6 +3,7 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import relabel
-from spokehouse.storage.scratch import materialize
+from spokehouse.storage.scratch import materialize, release
 
 
 def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -22,10 +23,14 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     rewritten to match. The graph shrinks by a constant factor each time, so even a long chain takes
     only a logarithmic number of passes, and no node's neighbours are ever gathered.
     """
-    moves = []
-    while not (stars := _as_stars(edges, seed=len(moves))).isEmpty():
+    batch_rows = max(1, int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+    moves, stars = [], _as_stars(_distinct(edges), seed=0)
+    while edge_count := stars.count():
         moves.append(materialize(stars.groupBy("src").agg(F.min_by("dst", "dst_hash").alias("target"))))
-        edges = relabel(relabel(stars, "src", moves[-1]), "dst", moves[-1])
+        edges = _distinct(relabel(relabel(stars, "src", moves[-1]), "dst", moves[-1]))
+        # Edges are shortened batch by batch, so spreading them thinner than that would only add passes.
+        finished, stars = stars, _as_stars(edges.coalesce(math.ceil(edge_count / batch_rows)), seed=len(moves))
+        release(finished)
 
     # Later passes are smaller, so the moves are chained from the last to the first.
     while len(moves) > 1:
@@ -35,6 +40,10 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return relabel(nodes, "component", moves[0]) if moves else nodes
 
 
+def _distinct(edges: DataFrame) -> DataFrame:
+    return edges.select("src", "dst").where("src != dst").distinct()
+
+
 def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Replace each batch of edges by ones that lead straight to the smallest hash reachable within the batch.
 
@@ -50,8 +59,8 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
             centres = by_hash.iloc[_smallest_reachable(src, dst, len(by_hash))]
             yield pd.DataFrame({"src": by_hash.to_numpy(), "dst": centres.to_numpy(), "dst_hash": centres.index})
 
-    distinct = edges.select("src", "dst").where("src != dst").distinct().sortWithinPartitions("src")
-    hashed = distinct.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
+    ordered = edges.sortWithinPartitions("src")
+    hashed = ordered.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
     return materialize(hashed.mapInPandas(shorten, hashed.drop("src_hash").schema))
 
 

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from spokehouse.llm.batches import Ragged, flat_bytes, gram_hashes, mix, repeats, small_batches
 from spokehouse.llm.corpus import one_per_id, store
 
+# A mark that is already known to be shared travels inverted, and thus negative.
 _ENTRY = np.dtype([("check", "<u4"), ("mark", "<i4"), ("doc_id", "<i8")])
-_ENTRIES_PER_BUCKET = 2_000_000
+_PARCEL = "bucket long, entries binary"
+_ENTRIES_PER_BUCKET = 1_000_000
 _WINDOWS_AT_ONCE = 1 << 15
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -81,9 +83,10 @@ def anchored_runs(symbols: Ragged, window: int, core: int) -> Runs:
 
 
 def shared_marks(texts: DataFrame, fingerprints: Callable[[Ragged], Fingerprints], bytes_each: float) -> DataFrame:
-    """The marks of the fingerprints whose key occurs twice in the corpus, as rows of ``doc_id, marks``.
+    """The marks of the fingerprints whose key occurs twice in the corpus, as ``doc_id, marks`` per document.
 
-    A document may have several rows. Half of a key picks a bucket and the other half is compared
+    Fingerprints travel in packed parcels, first to the bucket of their key and, if they are shared, on
+    to the bucket of their document. Half of a key picks its bucket and the other half is compared
     there. Buckets are counted from the corpus's size, at one fingerprint per ``bytes_each`` bytes,
     so neither their size nor the share of false alarms grows with it. A key that repeats within a
     batch is settled on the spot and sends just one witness to its bucket, so a hot key floods none.
@@ -93,41 +96,42 @@ def shared_marks(texts: DataFrame, fingerprints: Callable[[Ragged], Fingerprints
     needed = math.ceil(corpus_bytes / bytes_each / _ENTRIES_PER_BUCKET)
     bucket_count = max(needed, texts.sparkSession.sparkContext.defaultParallelism)
 
+    def as_parcels(entries: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
+        buckets = ((routes >> _HALF) * np.uint64(bucket_count) >> _HALF).astype(np.min_scalar_type(bucket_count))
+        order = np.argsort(buckets, kind="stable")
+        names, parcels = _grouped(buckets[order].astype(np.int64), entries.take(order))
+        return pa.record_batch({"bucket": names, "entries": parcels.as_binary()})
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows, keys, marks = fingerprints(flat_bytes(batch["text"]))
             doc_ids = batch["doc_id"].to_numpy()
             settled, surplus = repeats(keys)
-            routes = np.where(surplus, mix(doc_ids.view(np.uint64))[rows], keys) >> _HALF
-            buckets = (routes * np.uint64(bucket_count) >> _HALF).astype(np.min_scalar_type(bucket_count))
-            order = np.argsort(buckets, kind="stable")
             entries = np.empty(len(keys), _ENTRY)
-            entries["check"], entries["doc_id"] = keys[order], doc_ids[rows[order]]
-            entries["mark"] = np.where(settled, ~marks, marks)[order]
-            names, parcels = _grouped(buckets[order].astype(np.int64), entries)
-            yield pa.record_batch({"bucket": names, "entries": parcels.as_binary()})
+            entries["check"], entries["mark"], entries["doc_id"] = keys, np.where(settled, ~marks, marks), doc_ids[rows]
+            yield as_parcels(entries, np.where(surplus, mix(doc_ids.view(np.uint64))[rows], keys))
 
     def compare(bucket: pa.Table) -> pa.Table:
         entries = flat_bytes(bucket["entries"]).values.view(_ENTRY)
-        shared = np.flatnonzero(repeats(entries["check"].copy())[0] | (entries["mark"] < 0))
-        shared = shared[np.argsort(entries["doc_id"][shared], kind="stable")]
-        marks = entries["mark"][shared]
-        doc_ids, marks = _grouped(entries["doc_id"][shared], np.maximum(marks, ~marks))
+        shared = entries.compress(repeats(entries["check"].copy())[0] | (entries["mark"] < 0))
+        return pa.table(as_parcels(shared, mix(shared["doc_id"].view(np.uint64))))
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        entries = flat_bytes(bucket["entries"]).values.view(_ENTRY)
+        entries = entries.take(np.argsort(entries["doc_id"], kind="stable"))
+        doc_ids, marks = _grouped(entries["doc_id"], np.maximum(entries["mark"], ~entries["mark"]))
         return pa.table({"doc_id": doc_ids, "marks": marks.as_lists()})
 
     # A task that is run again must form the same batches, or it would choose other witnesses.
-    parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(deal, "bucket long, entries binary")
-    return parcels.groupBy("bucket").applyInArrow(compare, "doc_id long, marks array<int>")
+    by_key = texts.sortWithinPartitions("doc_id", "text").mapInArrow(deal, _PARCEL)
+    by_document = by_key.groupBy("bucket").applyInArrow(compare, _PARCEL)
+    return by_document.groupBy("bucket").applyInArrow(gather, "doc_id long, marks array<int>")
 
 
 def store_suspects(
-    texts: DataFrame,
-    marks: DataFrame,
-    extract: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
+    texts: DataFrame, marks: DataFrame, extract: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Store what ``extract`` makes of the documents that have marks, given as ``doc_id, text, marks``."""
-    marks = marks.groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks"))
     suspects = one_per_id(texts).join(marks, "doc_id")
     return store(suspects.mapInArrow(lambda batches: map(extract, small_batches(batches)), schema))
 

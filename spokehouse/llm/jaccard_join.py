@@ -151,8 +151,8 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
             columns = [batch["doc_id"], sets.lengths(), pa.array(digests, pa.binary()), lists]
             yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest", "shingles"])
 
-    enough_shared = 100 * F.sum(F.size("marks")) >= similarity.percent * F.min(F.array_min("marks")).cast("long")
-    verdicts = shared_marks(texts, fingerprints, _BYTES_PER_WORD).groupBy("doc_id").agg(enough_shared.alias("may_link"))
+    may_link = 100 * F.size("marks").cast("long") >= similarity.percent * F.array_min("marks").cast("long")
+    verdicts = shared_marks(texts, fingerprints, _BYTES_PER_WORD).select("doc_id", may_link.alias("may_link"))
     suspects = store(verdicts.where("may_link"))
     schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
     all_sets = store(one_per_id(texts).join(suspects, "doc_id", "left").mapInArrow(as_sets, schema))
@@ -160,8 +160,7 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     kept, loners = all_sets.where(F.col("digest").isNotNull()), all_sets.where(F.col("digest").isNull())
     copies = with_group_values(kept.drop("shingles"), ["digest"], F.min("doc_id").alias("representative"))
     members = store(copies.drop("digest").union(loners.select("doc_id", "n_shingles", "doc_id")))
-    representatives = kept.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    sets = store(kept.drop("digest").join(representatives, "doc_id", "left_semi"))
+    sets = store(kept.drop("digest").join(members.where("doc_id != representative"), "doc_id", "left_anti"))
     release(suspects, all_sets)
     return members, sets
 

@@ -8,7 +8,7 @@ So the library never sees a long text at once, and a part that recurs in a batch
 import itertools
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from pathlib import Path
 
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from spokehouse.llm.batches import BATCH_BYTES, Ragged, balanced_slices, flat_bytes, offsets_of, ranges
 from spokehouse.llm.corpus import text_bytes
 
-Encode = Callable[[list[str]], list[list[int]]]
+Encode = Callable[[list[str]], Ragged]
 
 # The texts among which equal parts are shared, and the parts that the library is given in one call.
 _SHARING_BYTES = 40 << 20
-_CALL_BYTES = 64 << 10
+_CALL_BYTES = 8 << 10
 
 # A vocabulary entry that runs on into a space, in any of the ways in which vocabularies write one.
 _CROSSES_A_BOUNDARY = re.compile("[^ ▁Ġ\\sĉ-čłÂ][ ▁Ġ]")
@@ -49,34 +49,34 @@ class Tokenizer:
         If its tokens can span words, or splitting changes those of some trial texts, it is given whole texts.
         """
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
-        tokenizer = cls(path.read_bytes(), is_sentencepiece=path.suffix == ".model")
-        encode, vocabulary = tokenizer._open()
-        (trial,) = tokenizer.ids(pa.array(_TRIAL_TEXTS, pa.binary()), encode)
-        spans_words = any(map(_CROSSES_A_BOUNDARY.search, vocabulary()))
-        passes_trial = trial.as_lists().to_pylist() == encode(_TRIAL_TEXTS)
-        return replace(tokenizer, splits_safely=passes_trial and not spans_words)
+        splitting = cls(path.read_bytes(), is_sentencepiece=path.suffix == ".model")
+        whole = replace(splitting, splits_safely=False)
+        trial = pa.array(_TRIAL_TEXTS, pa.binary())
+        in_parts, at_once = (next(one.ids(trial, one.encoder())).as_lists() for one in (splitting, whole))
+        spans_words = any(map(_CROSSES_A_BOUNDARY.search, whole._vocabulary()))
+        return splitting if in_parts == at_once and not spans_words else whole
 
     def encoder(self) -> Encode:
         """Start the library. It adds no special tokens, and neither truncates nor pads."""
-        return self._open()[0]
+        if self.is_sentencepiece:
+            model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
+            return lambda texts: _end_to_end(model.encode(texts, num_threads=1))
+        return _json_encoder(self.content, glues=self.splits_safely)
 
     def counts(self, texts: pa.Array, encode: Encode) -> np.ndarray:
         """The number of tokens of each text. No ids are kept."""
         counts = []
         for parts, calls in self._split(texts):
-            lengths = np.fromiter((len(ids) for call in calls for ids in encode(call)), np.int32)
+            lengths = np.concatenate([[], *(encode(call).lengths() for call in calls)]).astype(np.int32)
             counts.append(Ragged(lengths[parts.values], parts.offsets).sums())
         return np.concatenate(counts)
 
     def ids(self, texts: pa.Array, encode: Encode) -> Iterator[Ragged]:
         """The token ids of the texts, in order and a few texts at a time."""
         for parts, calls in self._split(texts):
-            lengths, known = [np.empty(0, np.int32)], [np.empty(0, np.uint32)]
-            for encoded in map(encode, calls):
-                lengths.append(np.fromiter(map(len, encoded), np.int32))
-                known.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
-            lengths, known = np.concatenate(lengths), np.concatenate(known)
-            firsts = offsets_of(lengths)
+            encoded = [_end_to_end([]), *map(encode, calls)]
+            lengths = np.concatenate([ids.lengths() for ids in encoded])
+            known, firsts = np.concatenate([ids.values for ids in encoded]), offsets_of(lengths)
             for rows in balanced_slices(parts.offsets, BATCH_BYTES // 8):
                 offsets = parts.offsets[rows.start : rows.stop + 1]
                 codes = parts.values[offsets[0] : offsets[-1]]
@@ -99,20 +99,11 @@ class Tokenizer:
             calls = _calls(coded[-1].dictionary, skip) if coded else iter(())
             yield Ragged(codes, offsets_of(np.concatenate(part_counts))), calls
 
-    def _open(self) -> tuple[Encode, Callable[[], Iterator[str]]]:
+    def _vocabulary(self) -> Iterable[str]:
         if self.is_sentencepiece:
             model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: model.encode(texts, num_threads=1), lambda: map(model.id_to_piece, range(len(model)))
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        library = tokenizers.Tokenizer.from_buffer(self.content)
-        library.no_truncation()
-        library.no_padding()
-
-        def encode(texts: list[str]) -> list[list[int]]:
-            return [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
-
-        return encode, lambda: iter(library.get_vocab())
+            return map(model.id_to_piece, range(len(model)))
+        return tokenizers.Tokenizer.from_buffer(self.content).get_vocab()
 
 
 def with_token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -133,6 +124,38 @@ def with_token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return docs.withColumn("n_tokens", count_tokens(text_bytes()))
 
 
+def _json_encoder(content: bytes, glues: bool) -> Encode:
+    """The library spends more on starting a text than on a word in it.
+
+    So parts are glued together wherever that makes a safe boundary, and told apart by their tokens' offsets.
+    """
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    library = tokenizers.Tokenizer.from_buffer(content)
+    library.no_truncation()
+    library.no_padding()
+
+    def fit_together(left: str, right: str) -> bool:
+        return glues and right[0] == " " and len(right) > 1 and left[-1] != "▁" and not left[-1].isspace()
+
+    def encode(parts: list[str]) -> Ragged:
+        bounds = offsets_of(np.fromiter(map(len, parts), np.int64))
+        breaks = [0, *(at for at, fits in enumerate(map(fit_together, parts, parts[1:]), 1) if not fits), len(parts)]
+        glued = ["".join(parts[first:after]) for first, after in itertools.pairwise(breaks)]
+        ids, starts = [], []
+        for first, text, encoding in zip(breaks, glued, library.encode_batch(glued, add_special_tokens=False)):
+            ids += encoding.ids
+            starts.append(bounds[first] + np.minimum([start for start, _ in encoding.offsets], len(text) - 1))
+        return Ragged(np.array(ids, np.uint32), np.searchsorted(np.concatenate(starts), bounds))
+
+    return encode
+
+
+def _end_to_end(encoded: list[list[int]]) -> Ragged:
+    lengths = np.fromiter(map(len, encoded), np.int64)
+    return Ragged(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32), offsets_of(lengths))
+
+
 def _safe_boundaries(text: Ragged) -> np.ndarray:
     """The borders of the texts and the safe boundaries in them, as offsets.
 

@@ -4,20 +4,25 @@ See Krell, Kosec, Perez and Fitzgibbon, "Efficient sequence packing without cros
 """
 
 import heapq
-from collections.abc import Iterator, Mapping
+import itertools
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm.batches import Ragged, offsets_of, ranges
-from spokehouse.llm.corpus import store, texts_of
+from spokehouse.llm.corpus import store, text_bytes
 from spokehouse.llm.tokenizing import Tokenizer
-from spokehouse.operators.joins import lookup
 from spokehouse.operators.ranking import with_rank
 
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
+_SLOTS_PER_ROW = 10_000
+_SLOTS_PER_TASK = 1_000_000
+
 
 class Placement(NamedTuple):
     """So many ``pieces`` of one length, from a rank on, go to as many consecutive sequences at one offset."""
@@ -29,12 +34,15 @@ class Placement(NamedTuple):
     offset: int
 
 
-def token_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int, position: Column | None = None
+) -> DataFrame:
     """Tokenize each ``text``, end it with ``end_id``, and cut it only where it exceeds a sequence.
 
-    Returns ``doc_id, start, length, doc_tokens`` and ``ids`` as little-endian unsigned 32-bit numbers;
-    other columns are ignored. A null or empty text is one piece that holds just the end id. Every row
-    is a document, also a repeated one or one without a ``doc_id``, so a mix keeps its repeats.
+    Returns ``doc_id, start, length, doc_tokens``, the ``ids`` as little-endian unsigned 32-bit numbers, and
+    the document's ``position`` in the training order, which is its id unless given. Other columns are
+    ignored. A null or empty text is one piece that holds just the end id. Every row is a document,
+    also a repeated one or one without a ``doc_id``, so a mix keeps its repeats.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,36 +55,40 @@ def token_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: i
                 rows, starts = np.repeat(np.arange(len(totals)), piece_counts), capacity * ranges(0, piece_counts)
                 lengths = np.minimum(totals[rows] - starts, capacity)
                 ids = Ragged(np.insert(tokens.values, tokens.offsets[1:], end_id).astype("<u4"), offsets_of(lengths))
-                columns = [batch["doc_id"].take(done + rows), starts, lengths, totals[rows], ids.as_binary()]
-                yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+                owners = batch.select(["doc_id", "position"]).take(done + rows).columns
+                yield pa.record_batch([*owners, starts, lengths, totals[rows], ids.as_binary()], schema.names)
                 done += len(totals)
 
-    return texts_of(docs).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    texts = docs.select(doc_id, (doc_id if position is None else position).alias("position"), text_bytes())
+    schema = texts.selectExpr("doc_id", "position", "0L start", "0L length", "0L doc_tokens", "text ids").schema
+    return texts.mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add to each piece a ``sequence_id`` and its ``offset`` there, so that sequences are full and gapless.
+    """Add to each piece a ``sequence_id`` from 0 and its ``offset`` there, so that sequences are full and gapless.
+
+    Pieces have a ``position``, a ``start`` and a ``length`` from 1 to ``capacity``. Only the histogram of the
+    lengths leaves the cluster, so planning costs the same for any corpus. The pieces of each length
+    are ranked by position (nulls first) and start, the plan's slots for that length by sequence, and
+    equal ranks are joined. Ranking goes by slices, since one length may be hot. Sequences thus follow
+    the training order, the more closely the more pieces there are of each length.
 
-    Pieces have ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Only the histogram of the
-    lengths leaves the cluster, so planning costs the same for any corpus. Pieces of one length are
-    interchangeable: they are ranked by ``doc_id`` (nulls first) and ``start``, in slices since one
-    length may be hot, and each rank is joined to its place in the plan. Repeated rows each get a place.
-    No pieces give no rows. Other columns stay, unless they are named like the two that are added.
+    Repeated and tied rows each get a slot, and no pieces give no rows. Other columns stay, unless
+    they are named like the two that are added.
     """
+    # Until the real one is known, ``sequence_id`` identifies the row, so that its tokens are shuffled just once.
     pieces = store(pieces.drop("offset").withColumn("sequence_id", F.monotonically_increasing_id()))
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     if not all(length and 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-    plan = np.array(plan_packs(histogram, capacity), np.int64).reshape(-1, len(Placement._fields))
-    plan = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), Placement._fields))
 
-    # Until the real one is known, ``sequence_id`` identifies the row, so that its tokens are shuffled just once.
-    narrow = pieces.select("length", "doc_id", "start", "sequence_id")
-    ranked = with_rank(narrow, ["length"], [F.col("doc_id"), F.col("start"), F.col("sequence_id")], "rank")
-    step = F.col("rank") - F.col("first_rank")
-    placed = lookup(ranked, plan, ["length"], "inner", (step >= 0) & (step < F.col("pieces")))
-    place = F.struct((F.col("first_sequence") + step).alias("sequence_id"), "offset")
-    joined = pieces.join(placed.select("sequence_id", place.alias("offset")), "sequence_id")
+    def ranked(rows: DataFrame, *order: str) -> DataFrame:
+        return with_rank(rows.select("length", *order), ["length"], list(map(F.col, order)), "rank")
+
+    slots = ranked(_slots(pieces.sparkSession, plan_packs(histogram, capacity)), "slot")
+    placed = ranked(pieces, "position", "start", "sequence_id").join(slots, ["length", "rank"])
+    joined = pieces.join(placed.select("sequence_id", F.col("slot").alias("offset")), "sequence_id")
     return joined.withColumns({name: F.col("offset")[name] for name in ("sequence_id", "offset")})
 
 
@@ -117,3 +129,25 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         F.col("pieces.offset").alias("offsets"),
         F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
     )
+
+
+def _slots(spark: SparkSession, plan: Sequence[Placement]) -> DataFrame:
+    """One row per piece that the plan places, with its ``length`` and its ``slot``: a sequence and an offset.
+
+    The plan numbers sequences pattern by pattern. Stepping through the numbers by their golden section
+    instead spreads every pattern evenly over all of training.
+    """
+    sequences = max((placement.first_sequence + placement.pieces for placement in plan), default=1)
+    step = next(step for step in itertools.count(int(sequences * _GOLDEN_SECTION)) if math.gcd(step, sequences) == 1)
+    columns = np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T
+    tasks = spark.sparkContext.defaultParallelism + sum(placement.pieces for placement in plan) // _SLOTS_PER_TASK
+
+    last = F.col("first_sequence") + F.col("pieces") - 1
+    spread = (F.col("planned").cast("decimal(19, 0)") * step % sequences).cast("long")
+    return (
+        spark.createDataFrame(pa.table(list(columns), Placement._fields))
+        .withColumn("first", F.explode(F.sequence("first_sequence", last, F.lit(_SLOTS_PER_ROW))))
+        .repartition(tasks)
+        .withColumn("planned", F.explode(F.sequence("first", F.least(F.col("first") + (_SLOTS_PER_ROW - 1), last))))
+        .select("length", F.struct(spread.alias("sequence_id"), "offset").alias("slot"))
+    )

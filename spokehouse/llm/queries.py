@@ -1,6 +1,6 @@
 """The corpus operators applied, with production settings, to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm.corpus import text_bytes
@@ -38,9 +38,10 @@ def rotating_schedules(sizes: DataFrame) -> DataFrame:
     return sources.select("source", F.array(*map(F.lit, SCHEDULES))[turn].alias("schedule"))
 
 
-def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None, position: Column | None = None) -> DataFrame:
     """The documents' token ids in pieces that fit a training sequence, each with the checksum ``ids_crc32``."""
-    pieces = token_pieces(docs, Tokenizer.load(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    tokenizer = Tokenizer.load(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, position)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -1,5 +1,6 @@
 """The pipeline, stage by stage on planted cases. The spam here is made up for the tests."""
 
+import math
 import random
 from collections import Counter
 
@@ -42,7 +43,12 @@ def test_each_stage_acts_on_its_planted_cases_and_leaves_the_rest(spark):
 
     uses = Counter(tuples(mixed))
     assert uses.keys() <= set(tuples(deduplicated))
-    assert {count for row, count in uses.items() if row[3] != "s0"} == {3}
+    sizes = Counter(f"s{n % 3}" for n, text in remaining.items() for _ in text.split())
+    targets = brute_force.capped_targets(sizes, {"s0": 5, "s1": 2, "s2": 1}, sizes.total(), 3)
+    for row in tuples(deduplicated):
+        epochs = targets[row[3]] / sizes[row[3]]
+        assert math.floor(epochs) <= uses[row] <= math.ceil(epochs)
+    assert max(uses.values()) == 3
 
     encode = library(PACKING_TOKENIZER)
     tokens = Counter((doc_id, token) for doc_id, text, *_ in uses.elements() for token in (*encode(text), 2))
@@ -50,6 +56,13 @@ def test_each_stage_acts_on_its_planted_cases_and_leaves_the_rest(spark):
     assert Counter((doc_id, token) for doc_id, ids in pieces for token in np.frombuffer(ids, "<u4").tolist()) == tokens
 
 
+def test_packing_keeps_the_order_in_which_rows_were_written(spark, as_on_a_cluster):
+    rows = [(doc_id, "word " * 2_000) for doc_id in range(60)]
+    written = store(frame(spark, rows, DOCUMENTS).orderBy("doc_id", ascending=False))
+    placed = tuples(corpus_pipeline.pack_sequences(spark, written, ""), "sequence_id", "offset", "doc_id")
+    assert [doc_id for *_, doc_id in placed] == list(reversed(range(60)))
+
+
 def test_each_stage_takes_odd_rows(spark):
     rows = with_odd_ids([*ODD_TEXTS, prose(random.Random(2), 60)])
     texts = one_text_per_id(rows)

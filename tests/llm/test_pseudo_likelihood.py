@@ -78,8 +78,8 @@ def test_scores_sum_the_probability_of_every_word_however_odd_the_rows(cluster,
     found = sorted(tuples(score_documents(documents(cluster, rows), model)), key=lambda row: (str(row[0]), row[2]))
     expected = sorted((str(doc_id), likelihood(text or ""), len(brute_force.words(text))) for doc_id, text in rows)
     for row, (doc_id, total, count) in zip(found, expected, strict=True):
-        perplexity = math.exp(-total / count) if count else None
-        assert (str(row[0]), *row[1:]) == pytest.approx((doc_id, count, total, perplexity), rel=1e-4)
+        assert str(row[0]) == doc_id and row[1:3] == pytest.approx((count, total), rel=1e-4)
+        assert row[3] == (pytest.approx(math.exp(-total / count), rel=1e-4) if count else None)
 
 
 def test_held_out_text_scores_far_better_than_its_words_shuffled(spark, model):

@@ -21,6 +21,7 @@ from tests.builders import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, repetitive_texts, with_clashing_columns, with_odd_ids
 from tests.support import tuples
 
+PIECES = "position bigint, start bigint, length bigint"
 AWKWARD_PARTS = [*"     ab.1'▁\n\t\r  　\x85\x1ćéΣİ東\U0001f6b2", "'s", "the", "<|endoftext|>", "</s>"]
 
 
@@ -114,11 +115,19 @@ def test_sequences_give_back_every_row_however_odd(cluster):
     assert max(lengths) <= 256 and sum(lengths) == sum(len(ids) for _, ids in ended) > 0.99 * 256 * len(lengths)
 
 
+def test_sequences_follow_the_training_order(spark):
+    chance = random.Random(1)
+    pieces = frame(spark, [(position, 0, chance.randint(1, 16)) for position in range(8_000)], PIECES)
+    placed = np.array(tuples(pack_pieces(pieces, capacity=16), "position", "sequence_id"))
+    assert len(placed) == 8_000 and set(placed[:, 1]) == set(range(placed[:, 1].max() + 1))
+    assert np.abs(np.diff(placed / placed.max(axis=0))).max() < 0.1
+
+
 def test_no_pieces_give_no_rows_and_impossible_ones_an_error(spark):
     tokenizer = Tokenizer.load(queries.PACKING_TOKENIZER)
     assert pack_pieces(token_pieces(documents(spark, []), tokenizer, 8, 2), 8).collect() == []
     with pytest.raises(ValueError, match="from 1 to 8"):
-        pack_pieces(frame(spark, [(1, 0, 9)], "doc_id bigint, start bigint, length bigint"), 8)
+        pack_pieces(frame(spark, [(1, 0, 9)], PIECES), 8)
 
 
 def test_packing_query_on_a_whole_table(spark, small_dir):

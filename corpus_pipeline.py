@@ -3,8 +3,12 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return ``COLUMNS``; further columns of the input are ignored. A null text is empty, a null
 language stays null, null is a source like any other, and no documents give no rows. Texts count whole.
+
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``, or hand it to ``spark-submit``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +16,10 @@ from spokehouse.llm.corpus import one_per_id, store
 from spokehouse.llm.jaccard_join import similarity_classes
 from spokehouse.llm.line_cleaning import clean_lines
 from spokehouse.llm.mixing import curriculum, document_sizes, source_targets
-from spokehouse.llm.packing import pack_pieces
+from spokehouse.llm.packing import assemble_sequences, pack_pieces
 from spokehouse.llm.queries import SEQUENCE_TOKENS, read_corpus, rotating_schedules, training_pieces
 from spokehouse.llm.substring_dedup import remove_repeated_words
+from spokehouse.session import start_session
 from spokehouse.storage.scratch import release
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -52,8 +57,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of every row, repeated or not, in pieces that each have a place in a training sequence."""
-    packed = pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
+    """The token ``ids`` of every row, repeated or not, in pieces that each have a place in a training sequence.
+
+    The sequences follow the order in which the rows were written, and thus the curriculum.
+    """
+    file_number = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
+    as_written = F.array(file_number, F.input_file_block_start(), F.monotonically_increasing_id())
+    packed = pack_pieces(training_pieces(docs, position=as_written), SEQUENCE_TOKENS)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
@@ -78,3 +88,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="a folder with the table documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    assemble_sequences(run(start_session(), options.data_dir)).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

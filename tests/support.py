@@ -7,18 +7,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokehouse.schemas import INPUT_SCHEMAS
 from spokehouse.specifications import specification
 
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """Run a query in an in-process DuckDB in which the input tables of a data folder are views."""
     with duckdb.connect() as database:
-        for table in INPUT_SCHEMAS:
-            location = Path(data_dir, f"{table}.parquet")
-            if location.exists():
-                files = location / "*.parquet" if location.is_dir() else location
-                database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for location in Path(data_dir).glob("*.parquet"):
+            files = location / "*.parquet" if location.is_dir() else location
+            database.execute(f"CREATE VIEW {location.stem} AS FROM read_parquet('{files}')")
         return pa.table(database.sql(query))
 
 

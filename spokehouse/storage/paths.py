@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
@@ -27,6 +28,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute location with its scheme, as libraries other than Hadoop want it."""
+        return re.sub("^s3[an]:", "s3:", self._files.makeQualified(self._path).toUri().toASCIIString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -24,6 +24,7 @@ from spokehouse.llm.collection_bwt import sort_suffixes
 from spokehouse.llm.corpus import one_per_id, store, texts_of
 from spokehouse.llm.fingerprints import Fingerprints, anchored_runs, shared_marks, store_suspects
 from spokehouse.operators.joins import lookup, union_all
+from spokehouse.storage.paths import SharedPath
 from spokehouse.storage.scratch import release, scratch_location
 
 _SYMBOL_BYTES = 8
@@ -58,10 +59,11 @@ def remove_repeated_bytes(
     """
     if window < _SYMBOL_BYTES or segments_per_bucket < 1:
         raise ValueError(f"A window needs at least {_SYMBOL_BYTES} bytes, and a bucket one segment")
-    texts, work_dir = texts_of(docs), work_dir or scratch_location(docs.sparkSession)
+    spark, texts = docs.sparkSession, texts_of(docs)
+    work_dir = SharedPath(spark, work_dir or scratch_location(spark)).uri()
     segments, distinct_count, tables = _uncrowded(_segments(texts, window), window, segments_per_bucket)
     needed = math.ceil(distinct_count / segments_per_bucket)
-    bucket = F.pmod("key", F.lit(max(needed, docs.sparkSession.sparkContext.defaultParallelism)))
+    bucket = F.pmod("key", F.lit(max(needed, spark.sparkContext.defaultParallelism)))
 
     def search(segments_of_bucket: pa.Table) -> pa.Table:
         return _repeated_spans(segments_of_bucket, window, work_dir)

@@ -31,6 +31,7 @@ from spokehouse.llm.batches import (
 from spokehouse.llm.corpus import one_per_id, store, texts_of
 from spokehouse.llm.fingerprints import Fingerprints, shared_marks
 from spokehouse.operators.components import with_components
+from spokehouse.operators.evaluation import evaluate_once
 from spokehouse.operators.joins import lookup, relabel, with_group_values
 from spokehouse.operators.ranking import top_per_group
 from spokehouse.storage.scratch import release
@@ -226,20 +227,16 @@ def _verified(candidates: DataFrame, prefixes: DataFrame, sets: DataFrame, simil
     all_overlap = F.forall(F.zip_with("ours", "theirs", F.arrays_overlap), lambda overlaps: overlaps)
     agreed = with_both(candidates, further_orders).where(all_overlap).drop("ours", "theirs")
 
-    @F.arrow_udf("long")
-    def intersection_size(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        common = (np.intersect1d(a.values, b.values, assume_unique=True) for a, b in zip(ours, theirs))
-        return pa.array(map(len, common), pa.int64())
-
     compared = with_both(agreed, sets.select("doc_id", "shingles")).select(
         *agreed.columns,
-        intersection_size.asNondeterministic()("ours", "theirs").alias("overlap"),
+        F.size(F.array_intersect("ours", "theirs")).alias("overlap"),
         F.size("ours").cast("long").alias("size"),
         F.size("theirs").cast("long").alias("other_size"),
     )
     overlap, size, other_size = F.col("overlap"), F.col("size"), F.col("other_size")
     jaccard = (overlap / (size + other_size - overlap)).alias("jaccard")
-    return compared.where(similarity.reached(overlap, size, other_size)).select(*agreed.columns, jaccard)
+    links = evaluate_once(compared, "overlap").where(similarity.reached(overlap, size, other_size))
+    return links.select(*agreed.columns, jaccard)
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:

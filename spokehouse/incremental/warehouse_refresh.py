@@ -12,6 +12,8 @@ from spokehouse.models.station_dimension import observe_ends
 from spokehouse.session import concurrently
 from spokehouse.storage.warehouse import Update, Warehouse
 
+_SIGHTINGS = "sightings"
+
 
 def refresh_warehouse(warehouse: Warehouse, reissues: DataFrame) -> list[str]:
     """Swap in each file's newest delivery, update all models with it, and return the months that changed.
@@ -32,6 +34,7 @@ def refresh_warehouse(warehouse: Warehouse, reissues: DataFrame) -> list[str]:
         months, _ = concurrently(update.spark, lambda refresh: refresh(update, due, delivered), steps)
     else:
         months = swap_files(update, "raw_trips", due, delivered)
+        update.drop(f"raw_trips.{_SIGHTINGS}")
         write_models(update, *map(update.read, RAW_TABLES))
     update.record_sources(MODEL_TABLES, RAW_TABLES)
     update.publish()
@@ -41,7 +44,7 @@ def refresh_warehouse(warehouse: Warehouse, reissues: DataFrame) -> list[str]:
 def _refresh_raw_rows_and_dimensions(update: Update, due: DataFrame, delivered: DataFrame) -> list[str]:
     months = swap_files(update, "raw_trips", due, delivered)
     sightings = monthly_summary(
-        update, "raw_trips", "sightings", months, lambda rows: observe_ends(stage_trips(rows), "source_month")
+        update, "raw_trips", _SIGHTINGS, months, lambda rows: observe_ends(stage_trips(rows), "source_month")
     )
     replace_tables(update, build_dimensions(sightings, stage_stations(update.read("raw_stations"))))
     return months

@@ -12,6 +12,9 @@ from spokehouse.operators.components import with_components
 from spokehouse.operators.joins import lookup, relabel, with_group_values
 from spokehouse.storage.scratch import materialize, release
 
+# A move must gain this much weight, so that rounding can neither invent nor hide its effect on the total.
+_LEAST_GAIN = 0.001
+
 
 class _Grouping(NamedTuple):
     """Stored ``nodes`` with their ``community`` and the one they ``wish`` to be in.
@@ -33,26 +36,30 @@ def with_communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0
 
     On each level, nodes weigh all their links and move to the community that gains most, until the
     gains left are under ``tolerance`` of all weight. The communities then become the nodes of the
-    next level. It ends when no merge would gain anything. Movers are chosen by hashes and all sums
-    are exact, so the result does not depend on the partitioning.
+    next level. When no merge would gain anything, the original nodes move once more, which undoes
+    early mistakes. Movers are chosen by hashes and all sums are exact, so the result does not depend
+    on the partitioning.
     """
     both_ways = _summed(edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight")))
     strengths = both_ways.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    level = materialize(with_components(strengths, edges))
-    level = materialize(with_group_values(level, ["component"], (resolution / F.sum("strength")).alias("pull")))
-    negligible = tolerance * (level.agg(F.sum("strength")).first()[0] or 0)
-
-    members, links = nodes.withColumn("community", F.col("node")), both_ways.where("src != dst")
-    sweeps = itertools.count()
-    while (apart := _weigh(level.withColumn("community", F.col("node")), links)).promise:
+    placed = materialize(with_components(strengths, edges))
+    singles = materialize(with_group_values(placed, ["component"], (resolution / F.sum("strength")).alias("pull")))
+    negligible = tolerance * (singles.agg(F.sum("strength")).first()[0] or 0)
+
+    all_links, sweeps = both_ways.where("src != dst"), itertools.count()
+    members = singles.withColumn("community", F.col("node"))
+    level, links = members, all_links
+    while (apart := _weigh(level, links)).promise:
         settled = _settle(apart, links, negligible, sweeps)
         moves = settled.select("node", "community")
-        members, finished = relabel(members, "community", moves), [level, links]
+        members, finished = relabel(members, "community", moves), links
         links = _summed(relabel(relabel(links, "src", moves), "dst", moves).where("src != dst"))
-        merged = settled.groupBy(F.col("community").alias("node"), "pull")
-        level = materialize(merged.agg(F.sum("strength").alias("strength")))
-        release(*finished)
-    return members
+        merged = settled.groupBy("community", "pull").agg(F.sum("strength").alias("strength"))
+        level = materialize(merged.withColumn("node", F.col("community")))
+        release(finished)
+    if (together := _weigh(materialize(members), all_links)).promise:
+        members = _settle(together, all_links, negligible, sweeps)
+    return relabel(nodes.withColumn("community", F.col("node")), "community", members.select("node", "community"))
 
 
 def _summed(links: DataFrame) -> DataFrame:
@@ -63,23 +70,24 @@ def _settle(best: _Grouping, links: DataFrame, negligible: float, sweeps: Iterat
     """Move nodes until the modularity has risen and what is left to gain is negligible.
 
     Neighbours that moved together could swap places, so a sweep allows only moves down a random order
-    of the communities. If the moves still get in each other's way, it is tried again with half as many.
+    of the communities. If the moves still get in each other's way, as when two heavy nodes join one
+    light one, it is tried again with only the moves to something heavier, and then with ever fewer.
     """
-    one_in = 1
+    setbacks = 0
     while True:
         sweep = F.lit(next(sweeps))
         goes_down = F.xxhash64(sweep, "wish") < F.xxhash64(sweep, "community")
-        moves = goes_down & (F.xxhash64("node", sweep) % one_in == 0)
+        moves = F.col("is_lighter") if setbacks == 1 else goes_down & (F.xxhash64("node", sweep) % 2**setbacks == 0)
         community = F.when(moves, F.col("wish")).otherwise(F.col("community"))
         tried = _weigh(best.nodes.withColumn("community", community), links)
         if tried.merit > best.merit:
             release(best.nodes)
-            best = tried
+            best, setbacks = tried, 0
             if best.promise <= negligible:
                 return best.nodes
         else:
             release(tried.nodes)
-            one_in = 2 * one_in if tried.merit < best.merit else max(1, one_in // 2)
+            setbacks = setbacks + 1 if tried.merit < best.merit or not setbacks else 0
 
 
 def _weigh(nodes: DataFrame, links: DataFrame) -> _Grouping:
@@ -98,14 +106,14 @@ def _weigh(nodes: DataFrame, links: DataFrame) -> _Grouping:
 
     stays = F.col("option") == F.col("community")
     gain = F.col("weight") - F.col("pull") * strength * (F.col("total") - F.when(stays, strength).otherwise(0))
-    best = F.max(F.struct(_exact(gain).alias("gain"), stays, "option"))
+    gain = (gain + F.when(stays, _LEAST_GAIN).otherwise(0)).cast("decimal(26, 6)")
+    best = F.max(F.struct(gain.alias("gain"), stays, "option", "total"))
     weighed = materialize(
         options.groupBy(*nodes.columns).agg(
-            best["option"].alias("wish"), best["gain"].alias("best"), F.max(F.when(stays, _exact(gain))).alias("now")
+            best["option"].alias("wish"),
+            (strength < best["total"]).alias("is_lighter"),
+            best["gain"].alias("best"),
+            F.max(F.when(stays, gain)).alias("now"),
         )
     )
     return _Grouping(weighed, *weighed.agg(F.sum("now"), F.sum(F.col("best") - F.col("now"))).first())
-
-
-def _exact(gain: Column) -> Column:
-    return gain.cast("decimal(26, 6)")

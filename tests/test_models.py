@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.models import queries
 from spokehouse.models.calendar import build_calendar
-from spokehouse.models.marts import build_marts, build_marts_in_one_pass
+from spokehouse.models.marts import build_marts, grain_totals, marts_of_totals
 from spokehouse.models.reports import bike_mix_report, station_demand_report, usage_patterns_report
 from spokehouse.models.staging import stage_trips
 from spokehouse.storage.warehouse import Warehouse
@@ -98,5 +98,5 @@ def test_rerun_without_a_warehouse_replaces_the_table_in_the_default_one(spark,
 def test_marts_from_one_pass_equal_the_separate_ones(ten_trips):
     trips = ten_trips["fct_trips"].replace(["casual", "classic_bike"], None)
     separate = build_marts(trips, ten_trips["dim_date"])
-    for name, mart in build_marts_in_one_pass(trips).items():
+    for name, mart in marts_of_totals(grain_totals(trips)).items():
         assert_same_rows(mart, separate[name])

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -63,7 +64,7 @@ def test_order_follows_the_schedules_at_every_moment(cluster):
 
 
 @pytest.mark.parametrize("texts", [repetitive_texts(14), [None, ""], []])
-def test_query_weighs_the_sources_in_turn(spark, tmp_path, texts):
+def test_query_weighs_the_sources_in_turn_without_running_python(spark, tmp_path, written_frames, capsys, texts):
     names = ["", "B", "a", "é", "￮", "\U0001f6b2", None]
     rows = [(doc_id, text, None, source) for doc_id, (text, source) in enumerate(zip(texts, itertools.cycle(names)))]
     spark.createDataFrame(arrow_table(rows, DOCUMENTS)).write.parquet(str(tmp_path / "documents.parquet"))
@@ -81,3 +82,6 @@ def test_query_weighs_the_sources_in_turn(spark, tmp_path, texts):
         taken[source] += words
     for source, target in targets.items():
         assert abs(taken[source] - target) <= max(size for size, row in zip(sizes, rows) if row[-1] == source) / 2
+    for step in written_frames[1:]:
+        step.explain()
+    assert not re.search("EvalPython|InArrow|InPandas|ExistingRDD", capsys.readouterr().out)

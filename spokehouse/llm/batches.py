@@ -1,5 +1,7 @@
 """Array helpers for the Arrow batches that one task sees. They keep Python loops away from bytes and words."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -91,6 +93,14 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -
     for batch in batches:
         for rows in balanced_slices(offsets_of(pc.binary_length(batch["text"]).to_numpy()), limit):
             yield batch[rows]
+    return_free_memory()
+
+
+def return_free_memory() -> None:
+    """Hand back what the allocators hold in reserve. Spark keeps a worker after its task, and would keep that too."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
 
 
 def lower_case(text: Ragged) -> Ragged:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm.batches import Ragged, offsets_of, ranges
+from spokehouse.llm.batches import Ragged, offsets_of, ranges, return_free_memory
 from spokehouse.llm.corpus import store, text_bytes
 from spokehouse.llm.tokenizing import Tokenizer
 from spokehouse.operators.ranking import with_rank
@@ -58,6 +58,8 @@ def token_pieces(
                 owners = batch.select(["doc_id", "position"]).take(done + rows).columns
                 yield pa.record_batch([*owners, starts, lengths, totals[rows], ids.as_binary()], schema.names)
                 done += len(totals)
+        del encode
+        return_free_memory()
 
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, (doc_id if position is None else position).alias("position"), text_bytes())

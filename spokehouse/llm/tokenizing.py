@@ -20,7 +20,15 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.batches import BATCH_BYTES, Ragged, balanced_slices, flat_bytes, offsets_of, ranges
+from spokehouse.llm.batches import (
+    BATCH_BYTES,
+    Ragged,
+    balanced_slices,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    return_free_memory,
+)
 from spokehouse.llm.corpus import text_bytes
 
 Encode = Callable[[list[str]], Ragged]
@@ -120,6 +128,7 @@ def with_token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         for texts in columns:
             encode = encode or tokenizer.encoder()
             yield pa.array(tokenizer.counts(texts, encode))
+        return_free_memory()
 
     return docs.withColumn("n_tokens", count_tokens(text_bytes()))
 

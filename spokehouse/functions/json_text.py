@@ -38,9 +38,14 @@ def opens_object(text: Column) -> Column:
 
 
 def read_keys(text: Column, keys: Collection[str]) -> Column:
-    """A struct of some top-level values of a valid JSON object. ``as_written`` gives the text of each."""
-    marked = read_json(_marked(text), ", ".join(f"{_STRING_MARK}{key} string" for key in keys))
-    return marked.cast(f"struct<{', '.join(f'{key}: string' for key in keys)}>")
+    """An array of some top-level values of a valid JSON object: strings as such, all else as its JSON text."""
+
+    def texts(found: Column) -> Column:
+        return F.transform(F.array(*(found[_STRING_MARK + key] for key in keys)), _as_written)
+
+    # As the argument of a function, the object is parsed once however many keys are taken from it.
+    parsed = read_json(_marked(text), ", ".join(f"{_STRING_MARK}{key} string" for key in keys))
+    return F.flatten(F.transform(F.array(parsed), texts))
 
 
 def read_array(text: Column, *path: str) -> Column:
@@ -54,12 +59,6 @@ def read_array(text: Column, *path: str) -> Column:
     return F.transform(found, _unmarked)
 
 
-def as_written(value: Column) -> Column:
-    """The content of a string that was read with its mark, or the JSON text of any other value."""
-    is_marked = value.startswith(_STRING_MARK) | value.startswith(_NUMBER_MARK)
-    return F.when(is_marked, F.substr(value, F.lit(2))).otherwise(_unmarked(value))
-
-
 def object_fields(text: Column) -> Column:
     """The top-level fields of a JSON object as an array of ``(name, json_type, text)``.
 
@@ -76,8 +75,8 @@ def object_fields(text: Column) -> Column:
             .when(value.startswith("["), "array")
             .otherwise("boolean")
         )
-        name = as_written(entry["key"])
-        return F.struct(name.alias("name"), json_type.alias("json_type"), as_written(value).alias("text"))
+        name = _as_written(entry["key"])
+        return F.struct(name.alias("name"), json_type.alias("json_type"), _as_written(value).alias("text"))
 
     return F.transform(F.map_entries(read_json(_marked(text), "map<string,string>")), describe)
 
@@ -90,3 +89,9 @@ def _marked(text: Column) -> Column:
 
 def _unmarked(text: Column) -> Column:
     return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*+)"|("){_STRING_MARK}({_STRING_BODY}")', "$1$2$3")
+
+
+def _as_written(value: Column) -> Column:
+    """The content of a string that was read with its mark, or the JSON text of any other value."""
+    is_marked = value.startswith(_STRING_MARK) | value.startswith(_NUMBER_MARK)
+    return F.when(is_marked, F.substr(value, F.lit(2))).otherwise(_unmarked(value))

@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.json_text import as_written, is_json, opens_object, read_keys
+from spokehouse.functions.json_text import is_json, opens_object, read_keys
 from spokehouse.functions.parsing import parse_boolean, parse_double, parse_integer, parse_time
 from spokehouse.functions.text import blank_to_null
 from spokehouse.operators.evaluation import evaluate_once
@@ -62,17 +62,19 @@ def stage_trips(raw_trips: DataFrame, *carried: str) -> DataFrame:
 
 def with_station_attributes(objects: DataFrame) -> DataFrame:
     """Add the typed attributes of ``station_json``; they are null if it is not a JSON object."""
+    parsed = evaluate_once(objects.withColumn("_texts", _attribute_texts()), "_texts")
+    return parsed.withColumns(_cleaned_attributes()).drop("_texts")
+
+
+@functools.cache
+def _attribute_texts() -> Column:
     text = F.col("station_json")
-    values = read_keys(F.when(opens_object(text) & is_json(text), text), STATION_CLEANING)
-    parsed = evaluate_once(objects.withColumn("_object", values), "_object")
-    texts = F.transform(F.array(*(f"_object.{key}" for key in STATION_CLEANING)), as_written)
-    parsed = evaluate_once(parsed.withColumn("_object", texts), "_object")
-    return parsed.withColumns(_cleaned_attributes()).drop("_object")
+    return read_keys(F.when(opens_object(text) & is_json(text), text), STATION_CLEANING)
 
 
 @functools.cache
 def _cleaned_attributes() -> dict[str, Column]:
-    return {name: clean(F.get("_object", place)) for place, (name, clean) in enumerate(STATION_CLEANING.values())}
+    return {name: clean(F.get("_texts", place)) for place, (name, clean) in enumerate(STATION_CLEANING.values())}
 
 
 def stage_stations(raw_stations: DataFrame) -> DataFrame:

@@ -31,8 +31,13 @@ def load_raw_tables(
         raise LoadError(str(error)) from error
     archives, documents = spread_out(of_months(archives, selection)), inspect_feeds(newest_feeds(feeds))
     with warehouse.update() as update:
-        steps = [lambda: _land_trips(update, archives, months), lambda: _land_stations(update, documents)]
-        if not all(concurrently(update.spark, lambda land: land(), steps)):
+        steps = [
+            lambda: _land_trips(update, archives, months),
+            lambda: documents.where("status != 'ok'").isEmpty(),
+            lambda: update.replace("raw_stations", station_objects(documents).select(*RAW_STATION_COLUMNS)),
+        ]
+        trips_are_sound, stations_are_sound, _ = concurrently(update.spark, lambda step: step(), steps)
+        if not (trips_are_sound and stations_are_sound):
             problems = _problems(inspect_archives(archives), documents, months)
             raise LoadError("; ".join(problems) or "the landed trips do not add up to the archives' record counts")
 
@@ -57,11 +62,6 @@ def _land_trips(update: Update, archives: DataFrame, months: list[str]) -> bool:
     return findings.get == {"months": len(months), "defects": 0, "records": landed.count()}
 
 
-def _land_stations(update: Update, documents: DataFrame) -> bool:
-    update.replace("raw_stations", station_objects(documents).select(*RAW_STATION_COLUMNS))
-    return documents.where("status != 'ok'").isEmpty()
-
-
 def _problems(archives: DataFrame, documents: DataFrame, months: list[str]) -> list[str]:
     """Name the missing months, and for each month and kind of defect the first input and how many share it."""
     findings = archives.selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import clock_slot
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, union_all
 from spokehouse.operators.ranking import first_per_group
 from spokehouse.storage.scratch import materialize
 
@@ -18,14 +18,21 @@ from spokehouse.storage.scratch import materialize
 def join_as_of(events: DataFrame, periods: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each event the columns of the period that holds its ``time``, or nulls if there is none.
 
-    The periods of one key must not overlap. They are first narrowed to the days on which their key
-    has events, so that an event meets only that day's periods and a hot key spreads over its days.
-    ``events`` is read twice.
+    The periods of one key must not overlap. An event meets only those that start on its day and the
+    last to start before it, so a hot key spreads over its days. That last one is carried along one
+    row per day, which bounds a task's work by the calendar. Both tables are read twice.
     """
     day, start, end = F.col("_day"), F.col("valid_from"), F.col("valid_to")
     events = events.withColumn("_day", F.col(time).cast("date"))
-    touches_day = (start.cast("date") <= day) & (end.isNull() | (end.cast("date") >= day))
-    daily_periods = lookup(events.select(*keys, day).distinct(), periods, keys, "inner", touches_day)
+    period = F.struct(*(column for column in periods.columns if column not in keys)).alias("_period")
+    lasting = periods.where(start.isNotNull() & (end.isNull() | (start < end)))
+    starting = lasting.select(*keys, start.cast("date").alias("_day"), period)
+
+    latest = F.max_by("_period", "_period.valid_from").alias("_period")
+    days = union_all([starting, events.select(*keys, day).distinct()]).groupBy(*keys, day).agg(latest)
+    earlier_days = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.withColumn("_period", F.last("_period", ignorenulls=True).over(earlier_days))
+    daily_periods = starting.union(carried).select(*keys, day, "_period.*")
     holds_event = (start <= F.col(time)) & (end.isNull() | (end > F.col(time)))
     return lookup(events, daily_periods, [*keys, "_day"], "left", holds_event).drop("_day")
 

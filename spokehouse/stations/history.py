@@ -67,7 +67,7 @@ def start_stations_as_of(trips: DataFrame, matches: DataFrame, history: DataFram
         "valid_to",
         "struct(valid_from, station_name, capacity) as version",
     )
-    timeline = flatten_periods(versions, ["gbfs_station_id"], [F.asc("system_id")])
+    timeline = materialize(flatten_periods(versions, ["gbfs_station_id"], [F.asc("system_id")]))
     is_matched = F.isnotnull("gbfs_station_id")
     dated = join_as_of(starts.where(is_matched), timeline, ["gbfs_station_id"], "started_at")
     return union_all([dated.select(*starts.columns, "version.*"), starts.where(~is_matched)])

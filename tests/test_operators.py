@@ -149,6 +149,23 @@ def test_events_get_the_preferred_of_overlapping_periods(spark):
     assert tuples(joined, "key", "time", "cost") == [(*event, cheapest(*event)) for event in events]
 
 
+def test_period_is_carried_over_quiet_days_but_not_past_its_end(spark):
+    def at(hours: int | None) -> datetime | None:
+        return None if hours is None else MIDNIGHT + timedelta(hours=hours)
+
+    spans = {"early": (1, 2), "long": (2, 500), "empty": (30, 30), "open": (600, None), "unstarted": (None, None)}
+    expected = {0: None, 1: "early", 2: "long", 30: "long", 499: "long", 500: None, 599: None, 9000: "open", None: None}
+    periods = [(key, name, at(start), at(end)) for key in ("k", None) for name, (start, end) in spans.items()]
+    events = [(key, at(hours), name) for key in ("k", None) for hours, name in expected.items() for _ in range(2)]
+    joined = join_as_of(
+        frame(spark, [event[:2] for event in events], "key string, time timestamp_ntz"),
+        frame(spark, periods, "key string, name string, valid_from timestamp_ntz, valid_to timestamp_ntz"),
+        ["key"],
+        "time",
+    )
+    assert tuples(joined, "key", "time", "name") == events
+
+
 def test_spells_merge_up_to_the_gap_and_inside_longer_ones(spark):
     def at(minutes: int, microseconds: int = 0) -> datetime:
         return MIDNIGHT + timedelta(minutes=minutes, microseconds=microseconds)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from spokehouse.incremental.deliveries import claim_deliveries, delivered_rows, delivery_log, newest_deliveries
-from spokehouse.incremental.monthly import swap_files
+from spokehouse.incremental.monthly import FILE_BUCKETS, store_by_file, swap_files
 from spokehouse.models.facts import build_trip_fact
 from spokehouse.models.measures import TOTALS, total_trips
 from spokehouse.models.staging import stage_trips
@@ -13,12 +13,19 @@ from spokehouse.storage.warehouse import Warehouse
 FACT = "fct_trips"
 
 
+def store_refreshable_fact(warehouse: Warehouse, trips: DataFrame, buckets: int = FILE_BUCKETS) -> None:
+    """Store the fact such that a corrected file rewrites just one of the ``buckets`` of its month."""
+    with warehouse.update() as update:
+        store_by_file(update, FACT, trips, buckets)
+
+
 def refresh_fact(warehouse: Warehouse, reissues: DataFrame) -> list[str]:
     """Replace the fact rows of every file that has a newer delivery, and return the months that changed.
 
-    The files of other months are not touched. All changes are published at once, so a stopped
-    refresh has no effect and can simply be repeated. This is for a fact that is stored on its own:
-    ``refresh_warehouse`` also keeps raw rows, dimensions and marts in step.
+    Other months are not touched, and after ``store_refreshable_fact`` neither are a month's other
+    buckets. All changes are published at once, so a stopped refresh has no effect and can simply be
+    repeated. This is for a fact that is stored on its own: ``refresh_warehouse`` also keeps raw rows,
+    dimensions and marts in step.
     """
     with warehouse.update() as update:
         due = claim_deliveries(update, FACT, reissues)

@@ -2,31 +2,46 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import salted_lookup
 from spokehouse.schemas import LINEAGE_COLUMNS
 from spokehouse.storage.upserts import partition_values
-from spokehouse.storage.warehouse import Update
+from spokehouse.storage.warehouse import Partitioning, Update
+
+FILE_BUCKETS = 16
+
+_WRITERS_PER_BUCKET = 8
+
+
+def store_by_file(update: Update, table: str, rows: DataFrame, buckets: int = FILE_BUCKETS) -> None:
+    """Replace a table, dividing each month into ``buckets`` of source files so that a later swap rewrites less.
+
+    Rows are first brought together by bucket, lest every task write a sliver of each. A large source
+    file is still shared among several tasks.
+    """
+    partition = _file_bucket(buckets)
+    writer = F.hash(partition, F.pmod(F.hash("started_at"), F.lit(_WRITERS_PER_BUCKET)))
+    update.replace(table, rows.withColumn("_writer", writer).hint("rebalance", "_writer").drop("_writer"), partition)
 
 
 def swap_files(update: Update, table: str, files: DataFrame, new_rows: DataFrame) -> list[str]:
     """Replace a table's rows of each ``source_file`` in ``files`` by ``new_rows``, and return the months that changed.
 
     An index of the files in each month says where the old rows lie, since a corrected file may carry
-    another month label. Only those months are rewritten; a file that is new is simply appended.
+    another month label. Only those months are rewritten, or only the files' buckets in them if the
+    table comes from ``store_by_file``. A file that is new is simply appended.
     """
-
-    def index(changed: list[str]) -> DataFrame:
-        return monthly_summary(update, table, "files", changed, lambda rows: rows.select(*LINEAGE_COLUMNS).distinct())
-
-    outdated = partition_values(index([]).join(files, "source_file", "left_semi"), "source_month")
-    changed = sorted({*outdated, *partition_values(new_rows, "source_month")})
+    partition, index = _partitioning(update, table), f"{table}.files"
+    replaced = monthly_summary(update, table, "files", [], _files_in).join(files, "source_file", "left_semi")
+    changed = sorted(partition_values(replaced.unionByName(_files_in(new_rows)), "source_month"))
     if changed:
+        outdated = partition_values(replaced, partition)
         kept = salted_lookup(update.read(table, outdated), files, ["source_file"], F.col("started_at"), "left_anti")
-        update.append(table, kept.unionByName(new_rows), "source_month", replacing=outdated)
-        index(changed)
+        written = update.append(table, kept.unionByName(new_rows), partition, replacing=outdated)
+        others = update.read(index, changed).join(files, "source_file", "left_anti")
+        update.append(index, _files_in(written).unionByName(others).distinct(), "source_month", replacing=changed)
     return changed
 
 
@@ -42,3 +57,20 @@ def monthly_summary(
         rows = update.read(table, changed if summary in update else None)
         update.append(summary, summarize(rows), "source_month", replacing=changed)
     return update.read(summary)
+
+
+def _files_in(rows: DataFrame) -> DataFrame:
+    return rows.select(*LINEAGE_COLUMNS).distinct()
+
+
+def _file_bucket(buckets: int) -> Column:
+    """Partitions named like ``202501-3-of-16``."""
+    number = F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("string")
+    return F.concat_ws("-", "source_month", number, F.lit(f"of-{buckets}"))
+
+
+def _partitioning(update: Update, table: str) -> Partitioning:
+    names = update.partitions(table)
+    if update.tables[table].partition_column == "source_month":
+        return "source_month"
+    return _file_bucket(int(names[0].rpartition("-")[2]) if names else FILE_BUCKETS)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from spokehouse.incremental.deliveries import diff_deliveries
 from spokehouse.incremental.demand_refresh import MART, compare_demand, refresh_demand, store_refreshable_demand
-from spokehouse.incremental.fact_refresh import describe_fact_files, refresh_fact
+from spokehouse.incremental.fact_refresh import describe_fact_files, refresh_fact, store_refreshable_fact
 from spokehouse.incremental.ride_merge import RIDES, merge_rides, store_rides
 from spokehouse.incremental.warehouse_refresh import refresh_warehouse
 from spokehouse.models import inputs
+from spokehouse.models.facts import build_trip_fact
 from spokehouse.models.marts import trips_in
-from spokehouse.models.queries import fct_trips
 from spokehouse.models.star_schema import MODEL_TABLES, rebuild_from_stored
 from spokehouse.operators.joins import union_all
 from spokehouse.operators.multisets import compare_multisets
@@ -28,9 +28,9 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the fact, swap the delivered files into just their months, and total each file afterwards."""
+    """Store the fact, swap the delivered files into just their buckets, and total each file afterwards."""
     warehouse = warehouse or Warehouse.lasting_or_new(spark, data_dir)
-    fct_trips(spark, data_dir, warehouse)
+    store_refreshable_fact(warehouse, build_trip_fact(inputs.staged_trips(spark, data_dir)))
     refresh_fact(warehouse, read_table(spark, data_dir, "trip_reissues"))
     return describe_fact_files(warehouse)
 

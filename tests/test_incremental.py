@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from spokehouse.incremental.demand_refresh import MART, refresh_demand, store_refreshable_demand
-from spokehouse.incremental.fact_refresh import FACT, refresh_fact
+from spokehouse.incremental.fact_refresh import FACT, refresh_fact, store_refreshable_fact
 from spokehouse.incremental.ride_merge import CONFLICTS, RIDES, merge_rides, store_rides
 from spokehouse.incremental.warehouse_refresh import refresh_warehouse
 from spokehouse.models.marts import build_station_demand
@@ -45,6 +45,21 @@ def test_fact_refresh_swaps_files_and_leaves_other_months_alone(spark, warehouse
     assert refresh_fact(warehouse, newer) == ["202501"]
 
 
+def test_corrected_file_rewrites_only_its_bucket_even_if_it_changes_month(spark, warehouse, delivery):
+    siblings = [trip(f"s{number}", source_file=f"sibling-{number}.zip") for number in range(20)]
+    store_refreshable_fact(warehouse, fact(spark, LOADED + siblings), buckets=4)
+    before = set(warehouse.current().tables[FACT].folders)
+    moved = [row | {"source_month": "202503"} for row in CORRECTED]
+
+    assert refresh_fact(warehouse, delivery(1, 1, moved)) == ["202501", "202503"]
+    assert len(before) == 5 and len(before - set(warehouse.current().tables[FACT].folders)) == 1
+    assert_same_rows(warehouse.read(FACT), fact(spark, moved + UNTOUCHED + siblings))
+
+    renamed = [row | {"ride_id": "renamed"} for row in siblings]
+    assert refresh_fact(warehouse, delivery(2, 2, CORRECTED + renamed)) == ["202501", "202503"]
+    assert_same_rows(warehouse.read(FACT), fact(spark, CORRECTED + UNTOUCHED + renamed))
+
+
 def test_warehouse_refresh_changes_all_tables_together(spark, warehouse, delivery, interrupted, tmp_path):
     snapshot = [station("g1", "Alpha St")]
     store_raw_tables(warehouse, frame(spark, LOADED, "raw_trips"), frame(spark, snapshot, "raw_stations"))

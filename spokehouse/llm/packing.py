@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.batches import Ragged, offsets_of, ranges, return_free_memory
 from spokehouse.llm.corpus import store, text_bytes
-from spokehouse.llm.tokenizing import Tokenizer
+from spokehouse.llm.tokenizing import Encoder, Tokenizer
 from spokehouse.operators.ranking import with_rank
 
 _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
@@ -44,12 +44,12 @@ def token_pieces(
     ignored. A null or empty text is one piece that holds just the end id. Every row is a document,
     also a repeated one or one without a ``doc_id``, so a mix keeps its repeats.
     """
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
         for batch in batches:
-            encode, done = encode or tokenizer.encoder(), 0
-            for tokens in tokenizer.ids(batch["text"], encode):
+            done = 0
+            for tokens in encoder.value.ids(batch["text"]):
                 totals = tokens.lengths() + 1
                 piece_counts = -(-totals // capacity)
                 rows, starts = np.repeat(np.arange(len(totals)), piece_counts), capacity * ranges(0, piece_counts)
@@ -58,7 +58,6 @@ def token_pieces(
                 owners = batch.select(["doc_id", "position"]).take(done + rows).columns
                 yield pa.record_batch([*owners, starts, lengths, totals[rows], ids.as_binary()], schema.names)
                 done += len(totals)
-        del encode
         return_free_memory()
 
     doc_id = F.col("doc_id").cast("long").alias("doc_id")

@@ -2,9 +2,10 @@
 
 Texts are split at safe boundaries, where no token can reach across: before a space that follows a
 visible character and does not end the text. The parts' tokens, end to end, are those of the whole.
-So the library never sees a long text at once, and a part that recurs in a batch is encoded once.
+So the library never sees a long text at once, and a part that keeps recurring is encoded once.
 """
 
+import functools
 import itertools
 import os
 import re
@@ -20,15 +21,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.batches import (
-    BATCH_BYTES,
-    Ragged,
-    balanced_slices,
-    flat_bytes,
-    offsets_of,
-    ranges,
-    return_free_memory,
-)
+from spokehouse.llm.batches import BATCH_BYTES, Ragged, balanced_slices, flat_bytes, offsets_of, return_free_memory
 from spokehouse.llm.corpus import text_bytes
 
 Encode = Callable[[list[str]], Ragged]
@@ -36,6 +29,8 @@ Encode = Callable[[list[str]], Ragged]
 # The texts among which equal parts are shared, and the parts that the library is given in one call.
 _SHARING_BYTES = 40 << 20
 _CALL_BYTES = 8 << 10
+# The parts whose tokens are kept from one batch to the next.
+_REMEMBERED_BYTES = 8 << 20
 
 # A vocabulary entry that runs on into a space, in any of the ways in which vocabularies write one.
 _CROSSES_A_BOUNDARY = re.compile("[^ ▁Ġ\\sĉ-čłÂ][ ▁Ġ]")
@@ -60,58 +55,81 @@ class Tokenizer:
         splitting = cls(path.read_bytes(), is_sentencepiece=path.suffix == ".model")
         whole = replace(splitting, splits_safely=False)
         trial = pa.array(_TRIAL_TEXTS, pa.binary())
-        in_parts, at_once = (next(one.ids(trial, one.encoder())).as_lists() for one in (splitting, whole))
+        in_parts, at_once = (next(Encoder(one).ids(trial)).as_lists() for one in (splitting, whole))
         spans_words = any(map(_CROSSES_A_BOUNDARY.search, whole._vocabulary()))
         return splitting if in_parts == at_once and not spans_words else whole
 
-    def encoder(self) -> Encode:
-        """Start the library. It adds no special tokens, and neither truncates nor pads."""
+    def _vocabulary(self) -> Iterable[str]:
         if self.is_sentencepiece:
             model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: _end_to_end(model.encode(texts, num_threads=1))
-        return _json_encoder(self.content, glues=self.splits_safely)
+            return map(model.id_to_piece, range(len(model)))
+        return tokenizers.Tokenizer.from_buffer(self.content).get_vocab()
+
+
+class Encoder:
+    """A tokenizer at work. It adds no special tokens, and neither truncates nor pads.
+
+    It remembers the tokens of the commonest parts, within a fixed room, which saves time and cannot
+    change a result. If it is broadcast before its first use, each Python worker starts the library
+    once and keeps that memory through all its tasks of the job.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        # Sentencepiece puts a space before whatever it is given, so each part must lose one of its own.
+        self._skip = int(tokenizer.is_sentencepiece)
+        self._parts, self._uses = pa.array([], pa.binary()), np.empty(0, np.int64)
+        self._tokens = _end_to_end([]).as_lists()
 
-    def counts(self, texts: pa.Array, encode: Encode) -> np.ndarray:
-        """The number of tokens of each text. No ids are kept."""
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text. No text's ids are put together."""
         counts = []
-        for parts, calls in self._split(texts):
-            lengths = np.concatenate([[], *(encode(call).lengths() for call in calls)]).astype(np.int32)
-            counts.append(Ragged(lengths[parts.values], parts.offsets).sums())
+        for parts, tokens in self._split(texts):
+            counts.append(Ragged(tokens.value_lengths().to_numpy()[parts.values], parts.offsets).sums())
         return np.concatenate(counts)
 
-    def ids(self, texts: pa.Array, encode: Encode) -> Iterator[Ragged]:
+    def ids(self, texts: pa.Array) -> Iterator[Ragged]:
         """The token ids of the texts, in order and a few texts at a time."""
-        for parts, calls in self._split(texts):
-            encoded = [_end_to_end([]), *map(encode, calls)]
-            lengths = np.concatenate([ids.lengths() for ids in encoded])
-            known, firsts = np.concatenate([ids.values for ids in encoded]), offsets_of(lengths)
+        for parts, tokens in self._split(texts):
             for rows in balanced_slices(parts.offsets, BATCH_BYTES // 8):
                 offsets = parts.offsets[rows.start : rows.stop + 1]
-                codes = parts.values[offsets[0] : offsets[-1]]
-                sizes = lengths[codes]
-                yield Ragged(known[ranges(firsts[codes], sizes)], offsets_of(sizes)[offsets - offsets[0]])
+                found = tokens.take(parts.values[offsets[0] : offsets[-1]])
+                yield Ragged(found.values.to_numpy(), found.offsets.to_numpy()[offsets - offsets[0]].astype(np.int64))
 
-    def _split(self, texts: pa.Array) -> Iterator[tuple[Ragged, Iterator[list[str]]]]:
-        """For each batch: its texts as numbers of distinct parts, and those parts in calls of even size."""
-        # Sentencepiece puts a space before whatever it is given, so each part must lose one of its own.
-        skip = int(self.is_sentencepiece)
-        for rows in balanced_slices(flat_bytes(texts).offsets, _SHARING_BYTES):
-            batch, chunks, part_counts = texts[rows], [], []
-            for few in balanced_slices(flat_bytes(batch).offsets, BATCH_BYTES):
-                text = flat_bytes(pc.binary_replace_slice(batch[few], 0, 0, " ") if skip else batch[few])
-                cuts = _safe_boundaries(text) if self.splits_safely else np.unique(text.offsets)
-                chunks.append(Ragged(text.values, cuts).as_binary())
-                part_counts.append(np.diff(np.searchsorted(cuts, text.offsets)))
-            coded = pa.chunked_array(chunks).dictionary_encode().chunks
-            codes = np.concatenate([np.empty(0, np.int32), *(chunk.indices.to_numpy() for chunk in coded)])
-            calls = _calls(coded[-1].dictionary, skip) if coded else iter(())
-            yield Ragged(codes, offsets_of(np.concatenate(part_counts))), calls
+    @functools.cached_property
+    def _encode(self) -> Encode:
+        if self._tokenizer.is_sentencepiece:
+            model = sentencepiece.SentencePieceProcessor(model_proto=self._tokenizer.content)
+            return lambda texts: _end_to_end(model.encode(texts, num_threads=1))
+        return _json_encoder(self._tokenizer.content, glues=self._tokenizer.splits_safely)
 
-    def _vocabulary(self) -> Iterable[str]:
-        if self.is_sentencepiece:
-            model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return map(model.id_to_piece, range(len(model)))
-        return tokenizers.Tokenizer.from_buffer(self.content).get_vocab()
+    def _split(self, texts: pa.Array) -> Iterator[tuple[Ragged, pa.ListArray]]:
+        """For each batch: its texts as numbers of distinct parts, and the tokens of each number."""
+        for rows in balanced_slices(flat_bytes(texts).offsets, _SHARING_BYTES):
+            codes, parts = self._numbered(texts[rows])
+            calls = _calls(parts[len(self._parts) :], self._skip)
+            tokens = pa.concat_arrays([self._tokens, *(self._encode(call).as_lists() for call in calls)])
+            self._remember(parts, tokens, np.bincount(codes.values, minlength=len(parts)))
+            yield codes, tokens
+
+    def _numbered(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
+        """The texts as numbers of distinct parts, and those parts. The remembered ones come first."""
+        chunks, part_counts = [self._parts], []
+        for few in balanced_slices(flat_bytes(texts).offsets, BATCH_BYTES):
+            text = flat_bytes(pc.binary_replace_slice(texts[few], 0, 0, " ") if self._skip else texts[few])
+            cuts = _safe_boundaries(text) if self._tokenizer.splits_safely else np.unique(text.offsets)
+            chunks.append(Ragged(text.values, cuts).as_binary())
+            part_counts.append(np.diff(np.searchsorted(cuts, text.offsets)))
+        coded = pa.chunked_array(chunks).dictionary_encode().chunks
+        codes = np.concatenate([np.empty(0, np.int32), *(chunk.indices.to_numpy() for chunk in coded)])
+        parts = coded[-1].dictionary if coded else self._parts
+        return Ragged(codes[len(self._parts) :], offsets_of(np.concatenate(part_counts))), parts
+
+    def _remember(self, parts: pa.Array, tokens: pa.ListArray, uses: np.ndarray) -> None:
+        uses[: len(self._uses)] += self._uses
+        by_use = np.argsort(-uses, kind="stable")
+        kept = by_use[np.cumsum(pc.binary_length(parts).to_numpy()[by_use]) <= _REMEMBERED_BYTES]
+        self._parts, self._tokens, self._uses = parts.take(kept), tokens.take(kept), uses[kept]
 
 
 def with_token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -121,13 +139,12 @@ def with_token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     one is never truncated. Each row counts on its own, so repeated rows stay and an empty table stays
     empty. Other columns stay as they are, nulls included; one named ``n_tokens`` is replaced.
     """
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
 
     @F.arrow_udf("long")
     def count_tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = None
         for texts in columns:
-            encode = encode or tokenizer.encoder()
-            yield pa.array(tokenizer.counts(texts, encode))
+            yield pa.array(encoder.value.counts(texts))
         return_free_memory()
 
     return docs.withColumn("n_tokens", count_tokens(text_bytes()))

@@ -16,7 +16,7 @@ import tokenizers
 
 from spokehouse.llm import queries, tokenizing
 from spokehouse.llm.packing import assemble_sequences, pack_pieces, plan_packs, token_pieces
-from spokehouse.llm.tokenizing import Tokenizer, with_token_counts
+from spokehouse.llm.tokenizing import Encoder, Tokenizer, with_token_counts
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, repetitive_texts, with_clashing_columns, with_odd_ids
 from tests.support import tuples
@@ -33,18 +33,30 @@ def library(name: str):
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 2_000, 1 << 20])
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_splitting_never_changes_the_tokens(monkeypatch, name):
+def test_splitting_never_changes_the_tokens(monkeypatch, name, remembered_bytes):
     tokenizer, chance = Tokenizer.load(name), random.Random(0)
     assert tokenizer.splits_safely
     for constant, size in {"_SHARING_BYTES": 30_000, "BATCH_BYTES": 4_000, "_CALL_BYTES": 500}.items():
         monkeypatch.setattr(tokenizing, constant, size)
-    encode, whole = tokenizer.encoder(), library(name)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", remembered_bytes)
+    encoder, whole = Encoder(tokenizer), library(name)
     awkward = ["".join(chance.choices(AWKWARD_PARTS, k=chance.randint(0, 12))) for _ in range(8_000)]
     for texts in (awkward + ODD_TEXTS[1:], ["", ""]):
         column, expected = pa.array(texts, pa.binary()), list(map(whole, texts))
-        assert [ids for part in tokenizer.ids(column, encode) for ids in part.as_lists().to_pylist()] == expected
-        assert tokenizer.counts(column, encode).tolist() == list(map(len, expected))
+        assert [ids for part in encoder.ids(column) for ids in part.as_lists().to_pylist()] == expected
+        assert encoder.counts(column).tolist() == list(map(len, expected))
+
+
+def test_only_the_commonest_parts_are_remembered(monkeypatch):
+    encoder, given = Encoder(Tokenizer.load(queries.PACKING_TOKENIZER)), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda parts: given.extend(parts) or encode(parts))
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", len(" often"))
+    for text in (b" rare often often", b" often rare", b" often"):
+        encoder.counts(pa.array([text]))
+    assert given == [" rare", " often", " rare"]
 
 
 def test_tokenizer_that_looks_across_spaces_is_given_whole_texts(tmp_path):
@@ -52,7 +64,7 @@ def test_tokenizer_that_looks_across_spaces_is_given_whole_texts(tmp_path):
     settings["normalizer"] = {"type": "Strip", "strip_left": True, "strip_right": True}
     (tmp_path / "stripping.json").write_text(json.dumps(settings))
     tokenizer = Tokenizer.load("stripping.json", str(tmp_path))
-    (ids,) = tokenizer.ids(pa.array([b" one two three "]), tokenizer.encoder())
+    (ids,) = Encoder(tokenizer).ids(pa.array([b" one two three "]))
     assert ids.values.tolist() == library("byte_bpe_50k.json")("one two three")
 
 

@@ -43,9 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the later copies of passages of 20 words or more, and the documents that consisted of nothing else."""
-    remaining = remove_repeated_words(docs).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    details = store(one_per_id(docs.select(*COLUMNS)).drop("text"))
-    return _recounted(details.join(remaining, "doc_id"))
+    remaining = remove_repeated_words(docs, carry=("lang", "source"))
+    return _recounted(remaining.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

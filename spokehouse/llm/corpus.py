@@ -17,9 +17,9 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and the bytes of ``text``, so that no other column can clash with a working one."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes())
+def texts_of(docs: DataFrame, *further: Column) -> DataFrame:
+    """Just ``doc_id``, the bytes of ``text`` and ``further``, so that no other column can clash with a working one."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes(), *further)
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ named by the coordinates of its source, the place where it first occurs. Every l
 checked against the words at those coordinates before it is removed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,10 @@ from spokehouse.operators.joins import lookup
 from spokehouse.storage.scratch import release
 
 _BYTES_PER_WORD = 6
+_RETURNED = ("doc_id", "n_words", "n_removed", "text")
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = 20, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every word that lies in ``window`` consecutive words which also start earlier in the corpus.
 
     Earlier is a smaller ``doc_id``, or a smaller start in the same document, so the first copy stays.
@@ -43,8 +44,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
 
     A null text is empty. A text shorter than a window stays as it is, and a long one counts whole.
     Rows without a ``doc_id`` are left out; rows that share one count once, with the greatest text.
-    Other columns are ignored, and no documents give no rows. Edges are counted before they are
-    shuffled, and the occurrences of a hot passage are never gathered.
+    The columns in ``carry`` come along unchanged, unless they are named like a returned one; that saves
+    shuffling the texts again to join them back. Others are ignored, and no documents give no rows.
+    Edges are counted before they are shuffled, and the occurrences of a hot passage are never gathered.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -59,8 +61,12 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
     later = lookup(occurrences.select("edge", "doc_id", "start"), unitigs, ["edge"], "inner", is_later)
     spans = store(later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "words", "digest")).alias("spans")))
     release(occurrences, paths, unitigs)
-    schema = "doc_id long, n_words long, n_removed long, text string"
-    return one_per_id(texts).join(spans, "doc_id", "left").mapInArrow(_remove_verified_spans, schema)
+
+    carried = {f"carried_{number}": name for number, name in enumerate(carry) if name not in _RETURNED}
+    rows = one_per_id(texts_of(docs, *(F.col(name).alias(alias) for alias, name in carried.items())))
+    schema = rows.selectExpr("doc_id", "0L n_words", "0L n_removed", "'' text", *carried).schema
+    remaining = rows.join(spans, "doc_id", "left").mapInArrow(_remove_verified_spans, schema)
+    return remaining.toDF(*_RETURNED, *carried.values())
 
 
 def _edge_occurrences(texts: DataFrame, window: int) -> DataFrame:
@@ -148,7 +154,8 @@ def _remove_verified_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         ends = np.minimum(np.append(words.values, len(text.values))[afters], text.offsets[spans.rows[verified] + 1])
         kept = text.where(~covered(len(text.values), words.values[firsts], ends))
         columns = [batch["doc_id"], words.lengths(), removed.sums(), kept.as_binary().view(pa.string())]
-        yield pa.record_batch(columns, ["doc_id", "n_words", "n_removed", "text"])
+        carried = batch.drop_columns(["doc_id", "text", "spans"])
+        yield pa.record_batch([*columns, *carried.columns], [*_RETURNED, *carried.column_names])
 
 
 class _Spans:

@@ -10,7 +10,7 @@ from spokehouse.llm import queries, substring_dedup, suffix_dedup
 from spokehouse.llm.corpus import texts_of
 from spokehouse.llm.substring_dedup import remove_repeated_words
 from spokehouse.llm.suffix_dedup import remove_repeated_bytes
-from tests.builders import rows_of
+from tests.builders import frame, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, one_text_per_id, prose, repetitive_texts, with_odd_ids
 from tests.support import tuples
@@ -38,6 +38,14 @@ def test_later_copies_of_words_go(cluster, window, texts):
         assert n_removed or text == given[doc_id]
 
 
+def test_carried_columns_come_from_the_row_that_counts(cluster):
+    rows = [(1, "a b c", None, 7), (2, "a", "smaller text", 7), (2, "x a b c", "greater text", 7), (3, None, "none", 7)]
+    docs = frame(cluster, rows, "doc_id bigint, text string, spans string, n_words bigint")
+    remaining = remove_repeated_words(docs, 3, carry=["spans", "n_words"])
+    assert remaining.columns == ["doc_id", "n_words", "n_removed", "text", "spans"]
+    assert tuples(remaining) == [(1, 3, 0, "a b c", None), (2, 4, 3, "x ", "greater text"), (3, 0, 0, "", "none")]
+
+
 def test_passage_is_one_unitig_until_it_branches(spark):
     rows = [(1, "x a b c d e f g y"), (2, "a b c d e f g"), (3, "z a b c d e q"), (4, "p q r s"), (5, "p q r s")]
     occurrences = substring_dedup._edge_occurrences(texts_of(documents(spark, rows)), 3)

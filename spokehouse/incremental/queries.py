@@ -75,8 +75,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
     def figures(table: str) -> DataFrame:
         # Months that did not change are the same files, so they need no comparing.
-        changed = months if table in ("raw_trips", "fct_trips") else None
-        compared = compare_multisets(before.read(table, changed), after.read(table, changed))
+        changed, parts = (months, ["source_file"]) if table in ("raw_trips", "fct_trips") else (None, [])
+        compared = compare_multisets(before.read(table, changed), after.read(table, changed), parts=parts)
         totals = after.read(table).agg(F.count("*").alias("rows_after"), trips_in(table))
         return union_all([compared, totals]).withColumn("table_name", F.lit(table))
 

@@ -2,8 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from spokehouse.operators.joins import lookup, union_all
+from spokehouse.storage.scratch import materialize
+
+_FINGERPRINT = ("_forwards", "_backwards")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -11,17 +17,38 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
-def compare_multisets(old: DataFrame, new: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Count how far two tables agree, overall or ``per`` some of their columns, in one shuffle of the rows.
+def row_fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that together stand for a row's values in ``columns``, none of which may be nested."""
+    # Hashing passes over nulls, so where they are is hashed too.
+    row = [F.lit(len(columns)), *columns, *map(F.isnull, columns)]
+    return [F.xxhash64(*values).alias(name) for name, values in zip(_FINGERPRINT, (row, reversed(row)))]
+
+
+def compare_multisets(old: DataFrame, new: DataFrame, per: Sequence[str] = (), parts: Sequence[str] = ()) -> DataFrame:
+    """Count how far two tables agree, overall or ``per`` some of their columns.
 
     Returns ``old_rows``, ``new_rows``, ``common_rows``, ``removed_rows``, ``added_rows`` and
     ``is_equal``. A row that comes a times in one table and b times in the other is common
     min(a, b) times. Null equals null and NaN equals NaN.
+
+    Rows are shuffled and told apart as 128-bit fingerprints; only nested columns travel as they are.
+    ``parts`` names further columns by which differences tend to cluster, such as the source file. It
+    does not affect the result: each part's fingerprints are first added up, and only the parts that
+    both tables have, with different sums, are read again and shuffled.
     """
+    is_new, groups = F.col("_is_new"), [*per, *parts]
+    flat = [field.name for field in old.schema if isinstance(field.dataType, AtomicType)]
+    nested = [column for column in old.columns if column not in flat + groups]
     both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-    copies = both.groupBy(*old.columns).agg(
-        F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new")
-    )
+    rows, settled = both.select(*groups, *nested, *row_fingerprint(flat), is_new), []
+    counts = F.count_if(~is_new).alias("_old"), F.count_if(is_new).alias("_new")
+    if parts and not nested:
+        sign = F.when(is_new, 1).otherwise(-1)
+        gaps = [F.abs(F.sum(F.col(half).cast("decimal(20)") * sign)) for half in _FINGERPRINT]
+        totals = materialize(rows.groupBy(*groups).agg(*counts, (F.greatest(*gaps) > 0).alias("_differs")))
+        is_open = F.col("_differs") & (F.least("_old", "_new") > 0)
+        rows, settled = lookup(rows, totals.where(is_open).select(*groups), groups, "inner"), [totals.where(~is_open)]
+    copies = union_all([rows.groupBy(*per, *nested, *_FINGERPRINT).agg(*counts), *settled])
     sums = {"old_rows": F.sum("_old"), "new_rows": F.sum("_new"), "common_rows": F.sum(F.least("_old", "_new"))}
     return (
         copies.groupBy(*per)

@@ -102,6 +102,13 @@ def test_build_and_checks_shuffle_whole_trips_once(spark, small_dir, warehouse,
     assert sum("end_longitude" in columns for columns in shuffles) == 1
 
 
+def test_refresh_is_counted_without_shuffling_whole_trips(spark, tmp_path, explain):
+    reissues = [trip("r2", delivery_id=1, issued_at=datetime(2025, 6, 1))]
+    data_dir = add_files(tmp_path, raw_trips=[trip()], raw_stations=[], trip_reissues=reissues)
+    shuffles = shuffled_columns(explain(named_queries()["warehouse_refresh"](spark, data_dir)))
+    assert shuffles and not any("ride_id" in columns for columns in shuffles)
+
+
 def test_small_delivery_does_not_shuffle_the_stored_rides(
     spark, typical_dir, warehouse, written_frames, configure, explain
 ):

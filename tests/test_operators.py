@@ -4,7 +4,7 @@ import itertools
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -72,6 +72,24 @@ def test_multisets_count_copies_and_equate_nulls_and_nans(spark):
     assert tuples(compare_multisets(old.limit(0), new.limit(0))) == [(0, 0, 0, 0, 0, True)]
 
 
+@pytest.mark.parametrize("parts", [[], ["part"]])
+def test_multisets_agree_with_counting_whole_rows(spark, parts):
+    same = [("same", "a", "b", 1.0)] * 2 + [(None, "a", None, None), ("mixed", "x", "y", 2.0)]
+    old = same + [("gone", "a", "b", 1.0), ("zero", "", "", 0.0), (None, "a", None, 1.0), ("mixed", "ab", "c", 1.0)]
+    new = same + [("come", "a", "b", 1.0), ("zero", "", "", -0.0), (None, None, "a", 1.0), ("mixed", "a", "bc", 1.0)]
+    old += [("pairs", "a", "", 1.0)] * 2 + [("copies", "a", "b", 1.0)] * 3
+    new += [("pairs", "a", None, 1.0)] * 2 + [("copies", "a", "b", 1.0)]
+    common = sum((Counter(old) & Counter(new)).values())
+    tables = [frame(spark, rows, "part string, a string, b string, v double") for rows in (old, new)]
+    expected = len(old), len(new), common, len(old) - common, len(new) - common, False
+    assert tuples(compare_multisets(*tables, parts=parts)) == [expected]
+
+
+def test_multisets_tell_where_a_nested_null_lies(spark):
+    old, new = (spark.sql(f"select 1 as part, array({values}) as v") for values in ("1, null", "null, 1"))
+    assert tuples(compare_multisets(old, new, parts=["part"])) == [(1, 1, 0, 1, 1, False)]
+
+
 def test_distance_join_finds_every_pair_once_at_poles_and_date_line(spark):
     chance = random.Random(3)
 

@@ -141,7 +141,7 @@ def model_build_diff(spark: SparkSession, data_dir: str, switch_to: str = DEFAUL
         [raw_trips, raw_trips, of_months(raw_trips, switch_to)],
     )
     return union_all(
-        compare_multisets(first[model], other[model]).select(
+        compare_multisets(first[model], other[model], parts=["source_file"] if model == "fct_trips" else []).select(
             F.lit(model).alias("model"),
             F.lit(label).alias("other_build"),
             "common_rows",

@@ -109,6 +109,12 @@ def test_refresh_is_counted_without_shuffling_whole_trips(spark, tmp_path, expla
     assert shuffles and not any("ride_id" in columns for columns in shuffles)
 
 
+def test_builds_are_compared_without_shuffling_whole_trips(spark, tmp_path, explain):
+    data_dir = add_files(tmp_path, raw_trips=[trip()], raw_stations=[])
+    shuffles = shuffled_columns(explain(named_queries()["model_build_diff"](spark, data_dir)))
+    assert shuffles and not any("ride_id" in columns for columns in shuffles)
+
+
 def test_small_delivery_does_not_shuffle_the_stored_rides(
     spark, typical_dir, warehouse, written_frames, configure, explain
 ):

@@ -15,7 +15,7 @@ from spokehouse.models import inputs
 from spokehouse.models.facts import build_trip_fact
 from spokehouse.models.marts import trips_in
 from spokehouse.models.star_schema import MODEL_TABLES, rebuild_from_stored
-from spokehouse.operators.joins import union_all
+from spokehouse.operators.joins import sieved_join, union_all
 from spokehouse.operators.multisets import compare_multisets
 from spokehouse.plans.load import store_raw_tables
 from spokehouse.sources.tables import read_table
@@ -48,19 +48,15 @@ def trip_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     warehouse = warehouse or Warehouse.lasting_or_new(spark, data_dir)
     store_rides(warehouse, read_table(spark, data_dir, "raw_trips"))
     actions = merge_rides(warehouse, read_table(spark, data_dir, "trip_reissues"))
-    return (
-        warehouse.read(RIDES)
-        .join(actions, "ride_id", "left")
-        .select(
-            "ride_id",
-            "member_casual",
-            "started_at",
-            "ended_at",
-            "end_station_key",
-            "duration_seconds",
-            "source_file",
-            F.coalesce("merge_action", F.lit("unchanged")).alias("merge_action"),
-        )
+    return sieved_join(warehouse.read(RIDES), actions, "ride_id", "left").select(
+        "ride_id",
+        "member_casual",
+        "started_at",
+        "ended_at",
+        "end_station_key",
+        "duration_seconds",
+        "source_file",
+        F.coalesce("merge_action", F.lit("unchanged")).alias("merge_action"),
     )
 
 

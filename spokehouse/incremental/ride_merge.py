@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.incremental.deliveries import DELIVERY
 from spokehouse.models.facts import build_trip_fact
-from spokehouse.models.staging import stage_trips
-from spokehouse.operators.joins import lookup
+from spokehouse.models.staging import cleaned_trip_column, stage_trips
+from spokehouse.operators.joins import lookup, sieved_join
 from spokehouse.quality.conflicts import competing_versions
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.upserts import partition_values
@@ -24,8 +24,9 @@ def store_rides(warehouse: Warehouse, raw_trips: DataFrame) -> None:
     """Start both tables afresh from the loaded trips. Their conflicts have a null ``delivery_id``."""
     with warehouse.update() as update:
         conflicts = build_trip_fact(competing_versions(raw_trips)).withColumn("delivery_id", F.lit(None).cast("long"))
-        contested = update.replace(CONFLICTS, conflicts).select("ride_id").distinct()
-        rides = lookup(build_trip_fact(stage_trips(raw_trips)), contested, ["ride_id"], "left_anti")
+        contested = materialize(update.replace(CONFLICTS, conflicts).select("ride_id").distinct())
+        keyed = raw_trips.withColumn("ride_id", cleaned_trip_column("ride_id"))
+        rides = build_trip_fact(stage_trips(sieved_join(keyed, contested, "ride_id", "left_anti")))
         update.replace(RIDES, rides, "source_month")
 
 
@@ -42,8 +43,8 @@ def merge_rides(warehouse: Warehouse, reissues: DataFrame) -> DataFrame:
         conflicts = offered.where("versions > 1").select(*known.columns)
         update.append(CONFLICTS, lookup(conflicts, known, known.columns, "left_anti"))
 
-        # The preserved side of a left join cannot be broadcast, but the ids of a small delivery can be here.
-        stored = update.read(RIDES).join(offered.select("ride_id"), "ride_id", "left_semi")
+        # The preserved side of a left join cannot be broadcast, so the stored rides are narrowed down first.
+        stored = sieved_join(update.read(RIDES), offered.select("ride_id"), "ride_id", "left_semi")
         row = F.struct(*stored.columns)
         compared = offered.where("versions = 1").join(stored.select("ride_id", row.alias("old")), "ride_id", "left")
         changes = compared.where(~row.eqNullSafe(F.col("old")))
@@ -51,7 +52,7 @@ def merge_rides(warehouse: Warehouse, reissues: DataFrame) -> DataFrame:
 
         months = partition_values(changes, F.explode(F.array_compact(F.array("old_month", "source_month"))))
         if months:
-            kept = update.read(RIDES, months).join(changes, "ride_id", "left_anti")
+            kept = sieved_join(update.read(RIDES, months), changes, "ride_id", "left_anti")
             update.append(RIDES, kept.unionByName(changes.drop("old_month")), "source_month", replacing=months)
     action = F.when(F.isnull("old_month"), "inserted").otherwise("updated")
     return changes.select("ride_id", action.alias("merge_action"))

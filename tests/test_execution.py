@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.cli import named_queries
-from spokehouse.incremental.ride_merge import merge_rides, store_rides
+from spokehouse.incremental.ride_merge import RIDES, merge_rides, store_rides
 from spokehouse.models import inputs
 from spokehouse.models.calendar import build_calendar
 from spokehouse.models.marts import build_bike_mix
@@ -17,6 +17,7 @@ from spokehouse.quality.gate import list_violations
 from spokehouse.quality.suite import CHECKS
 from spokehouse.sources.months import of_months
 from tests.builders import add_files, frame, trip
+from tests.support import tuples
 
 # The JVM does not compile methods with more bytes than this, and runs them several times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -96,6 +97,13 @@ def shuffled_columns(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
 
 
+def largest_exchange(rows, explain) -> int:
+    """Run ``rows``, and give the most rows that any shuffle or broadcast on the way held."""
+    rows.collect()
+    counts = re.findall(r"(?:Shuffle|Broadcast)QueryStage .*rowCount=([\d.E+]+)", explain(rows))
+    return int(max(map(float, counts), default=0))
+
+
 def test_build_and_checks_shuffle_whole_trips_once(spark, small_dir, warehouse, written_frames, explain):
     named_queries()["quality_gate"](spark, small_dir, warehouse)
     shuffles = [columns for rows in written_frames for columns in shuffled_columns(explain(rows))]
@@ -127,6 +135,17 @@ def test_small_delivery_does_not_shuffle_the_stored_rides(
     assert len(readers) == 2 and all("BroadcastHashJoin" in reader for reader in readers)
 
 
+def test_large_delivery_shuffles_few_rides_besides_its_own(spark, warehouse, as_on_a_cluster, written_frames, explain):
+    store_rides(warehouse, frame(spark, [trip(f"r{number}") for number in range(30_000)], "raw_trips"))
+    stamp = {"delivery_id": 1, "issued_at": datetime(2025, 6, 1)}
+    corrected = [trip(f"r{number}", member_casual="casual", **stamp) for number in range(25_000, 31_000)]
+    written_frames.clear()
+    actions = merge_rides(warehouse, frame(spark, corrected, "trip_reissues"))
+    assert 6_000 <= max(largest_exchange(rows, explain) for rows in written_frames) < 8_000
+    assert tuples(actions.groupBy("merge_action").count()) == [("inserted", 1_000), ("updated", 5_000)]
+    assert tuples(warehouse.read(RIDES).groupBy("member_casual").count()) == [("casual", 6_000), ("member", 25_000)]
+
+
 @pytest.mark.parametrize("name", ["quarantine_trips", "incremental_fact_refresh", "trip_station_as_of"])
 def test_known_hot_keys_are_spread_without_help(spark, tmp_path, configure, as_on_a_cluster, written_frames, name):
     configure({"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "16"})

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import with_group_values
+from spokehouse.operators.joins import sieved_join, with_group_values
 from spokehouse.operators.multisets import compare_multisets
 from spokehouse.operators.periods import flatten_periods, join_as_of, merge_spells
 from spokehouse.operators.quantiles import exact_percentiles, lower_medians
@@ -65,6 +65,13 @@ def test_percentiles_and_medians_are_values_that_occur(spark):
     assert tuples(found) == [*sorted(medians), (None, None, None)]
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_sieved_join_equals_a_plain_one(spark, how):
+    rows = spark.range(20_000).selectExpr("string(nullif(id % 15000, 7)) as key", "id")
+    table = spark.range(6_000).selectExpr("string(nullif(id % 5000 * 5, 10)) as key", "id as value")
+    assert tuples(sieved_join(rows, table, "key", how)) == tuples(rows.join(table, "key", how))
+
+
 def test_multisets_count_copies_and_equate_nulls_and_nans(spark):
     old = frame(spark, [(1.0,), (1.0,), (1.0,), (None,), (math.nan,), (2.0,)], "v double")
     new = frame(spark, [(1.0,), (None,), (None,), (math.nan,)], "v double")

@@ -6,17 +6,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from spokehouse.operators.joins import lookup, union_all
+from spokehouse.operators.joins import lookup, salted_lookup, union_all
 from spokehouse.storage.scratch import materialize
 
 _FINGERPRINT = ("_forwards", "_backwards")
 
+# The rows of a key that has more than this are spread over several tasks.
+_HOT_ROWS = 1_000
+_SALTS = 16
+
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values of ``keys`` that several rows hold, with their ``row_count``. Nulls group together."""
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
+def with_repeat_counts(rows: DataFrame, key: str, varying: Column) -> DataFrame:
+    """Add the ``row_count`` of each row's ``key``, or null if no other row has it. ``rows`` is read twice.
+
+    The rows of a hot key are spread by a hash of ``varying``. Salting multiplies the table of counts,
+    which grows with the rows, so all other keys go without.
+    """
+    repeated, is_hot = materialize(repeated_keys(rows, [key])), F.col("row_count") > _HOT_ROWS
+    marked = salted_lookup(rows, materialize(repeated.where(is_hot)), [key], varying)
+    salted = marked.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(varying), F.lit(_SALTS))).otherwise(0))
+    counts = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
+    return lookup(salted.drop("row_count"), counts, [key, "_salt"]).drop("_salt")
+
+
 def row_fingerprint(columns: Sequence[str]) -> list[Column]:
     """Two 64-bit hashes that together stand for a row's values in ``columns``, none of which may be nested."""
     # Hashing passes over nulls, so where they are is hashed too.

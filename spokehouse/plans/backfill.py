@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.models.facts import build_trip_fact
 from spokehouse.models.staging import stage_trips
-from spokehouse.operators.joins import lookup, salted_lookup, union_all, with_group_values
-from spokehouse.operators.multisets import repeated_keys
+from spokehouse.operators.joins import lookup, union_all, with_group_values
+from spokehouse.operators.multisets import with_repeat_counts
 from spokehouse.operators.ranking import first_per_group
 from spokehouse.quality.suite import BIKE_TYPES, RIDER_SEGMENTS
 from spokehouse.schemas import LINEAGE_COLUMNS
@@ -44,8 +44,7 @@ def backfill_trips(warehouse: Warehouse, archives: DataFrame) -> None:
         trips = materialize(build_trip_fact(stage_trips(loaded)))
         is_accepted = F.col("rideable_type").isin(*BIKE_TYPES) & F.col("member_casual").isin(*RIDER_SEGMENTS)
         reason = F.when(F.isnotnull("row_count"), "conflicting").when(~is_accepted.eqNullSafe(True), "unaccepted")
-        contested = materialize(repeated_keys(trips, ["ride_id"]))
-        judged = salted_lookup(trips, contested, ["ride_id"], F.col("started_at")).withColumn("reason", reason)
+        judged = with_repeat_counts(trips, "ride_id", F.col("started_at")).withColumn("reason", reason)
         lost = lookup(downloads, taken, _FILE, "left_anti")
         tables = {
             FACT: (judged.where("reason is null").select(*trips.columns), "source_month"),

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.models.facts import is_retained
 from spokehouse.models.staging import stage_trips
-from spokehouse.operators.joins import salted_lookup
-from spokehouse.operators.multisets import repeated_keys
+from spokehouse.operators.multisets import with_repeat_counts
 from spokehouse.schemas import LINEAGE_COLUMNS, RAW_TRIP_COLUMNS
 from spokehouse.storage.scratch import materialize
 
@@ -20,12 +19,13 @@ def dropped_rows(raw_trips: DataFrame) -> DataFrame:
     """
     staged = stage_trips(raw_trips.withColumn("raw", F.struct(*RAW_TRIP_COLUMNS)), "raw")
     cleaned = staged.columns[:-1]
-    hashed = staged.withColumn("ride_hash", F.xxhash64("ride_id", "source_file"))
-    repeated = materialize(repeated_keys(hashed, ["ride_hash"]))
+    ride_hash = F.xxhash64("ride_id", "source_file").alias("ride_hash")
+    hashed = staged.select("raw", is_retained().alias("is_trip"), ride_hash)
     # Copies differ in nothing but their place in the scan, so that is what spreads them over the tasks.
     numbered = hashed.withColumn("row_id", F.monotonically_increasing_id())
-    counted = salted_lookup(numbered, repeated, ["ride_hash"], F.col("row_id"))
-    suspects = materialize(counted.where(~is_retained() | F.isnotnull("row_count")))
+    counted = with_repeat_counts(numbered, "ride_hash", F.col("row_id"))
+    stored = materialize(counted.where(~F.col("is_trip") | F.isnotnull("row_count")).select("raw", "row_id"))
+    suspects = stage_trips(stored.select("raw.*", "*"), "raw", "row_id")
     first_copy = F.min(F.struct("raw", "row_id"))["row_id"].alias("row_id")
     kept = suspects.where(is_retained()).groupBy(*cleaned).agg(first_copy)
     reason = F.when(F.isnull("ride_id"), "missing_ride_id").when(F.isnull("started_at"), "unreadable_start")

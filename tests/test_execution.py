@@ -146,6 +146,13 @@ def test_large_delivery_shuffles_few_rides_besides_its_own(spark, warehouse, as_
     assert tuples(warehouse.read(RIDES).groupBy("member_casual").count()) == [("casual", 6_000), ("member", 25_000)]
 
 
+def test_quarantine_does_not_multiply_rides_with_few_copies(spark, tmp_path, written_frames, explain):
+    trips = [trip(f"r{number}") for number in range(500)] * 2
+    dropped = named_queries()["quarantine_trips"](spark, add_files(tmp_path, raw_trips=trips))
+    assert tuples(dropped, "reason", "rows_dropped") == [("duplicate", 1)] * 500
+    assert 500 <= max(largest_exchange(rows, explain) for rows in written_frames) <= len(trips)
+
+
 @pytest.mark.parametrize("name", ["quarantine_trips", "incremental_fact_refresh", "trip_station_as_of"])
 def test_known_hot_keys_are_spread_without_help(spark, tmp_path, configure, as_on_a_cluster, written_frames, name):
     configure({"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "16"})

@@ -1,5 +1,7 @@
 """Where and when trips start."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from spokehouse.operators.ranking import with_rank
 
 ALL_STATIONS = "all"
 
+# Stations are numbered in so many separate lanes, lest one task sort them all.
+_STATION_LANES = 512
+
 
 def peak_hours(trips: DataFrame) -> DataFrame:
     """The busiest weekday and hour of each segment at each start station and at ``all`` together."""
@@ -33,20 +38,19 @@ def build_demand_cube(trips: DataFrame) -> DataFrame:
 
     ``rolled_up`` has a bit for each dimension that is left out, which tells a subtotal from a null
     in the data. Trips are totalled per station first, so the cube expands groups rather than trips.
+    It notes a cell's stations as bits, 64 to a row, instead of holding a row for each cell and station.
     """
     start = F.col("started_at")
     dimensions = ("start_month", "day_of_week", "rideable_type", "member_casual")
     station = F.when(is_station("start_station_key"), F.col("start_station_key")).alias("station")
     dated = trips.withColumns({"start_month": month_key(start), "day_of_week": weekday_number(start)})
-    cube = (
-        total_trips(dated, *dimensions, station)
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *summed_totals(),
-            F.count_distinct("station").alias("start_station_count"),
-        )
+    stations = _with_station_bits(total_trips(dated, *dimensions, station))
+    levels = [["block", *kept] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
+    blocks = stations.groupingSets(levels, "block", *dimensions).agg(
+        F.grouping_id().cast("int").alias("rolled_up"), *summed_totals(), F.bit_or("bit").alias("bits")
     )
+    station_count = F.sum(F.bit_count("bits")).alias("start_station_count")
+    cube = blocks.groupBy("rolled_up", *dimensions).agg(*summed_totals(), station_count)
     return with_mean_duration(cube).select("rolled_up", *dimensions, *MEASURES, "start_station_count")
 
 
@@ -67,3 +71,15 @@ def station_trend(trips: DataFrame) -> DataFrame:
             "rank_change": F.when(was_active, F.lag("demand_rank").over(in_time) - F.col("demand_rank")),
         }
     )
+
+
+def _with_station_bits(rows: DataFrame) -> DataFrame:
+    """Give each ``station`` a ``bit`` of its own within a ``block`` of up to 64. A null station sets no bit."""
+    in_lanes = rows.withColumn("lane", F.pmod(F.xxhash64("station"), F.lit(_STATION_LANES)))
+    numbered = in_lanes.withColumn("number", F.dense_rank().over(Window.partitionBy("lane").orderBy("station")) - 1)
+    return numbered.withColumns(
+        {
+            "block": F.expr("number div 64") * _STATION_LANES + F.col("lane"),
+            "bit": F.when(F.isnotnull("station"), F.expr("shiftleft(1L, number % 64)")).otherwise(0),
+        }
+    )

@@ -153,6 +153,15 @@ def test_quarantine_does_not_multiply_rides_with_few_copies(spark, tmp_path, wri
     assert 500 <= max(largest_exchange(rows, explain) for rows in written_frames) <= len(trips)
 
 
+def test_cube_holds_no_row_for_each_cell_and_station(spark, tmp_path, explain):
+    trips = [trip(f"r{number}", start_station_id=f"s{number}") for number in range(40_000)]
+    trips += [trip("dockless", start_station_id=None), trip("again", start_station_id="s1", member_casual=None)]
+    cube = named_queries()["demand_cube"](spark, add_files(tmp_path, raw_trips=trips))
+    assert 40_000 <= largest_exchange(cube, explain) <= len(trips)
+    counts = sorted((row.trip_count, row.start_station_count) for row in cube.collect())
+    assert counts == [(1, 1)] * 8 + [(40_001, 40_000)] * 8 + [(40_002, 40_000)] * 8
+
+
 @pytest.mark.parametrize("name", ["quarantine_trips", "incremental_fact_refresh", "trip_station_as_of"])
 def test_known_hot_keys_are_spread_without_help(spark, tmp_path, configure, as_on_a_cluster, written_frames, name):
     configure({"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "16"})

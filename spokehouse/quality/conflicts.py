@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.models.facts import is_retained
 from spokehouse.models.staging import cleaned_trip_column, stage_trips
-from spokehouse.operators.joins import lookup
+from spokehouse.operators.joins import lookup, sieved_join
 from spokehouse.operators.multisets import repeated_keys
 from spokehouse.schemas import LINEAGE_COLUMNS
 from spokehouse.storage.scratch import materialize
@@ -19,7 +19,7 @@ def competing_versions(raw_trips: DataFrame) -> DataFrame:
     """
     keyed = raw_trips.withColumn("ride_key", cleaned_trip_column("ride_id"))
     repeated = materialize(repeated_keys(keyed, ["ride_key"]))
-    suspects = stage_trips(lookup(keyed, repeated, ["ride_key"], "left_semi"))
+    suspects = stage_trips(sieved_join(keyed, repeated, "ride_key", "left_semi"))
     versions = materialize(suspects.where(is_retained()).distinct())
     return lookup(versions, repeated_keys(versions, ["ride_id"]), ["ride_id"], "left_semi")
 

warehouse_refresh: stop rereading the rows a refresh keeps

Symptom: Applying a few corrected files read the stored raw trips and
the fact over and over: 38.6 million rows for 1.5 million trips.
Evidence: Counting the changes read old and new months twice each and
then both tables again (15.3 million rows). The file index rescanned the
rewritten months (3.1 million), and each mart added up all marts' totals.
Fix: Delivered rows are written apart from the kept ones. The index is
updated from them alone and holds row counts, only the swapped files are
compared, in one pass, and each mart adds up just its own totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1805 -> 1713 s, shuffle 2.88 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 15.97 -> 8.69 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 575 -> 575 MB; at 6 GB of input CPU 7489 -> 5783 s, shuffle 18.32 -> 18.05 GB, spill 0.00 -> 0.00 GB, read 99.90 -> 54.35 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 923 -> 923 MB; with hot keys, at 1 GB of input CPU 1869 -> 1575 s, shuffle 2.99 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 15.98 -> 8.71 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 575 -> 575 MB.

@@ -5,14 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import salted_lookup
+from spokehouse.operators.joins import lookup, salted_lookup
+from spokehouse.operators.multisets import compare_multisets
 from spokehouse.schemas import LINEAGE_COLUMNS
 from spokehouse.storage.upserts import partition_values
-from spokehouse.storage.warehouse import Partitioning, Update
+from spokehouse.storage.warehouse import Partitioning, Update, Version
 
 FILE_BUCKETS = 16
 
 _WRITERS_PER_BUCKET = 8
+_FILE_INDEX = "file_counts"
 
 
 def store_by_file(update: Update, table: str, rows: DataFrame, buckets: int = FILE_BUCKETS) -> None:
@@ -33,16 +35,37 @@ def swap_files(update: Update, table: str, files: DataFrame, new_rows: DataFrame
     another month label. Only those months are rewritten, or only the files' buckets in them if the
     table comes from ``store_by_file``. A file that is new is simply appended.
     """
-    partition, index = _partitioning(update, table), f"{table}.files"
-    replaced = monthly_summary(update, table, "files", [], _files_in).join(files, "source_file", "left_semi")
-    changed = sorted(partition_values(replaced.unionByName(_files_in(new_rows)), "source_month"))
-    if changed:
-        outdated = partition_values(replaced, partition)
-        kept = salted_lookup(update.read(table, outdated), files, ["source_file"], F.col("started_at"), "left_anti")
-        written = update.append(table, kept.unionByName(new_rows), partition, replacing=outdated)
-        others = update.read(index, changed).join(files, "source_file", "left_anti")
-        update.append(index, _files_in(written).unionByName(others).distinct(), "source_month", replacing=changed)
-    return changed
+    partition, index = _partitioning(update, table), f"{table}.{_FILE_INDEX}"
+    replaced = monthly_summary(update, table, _FILE_INDEX, [], _files_in).join(files, "source_file", "left_semi")
+    outdated = partition_values(replaced, partition)
+    old_months = partition_values(replaced, "source_month") if isinstance(partition, Column) else outdated
+    stored = update.read(table, outdated)
+    if outdated:
+        kept = salted_lookup(stored, files, ["source_file"], F.col("started_at"), "left_anti")
+        update.append(table, kept, partition, replacing=outdated)
+    elif new_rows.isEmpty():
+        return []
+    # The new rows are written last and on their own, so that they can be read back without the kept ones.
+    written = update.append(table, new_rows.select(*stored.columns), partition)
+    others = lookup(update.read(index, old_months), files, ["source_file"], "left_anti")
+    entries = update.append(index, _files_in(written).unionByName(others), "source_month", replacing=old_months)
+    return sorted({*old_months, *partition_values(entries, "source_month")})
+
+
+def compare_swap(before: Version, after: Version, table: str, files: DataFrame) -> DataFrame:
+    """The ``removed_rows`` and ``added_rows`` of a table that one ``swap_files`` took from ``before`` to ``after``.
+
+    Only rows of ``files``, which lists each file once, can differ. The old ones lie in the folders
+    that were given up, and the new ones in those that were written last.
+    """
+    old, new = before.read_beyond(after, table), after.read_beyond(before, table, last_write=True)
+    return compare_multisets(old, new, parts=["source_file"], only=files).select("removed_rows", "added_rows")
+
+
+def file_counts(tables: Version, table: str) -> DataFrame:
+    """The ``row_count`` of a table's source files by month. After ``swap_files``, only its index is read."""
+    index = f"{table}.{_FILE_INDEX}"
+    return tables.read(index) if index in tables else _files_in(tables.read(table))
 
 
 def monthly_summary(
@@ -60,7 +83,7 @@ def monthly_summary(
 
 
 def _files_in(rows: DataFrame) -> DataFrame:
-    return rows.select(*LINEAGE_COLUMNS).distinct()
+    return rows.groupBy(*LINEAGE_COLUMNS).agg(F.count("*").alias("row_count"))
 
 
 def _file_bucket(buckets: int) -> Column:

@@ -6,14 +6,15 @@ They use a temporary warehouse unless they are given one or a lasting default is
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.incremental.deliveries import diff_deliveries
+from spokehouse.incremental.deliveries import delivery_log, diff_deliveries
 from spokehouse.incremental.demand_refresh import MART, compare_demand, refresh_demand, store_refreshable_demand
 from spokehouse.incremental.fact_refresh import describe_fact_files, refresh_fact, store_refreshable_fact
+from spokehouse.incremental.monthly import compare_swap, file_counts
 from spokehouse.incremental.ride_merge import RIDES, merge_rides, store_rides
 from spokehouse.incremental.warehouse_refresh import refresh_warehouse
 from spokehouse.models import inputs
 from spokehouse.models.facts import build_trip_fact
-from spokehouse.models.marts import trips_in
+from spokehouse.models.marts import MART_GRAINS, trips_in
 from spokehouse.models.star_schema import MODEL_TABLES, rebuild_from_stored
 from spokehouse.operators.joins import sieved_join, union_all
 from spokehouse.operators.multisets import compare_multisets
@@ -70,13 +71,21 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     after = warehouse.current()
 
     def figures(table: str) -> DataFrame:
-        # Months that did not change are the same files, so they need no comparing.
-        changed, parts = (months, ["source_file"]) if table in ("raw_trips", "fct_trips") else (None, [])
-        compared = compare_multisets(before.read(table, changed), after.read(table, changed), parts=parts)
-        totals = after.read(table).agg(F.count("*").alias("rows_after"), trips_in(table))
-        return union_all([compared, totals]).withColumn("table_name", F.lit(table))
+        if table in ("raw_trips", "fct_trips"):
+            rows = F.coalesce(F.sum("row_count"), F.lit(0))
+            trips = rows.alias("trip_count") if table == "fct_trips" else trips_in(table)
+            found = [file_counts(after, table).agg(rows.alias("rows_after"), trips)]
+            if months:
+                found.append(compare_swap(before, after, table, after.read(delivery_log("raw_trips"))))
+        else:
+            stored = after.read(table)
+            found = [compare_multisets(before.read(table), stored).withColumnRenamed("new_rows", "rows_after")]
+            if table in MART_GRAINS:
+                found.append(stored.agg(trips_in(table)))
+        return union_all(found).withColumn("table_name", F.lit(table))
 
     counts = ("rows_after", "removed_rows", "added_rows", "trip_count")
     rows_before = F.max("rows_after") - F.max("added_rows") + F.max("removed_rows")
-    by_table = union_all(map(figures, ("raw_trips", *MODEL_TABLES))).groupBy("table_name")
+    stacked = union_all(map(figures, ("raw_trips", *MODEL_TABLES)))
+    by_table = stacked.fillna(0, ["removed_rows", "added_rows"]).groupBy("table_name")
     return by_table.agg(rows_before.alias("rows_before"), *(F.max(count).alias(count) for count in counts))

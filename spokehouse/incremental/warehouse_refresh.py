@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from spokehouse.incremental.deliveries import claim_deliveries, delivered_rows
 from spokehouse.incremental.monthly import monthly_summary, swap_files
 from spokehouse.models.facts import build_trip_fact
-from spokehouse.models.marts import grain_totals, marts_of_totals
+from spokehouse.models.marts import grain_totals, separate_marts_of_totals
 from spokehouse.models.staging import stage_stations, stage_trips
 from spokehouse.models.star_schema import MODEL_TABLES, RAW_TABLES, build_dimensions, replace_tables, write_models
 from spokehouse.models.station_dimension import observe_ends
@@ -53,4 +53,4 @@ def _refresh_raw_rows_and_dimensions(update: Update, due: DataFrame, delivered:
 def _refresh_fact_and_marts(update: Update, due: DataFrame, delivered: DataFrame) -> None:
     months = swap_files(update, "fct_trips", due, build_trip_fact(stage_trips(delivered)))
     totals = monthly_summary(update, "fct_trips", "totals", months, lambda trips: grain_totals(trips, "source_month"))
-    replace_tables(update, marts_of_totals(totals))
+    replace_tables(update, separate_marts_of_totals(totals))

@@ -66,6 +66,12 @@ def marts_of_totals(totals: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(MART_GRAINS, (_station_demand(by_station), _usage_patterns(by_hour), _bike_mix(by_type))))
 
 
+def separate_marts_of_totals(totals: DataFrame) -> dict[str, DataFrame]:
+    """The same marts for separate queries, which share nothing, so each adds up only the totals of its own grain."""
+    own_totals = {name: totals.where(F.col("grain_number") == index) for index, name in enumerate(MART_GRAINS)}
+    return {name: marts_of_totals(rows)[name] for name, rows in own_totals.items()}
+
+
 def trips_in(table: str) -> Column:
     """An aggregate for the ``trip_count`` that the fact or a mart stands for; null for any other table."""
     counts = {"fct_trips": F.count("*"), **dict.fromkeys(MART_GRAINS, F.coalesce(F.sum("trip_count"), F.lit(0)))}

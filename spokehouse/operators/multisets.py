@@ -41,7 +41,9 @@ def row_fingerprint(columns: Sequence[str]) -> list[Column]:
     return [F.xxhash64(*values).alias(name) for name, values in zip(_FINGERPRINT, (row, reversed(row)))]
 
 
-def compare_multisets(old: DataFrame, new: DataFrame, per: Sequence[str] = (), parts: Sequence[str] = ()) -> DataFrame:
+def compare_multisets(
+    old: DataFrame, new: DataFrame, per: Sequence[str] = (), parts: Sequence[str] = (), only: DataFrame | None = None
+) -> DataFrame:
     """Count how far two tables agree, overall or ``per`` some of their columns.
 
     Returns ``old_rows``, ``new_rows``, ``common_rows``, ``removed_rows``, ``added_rows`` and
@@ -51,7 +53,8 @@ def compare_multisets(old: DataFrame, new: DataFrame, per: Sequence[str] = (), p
     Rows are shuffled and told apart as 128-bit fingerprints; only nested columns travel as they are.
     ``parts`` names further columns by which differences tend to cluster, such as the source file. It
     does not affect the result: each part's fingerprints are first added up, and only the parts that
-    both tables have, with different sums, are read again and shuffled.
+    both tables have, with different sums, are read again and shuffled. A caller who knows which parts
+    may differ can list each of them once in ``only``. Then just those are counted, in a single pass.
     """
     is_new, groups = F.col("_is_new"), [*per, *parts]
     flat = [field.name for field in old.schema if isinstance(field.dataType, AtomicType)]
@@ -59,7 +62,9 @@ def compare_multisets(old: DataFrame, new: DataFrame, per: Sequence[str] = (), p
     both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
     rows, settled = both.select(*groups, *nested, *row_fingerprint(flat), is_new), []
     counts = F.count_if(~is_new).alias("_old"), F.count_if(is_new).alias("_new")
-    if parts and not nested:
+    if only is not None:
+        rows = lookup(rows, only.select(*parts), parts, "inner")
+    elif parts and not nested:
         sign = F.when(is_new, 1).otherwise(-1)
         gaps = [F.abs(F.sum(F.col(half).cast("decimal(20)") * sign)) for half in _FINGERPRINT]
         totals = materialize(rows.groupBy(*groups).agg(*counts, (F.greatest(*gaps) > 0).alias("_differs")))

@@ -163,6 +163,15 @@ class Version:
         files = self._files(table)
         return self._scan(table, files.folders if partitions is None else files.folders_of(partitions))
 
+    def read_beyond(self, other: Version, table: str, last_write: bool = False) -> DataFrame:
+        """The rows in the folders of a table that ``other`` does not list, or just in those of them written last."""
+        common = set(other._files(table).folders)
+        folders = [folder for folder in self._files(table).folders if folder not in common]
+        if last_write and folders:
+            write = folders[-1].partition("/")[0]
+            folders = [folder for folder in folders if folder.startswith(write)]
+        return self._scan(table, folders)
+
     def is_current(self, table: str) -> bool:
         """Whether a table is known to have been built from its sources as they are now."""
         sources = self.tables[table].sources if table in self else {}

@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,17 @@ def test_refresh_is_counted_without_shuffling_whole_trips(spark, tmp_path, expla
     assert shuffles and not any("ride_id" in columns for columns in shuffles)
 
 
+def test_refresh_reads_the_rows_it_kept_only_to_summarize_them(spark, tmp_path, warehouse, written_frames):
+    reissues = [trip("r2", delivery_id=1, issued_at=datetime(2025, 6, 1))]
+    loaded = [trip(), trip("kept", source_file="sibling.zip")]
+    data_dir = add_files(tmp_path, raw_trips=loaded, raw_stations=[], trip_reissues=reissues)
+    result = named_queries()["warehouse_refresh"](spark, data_dir, warehouse)
+    reads = [Path(file).name for rows in (*written_frames, result) for file in rows.inputFiles()]
+    for table in ("raw_trips", "fct_trips"):
+        [(file,)] = tuples(warehouse.read(table).where("ride_id = 'kept'").select(F.input_file_name()))
+        assert reads.count(Path(file).name) == 1
+
+
 def test_builds_are_compared_without_shuffling_whole_trips(spark, tmp_path, explain):
     data_dir = add_files(tmp_path, raw_trips=[trip()], raw_stations=[])
     shuffles = shuffled_columns(explain(named_queries()["model_build_diff"](spark, data_dir)))

@@ -1,9 +1,11 @@
 """Refreshes equal a full rebuild however deliveries are ordered, repeated or interrupted."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
+from spokehouse.incremental import queries
 from spokehouse.incremental.demand_refresh import MART, refresh_demand, store_refreshable_demand
 from spokehouse.incremental.fact_refresh import FACT, refresh_fact, store_refreshable_fact
 from spokehouse.incremental.ride_merge import CONFLICTS, RIDES, merge_rides, store_rides
@@ -11,6 +13,7 @@ from spokehouse.incremental.warehouse_refresh import refresh_warehouse
 from spokehouse.models.marts import build_station_demand
 from spokehouse.models.star_schema import MODEL_TABLES, rebuild_from_stored
 from spokehouse.plans.load import store_raw_tables
+from spokehouse.storage.warehouse import Version
 from tests.builders import add_files, fact, frame, station, trip
 from tests.support import assert_as_specified, assert_same_rows, tuples
 
@@ -89,6 +92,38 @@ def test_warehouse_refresh_rebuilds_models_that_are_out_of_step(spark, warehouse
     assert_same_rows(warehouse.read(FACT), fact(spark, CORRECTED + UNTOUCHED))
 
 
+@pytest.mark.parametrize(
+    "delivered",
+    [
+        pytest.param([], id="nothing"),
+        pytest.param([trip(None)], id="no usable trip"),
+        pytest.param(
+            [*CORRECTED, trip("r1"), trip(None), trip("r4", **FEBRUARY | {"source_month": ""})]
+            + [trip("r6", source_file=None, source_month="202503")] * 2,
+            id="repeats, nulls and a moved file",
+        ),
+    ],
+)
+def test_refresh_figures_equal_a_comparison_of_the_whole_tables(spark, warehouse, tmp_path, delivered):
+    unnamed = [trip("r6", source_file=None, source_month=month) for month in ("202501", "202503")]
+    loaded = [*LOADED, trip("r1"), trip(None), *unnamed]
+    reissues = [row | {"delivery_id": 1, "issued_at": datetime(2025, 6, 1)} for row in delivered]
+    data_dir = add_files(tmp_path, raw_trips=loaded, raw_stations=[], trip_reissues=reissues)
+    figures = {row[0]: row[1:5] for row in tuples(queries.warehouse_refresh(spark, data_dir, warehouse))}
+
+    built = Version(spark, warehouse.root, 2)
+    for table in ("raw_trips", *MODEL_TABLES):
+        old, new = (Counter(tuples(tables.read(table))) for tables in (built, warehouse))
+        assert figures[table] == (old.total(), new.total(), (old - new).total(), (new - old).total())
+
+
+def test_new_file_without_trips_leaves_the_fact_as_it_is(spark, warehouse, delivery):
+    warehouse.store(FACT, fact(spark, LOADED), "source_month")
+    stored = warehouse.current().tables[FACT]
+    assert refresh_fact(warehouse, delivery(1, 1, [trip(None, source_file="new.zip")])) == []
+    assert warehouse.current().tables[FACT] == stored and not warehouse.unused_folders()
+
+
 def test_demand_refresh_applies_each_delivery_once(spark, warehouse, delivery, interrupted):
     store_refreshable_demand(warehouse, fact(spark, LOADED))
     refresh_demand(warehouse, delivery(2, 1, [trip("interim", start_station_id="Interim")]))

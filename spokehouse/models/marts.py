@@ -1,12 +1,16 @@
-"""The three marts. Each aggregates the fact first; keys, joins and windows see only the groups."""
+"""The three marts. Each aggregates the fact first; keys, joins and windows see only the groups.
+
+In place of the trips, the builder of each mart also takes their ``grain_totals``.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.text import composite_key
 from spokehouse.models.calendar import describe_days
-from spokehouse.models.measures import MEASURES, roll_up, total_trips, with_mean_duration
+from spokehouse.models.measures import MEASURES, TOTALS, roll_up, total_trips, with_mean_duration
 from spokehouse.operators.evaluation import shared
+from spokehouse.storage.scratch import materialize
 
 MART_GRAINS = {
     "mart_station_demand": ("station_key", "member_casual"),
@@ -31,17 +35,18 @@ def build_usage_patterns(trips: DataFrame, calendar: DataFrame | None = None) ->
     Weekdays come from ``calendar``. Where none has been built they are worked out directly, which
     saves the scan that finds its span.
     """
-    return _usage_patterns(total_trips(_with_grains(trips), *_BY_HOUR), calendar)
+    return _usage_patterns(_totals_at(trips, _BY_HOUR), calendar)
 
 
 def build_bike_mix(trips: DataFrame) -> DataFrame:
     """Trips and their mean duration by bike type and rider segment, with each type's share of the segment."""
-    return _bike_mix(total_trips(trips, *_BY_TYPE))
+    return _bike_mix(_totals_at(trips, _BY_TYPE))
 
 
 def build_marts(trips: DataFrame, calendar: DataFrame) -> dict[str, DataFrame]:
-    """All three marts by name, each reading just its own few columns of a stored fact."""
-    marts = build_station_demand(trips), build_usage_patterns(trips, calendar), build_bike_mix(trips)
+    """All three marts by name, from a single scan of a stored fact."""
+    totals = materialize(grain_totals(trips))
+    marts = build_station_demand(totals), build_usage_patterns(totals, calendar), build_bike_mix(totals)
     return dict(zip(MART_GRAINS, marts))
 
 
@@ -80,7 +85,7 @@ def trips_in(table: str) -> Column:
 
 def station_totals(trips: DataFrame, *also_by: str) -> DataFrame:
     """Trip totals by start station and rider segment."""
-    return total_trips(_with_grains(trips), *also_by, *_BY_STATION)
+    return _totals_at(trips, _BY_STATION, *also_by)
 
 
 def demand_from_totals(totals: DataFrame) -> DataFrame:
@@ -88,6 +93,13 @@ def demand_from_totals(totals: DataFrame) -> DataFrame:
     return _station_demand(roll_up(totals, *_BY_STATION), "total_valid_seconds")
 
 
+def _totals_at(trips: DataFrame, grain: tuple[str, ...], *also_by: str) -> DataFrame:
+    """Total trips at one grain, or pick that grain out of their ``grain_totals`` with the same ``also_by``."""
+    if "grain_number" in trips.columns:
+        return trips.where(F.col("grain_number") == _GRAINS.index(grain)).select(*also_by, *grain, *TOTALS)
+    return total_trips(_with_grains(trips), *also_by, *grain)
+
+
 def _with_grains(trips: DataFrame) -> DataFrame:
     day, hour = F.col("started_at").cast("date"), F.hour("started_at").cast("long")
     return trips.withColumns({"station_key": F.col("start_station_key"), "date_day": day, "start_hour": hour})

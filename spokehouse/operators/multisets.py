@@ -1,6 +1,6 @@
 """Tables as multisets of rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +42,18 @@ def row_fingerprint(columns: Sequence[str]) -> list[Column]:
 
 
 def compare_multisets(
-    old: DataFrame, new: DataFrame, per: Sequence[str] = (), parts: Sequence[str] = (), only: DataFrame | None = None
+    old: DataFrame,
+    new: DataFrame | Mapping[str, DataFrame],
+    per: Sequence[str] = (),
+    parts: Sequence[str] = (),
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Count how far two tables agree, overall or ``per`` some of their columns.
 
     Returns ``old_rows``, ``new_rows``, ``common_rows``, ``removed_rows``, ``added_rows`` and
     ``is_equal``. A row that comes a times in one table and b times in the other is common
-    min(a, b) times. Null equals null and NaN equals NaN.
+    min(a, b) times. Null equals null and NaN equals NaN. ``new`` may also be several tables by name,
+    which then share one reading of ``old``; the column ``new_table`` tells their counts apart.
 
     Rows are shuffled and told apart as 128-bit fingerprints; only nested columns travel as they are.
     ``parts`` names further columns by which differences tend to cluster, such as the source file. It
@@ -56,26 +61,45 @@ def compare_multisets(
     both tables have, with different sums, are read again and shuffled. A caller who knows which parts
     may differ can list each of them once in ``only``. Then just those are counted, in a single pass.
     """
-    is_new, groups = F.col("_is_new"), [*per, *parts]
+    named = new if isinstance(new, Mapping) else {"new": new}
+    sides, groups = {f"_new{number}": name for number, name in enumerate(named)}, [*per, *parts]
     flat = [field.name for field in old.schema if isinstance(field.dataType, AtomicType)]
     nested = [column for column in old.columns if column not in flat + groups]
-    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-    rows, settled = both.select(*groups, *nested, *row_fingerprint(flat), is_new), []
-    counts = F.count_if(~is_new).alias("_old"), F.count_if(is_new).alias("_new")
+    stacked = old.withColumn("_side", F.lit("_old"))
+    for side, name in sides.items():
+        stacked = stacked.unionByName(named[name].withColumn("_side", F.lit(side)))
+    rows, settled = stacked.select(*groups, *nested, *row_fingerprint(flat), "_side"), []
+    counts = [F.count_if(F.col("_side") == side).alias(side) for side in ("_old", *sides)]
     if only is not None:
         rows = lookup(rows, only.select(*parts), parts, "inner")
     elif parts and not nested:
-        sign = F.when(is_new, 1).otherwise(-1)
-        gaps = [F.abs(F.sum(F.col(half).cast("decimal(20)") * sign)) for half in _FINGERPRINT]
-        totals = materialize(rows.groupBy(*groups).agg(*counts, (F.greatest(*gaps) > 0).alias("_differs")))
-        is_open = F.col("_differs") & (F.least("_old", "_new") > 0)
-        rows, settled = lookup(rows, totals.where(is_open).select(*groups), groups, "inner"), [totals.where(~is_open)]
+        totals = materialize(_part_totals(rows, groups, ["_old", *sides]))
+        rows = lookup(rows, totals.where("_is_open").select(*groups), groups, "inner")
+        settled = [totals.where("not _is_open")]
     copies = union_all([rows.groupBy(*per, *nested, *_FINGERPRINT).agg(*counts), *settled])
-    sums = {"old_rows": F.sum("_old"), "new_rows": F.sum("_new"), "common_rows": F.sum(F.least("_old", "_new"))}
-    return (
+    compared = (
         copies.groupBy(*per)
-        .agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in sums.items()))
+        .agg(F.array(*(_row_counts(side, name) for side, name in sides.items())).alias("_tables"))
+        .select(*per, F.inline("_tables"))
         .withColumn("removed_rows", F.col("old_rows") - F.col("common_rows"))
         .withColumn("added_rows", F.col("new_rows") - F.col("common_rows"))
         .withColumn("is_equal", F.col("removed_rows") + F.col("added_rows") == 0)
     )
+    return compared if isinstance(new, Mapping) else compared.drop("new_table")
+
+
+def _part_totals(rows: DataFrame, groups: Sequence[str], sides: Sequence[str]) -> DataFrame:
+    """How many rows each side has in a part, which ``_is_open`` if the old side is among several that disagree."""
+    sums = [F.sum(F.col(half).cast("decimal(20)")).alias(half) for half in _FINGERPRINT]
+    by_side = rows.groupBy(*groups, "_side").agg(F.count("*").alias("_rows"), *sums)
+    counts = {side: F.sum(F.when(F.col("_side") == side, F.col("_rows")).otherwise(0)) for side in sides}
+    forwards, backwards = (F.min(half) != F.max(half) for half in _FINGERPRINT)
+    is_open = (counts["_old"] > 0) & (forwards | backwards)
+    return by_side.groupBy(*groups).agg(*(counts[side].alias(side) for side in sides), is_open.alias("_is_open"))
+
+
+def _row_counts(side: str, name: str) -> Column:
+    """Aggregate the copies of each row to the rows of the old table, of a new one, and of both."""
+    sums = {"old_rows": F.sum("_old"), "new_rows": F.sum(side), "common_rows": F.sum(F.least("_old", side))}
+    counts = [F.coalesce(total, F.lit(0)).alias(count) for count, total in sums.items()]
+    return F.struct(F.lit(name).alias("new_table"), *counts)

@@ -140,18 +140,19 @@ def model_build_diff(spark: SparkSession, data_dir: str, switch_to: str = DEFAUL
         lambda trips: rebuild_models(Warehouse(spark), trips, raw_stations),
         [raw_trips, raw_trips, of_months(raw_trips, switch_to)],
     )
-    return union_all(
-        compare_multisets(first[model], other[model], parts=["source_file"] if model == "fct_trips" else []).select(
+
+    def compare(model: str) -> DataFrame:
+        others = {"rerun": rerun[model], "switch": switch[model]}
+        return compare_multisets(first[model], others, parts=["source_file"] if model == "fct_trips" else []).select(
             F.lit(model).alias("model"),
-            F.lit(label).alias("other_build"),
+            F.col("new_table").alias("other_build"),
             "common_rows",
             F.col("removed_rows").alias("only_first_rows"),
             F.col("added_rows").alias("only_other_rows"),
             "is_equal",
         )
-        for label, other in (("rerun", rerun), ("switch", switch))
-        for model in MODEL_TABLES
-    )
+
+    return union_all(map(compare, MODEL_TABLES))
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,7 @@
 """The shapes of plan that large data depends on."""
 
 import re
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -135,6 +136,12 @@ def test_builds_are_compared_without_shuffling_whole_trips(spark, tmp_path, expl
     assert shuffles and not any("ride_id" in columns for columns in shuffles)
 
 
+def test_each_built_fact_is_read_once_for_its_marts_and_once_to_compare_it(spark, tmp_path, written_frames):
+    named_queries()["model_build_diff"](spark, add_files(tmp_path, raw_trips=[trip()], raw_stations=[]))
+    reads = Counter(file for rows in written_frames for file in rows.inputFiles() if "/fct_trips/" in file)
+    assert list(reads.values()) == [2, 2, 2]
+
+
 def test_small_delivery_does_not_shuffle_the_stored_rides(
     spark, typical_dir, warehouse, written_frames, configure, explain
 ):

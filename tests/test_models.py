@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from spokehouse.models import queries
 from spokehouse.models.calendar import build_calendar
-from spokehouse.models.marts import build_marts, grain_totals, marts_of_totals
+from spokehouse.models.marts import (
+    build_bike_mix,
+    build_marts,
+    build_station_demand,
+    build_usage_patterns,
+    grain_totals,
+    marts_of_totals,
+)
 from spokehouse.models.reports import bike_mix_report, station_demand_report, usage_patterns_report
 from spokehouse.models.staging import stage_trips
 from spokehouse.storage.warehouse import Warehouse
@@ -100,3 +107,11 @@ def test_marts_from_one_pass_equal_the_separate_ones(ten_trips):
     separate = build_marts(trips, ten_trips["dim_date"])
     for name, mart in marts_of_totals(grain_totals(trips)).items():
         assert_same_rows(mart, separate[name])
+
+
+def test_marts_built_together_equal_those_built_straight_from_the_trips(ten_trips):
+    with_nulls, calendar = ten_trips["fct_trips"].replace(["casual", "classic_bike"], None), ten_trips["dim_date"]
+    for trips in (with_nulls.union(with_nulls), with_nulls.limit(0)):
+        alone = build_station_demand(trips), build_usage_patterns(trips, calendar), build_bike_mix(trips)
+        for mart, expected in zip(build_marts(trips, calendar).values(), alone):
+            assert_same_rows(mart, expected)

@@ -92,6 +92,20 @@ def test_multisets_agree_with_counting_whole_rows(spark, parts):
     assert tuples(compare_multisets(*tables, parts=parts)) == [expected]
 
 
+@pytest.mark.parametrize("parts", [[], ["part"]])
+def test_multisets_compare_several_tables_each_on_its_own(spark, parts):
+    old = [("a", 1.0), ("a", 1.0), ("a", None), ("b", 2.0), (None, 3.0), (None, None)]
+    others = {"same": old, "fewer": old[:3], "none": [], "changed": [*old[1:5], (None, 4.0), ("c", 2.0)]}
+    tables = {name: frame(spark, rows, "part string, v double") for name, rows in others.items()}
+    compared = compare_multisets(frame(spark, old, "part string, v double"), tables, parts=parts)
+    assert tuples(compared) == [
+        ("changed", 6, 6, 4, 2, 2, False),
+        ("fewer", 6, 3, 3, 3, 0, False),
+        ("none", 6, 0, 0, 6, 0, False),
+        ("same", 6, 6, 6, 0, 0, True),
+    ]
+
+
 def test_multisets_tell_where_a_nested_null_lies(spark):
     old, new = (spark.sql(f"select 1 as part, array({values}) as v") for values in ("1, null", "null, 1"))
     assert tuples(compare_multisets(old, new, parts=["part"])) == [(1, 1, 0, 1, 1, False)]

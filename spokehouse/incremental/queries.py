@@ -48,8 +48,11 @@ def trip_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     """Store one row per ride, apply the delivered corrections ride by ride, and say what happened to each."""
     warehouse = warehouse or Warehouse.lasting_or_new(spark, data_dir)
     store_rides(warehouse, read_table(spark, data_dir, "raw_trips"))
+    before = warehouse.current()
     actions = merge_rides(warehouse, read_table(spark, data_dir, "trip_reissues"))
-    return sieved_join(warehouse.read(RIDES), actions, "ride_id", "left").select(
+    after = warehouse.current()
+    merged = sieved_join(after.read_beyond(before, RIDES, last_write=True), actions, "ride_id", "left")
+    return union_all([merged, after.read_but_last_write(before, RIDES)]).select(
         "ride_id",
         "member_casual",
         "started_at",

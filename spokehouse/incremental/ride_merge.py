@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from spokehouse.incremental.deliveries import DELIVERY
 from spokehouse.models.facts import build_trip_fact
-from spokehouse.models.staging import cleaned_trip_column, stage_trips
-from spokehouse.operators.joins import lookup, sieved_join
-from spokehouse.quality.conflicts import competing_versions
+from spokehouse.models.staging import stage_trips
+from spokehouse.operators.joins import lookup, sieved_join, stored_sieve
+from spokehouse.quality.conflicts import competing_versions, screen_trips
 from spokehouse.storage.scratch import materialize
 from spokehouse.storage.upserts import partition_values
 from spokehouse.storage.warehouse import Warehouse
@@ -23,11 +23,11 @@ CONFLICTS = "ride_conflicts"
 def store_rides(warehouse: Warehouse, raw_trips: DataFrame) -> None:
     """Start both tables afresh from the loaded trips. Their conflicts have a null ``delivery_id``."""
     with warehouse.update() as update:
-        conflicts = build_trip_fact(competing_versions(raw_trips)).withColumn("delivery_id", F.lit(None).cast("long"))
+        screened = screen_trips(raw_trips)
+        conflicts = build_trip_fact(competing_versions(screened)).withColumn("delivery_id", F.lit(None).cast("long"))
         contested = materialize(update.replace(CONFLICTS, conflicts).select("ride_id").distinct())
-        keyed = raw_trips.withColumn("ride_id", cleaned_trip_column("ride_id"))
-        rides = build_trip_fact(stage_trips(sieved_join(keyed, contested, "ride_id", "left_anti")))
-        update.replace(RIDES, rides, "source_month")
+        uncontested = lookup(screened.suspects, contested, ["ride_id"], "left_anti")
+        update.replace(RIDES, build_trip_fact(screened.cleared.unionByName(uncontested)), "source_month")
 
 
 def merge_rides(warehouse: Warehouse, reissues: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def merge_rides(warehouse: Warehouse, reissues: DataFrame) -> DataFrame:
 
     ``reissues`` should hold all deliveries so far, so that a late older one cannot undo a newer one.
     Nothing is deleted, and only months with a changed ride are rewritten. Returns the ``ride_id``
-    and ``merge_action`` of the rides that were ``inserted`` or ``updated``.
+    and ``merge_action`` of the rides that were ``inserted`` or ``updated``. All of these lie in the
+    merge's last write, apart from the bulk of the rides that were merely copied.
     """
     offered = materialize(_newest_versions(reissues))
     with warehouse.update() as update:
@@ -43,19 +44,32 @@ def merge_rides(warehouse: Warehouse, reissues: DataFrame) -> DataFrame:
         conflicts = offered.where("versions > 1").select(*known.columns)
         update.append(CONFLICTS, lookup(conflicts, known, known.columns, "left_anti"))
 
-        # The preserved side of a left join cannot be broadcast, so the stored rides are narrowed down first.
-        stored = sieved_join(update.read(RIDES), offered.select("ride_id"), "ride_id", "left_semi")
-        row = F.struct(*stored.columns)
-        compared = offered.where("versions = 1").join(stored.select("ride_id", row.alias("old")), "ride_id", "left")
-        changes = compared.where(~row.eqNullSafe(F.col("old")))
-        changes = materialize(changes.select(*stored.columns, F.col("old.source_month").alias("old_month")))
+        # Only the stored rides that the sieve passes are joined. The others are copied without a shuffle.
+        sieve = stored_sieve(offered.select("ride_id"), "ride_id")
+        stored = sieved_join(update.read(RIDES), sieve, "ride_id", "left_semi")
+        merged = materialize(_apply_offers(stored, offered.where("versions = 1")))
+        changes = merged.where(F.isnotnull("merge_action"))
+        changes = materialize(changes.select("ride_id", "merge_action", "old_month", "source_month"))
 
         months = partition_values(changes, F.explode(F.array_compact(F.array("old_month", "source_month"))))
         if months:
-            kept = sieved_join(update.read(RIDES, months), changes, "ride_id", "left_anti")
-            update.append(RIDES, kept.unionByName(changes.drop("old_month")), "source_month", replacing=months)
-    action = F.when(F.isnull("old_month"), "inserted").otherwise("updated")
-    return changes.select("ride_id", action.alias("merge_action"))
+            others = sieved_join(update.read(RIDES, months), sieve, "ride_id", "left_anti")
+            update.append(RIDES, others, "source_month", replacing=months)
+            is_due = F.isnotnull("merge_action") | F.col("old_month").isin(months)
+            update.append(RIDES, merged.where(is_due).select(*stored.columns), "source_month")
+    return changes.select("ride_id", "merge_action")
+
+
+def _apply_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each ride of either side in its new state, with its ``old_month`` and, if it changes, its ``merge_action``."""
+    row, old, new = F.struct(*stored.columns), F.col("old"), F.col("new")
+    pairs = stored.select("ride_id", row.alias("old")).join(
+        offers.select("ride_id", row.alias("new")), "ride_id", "full"
+    )
+    action = F.when(old.isNull(), "inserted").when(new.isNotNull() & ~new.eqNullSafe(old), "updated")
+    return pairs.withColumn("ride", F.coalesce(new, old)).select(
+        "ride.*", old["source_month"].alias("old_month"), action.alias("merge_action")
+    )
 
 
 def _newest_versions(reissues: DataFrame) -> DataFrame:

@@ -1,26 +1,37 @@
 """Ride ids that the trip fact holds more than once."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.models.facts import is_retained
 from spokehouse.models.staging import cleaned_trip_column, stage_trips
-from spokehouse.operators.joins import lookup, sieved_join
+from spokehouse.operators.joins import lookup, sieved_join, stored_sieve
 from spokehouse.operators.multisets import repeated_keys
 from spokehouse.schemas import LINEAGE_COLUMNS
 from spokehouse.storage.scratch import materialize
 
 
-def competing_versions(raw_trips: DataFrame) -> DataFrame:
-    """The distinct staged trips that share their ride id with another.
+class ScreenedTrips(NamedTuple):
+    """Staged trips in two parts: the distinct ones whose ride id may be repeated, and the rows whose id is not."""
+
+    suspects: DataFrame
+    cleared: DataFrame
+
 
-    Ride ids are counted on their own first, so only the few rows with a repeated one are cleaned
-    and compared in full.
-    """
+def screen_trips(raw_trips: DataFrame) -> ScreenedTrips:
+    """Count the ride ids on their own, so that only the few rows which may share one are stored and compared."""
     keyed = raw_trips.withColumn("ride_key", cleaned_trip_column("ride_id"))
-    repeated = materialize(repeated_keys(keyed, ["ride_key"]))
+    repeated = stored_sieve(materialize(repeated_keys(keyed, ["ride_key"])), "ride_key")
     suspects = stage_trips(sieved_join(keyed, repeated, "ride_key", "left_semi"))
-    versions = materialize(suspects.where(is_retained()).distinct())
+    cleared = stage_trips(sieved_join(keyed, repeated, "ride_key", "left_anti"))
+    return ScreenedTrips(materialize(suspects.where(is_retained()).distinct()), cleared)
+
+
+def competing_versions(raw_trips: DataFrame | ScreenedTrips) -> DataFrame:
+    """The distinct staged trips that share their ride id with another. The trips may have been screened already."""
+    versions, _ = raw_trips if isinstance(raw_trips, ScreenedTrips) else screen_trips(raw_trips)
     return lookup(versions, repeated_keys(versions, ["ride_id"]), ["ride_id"], "left_semi")
 
 

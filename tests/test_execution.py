@@ -19,7 +19,7 @@ from spokehouse.quality.gate import list_violations
 from spokehouse.quality.suite import CHECKS
 from spokehouse.sources.months import of_months
 from tests.builders import add_files, frame, trip
-from tests.support import tuples
+from tests.support import assert_as_specified, tuples
 
 # The JVM does not compile methods with more bytes than this, and runs them several times slower.
 LONGEST_COMPILED_METHOD = 8_000
@@ -165,6 +165,30 @@ def test_large_delivery_shuffles_few_rides_besides_its_own(spark, warehouse, as_
     assert tuples(warehouse.read(RIDES).groupBy("member_casual").count()) == [("casual", 6_000), ("member", 25_000)]
 
 
+def test_no_step_of_a_large_upsert_scans_all_rides_twice(
+    spark, tmp_path, warehouse, as_on_a_cluster, written_frames, configure, explain
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    loaded = [trip(f"r{number % 9_000}") for number in range(15_000)]
+    loaded += [trip(None), trip(None), trip(" "), trip(" r1 ", end_lat=None), trip("moved", source_month="")]
+    resent = [trip(f"s{number}", source_month="202412", end_lat="NaN", member_casual=None) for number in range(200)]
+    delivered = [trip(f"r{number}", member_casual=None) for number in range(5_000, 11_000)]
+    delivered += [*resent[:100], trip(None), trip("r1"), trip("r5000"), trip("moved"), trip("moved")]
+    reissues = [row | {"delivery_id": 1, "issued_at": datetime(2025, 6, 1)} for row in delivered]
+    data_dir = add_files(tmp_path, raw_trips=loaded + resent, trip_reissues=reissues)
+
+    result = named_queries()["trip_upsert"](spark, data_dir, warehouse)
+    scans = [scan for rows in (*written_frames, result) for scan in re.findall("FileScan .*", explain(rows, "simple"))]
+    stored, copied, *_ = (folder.partition("/")[0] for folder in warehouse.current().tables[RIDES].folders)
+    assert [sum(name in scan for scan in scans) for name in ("raw_trips.parquet", stored, copied)] == [3, 3, 1]
+    assert_as_specified(result, "trip_upsert", data_dir)
+
+
+def test_upsert_without_deliveries_leaves_every_ride_unchanged(spark, tmp_path):
+    result = named_queries()["trip_upsert"](spark, add_files(tmp_path, raw_trips=[trip()], trip_reissues=[]))
+    assert tuples(result, "ride_id", "merge_action") == [("r1", "unchanged")]
+
+
 def test_quarantine_does_not_multiply_rides_with_few_copies(spark, tmp_path, written_frames, explain):
     trips = [trip(f"r{number}") for number in range(500)] * 2
     dropped = named_queries()["quarantine_trips"](spark, add_files(tmp_path, raw_trips=trips))

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import sieved_join, with_group_values
+from spokehouse.operators.joins import sieved_join, stored_sieve, with_group_values
 from spokehouse.operators.multisets import compare_multisets
 from spokehouse.operators.periods import flatten_periods, join_as_of, merge_spells
 from spokehouse.operators.quantiles import exact_percentiles, lower_medians
@@ -72,6 +72,16 @@ def test_sieved_join_equals_a_plain_one(spark, how):
     assert tuples(sieved_join(rows, table, "key", how)) == tuples(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("key_count", [0, 100, 6_000])
+def test_stored_sieve_divides_rows_in_two_and_rules_out_no_partner(spark, key_count):
+    rows = spark.range(20_000).selectExpr("string(nullif(id % 15000, 7)) as key", "id")
+    table = spark.range(key_count).selectExpr("string(nullif(id % 5000 * 5, 10)) as key")
+    sieve = stored_sieve(table, "key")
+    passed, ruled_out = (sieved_join(rows, sieve, "key", how) for how in ("left_semi", "left_anti"))
+    assert tuples(passed.union(ruled_out)) == tuples(rows)
+    assert ruled_out.join(table, "key").isEmpty() and passed.count() < 5_000
+
+
 def test_multisets_count_copies_and_equate_nulls_and_nans(spark):
     old = frame(spark, [(1.0,), (1.0,), (1.0,), (None,), (math.nan,), (2.0,)], "v double")
     new = frame(spark, [(1.0,), (None,), (None,), (math.nan,)], "v double")
